@@ -24,10 +24,14 @@ COMPARED_VALUES = (
 )
 
 
+def conflicting_bills(headers: DataFrame) -> DataFrame:
+    """`(bill_number, n_headers)` for the bill numbers with several distinct headers."""
+    return headers.groupBy("bill_number").agg(F.count("*").alias("n_headers")).where(F.col("n_headers") > 1)
+
+
 def header_conflicts(headers: DataFrame) -> DataFrame:
-    """Bill numbers with several distinct headers, and the columns in which those differ."""
-    counts = headers.groupBy("bill_number").agg(F.count("*").alias("n_headers"))
-    conflicting = lookup(headers, counts.where(F.col("n_headers") > 1), "bill_number", "inner")
+    """The `conflicting_bills`, with the columns in which their headers differ."""
+    conflicting = lookup(headers, conflicting_bills(headers), "bill_number", "inner")
 
     bill = ["bill_number", "n_headers"]
     names = [name for name in headers.columns if name != "bill_number"]

@@ -1,12 +1,11 @@
 """Audits over a folder of Parquet tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from billdock.audits import claims, codes, fields, headers, providers, reconciliation, records, stored
 from billdock.extract.records import bill_headers, read_accepted
 from billdock.sources.tables import read_table, read_tables
+from billdock.sources.warehouse import open_folder
 
 
 def file_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +64,28 @@ def approx_dominant_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.dominant_values(read_table(spark, data_dir, "extract_records"))
 
 
+def staged_allowed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the extract allows on each bill in whole cents: the figure that a load must reproduce."""
+    return reconciliation.staged_allowances(read_accepted(spark, data_dir))
+
+
+def loaded_line_totals(spark: SparkSession, data_dir: str, batch_id: int = -18) -> DataFrame:
+    """What the stored lines of a batch allow, per account."""
+    return reconciliation.loaded_allowances(*read_tables(spark, data_dir, "bills", "bill_lines"), batch_id)
+
+
 def reconcile_totals(spark: SparkSession, data_dir: str, batch_id: int = -18) -> DataFrame:
     """Bills of a loaded batch whose staged, bill-level and line-level allowances disagree."""
     bills, lines = read_tables(spark, data_dir, "bills", "bill_lines")
     return reconciliation.total_mismatches(read_accepted(spark, data_dir), bills, lines, batch_id)
 
 
+def reconcile_totals_strict(spark: SparkSession, data_dir: str, batch_id: int = -18) -> DataFrame:
+    """Like `reconcile_totals`, but also the staged bills that the batch lacks or holds without lines."""
+    bills, lines = read_tables(spark, data_dir, "bills", "bill_lines")
+    return reconciliation.total_mismatches(read_accepted(spark, data_dir), bills, lines, batch_id, null_differs=True)
+
+
 def load_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every bill in the extract, whether it is stored completely, and if not, what is wrong."""
     tables = read_tables(spark, data_dir, "bills", "bill_lines", "bill_notes")
@@ -95,7 +110,7 @@ def stored_totals_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broken foreign key among the stored tables, as partial loads and purges leave them."""
-    return stored.orphans(partial(read_table, spark, data_dir))
+    return stored.orphans(open_folder(spark, data_dir).table)
 
 
 def units_scale_suspects(spark: SparkSession, data_dir: str) -> DataFrame:

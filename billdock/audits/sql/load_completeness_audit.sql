@@ -1,4 +1,4 @@
--- uses: staged_totals
+-- uses: bill_totals
 WITH stored AS (
     SELECT b.control_number, l.final_allowance FROM bills b JOIN bill_lines l ON l.claim_bill_id = b.id
 ), compared AS (
@@ -7,7 +7,7 @@ WITH stored AS (
            (SELECT sum(total_allowed) FROM bills WHERE control_number = bill_number)::DECIMAL(19, 4) AS bill_allowed,
            (SELECT count(*) FROM stored WHERE control_number = bill_number) AS stored_lines,
            (SELECT sum(final_allowance) FROM stored WHERE control_number = bill_number)::DECIMAL(19, 4) AS line_allowed
-    FROM staged_totals
+    FROM bill_totals
 )
 SELECT *,
        CASE

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from billdock.extract.records import non_blank
-from billdock.operators.fixed_width import Span, slice_expressions
+from billdock.operators.fixed_width import Span, with_slices
 
 # A layout is a schema: each row becomes a column of the plan. More rows than this is some other table.
 MAX_LAYOUT_ROWS = 10_000
@@ -74,4 +74,4 @@ def pivot_wide(long: DataFrame, layout: DataFrame) -> DataFrame:
 
 def _slice(records: DataFrame, fields: Sequence[Row], keep: Sequence[str]) -> DataFrame:
     spans = {f"field_{index}": Span(field.start_byte, field.field_length) for index, field in enumerate(fields)}
-    return non_blank(records).selectExpr(*keep, *slice_expressions("record_text", spans))
+    return with_slices(non_blank(records), "record_text", spans).selectExpr(*keep, *spans)

@@ -24,3 +24,9 @@ def layout_parse_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_parse_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text column per layout field, for looking at fields that the import does not use."""
     return layout.parse_wide(*read_tables(spark, data_dir, "extract_records", "record_layout"))
+
+
+def layout_pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole records put together again from one value per row, as after a correction made field by field."""
+    raw, fields = read_tables(spark, data_dir, "extract_records", "record_layout")
+    return layout.pivot_wide(layout.parse_long(raw, fields), fields)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from billdock.extract import fields
 from billdock.functions import dates, numbers
 from billdock.functions.text import is_blank, join_code_slots, names_where, null_if, without_hyphens
-from billdock.operators.fixed_width import slice_expressions
+from billdock.operators.fixed_width import with_slices
 from billdock.sources.tables import read_table
 
 BLANK, REJECTED, ACCEPTED = "blank", "rejected", "accepted"
@@ -24,7 +24,7 @@ def non_blank(records: DataFrame) -> DataFrame:
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Add every field as trimmed text. Spark slices only those that the query goes on to use."""
-    return records.selectExpr("*", *slice_expressions("record_text", fields.FIELDS))
+    return with_slices(records, "record_text", fields.FIELDS)
 
 
 def check_records(records: DataFrame) -> DataFrame:
@@ -91,10 +91,11 @@ def _conversions() -> dict[str, Column]:
     is_facility = F.upper("facility_flag").isin("IP", "OP")
     return {
         **{name: dates.parse_required_date(F.col(name)) for name in fields.REQUIRED_DATES},
-        **{name: dates.parse_date(F.col(name)) for name in ("date_of_service", *fields.OPTIONAL_DATES)},
+        **{name: dates.parse_optional_date(F.col(name)) for name in fields.OPTIONAL_DATES},
         **{name: without_hyphens(name) for name in ("cpt_code", "billed_code", "provider_tax_id")},
         **{name: null_if(name, "00") for name in ("modifier1", "modifier2")},
         **{name: null_if(name, "000") for name in ("adjustment_reason_code", "drg_code")},
+        "date_of_service": dates.parse_date_if_real(F.col("date_of_service")),
         "line_sequence_no": numbers.parse_number("line_sequence_no", "bigint"),
         "state_code": join_code_slots([F.col(slot) for slot in fields.STATE_CODE_SLOTS]),
         "form_type": F.when(is_facility, "UB04").otherwise("HCFA"),

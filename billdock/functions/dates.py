@@ -3,27 +3,41 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The claim system stores no earlier day, and shows this stand-in where a required date was left empty.
-EARLIEST_DAY = "17530101"
+# The claim system shows this where a required date was left empty.
 STAND_IN_DATE = "1900-01-01"
 
-
-def parse_date(text: Column) -> Column:
-    """The day that eight digits name, or null for anything else, zeros included."""
-    iso = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when((text >= EARLIEST_DAY) & text.rlike(r"\A[0-9]{8}\z"), iso.try_cast("date"))
-
-
-def parse_required_date(text: Column) -> Column:
-    """Like `parse_date`, but empty text gives the stand-in date."""
-    return F.when(text == "", F.lit(STAND_IN_DATE).cast("date")).otherwise(parse_date(text))
+# A real day from 1753 on, the first year that the claim system can store. A pattern checks this without the
+# exception that a parser throws for each of the many absent dates, and in a fraction of the generated code.
+_FROM_1753 = r"(?=175[3-9]|17[6-9]|1[89]|[2-9])"
+_UP_TO_28 = r"(?:0[1-9]|1[0-2])(?:0[1-9]|1\d|2[0-8])"
+_29_AND_30 = r"(?:0[13-9]|1[0-2])(?:29|30)"
+_31 = r"(?:0[13578]|1[02])31"
+_LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+_REAL_DAY = rf"{_FROM_1753}(?:\d{{4}}(?:{_UP_TO_28}|{_29_AND_30}|{_31})|(?:{_LEAP_YEAR})0229)"
 
 
 def is_required_date(text: Column) -> Column:
     """Empty or a real day. Zeros do not pass."""
-    return (text == "") | parse_date(text).isNotNull()
+    return text.rlike(rf"\A(?:{_REAL_DAY})?\z")
 
 
 def is_optional_date(text: Column) -> Column:
     """Empty, only zeros or a real day."""
-    return text.rlike(r"\A0*\z") | parse_date(text).isNotNull()
+    return text.rlike(rf"\A(?:{_REAL_DAY}|0*)\z")
+
+
+def parse_optional_date(text: Column) -> Column:
+    """Text that passes `is_optional_date` as a date; null if it is empty or zeros."""
+    hyphen = F.lit("-")
+    iso = F.overlay(F.overlay(text, hyphen, 7, 0), hyphen, 5, 0)
+    return F.when(text >= "1", iso.try_cast("date"))
+
+
+def parse_required_date(text: Column) -> Column:
+    """Text that passes `is_required_date` as a date; the stand-in date if it is empty."""
+    return F.coalesce(parse_optional_date(text), F.lit(STAND_IN_DATE).cast("date"))
+
+
+def parse_date_if_real(text: Column) -> Column:
+    """Any text as a date; null unless it is a real day."""
+    return F.when(is_required_date(text), parse_optional_date(text))

@@ -1,9 +1,17 @@
-"""Slicing fixed-width text into fields."""
+"""Slicing fixed-width text into fields.
+
+Spark finds a character by walking UTF-8 from the start, so a plain `substring` per field walks a record
+once per field, and that dominates the cost of parsing. Two things avoid it. A record of only ASCII is
+sliced as bytes, with no walk at all. Any other record is sliced from an ever shorter remainder, which
+Spark computes once for all fields near it, so it is walked about once.
+"""
 
 from collections.abc import Mapping
 from typing import NamedTuple
 
-# How far a field may start from the last cut before the text is cut again.
+from pyspark.sql import DataFrame
+
+# How far a field may start from the beginning of the remainder before that is shortened again.
 _STRIDE = 128
 
 
@@ -14,19 +22,21 @@ class Span(NamedTuple):
     length: int
 
 
-def slice_expressions(text: str, spans: Mapping[str, Span]) -> list[str]:
-    """SQL expressions that cut the column `text` into named, space-trimmed fields, for one `selectExpr`.
+def with_slices(rows: DataFrame, text: str, spans: Mapping[str, Span]) -> DataFrame:
+    """Add a space-trimmed column for each span of the column `text`. Positions outside the text give nothing."""
+    as_bytes = f"cast(coalesce(`{text}`, '') AS binary)"
+    # Read as Latin-1, every byte above 127 becomes two, so only ASCII keeps its size.
+    is_ascii = f"octet_length(decode({as_bytes}, 'ISO-8859-1')) = octet_length(`{text}`)"
+    prepared = rows.selectExpr("*", f"{as_bytes} AS _bytes", f"if({is_ascii}, NULL, `{text}`) AS _characters")
 
-    Positions outside the text give nothing. Spark finds a character by walking UTF-8 from the start, so
-    slicing each field from the whole record would walk it once per field. Here each field is sliced
-    from a shared, ever shorter remainder, which Spark computes once, so a record is walked about once.
-    """
-    expressions = {}
-    rest, rest_start = f"`{text}`", 1
+    slices = {}
+    rest, rest_start = "_characters", 1
     for name, span in sorted(spans.items(), key=lambda item: item[1]):
         start = max(span.start, 1)
         length = max(span.start + span.length - start, 0)
         if start - rest_start > _STRIDE:
             rest, rest_start = f"substring({rest}, {start - rest_start + 1})", start
-        expressions[name] = f"trim(substring({rest}, {start - rest_start + 1}, {length})) AS `{name}`"
-    return [expressions[name] for name in spans]
+        from_bytes = f"cast(substring(_bytes, {start}, {length}) AS string)"
+        from_characters = f"substring({rest}, {start - rest_start + 1}, {length})"
+        slices[name] = f"trim(coalesce({from_characters}, {from_bytes})) AS `{name}`"
+    return prepared.selectExpr("* EXCEPT (_bytes, _characters)", *(slices[name] for name in spans))

@@ -7,15 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billdock.audits.headers import header_conflicts
+from billdock.audits.headers import conflicting_bills, header_conflicts
+from billdock.extract.fields import HEADER_COLUMNS
 from billdock.extract.records import REJECTED, has_status
 from billdock.functions.numbers import count_or_zero, money_or_zero, sum_money
 from billdock.operators.concurrency import together
+from billdock.operators.joins import lookup
 from billdock.plans import bills
 from billdock.plans.batches import register_batch
-from billdock.plans.claims import missing_claimants, stage_matched_headers
+from billdock.plans.claims import missing_claimants
 from billdock.plans.providers import publish_providers
-from billdock.plans.staging import ControlTotalError, ParsedExtract, archive_staging, parse_extract
+from billdock.plans.staging import ControlTotalError, ParsedExtract, archive_staging, parse_extract, stage_for_loading
 from billdock.schemas import BILL_CHILDREN
 from billdock.settings import ImportSettings
 from billdock.sources.extract_files import read_extract_files
@@ -72,7 +74,7 @@ def run_import(
 def import_batch(
     txn: Transaction, raw: DataFrame, settings: ImportSettings, progress: Progress = lambda step: None
 ) -> ImportResult:
-    """The steps of `run_import`. `progress` hears of "staging", "bills", "lines" and "checks" as each ends."""
+    """The steps of `run_import`. `progress` hears of "parsing", "bills", "lines" and "checks" as each ends."""
     spark, batch_id = txn.spark, settings.batch_id
     txn.create_if_absent("bills", *BILL_CHILDREN)
 
@@ -82,27 +84,26 @@ def import_batch(
         lambda: bills.next_unused_bill_id(txn),
         lambda: register_batch(txn, settings),
     )
-    headers, details, conflicts, _ = together(
-        spark,
-        lambda: stage_matched_headers(txn, extract.headers, first_bill_id, settings.scope),
-        lambda: txn.replace("staged_details", extract.details),
-        lambda: txn.replace_batch("header_conflicts", batch_id, header_conflicts(extract.headers)),
-        lambda: txn.replace("quarantine", extract.rejected),
+    progress("parsing")
+
+    def stage_and_load_bills() -> tuple[DataFrame, DataFrame, DataFrame]:
+        headers, details = stage_for_loading(txn, extract, first_bill_id, settings.scope)
+        # A bill number with several headers would load once per header, so it waits for a corrected extract.
+        unambiguous = lookup(headers, conflicting_bills(headers), "bill_number", "left_anti")
+        return headers, details, bills.load_bills(txn, unambiguous, details, settings)
+
+    new_providers, (headers, details, new_bills) = together(
+        spark, lambda: publish_providers(txn, extract.accepted, batch_id), stage_and_load_bills
     )
-    progress("staging")
+    progress("bills")
 
-    # A bill number with several headers would load once per header, so it waits for a corrected extract.
-    unambiguous = headers.join(conflicts, "bill_number", "left_anti")
-    new_providers, new_bills, _, _ = together(
+    children, *_ = together(
         spark,
-        lambda: publish_providers(txn, headers, batch_id),
-        lambda: bills.load_bills(txn, unambiguous, details, settings),
+        lambda: bills.load_children(txn, headers, details, new_bills, settings),
         lambda: txn.replace_batch("missing_claims", batch_id, missing_claimants(headers)),
+        lambda: txn.replace_batch("header_conflicts", batch_id, header_conflicts(headers.select(*HEADER_COLUMNS))),
         lambda: archive_staging(txn, batch_id),
     )
-    progress("bills")
-
-    children = bills.load_children(txn, headers, details, new_bills, settings)
     progress("lines")
 
     loaded = _as_stored(new_bills, children, txn.table("bill_ext"))

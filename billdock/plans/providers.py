@@ -125,14 +125,15 @@ def publish_providers(txn: Transaction, headers: DataFrame, batch_id: int) -> Da
         **address,
     )
     published = txn.append("providers", rows)
-    txn.replace_batch("tax_id_collisions", batch_id, tax_id_collisions(txn.table("providers"), published))
+    holders = only_in(txn.table("providers"), published.select("tax_id"))
+    txn.replace_batch("tax_id_collisions", batch_id, shared_tax_ids(holders))
     return published
 
 
-def tax_id_collisions(providers: DataFrame, published: DataFrame) -> DataFrame:
-    """The suffixed tax ids of `published` that more than one row of `providers` holds."""
-    holders = only_in(providers.select("tax_id"), published.select("tax_id"))
-    return holders.groupBy("tax_id").agg(F.count("*").alias("n_providers")).where(F.col("n_providers") > 1)
+def shared_tax_ids(providers: DataFrame) -> DataFrame:
+    """`(tax_id, n_providers)` for the published tax ids, suffix included, that more than one row holds."""
+    counts = providers.dropna(subset="tax_id").groupBy("tax_id").agg(F.count("*").alias("n_providers"))
+    return counts.where(F.col("n_providers") > 1)
 
 
 def _store_stage(txn: Transaction, new_rows: DataFrame) -> DataFrame:

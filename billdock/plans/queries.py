@@ -16,7 +16,6 @@ from billdock.operators.joins import union_all
 from billdock.plans import batches, bills, claims, corrections, importing, providers, staging
 from billdock.schemas import BILL_CHILDREN, key_of
 from billdock.settings import ImportSettings
-from billdock.sources.scratch import materialize
 from billdock.sources.tables import read_table
 from billdock.sources.warehouse import BATCH_COLUMN, Snapshot, Transaction, Warehouse
 
@@ -62,12 +61,7 @@ def staging_archive(spark: SparkSession, data_dir: str, batch_ids: tuple[int, ..
     warehouse = Warehouse.copy_of(spark, data_dir)
     with warehouse.transaction() as txn:
         extract = staging.parse_extract(txn.table("extract_records"))
-        together(
-            spark,
-            lambda: claims.stage_matched_headers(txn, extract.headers, bills.next_bill_id(txn)),
-            lambda: txn.replace("staged_details", extract.details),
-            lambda: txn.replace("quarantine", extract.rejected),
-        )
+        staging.stage_for_loading(txn, extract, bills.next_bill_id(txn))
     for batch_id in batch_ids:
         with warehouse.transaction() as txn:
             staging.archive_staging(txn, batch_id)
@@ -91,6 +85,15 @@ def provider_publish(spark: SparkSession, data_dir: str, settings: ImportSetting
         return providers.publish_providers(txn, records.read_accepted(spark, data_dir), settings.batch_id)
 
 
+def tax_suffix_collisions(
+    spark: SparkSession, data_dir: str, settings: ImportSettings = ImportSettings()
+) -> DataFrame:
+    """The suffixed tax ids that several providers hold once the extract's new ones are published."""
+    with Warehouse.copy_of(spark, data_dir).transaction() as txn:
+        providers.publish_providers(txn, records.read_accepted(spark, data_dir), settings.batch_id)
+        return providers.shared_tax_ids(txn.table("providers"))
+
+
 def provider_licence_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider dimension with a licence number on its new rows."""
     with Warehouse.copy_of(spark, data_dir).transaction() as txn:

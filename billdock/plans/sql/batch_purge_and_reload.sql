@@ -1,4 +1,4 @@
--- uses: bill_import_end_to_end, staged_totals
+-- uses: bill_import_end_to_end, bill_totals
 WITH purged AS (
     SELECT control_number, count(*) AS n, sum(total_allowed)::DECIMAL(19, 4) AS allowed_before
     FROM bills
@@ -7,7 +7,7 @@ WITH purged AS (
 ), reloaded AS (
     SELECT bill_number AS control_number, 1::BIGINT AS n, t.total_allowed AS allowed_after
     FROM bill_import_end_to_end
-    JOIN staged_totals t USING (bill_number)
+    JOIN bill_totals t USING (bill_number)
     ANTI JOIN bills b ON b.account_number = bill_number || '-01' AND b.batch_id IS DISTINCT FROM -18
     WHERE outcome IN ('loaded', 'already_loaded')
 )

@@ -1,4 +1,4 @@
--- uses: matched_headers, staged_totals
+-- uses: matched_headers, bill_totals
 WITH judged AS (
     SELECT bill_number, min(claim_id) AS claim_id,
            CASE
@@ -13,7 +13,7 @@ WITH judged AS (
     SELECT bill_number, claim_id, total_charges, total_allowed, n_lines, 1::BIGINT AS n_notes,
            total_allowed AS line_allowed, true AS has_ext
     FROM judged
-    JOIN staged_totals USING (bill_number)
+    JOIN bill_totals USING (bill_number)
     WHERE outcome = 'loaded'
 )
 SELECT bill_number, outcome, loaded.* EXCLUDE (bill_number) FROM judged LEFT JOIN loaded USING (bill_number)

@@ -1,5 +1,5 @@
 -- Columns that are not named here are null.
--- uses: loadable_headers, staged_totals
+-- uses: loadable_headers, bill_totals
 SELECT * FROM bills WHERE false
 UNION ALL BY NAME
 SELECT claim_bill_id AS id, -25 AS batch_id, -1 AS provider_id, 0 AS is_duplicate, 'import' AS inserted_by,
@@ -14,4 +14,4 @@ SELECT claim_bill_id AS id, -25 AS batch_id, -1 AS provider_id, 0 AS is_duplicat
        provider_city AS source_provider_city, provider_state AS source_provider_state,
        left(provider_zip, 5) AS source_provider_zip
 FROM loadable_headers
-JOIN staged_totals USING (bill_number)
+JOIN bill_totals USING (bill_number)

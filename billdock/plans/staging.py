@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from billdock.extract import fields, records
 from billdock.extract.records import ACCEPTED, BLANK, REJECTED, has_status
 from billdock.operators.concurrency import together
+from billdock.plans.claims import stage_matched_headers
+from billdock.settings import ClaimScope
 from billdock.sources.extract_files import read_extract_files
 from billdock.sources.scratch import materialize
 from billdock.sources.warehouse import Transaction
@@ -102,6 +104,19 @@ def refresh_staging(txn: Transaction, raw: DataFrame) -> ParsedExtract:
     return extract
 
 
+def stage_for_loading(
+    txn: Transaction, extract: ParsedExtract, first_bill_id: int, scope: ClaimScope = ClaimScope()
+) -> tuple[DataFrame, DataFrame]:
+    """Replace the staging tables, with a bill id and a claim on each header. Returns headers and details."""
+    headers, details, _ = together(
+        txn.spark,
+        lambda: stage_matched_headers(txn, extract.headers, first_bill_id, scope),
+        lambda: txn.replace("staged_details", extract.details),
+        lambda: txn.replace("quarantine", extract.rejected),
+    )
+    return headers, details
+
+
 def archive_staging(txn: Transaction, batch_id: int) -> None:
     """Copy the staging tables to their history, in place of this batch's earlier snapshot only."""
     copies = [

@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from billdock.extract.records import read_accepted
+from billdock.plans.bills import staged_totals
 from billdock.plans.providers import suffix_usage
 from billdock.reports import costs, extract, listings, prices
 from billdock.sources.tables import read_table, read_tables
 
 
+def bill_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines, charges and allowance of every bill in the extract, with or without a claim."""
+    return staged_totals(read_accepted(spark, data_dir))
+
+
 def matched_bill_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of an import: which bills match a claim, and what was charged and allowed on each."""
     return extract.matched_totals(read_accepted(spark, data_dir), read_table(spark, data_dir, "claims"))

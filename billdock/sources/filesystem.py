@@ -21,6 +21,11 @@ def unique_child(folder: str) -> str:
     return f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _resolve(spark, path)
+    return fs.exists(hadoop_path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is absent."""
     fs, path = _resolve(spark, folder)

@@ -1,18 +1,15 @@
-"""Plain Parquet tables, stored as `<folder>/<name>.parquet`."""
+"""Reading tables by name from a data folder: a warehouse, or plain Parquet data as `<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billdock.schemas import ddl_of
-
-
-def table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+from billdock.sources.warehouse import open_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema, so that no job is spent on inferring one."""
-    return spark.read.schema(ddl_of(name)).parquet(table_path(data_dir, name))
+    return open_folder(spark, data_dir).table(name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+    """Read several tables as of the same commit."""
+    return list(map(open_folder(spark, data_dir).table, names))

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from billdock.schemas import TABLES, ddl_of
 from billdock.sources import filesystem
 from billdock.sources.scratch import scratch_path
-from billdock.sources.tables import table_path
 
 BATCH_COLUMN = "load_batch_id"
+# Labels a folder that was there before the warehouse, and may be laid out in any way.
 _ATTACHED = "attached"
 
 Change = Callable[[DataFrame], DataFrame]
@@ -69,7 +69,7 @@ class Snapshot:
 
     def _entry(self, name: str) -> dict:
         if name not in self.manifest["tables"]:
-            raise LookupError(f"The warehouse at {self.root} has no table named {name}.")
+            raise LookupError(f"There is no table named {name} in {self.root}.")
         return self.manifest["tables"][name]
 
     def _read(self, name: str, folders: Iterable[str]) -> DataFrame:
@@ -87,10 +87,6 @@ class Transaction(Snapshot):
         for name in names:
             self.manifest["tables"].setdefault(name, {"schema": ddl_of(name), "folders": {}})
 
-    def attach(self, name: str, path: str) -> None:
-        """Take existing Parquet data as a declared table. It is neither copied nor ever written to."""
-        self.manifest["tables"][name] = {"schema": ddl_of(name), "folders": {_ATTACHED: path}}
-
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, schema included."""
         folder = self._write(name, rows)
@@ -161,19 +157,16 @@ class Warehouse:
 
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> "Warehouse":
-        """A new warehouse that starts with the tables in `data_dir`, in scratch space by default.
+        """A new warehouse that starts with the declared tables in `data_dir`, in scratch space by default.
 
         The copy shares the files instead of duplicating them, so it costs the same at any size.
         """
         warehouse = cls(spark, root or scratch_path(spark))
-        data_dir = filesystem.absolute(spark, str(data_dir))
-        present = {f"{data_dir}/{name}" for name in filesystem.list_names(spark, data_dir)}
+        source = open_folder(spark, data_dir).manifest["tables"]
         with warehouse.transaction() as txn:
             if txn.version:
                 raise FileExistsError(f"There is a warehouse at {warehouse.root} already.")
-            for name in TABLES:
-                if table_path(data_dir, name) in present:
-                    txn.attach(name, table_path(data_dir, name))
+            txn.manifest["tables"].update({name: source[name] for name in TABLES if name in source})
         return warehouse
 
     def snapshot(self, version: int | None = None) -> Snapshot:
@@ -215,6 +208,17 @@ class Warehouse:
         return f"{self.root}/manifests/{version:012d}.json"
 
 
+def open_folder(spark: SparkSession, data_dir: str) -> Snapshot:
+    """The tables in a folder that is either a warehouse or holds plain Parquet data as `<table>.parquet`."""
+    snapshot = Warehouse(spark, data_dir).snapshot()
+    if not snapshot.version:
+        for name in TABLES:
+            path = f"{snapshot.root}/{name}.parquet"
+            if filesystem.exists(spark, path):
+                snapshot.manifest["tables"][name] = {"schema": ddl_of(name), "folders": {_ATTACHED: path}}
+    return snapshot
+
+
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 

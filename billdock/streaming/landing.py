@@ -1,51 +1,36 @@
 """The landing folder, where deliveries of `extract_records` appear for the streams to pick up."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from billdock.operators.numbering import number_rows
 from billdock.schemas import columns_of, ddl_of
 from billdock.sources import filesystem
 
+_SCHEMA = ddl_of("extract_records")
+
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     """The records in a landing folder as a stream. A delivery is never split between micro-batches."""
-    return spark.readStream.schema(ddl_of("extract_records")).option("recursiveFileLookup", True).parquet(landing)
+    return spark.readStream.schema(_SCHEMA).parquet(landing, recursiveFileLookup=True)
+
+
+def landed_so_far(spark: SparkSession, landing: str) -> DataFrame:
+    """The records in a landing folder as a table; none if the folder does not exist yet."""
+    folders = [landing] if filesystem.exists(spark, landing) else []
+    return spark.read.schema(_SCHEMA).parquet(*folders, recursiveFileLookup=True)
+
+
+def incoming_path(landing: str) -> str:
+    """A place in the landing folder that streams do not look at."""
+    return filesystem.unique_child(f"{landing}/_incoming")
+
+
+def release(spark: SparkSession, incoming: str, landing: str) -> None:
+    """Make a finished folder of records visible to the streams, all at once."""
+    filesystem.move(spark, incoming, filesystem.unique_child(landing))
 
 
 def land(records: DataFrame, landing: str) -> None:
     """Add one delivery. It is written out of sight and then appears whole."""
-    incoming = filesystem.unique_child(f"{landing}/_incoming")
+    incoming = incoming_path(landing)
     records.select(*columns_of("extract_records")).write.parquet(incoming)
-    filesystem.move(records.sparkSession, incoming, filesystem.unique_child(landing))
-
-
-def replay(records: DataFrame, landing: str) -> Iterator[None]:
-    """Land stored records one `increment` at a time, pausing after each, as when backfilling a stream."""
-    spark = records.sparkSession
-    incoming = filesystem.unique_child(f"{landing}/_incoming")
-    records.write.partitionBy("increment").parquet(incoming)
-    names = sorted(filesystem.list_names(spark, incoming), key=lambda name: int(name.partition("=")[2]))
-    if not names:
-        land(records, landing)
-        yield
-    for name in names:
-        filesystem.move(spark, f"{incoming}/{name}", filesystem.unique_child(landing))
-        yield
-
-
-def in_landing_order(records: DataFrame, increments: int) -> DataFrame:
-    """Add an `increment` that cuts the records into about equal runs of record ids."""
-    cuts = records.approxQuantile("record_id", [part / increments for part in range(1, increments)], 0.01)
-    passed = ((F.col("record_id") > cut).cast("int") for cut in cuts)
-    return records.withColumn("increment", sum(passed, F.lit(0)))
-
-
-def in_file_order(records: DataFrame, increments: int) -> DataFrame:
-    """Add an `increment` that keeps files whole and in order of first arrival, then of name."""
-    files = records.groupBy("file_name").agg(F.min("arrived_at").alias("first_arrival"))
-    files = number_rows(files, "place", order=["first_arrival", "file_name"], first=0)
-    increment = F.expr(f"place * {increments} div {max(files.count(), 1)}")
-    return records.join(files.select("file_name", increment.alias("increment")), "file_name")
+    release(records.sparkSession, incoming, landing)

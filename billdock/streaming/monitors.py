@@ -12,7 +12,6 @@ from billdock.operators.joins import not_in
 from billdock.plans.claims import with_claim_id
 from billdock.plans.providers import IDENTITY, provider_candidates
 from billdock.settings import ClaimScope
-from billdock.sources.scratch import materialize
 from billdock.sources.warehouse import Snapshot, Transaction, Warehouse
 from billdock.streaming.sink import commit_each_increment, current_rows, upsert
 

@@ -4,33 +4,14 @@ Each one works on its own scratch copy of the folder. The job is stopped after e
 again from its checkpoint, the way a scheduled `availableNow` job runs.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from billdock.functions.numbers import count_or_zero
 from billdock.plans.bills import line_totals
-from billdock.sources.warehouse import Snapshot, Warehouse
-from billdock.streaming import bills, ingest, landing, monitors
-
-INCREMENTS = 3
-
-
-def backfill(
-    warehouse: Warehouse,
-    job: Callable[[DataFrame, Warehouse], DataStreamWriter],
-    split: Callable[[DataFrame, int], DataFrame] = landing.in_landing_order,
-    increments: int = INCREMENTS,
-) -> Snapshot:
-    """Feed a warehouse's `extract_records` to a streaming job, and return the tables afterwards."""
-    folder = f"{warehouse.root}/landing"
-    writer = None
-    for _ in landing.replay(split(warehouse.table("extract_records"), increments), folder):
-        writer = writer or job(landing.read_landed(warehouse.spark, folder), warehouse)
-        writer.trigger(availableNow=True).start().awaitTermination()
-    return warehouse.snapshot()
+from billdock.sources.warehouse import Warehouse
+from billdock.streaming import bills, ingest, monitors
+from billdock.streaming.backfill import backfill, in_file_order
 
 
 def stream_detail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +26,7 @@ def stream_header_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bill_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bills that a continuous import loads, each with the file it came from."""
-    tables = backfill(Warehouse.copy_of(spark, data_dir), ingest.import_bills, landing.in_file_order)
+    tables = backfill(Warehouse.copy_of(spark, data_dir), ingest.import_bills, in_file_order)
     sources = tables.table("bill_sources").withColumnRenamed("claim_bill_id", "id")
     loaded = sources.join(tables.table("bills"), "id").join(line_totals(tables.table("bill_lines")), "id", "left")
     return loaded.select(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from billdock import specification
 from billdock.schemas import TABLES
-from billdock.sources.tables import table_path
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -16,7 +15,7 @@ SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_nt
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
-        path = Path(table_path(data_dir, name))
+        path = Path(data_dir, f"{name}.parquet")
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
 
