@@ -44,9 +44,8 @@ def field_values(records: DataFrame, layout: DataFrame, keep: Sequence[str] = ()
     fields = layout_fields(layout)
     sliced = _slice(records, fields, keep)
     values = f"cast(array({', '.join(sliced.columns[len(keep):])}) AS array<string>)"
-    layout_rows = f"cast(array({', '.join(str(field.layout_row) for field in fields)}) AS array<bigint>)"
     long = sliced.selectExpr(*keep, f"posexplode({values}) AS (position, parsed_value)")
-    return long.selectExpr(*keep, f"{layout_rows}[position] AS layout_row", "parsed_value")
+    return long.selectExpr(*keep, f"{_layout_rows(fields)}[position] AS layout_row", "parsed_value")
 
 
 def parse_long(records: DataFrame, layout: DataFrame, keep: Sequence[str] = ("record_id",)) -> DataFrame:
@@ -67,11 +66,17 @@ def pivot_wide(long: DataFrame, layout: DataFrame) -> DataFrame:
     """Turn the rows of `parse_long`, perhaps filtered or corrected since, into those of `parse_wide`."""
     fields = layout_fields(with_column_names(layout))
     by_row = F.map_from_entries(F.collect_list(F.struct("layout_row", "parsed_value")))
+    # A record gathers one value per field at most.
     gathered = long.groupBy("record_id").agg(by_row.alias("by_row"))
-    wide = gathered.selectExpr("record_id", *(f"by_row[{field.layout_row}L]" for field in fields))
+    in_order = gathered.selectExpr("record_id", f"transform({_layout_rows(fields)}, row -> by_row[row]) AS cells")
+    wide = in_order.selectExpr("record_id", *(f"get(cells, {index})" for index in range(len(fields))))
     return wide.toDF("record_id", *(field.column_name for field in fields))
 
 
+def _layout_rows(fields: Sequence[Row]) -> str:
+    return f"cast(array({', '.join(str(field.layout_row) for field in fields)}) AS array<bigint>)"
+
+
 def _slice(records: DataFrame, fields: Sequence[Row], keep: Sequence[str]) -> DataFrame:
     spans = {f"field_{index}": Span(field.start_byte, field.field_length) for index, field in enumerate(fields)}
     return with_slices(non_blank(records), "record_text", spans).selectExpr(*keep, *spans)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from billdock.extract import fields
 from billdock.functions import dates, numbers
 from billdock.functions.text import is_blank, join_code_slots, names_where, null_if, without_hyphens
-from billdock.operators.fixed_width import with_slices
+from billdock.operators.fixed_width import with_computed_once, with_slices
 from billdock.sources.tables import read_table
 
 BLANK, REJECTED, ACCEPTED = "blank", "rejected", "accepted"
@@ -29,9 +29,7 @@ def with_fields(records: DataFrame) -> DataFrame:
 
 def check_records(records: DataFrame) -> DataFrame:
     """All records with their fields as text, a `status`, and the `failed_fields` of rejected ones."""
-    # As a plain column the verdict would be copied into any filter on it, where each check would slice
-    # the record again. Filters stay above a generator, so this one-element explode keeps it to one pass.
-    judged = with_fields(records).select("*", F.explode(F.array(_failed_fields())).alias("failed_fields"))
+    judged = with_computed_once(with_fields(records), "failed_fields", _failed_fields())
     failed = F.col("failed_fields")
     status = F.when(failed.isNull(), BLANK).when(failed == "", ACCEPTED).otherwise(REJECTED)
     return judged.withColumn("status", status)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BYTE_ORDER_MARK = chr(0xFEFF)
+
 
 def is_blank(text: Column | str) -> Column:
     """True for null, empty and all-space text; never null."""
@@ -41,7 +43,10 @@ def spaced(first: Column | str, second: Column | str) -> Column:
 
 def single_line(text: Column | str) -> Column:
     """Text that survives a line-based file with every field in place: breaks and BOMs become spaces."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\r\n﻿]", " ")
+    line = F.coalesce(text, F.lit(""))
+    for character in ("\r", "\n", BYTE_ORDER_MARK):
+        line = F.replace(line, F.lit(character), F.lit(" "))
+    return line
 
 
 def is_unused_slot(code: Column) -> Column:

@@ -11,20 +11,13 @@ from math import factorial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billdock.operators.joins import only_in
+from billdock.operators.joins import only_in, sized_side
 from billdock.sources.scratch import materialize
 
-BROADCAST_LIMIT_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 
 
-def within_edits(
-    probes: DataFrame,
-    targets: DataFrame,
-    max_edits: int,
-    group: Sequence[str] = (),
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
-) -> DataFrame:
+def within_edits(probes: DataFrame, targets: DataFrame, max_edits: int, group: Sequence[str] = ()) -> DataFrame:
     """All distinct `(*group, probe, target, distance)` with a Levenshtein distance of at most `max_edits`.
 
     `probes`, the smaller side, has a text column `probe`, and `targets` has one named `target`. Both
@@ -40,11 +33,8 @@ def within_edits(
     if group:
         targets = only_in(targets, probes.select(*group))
 
-    # The planner cannot foresee how much the variants add, so the join strategy is chosen here.
-    strategy = "broadcast" if (size or 0) <= broadcast_limit else "merge"
-    pairs = _variants(targets.distinct(), "target", max_edits, group).join(
-        _variants(probes, "probe", max_edits, group).hint(strategy), [*group, "_variant"]
-    )
+    probe_variants = sized_side(_variants(probes, "probe", max_edits, group), size or 0)
+    pairs = _variants(targets.distinct(), "target", max_edits, group).join(probe_variants, [*group, "_variant"])
     measured = pairs.select(*group, "probe", "target").distinct()
     measured = measured.withColumn("distance", F.levenshtein("probe", "target"))
     return measured.where(F.col("distance") <= max_edits)

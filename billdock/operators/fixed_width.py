@@ -9,7 +9,8 @@ Spark computes once for all fields near it, so it is walked about once.
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # How far a field may start from the beginning of the remainder before that is shortened again.
 _STRIDE = 128
@@ -22,12 +23,23 @@ class Span(NamedTuple):
     length: int
 
 
+def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Like `withColumn`, for an expression that later filters must not repeat.
+
+    Spark pushes a filter below a projection by copying in the expression of each column it mentions. It
+    cannot push one below the generator of that column, so the value comes from a one-element explode.
+    """
+    return rows.select("*", F.explode(F.array(costly)).alias(name))
+
+
 def with_slices(rows: DataFrame, text: str, spans: Mapping[str, Span]) -> DataFrame:
     """Add a space-trimmed column for each span of the column `text`. Positions outside the text give nothing."""
     as_bytes = f"cast(coalesce(`{text}`, '') AS binary)"
     # Read as Latin-1, every byte above 127 becomes two, so only ASCII keeps its size.
     is_ascii = f"octet_length(decode({as_bytes}, 'ISO-8859-1')) = octet_length(`{text}`)"
-    prepared = rows.selectExpr("*", f"{as_bytes} AS _bytes", f"if({is_ascii}, NULL, `{text}`) AS _characters")
+    prepared = with_computed_once(rows, "_is_ascii", F.expr(is_ascii)).selectExpr(
+        "*", f"{as_bytes} AS _bytes", f"if(_is_ascii, NULL, `{text}`) AS _characters"
+    )
 
     slices = {}
     rest, rest_start = "_characters", 1
@@ -39,4 +51,4 @@ def with_slices(rows: DataFrame, text: str, spans: Mapping[str, Span]) -> DataFr
         from_bytes = f"cast(substring(_bytes, {start}, {length}) AS string)"
         from_characters = f"substring({rest}, {start - rest_start + 1}, {length})"
         slices[name] = f"trim(coalesce({from_characters}, {from_bytes})) AS `{name}`"
-    return prepared.selectExpr("* EXCEPT (_bytes, _characters)", *(slices[name] for name in spans))
+    return prepared.selectExpr("* EXCEPT (_is_ascii, _bytes, _characters)", *(slices[name] for name in spans))

@@ -6,18 +6,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_LIMIT_BYTES = 64 * 2**20
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to an aggregate, so that adaptive execution can split a hot key over many tasks.
 
-    Spark splits a skewed partition only when both sides come straight from a shuffle, but it joins an
-    aggregate in place if that is partitioned on the key already. Restating the key as an equal
-    expression hides that partitioning. It costs nothing when Spark finds `per_key` small enough to
-    broadcast, and one shuffle of `per_key` otherwise.
+    Spark splits a skewed partition only if both sides come straight from a shuffle and no later step
+    relies on the join's partitioning. An aggregate on the same key, before or after the join, prevents
+    that, so the key is restated on both ends as an equal expression whose partitioning Spark cannot see.
+    Spark still broadcasts `per_key` when it finds it small enough.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    restated = {key: F.when(F.col(key).isNotNull(), F.col(key)) for key in keys}
-    return rows.join(per_key.withColumns(restated), keys, how)
+    restated = {key: F.expr(f"CASE WHEN `{key}` IS NOT NULL THEN `{key}` END") for key in keys}
+    return rows.join(per_key.withColumns(restated), keys, how).withColumns(restated)
 
 
 def only_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -30,5 +32,10 @@ def not_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys.distinct(), keys.columns, "left_anti").select(*rows.columns)
 
 
+def sized_side(rows: DataFrame, size_in_bytes: float) -> DataFrame:
+    """A join side whose size the planner cannot see: broadcast up to the limit, and shuffled beyond it."""
+    return rows.hint("broadcast" if size_in_bytes <= BROADCAST_LIMIT_BYTES else "merge")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billdock.operators.joins import lookup, union_all
+from billdock.operators.joins import lookup, sized_side, union_all
 from billdock.sources.scratch import materialize
 
 
@@ -50,7 +50,8 @@ def number_blocks(
     rows_before = list(accumulate(sizes["_size"].to_pylist(), initial=0))[:-1]
     offsets = rows.sparkSession.createDataFrame(sizes.append_column("_before", pa.array(rows_before, pa.int64())))
     index = F.col("_before") + F.col("_place") - F.col("_start")
-    return placed.join(offsets, list(block)).select(*rows.columns, (index * step + first).alias(name))
+    numbered = placed.join(sized_side(offsets, sizes.nbytes), list(block))
+    return numbered.select(*rows.columns, (index * step + first).alias(name))
 
 
 def offset_in_group(numbered: DataFrame, name: str, number: str, group: Sequence[str]) -> DataFrame:

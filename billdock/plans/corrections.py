@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from billdock.extract.fields import DETAIL_COLUMNS, TARGET_WIDTHS
 from billdock.functions.numbers import count_or_zero, parse_number
 from billdock.functions.text import cut, match_key, null_if
-from billdock.operators.joins import lookup
+from billdock.operators.joins import lookup, not_in, only_in
 from billdock.plans.batches import bill_ids_of
 from billdock.plans.bills import NO_PROVIDER, append_lines, as_bill_lines, line_totals
 from billdock.schemas import MONEY
@@ -102,10 +102,9 @@ def merge_resent_lines(txn: Transaction, accepted: DataFrame) -> DataFrame:
     differing = stored_lines.join(new_amounts, line_key).where(~F.struct(*LINE_AMOUNTS).eqNullSafe(F.col("resent")))
     updates = materialize(differing.select("id", "claim_bill_id", "resent.*"))
     _update(txn, "bill_lines", updates, "id", **{name: F.col(f"new.{name}") for name in LINE_AMOUNTS})
-    inserts = append_lines(txn, resent.join(stored_lines.select(*line_key).distinct(), line_key, "left_anti"))
+    inserts = append_lines(txn, not_in(resent, stored_lines.select(*line_key)))
 
-    merged_ids = resent.select("claim_bill_id").distinct()
-    totals = line_totals(lookup(txn.table("bill_lines"), merged_ids, "claim_bill_id", "left_semi"))
+    totals = line_totals(only_in(txn.table("bill_lines"), resent.select("claim_bill_id")))
     for name, lines in (("n_updated", updates), ("n_inserted", inserts)):
         totals = totals.join(lines.groupBy("claim_bill_id").count().toDF("id", name), "id", "left")
     merged = materialize(

@@ -12,6 +12,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
     # Padded records compress about 30 to 1, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     # An import compiles more distinct stages than the default cache of 100 holds.

@@ -23,7 +23,7 @@ def read_extract_files(
     """Read a file, folder or glob as `extract_records`.
 
     Ids run without gaps by file name and then by position in the file, however Spark splits the files,
-    and the text is never shuffled. A record arrives when its file was last modified.
+    without sorting the text. A record arrives when its file was last modified.
     """
     lines = spark.read.text(path)
     encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))

@@ -82,7 +82,7 @@ def _header(random: Random) -> dict[str, str]:
         facility_flag=["IP", "op", "ER", ""],
         drg_code=["000", "00", ""],
         bill_type_code=["131", ""],
-        patient_account=["", "", 'a,"b"', "a\rb", "a\nb", "﻿a"],
+        patient_account=["", "", 'a,"b"', "a\rb", "a\nb", "\ufeffa"],
     )
 
 

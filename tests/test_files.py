@@ -33,7 +33,7 @@ def test_deliveries_written_in_parts_read_back_in_order(spark, spark_settings, a
     write_deliveries(records, str(tmp_path / "out"))
     assert any(len(list(folder.glob("part-*"))) > 1 for folder in (tmp_path / "out").iterdir())
 
-    spaces = str.maketrans("\r\n﻿", "   ")
+    spaces = str.maketrans("\r\n\ufeff", "   ")
     written = values(records, "file_name", "record_id", "record_text")
     read = values(read_extract_files(spark, str(tmp_path / "out")), "record_id", "file_name", "record_text")
     assert [row[1:] for row in read] == [(name, (text or "").translate(spaces)) for name, _, text in written]

@@ -17,7 +17,7 @@ CASES = [
     (text.match_key, {" café  ": " CAFÉ", "a\t": "A\t", None: None}),
     (text.loose_key, {" a ": "A", "  ": None, None: None}),
     (text.without_hyphens, {"-07-0 -": "070 ", "": ""}),
-    (text.single_line, {"a\r\nb﻿": "a  b ", None: ""}),
+    (text.single_line, {"a\r\nb\ufeff": "a  b ", None: ""}),
     (dates.is_required_date, {"": True, "20240229": True, "00000000": False, "20240229\n": False}),
     (dates.is_optional_date, {"": True, "000": True, "17530101": True, "17521231": False, "2024011": False}),
     (dates.parse_optional_date, {"": None, "0": None, "00000000": None, "99991231": date(9999, 12, 31)}),

@@ -103,7 +103,8 @@ def levenshtein(a: str, b: str) -> int:
 
 
 @pytest.mark.parametrize(("max_edits", "broadcast_limit"), [(1, 2**20), (2, 2**20), (2, 0), (3, 0)])
-def test_edit_distance_join_finds_every_close_pair(spark, max_edits, broadcast_limit):
+def test_edit_distance_join_finds_every_close_pair(spark, monkeypatch, max_edits, broadcast_limit):
+    monkeypatch.setattr("billdock.operators.joins.BROADCAST_LIMIT_BYTES", broadcast_limit)
     random = Random(4)
     probes, targets = (
         [(random.choice("xy"), "".join(random.choices("abé🙂", k=random.randint(0, longest)))) for _ in range(60)]
@@ -114,7 +115,6 @@ def test_edit_distance_join_finds_every_close_pair(spark, max_edits, broadcast_l
         frame(spark, **dict(zip(["group", "target"], zip(*targets, (None, "a"))))),
         max_edits,
         ["group"],
-        broadcast_limit,
     )
     pairs = {(g, a, b, levenshtein(a, b)) for (g, a), (h, b) in product(probes, targets) if g == h}
     assert sorted(map(tuple, found.collect())) == sorted(pair for pair in pairs if pair[3] <= max_edits)
