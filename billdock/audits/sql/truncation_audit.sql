@@ -6,7 +6,8 @@ WITH widths(field, width) AS (
     SELECT 'provider_city', provider_city FROM bill_header_extract
     UNION ALL SELECT 'provider_zip', provider_zip FROM bill_header_extract
     UNION ALL SELECT 'provider_tax_id', provider_tax_id FROM bill_header_extract
-    UNION ALL SELECT 'provider_address', rtrim(provider_address1 || ' ' || provider_address2, ' ') FROM bill_header_extract
+    UNION ALL
+    SELECT 'provider_address', rtrim(provider_address1 || ' ' || provider_address2, ' ') FROM bill_header_extract
     UNION ALL SELECT 'billed_code', billed_code FROM bill_detail_extract
 ), compared AS (
     SELECT w.field, width, text, left(text, width) AS kept,

@@ -90,6 +90,11 @@ def _export_unmatched(txn: Transaction, args: argparse.Namespace) -> None:
     print(claims.export_unmatched_records(txn, _raw(txn), ClaimScope(args.source_code, args.employer_id)))
 
 
+def _compact(txn: Transaction, args: argparse.Namespace) -> None:
+    """Merge the many small folders of a table that a stream appends to."""
+    txn.compact(args.table)
+
+
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add extract files to a landing folder as one delivery."""
     first_id = next_id_above(landing.landed_so_far(spark, args.landing), "record_id")
@@ -207,5 +212,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("parameters", nargs="*", type=_parameter, metavar="NAME=VALUE", help="such as batch_id=-25")
 
     command("sql", _sql, "data_dir", "statement", parents=[output])
+    command("compact", _committed(_compact), "warehouse", "table")
     command("unused", _unused, "warehouse")
     return parser

@@ -55,12 +55,6 @@ def read_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_records(read_table(spark, data_dir, "extract_records"))
 
 
-def rejected_records(checked: DataFrame) -> DataFrame:
-    """The rows of a quarantine table: the whole record, and the fields that would abort the load."""
-    rejected = checked.where(has_status(REJECTED))
-    return rejected.select("record_id", "file_name", "arrived_at", "record_text", "failed_fields")
-
-
 def bill_details(accepted: DataFrame) -> DataFrame:
     """One staged line per accepted record, repeats included."""
     return accepted.select(*fields.DETAIL_COLUMNS)

@@ -88,7 +88,7 @@ def _provider_rows(providers: DataFrame, stage: DataFrame, licences: DataFrame)
 
 def _with_spelling(rows: DataFrame) -> DataFrame:
     """Add `spelling`, which is the same for all rows whose names are misspellings of each other."""
-    contexts = F.array(*(F.concat(F.lit(index), *_delimited(key)) for index, key in enumerate(SPELLING_CONTEXTS)))
+    contexts = F.array(*map(_context_hash, SPELLING_CONTEXTS))
     names = rows.select(F.explode(contexts).alias("context"), F.col("name_key").alias("probe")).dropna().distinct()
     contested = names.groupBy("context").count().where(F.col("count") > 1)
     names = materialize(lookup(names, contested, "context", "left_semi"))
@@ -126,5 +126,6 @@ def _licence_key(number: str) -> Column:
     return loose_key(cut(number, LICENCE_WIDTH))
 
 
-def _delimited(columns: tuple[str, ...]) -> list[Column]:
-    return [part for column in columns for part in (F.lit("|"), F.col(column))]
+def _context_hash(columns: tuple[str, ...]) -> Column:
+    """A short stand-in for some values together; null if any of them is."""
+    return F.when(F.concat(*columns).isNotNull(), F.xxhash64(F.lit(",".join(columns)), *columns))

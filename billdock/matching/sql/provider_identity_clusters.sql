@@ -1,6 +1,7 @@
 WITH RECURSIVE keyed AS (
     SELECT id, nullif(upper(trim(split_part(tax_id, '-', 1), ' ')), '') AS stem,
-           nullif(upper(trim(practice_name, ' ')), '') AS name, nullif(upper(trim(billing_address1, ' ')), '') AS address
+           nullif(upper(trim(practice_name, ' ')), '') AS name,
+           nullif(upper(trim(billing_address1, ' ')), '') AS address
     FROM providers
 ), links AS (
     SELECT a.id, b.id AS other FROM keyed a JOIN keyed b USING (stem)

@@ -10,6 +10,8 @@ from billdock.functions.numbers import ratio
 from billdock.models.line_model import DEFAULT_CUTOFF, describe_lines, predict
 
 RISK_PLACES = 5
+# Just below 1, so that an estimate stays within the charge although that is converted to a double.
+_HIGHEST_SHARE = 1 - 1e-12
 
 
 class Scored(NamedTuple):
@@ -31,7 +33,7 @@ def estimate_allowances(lines: DataFrame, bills: DataFrame, cutoff: date = DEFAU
     # Fee schedules, modifiers and discounts multiply, so their logarithms add.
     predicted = predict(described, F.when(allowance > 0, F.log(share)), "gaussian", default=0.0)
 
-    estimate = F.least(F.exp("prediction"), F.lit(1.0)) * charges.cast("double")
+    estimate = F.least(F.exp("prediction"), F.lit(_HIGHEST_SHARE)) * charges.cast("double")
     scored = predicted.where(~F.col("is_training")).select(
         "id", "charges", "final_allowance", estimate.alias("predicted_allowance")
     )

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 # How far a field may start from the beginning of the remainder before that is shortened again.
 _STRIDE = 128
+# Each step becomes one generated method, and the JVM only interprets methods above 8,000 bytes.
+_FIELDS_PER_STEP = 37
 
 
 class Span(NamedTuple):
@@ -22,6 +24,11 @@ class Span(NamedTuple):
     start: int
     length: int
 
+    def inside_text(self) -> "Span":
+        """The span without any positions before 1."""
+        start = max(self.start, 1)
+        return Span(start, max(self.start + self.length - start, 0))
+
 
 def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Like `withColumn`, for an expression that later filters must not repeat.
@@ -37,18 +44,20 @@ def with_slices(rows: DataFrame, text: str, spans: Mapping[str, Span]) -> DataFr
     as_bytes = f"cast(coalesce(`{text}`, '') AS binary)"
     # Read as Latin-1, every byte above 127 becomes two, so only ASCII keeps its size.
     is_ascii = f"octet_length(decode({as_bytes}, 'ISO-8859-1')) = octet_length(`{text}`)"
-    prepared = with_computed_once(rows, "_is_ascii", F.expr(is_ascii)).selectExpr(
-        "*", f"{as_bytes} AS _bytes", f"if(_is_ascii, NULL, `{text}`) AS _characters"
-    )
-
-    slices = {}
-    rest, rest_start = "_characters", 1
-    for name, span in sorted(spans.items(), key=lambda item: item[1]):
-        start = max(span.start, 1)
-        length = max(span.start + span.length - start, 0)
-        if start - rest_start > _STRIDE:
-            rest, rest_start = f"substring({rest}, {start - rest_start + 1})", start
-        from_bytes = f"cast(substring(_bytes, {start}, {length}) AS string)"
-        from_characters = f"substring({rest}, {start - rest_start + 1}, {length})"
-        slices[name] = f"trim(coalesce({from_characters}, {from_bytes})) AS `{name}`"
-    return prepared.selectExpr("* EXCEPT (_is_ascii, _bytes, _characters)", *(slices[name] for name in spans))
+    sliced = rows.selectExpr("*", f"{as_bytes} AS _bytes")
+
+    # The remainder is null for an ASCII record, whose fields then come from its bytes.
+    rest, rest_start = f"if({is_ascii}, NULL, `{text}`)", 1
+    in_order = sorted(spans, key=spans.get)
+    for first in range(0, len(in_order), _FIELDS_PER_STEP):
+        sliced, rest = with_computed_once(sliced, f"_rest_{first}", F.expr(rest)), f"_rest_{first}"
+        slices = []
+        for name in in_order[first : first + _FIELDS_PER_STEP]:
+            start, length = spans[name].inside_text()
+            if start - rest_start > _STRIDE:
+                rest, rest_start = f"substring({rest}, {start - rest_start + 1})", start
+            from_characters = f"substring({rest}, {start - rest_start + 1}, {length})"
+            from_bytes = f"cast(substring(_bytes, {start}, {length}) AS string)"
+            slices.append(f"trim(coalesce({from_characters}, {from_bytes})) AS `{name}`")
+        sliced = sliced.selectExpr("*", *slices)
+    return sliced.drop("_bytes", *(name for name in sliced.columns if name.startswith("_rest_")))

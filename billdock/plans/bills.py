@@ -1,14 +1,11 @@
 """Loading staged headers and lines as bills, bill lines, notes and extension rows."""
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billdock.extract.fields import TARGET_WIDTHS
 from billdock.functions.numbers import parse_money, parse_number, sum_money
 from billdock.functions.text import cut, spaced
-from billdock.operators.concurrency import together
 from billdock.operators.joins import lookup, not_in
 from billdock.operators.numbering import next_id_above, next_negative_id, number_rows
 from billdock.schemas import BILL_CHILDREN, columns_of, map_to_table
@@ -18,14 +15,6 @@ from billdock.sources.warehouse import Snapshot, Transaction
 NO_PROVIDER = -1
 
 
-class BillChildren(NamedTuple):
-    """The rows that a load added to the tables that hang on its bills."""
-
-    lines: DataFrame
-    notes: DataFrame
-    extensions: DataFrame
-
-
 def staged_totals(details: DataFrame) -> DataFrame:
     """`n_lines`, `total_charges` and `total_allowed` per staged bill number."""
     return details.groupBy("bill_number").agg(
@@ -168,17 +157,3 @@ def backfill_extensions(txn: Transaction) -> DataFrame:
     """Append the companion row of every bill that lacks one, whatever its batch."""
     bill_ids = txn.table("bills").select(F.col("id").alias("claim_bill_id"))
     return txn.append("bill_ext", bill_ids.join(txn.table("bill_ext"), "claim_bill_id", "left_anti"))
-
-
-def load_children(
-    txn: Transaction, matched: DataFrame, details: DataFrame, new_bills: DataFrame, settings: ImportSettings
-) -> BillChildren:
-    """Give `new_bills` their lines, notes and extension rows."""
-    return BillChildren(
-        *together(
-            txn.spark,
-            lambda: load_lines(txn, matched, details, new_bills),
-            lambda: load_notes(txn, matched, new_bills, settings),
-            lambda: backfill_extensions(txn),
-        )
-    )

@@ -17,7 +17,7 @@ from billdock.plans import bills
 from billdock.plans.batches import register_batch
 from billdock.plans.claims import missing_claimants
 from billdock.plans.providers import publish_providers
-from billdock.plans.staging import ControlTotalError, ParsedExtract, archive_staging, parse_extract, stage_for_loading
+from billdock.plans.staging import ControlTotalError, ParsedExtract, parse_extract, stage_and_archive
 from billdock.schemas import BILL_CHILDREN
 from billdock.settings import ImportSettings
 from billdock.sources.extract_files import read_extract_files
@@ -87,7 +87,7 @@ def import_batch(
     progress("parsing")
 
     def stage_and_load_bills() -> tuple[DataFrame, DataFrame, DataFrame]:
-        headers, details = stage_for_loading(txn, extract, first_bill_id, settings.scope)
+        headers, details = stage_and_archive(txn, extract, first_bill_id, settings)
         # A bill number with several headers would load once per header, so it waits for a corrected extract.
         unambiguous = lookup(headers, conflicting_bills(headers), "bill_number", "left_anti")
         return headers, details, bills.load_bills(txn, unambiguous, details, settings)
@@ -97,16 +97,17 @@ def import_batch(
     )
     progress("bills")
 
-    children, *_ = together(
+    lines, notes, extensions, *_ = together(
         spark,
-        lambda: bills.load_children(txn, headers, details, new_bills, settings),
+        lambda: bills.load_lines(txn, headers, details, new_bills),
+        lambda: bills.load_notes(txn, headers, new_bills, settings),
+        lambda: bills.backfill_extensions(txn),
         lambda: txn.replace_batch("missing_claims", batch_id, missing_claimants(headers)),
         lambda: txn.replace_batch("header_conflicts", batch_id, header_conflicts(headers.select(*HEADER_COLUMNS))),
-        lambda: archive_staging(txn, batch_id),
     )
     progress("lines")
 
-    loaded = _as_stored(new_bills, children, txn.table("bill_ext"))
+    loaded = _as_stored(new_bills, lines, notes, extensions)
     outcomes = txn.replace_batch("import_outcomes", batch_id, _outcomes(headers, loaded))
     check_totals(outcomes, details)
     progress("checks")
@@ -140,12 +141,12 @@ def check_totals(outcomes: DataFrame, details: DataFrame) -> None:
         raise ControlTotalError(f"The totals of a loaded bill disagree: {wrong.asDict()}")
 
 
-def _as_stored(new_bills: DataFrame, children: bills.BillChildren, extensions: DataFrame) -> DataFrame:
+def _as_stored(new_bills: DataFrame, lines: DataFrame, notes: DataFrame, extensions: DataFrame) -> DataFrame:
     """Each new bill with what the written tables hold for it."""
-    notes = children.notes.groupBy(F.col("claim_bill_id").alias("id")).agg(F.count("*").alias("n_notes"))
+    noted = notes.groupBy(F.col("claim_bill_id").alias("id")).agg(F.count("*").alias("n_notes"))
     extended = extensions.select(F.col("claim_bill_id").alias("id"), F.lit(True).alias("has_ext"))
-    joined = new_bills.join(bills.line_totals(children.lines), "id", "left")
-    joined = joined.join(notes, "id", "left").join(extended, "id", "left")
+    joined = new_bills.join(bills.line_totals(lines), "id", "left")
+    joined = joined.join(noted, "id", "left").join(extended, "id", "left")
     return joined.select(
         F.col("control_number").alias("bill_number"),
         "claim_id",

@@ -58,13 +58,13 @@ def suffix_usage(providers: DataFrame, stage: DataFrame | None = None) -> DataFr
     )
 
 
-def with_suffixes(new_rows: DataFrame, providers: DataFrame) -> DataFrame:
-    """Set `tax_suffix`, counting on from each tax id's published suffixes. After 9999 comes 0000.
+def with_suffixes(new_rows: DataFrame, next_suffixes: DataFrame) -> DataFrame:
+    """Set `tax_suffix`, counting on from each tax id's `next_suffix`, or from 0. After 9999 comes 0000.
 
     The ids of `new_rows` must run upward tax id after tax id, as `new_stage_rows` gives them.
     """
     placed = offset_in_group(new_rows, "offset", "id", ["tax_id"])
-    based = lookup(placed, suffix_usage(providers).select("tax_id", "next_suffix"), "tax_id")
+    based = lookup(placed, next_suffixes.select("tax_id", "next_suffix"), "tax_id")
     number = (F.coalesce("next_suffix", F.lit(0)) + F.col("offset")) % 10**SUFFIX_DIGITS
     suffix = F.lpad(number.cast("string"), SUFFIX_DIGITS, "0")
     return based.withColumn("tax_suffix", suffix).select(*new_rows.columns)
@@ -108,7 +108,8 @@ def publish_providers(txn: Transaction, headers: DataFrame, batch_id: int) -> Da
     txn.create_if_absent("provider_stage", "providers", "provider_licences")
     stage, providers = txn.table("provider_stage"), txn.table("providers")
     first_stage_id = next_id_above(stage)
-    synced = _store_stage(txn, with_suffixes(new_stage_rows(headers, stage, first_stage_id), providers))
+    new_rows = new_stage_rows(headers, stage, first_stage_id)
+    synced = _store_stage(txn, with_suffixes(new_rows, suffix_usage(providers)))
 
     address = {
         f"{use}_{part}": part for use in ("billing", "contact") for part in ("address1", "city", "state", "zip")

@@ -60,8 +60,8 @@ def staging_archive(spark: SparkSession, data_dir: str, batch_ids: tuple[int, ..
     """Archive one staging under each batch id in turn, and count the history per batch and bill."""
     warehouse = Warehouse.copy_of(spark, data_dir)
     with warehouse.transaction() as txn:
-        extract = staging.parse_extract(txn.table("extract_records"))
-        staging.stage_for_loading(txn, extract, bills.next_bill_id(txn))
+        staging.refresh_staging(txn, txn.table("extract_records"))
+        claims.stage_matched_headers(txn, txn.table("staged_headers"), bills.next_bill_id(txn))
     for batch_id in batch_ids:
         with warehouse.transaction() as txn:
             staging.archive_staging(txn, batch_id)

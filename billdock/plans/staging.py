@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from billdock.extract import fields, records
 from billdock.extract.records import ACCEPTED, BLANK, REJECTED, has_status
 from billdock.operators.concurrency import together
-from billdock.plans.claims import stage_matched_headers
-from billdock.settings import ClaimScope
+from billdock.plans.claims import match_headers
+from billdock.schemas import columns_of
+from billdock.settings import ImportSettings
 from billdock.sources.extract_files import read_extract_files
 from billdock.sources.scratch import materialize
 from billdock.sources.warehouse import Transaction
@@ -43,7 +44,9 @@ class ParsedExtract:
 
     @property
     def rejected(self) -> DataFrame:
-        return records.rejected_records(self.rows)
+        """The rows of a quarantine table. They are few, so they are gathered into few files."""
+        rejected = self.rows.where(has_status(REJECTED))
+        return rejected.select(*columns_of("extract_records"), "failed_fields").hint("rebalance")
 
     @property
     def details(self) -> DataFrame:
@@ -76,7 +79,7 @@ def parse_extract(raw: DataFrame) -> ParsedExtract:
 def quarantine_records(txn: Transaction, raw: DataFrame) -> DataFrame:
     """Replace the quarantine table, and fail unless every input record is accounted for."""
     verdicts = materialize(parsed_records(raw, columns=()))
-    quarantine = txn.replace("quarantine", records.rejected_records(verdicts))
+    quarantine = txn.replace("quarantine", ParsedExtract(verdicts).rejected)
     n_raw, n_rejected, (n_blank, n_accepted) = together(
         txn.spark,
         raw.count,
@@ -104,15 +107,24 @@ def refresh_staging(txn: Transaction, raw: DataFrame) -> ParsedExtract:
     return extract
 
 
-def stage_for_loading(
-    txn: Transaction, extract: ParsedExtract, first_bill_id: int, scope: ClaimScope = ClaimScope()
+def stage_and_archive(
+    txn: Transaction, extract: ParsedExtract, first_bill_id: int, settings: ImportSettings
 ) -> tuple[DataFrame, DataFrame]:
-    """Replace the staging tables, with a bill id and a claim on each header. Returns headers and details."""
+    """Replace the staging tables, with a bill id and a claim on each header. Returns headers and details.
+
+    Each table is written once, as the batch's snapshot in its history, and staging reads those files.
+    """
+
+    def store(table: str, rows: DataFrame) -> DataFrame:
+        txn.replace_batch(HISTORY_TABLES[table], settings.batch_id, rows)
+        return txn.replace_by_batch(table, HISTORY_TABLES[table], settings.batch_id)
+
+    claims = txn.table("claims")
     headers, details, _ = together(
         txn.spark,
-        lambda: stage_matched_headers(txn, extract.headers, first_bill_id, scope),
-        lambda: txn.replace("staged_details", extract.details),
-        lambda: txn.replace("quarantine", extract.rejected),
+        lambda: store("staged_headers", match_headers(extract.headers, claims, first_bill_id, settings.scope)),
+        lambda: store("staged_details", extract.details),
+        lambda: store("quarantine", extract.rejected),
     )
     return headers, details
 

@@ -10,7 +10,8 @@ WITH lines AS (
     FROM lines
     WHERE charges > 0 AND units > 0 AND billed_code <> ''
 ), history AS (
-    SELECT billed_code, count(*) AS n_history, list(unit_price ORDER BY unit_price)[(n_history + 1) // 2] AS median_price
+    SELECT billed_code, count(*) AS n_history,
+           list(unit_price ORDER BY unit_price)[(n_history + 1) // 2] AS median_price
     FROM priced
     WHERE record_id IS NULL
     GROUP BY billed_code

@@ -7,7 +7,8 @@ WITH costs AS (
     WHERE provider <> ''
     GROUP BY ALL
 )
-SELECT client_id, (row_number() OVER (PARTITION BY client_id ORDER BY total_allowed DESC, provider))::INTEGER AS position,
+SELECT client_id,
+       (row_number() OVER (PARTITION BY client_id ORDER BY total_allowed DESC, provider))::INTEGER AS position,
        client_name, provider, n_bills, n_claims, total_allowed,
        total_allowed::DOUBLE / nullif(sum(total_allowed) OVER (PARTITION BY client_id), 0)::DOUBLE AS share
 FROM costs

@@ -7,9 +7,9 @@ from billdock.sources.warehouse import open_folder
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema, so that no job is spent on inferring one."""
-    return open_folder(spark, data_dir).table(name)
+    return open_folder(spark, data_dir, [name]).table(name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables as of the same commit."""
-    return list(map(open_folder(spark, data_dir).table, names))
+    return list(map(open_folder(spark, data_dir, names).table, names))

@@ -9,6 +9,7 @@ Nothing is ever deleted here; `Warehouse.unused_folders` lists what a retention
 
 import copy
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
@@ -51,7 +52,7 @@ class Snapshot:
 
     def batch(self, name: str, batch_id: int) -> DataFrame:
         """One batch's rows of a table that is kept per batch. Other batches' files are not opened."""
-        folder = self._entry(name)["folders"].get(f"{BATCH_COLUMN}={batch_id}")
+        folder = self._entry(name)["folders"].get(_batch_label(batch_id))
         return self._read(name, [folder] if folder else []).drop(BATCH_COLUMN)
 
     def export_folder(self, name: str) -> str:
@@ -89,9 +90,7 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, schema included."""
-        folder = self._write(name, rows)
-        self.manifest["tables"][name] = {"schema": _ddl(rows), "folders": {_base_name(folder): folder}}
-        return self.table(name)
+        return self._point_at(name, _ddl(rows), self._write(name, rows))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, which is created if absent."""
@@ -100,7 +99,19 @@ class Transaction(Snapshot):
     def replace_batch(self, name: str, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store rows under a batch id, in place of that batch's earlier rows only."""
         tagged = rows.select(F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN), "*")
-        return self._add(name, tagged, label=f"{BATCH_COLUMN}={batch_id}").drop(BATCH_COLUMN)
+        return self._add(name, tagged, label=_batch_label(batch_id)).drop(BATCH_COLUMN)
+
+    def replace_by_batch(self, name: str, source: str, batch_id: int) -> DataFrame:
+        """Replace a table by one batch of the table `source`. The two share that batch's files."""
+        folder = self._entry(source)["folders"][_batch_label(batch_id)]
+        return self._point_at(name, _ddl(self.batch(source, batch_id)), folder)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has grown by many small appends as one folder of well-sized files."""
+        rows = self.table(name)
+        if BATCH_COLUMN in rows.columns:
+            raise ValueError(f"{name} is kept as one folder per batch.")
+        self.replace(name, rows.hint("rebalance"))
 
     def rewrite(self, name: str, affected: Change, change: Change) -> None:
         """Update or delete rows: apply `change` to the folders in which `affected` finds a row.
@@ -124,6 +135,10 @@ class Transaction(Snapshot):
     def record_increment(self, stream: str, increment: int) -> None:
         self.manifest["streams"][stream] = increment
 
+    def _point_at(self, name: str, schema: str, folder: str) -> DataFrame:
+        self.manifest["tables"][name] = {"schema": schema, "folders": {_base_name(folder): folder}}
+        return self.table(name)
+
     def _add(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         entry = self.manifest["tables"].setdefault(name, {"schema": _ddl(rows), "folders": {}})
         if sorted(_ddl(rows).split(", ")) != sorted(entry["schema"].split(", ")):
@@ -171,9 +186,7 @@ class Warehouse:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest committed state, or an earlier one. Version 0 is the empty warehouse."""
-        if version is None:
-            names = filesystem.list_names(self.spark, f"{self.root}/manifests")
-            version = int(names[-1].removesuffix(".json")) if names else 0
+        version = self._newest_version() if version is None else version
         manifest = {"tables": {}, "exports": {}, "streams": {}}
         if version:
             manifest = json.loads(filesystem.read_text(self.spark, self._manifest_path(version)))
@@ -204,15 +217,26 @@ class Warehouse:
         found = [f"{parent}/{name}" for parent in parents for name in filesystem.list_names(self.spark, parent)]
         return [folder for folder in found if folder not in used]
 
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one, however many a stream has committed."""
+
+        def is_absent(version: int) -> bool:
+            return not filesystem.exists(self.spark, self._manifest_path(version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_absent)
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:012d}.json"
 
 
-def open_folder(spark: SparkSession, data_dir: str) -> Snapshot:
-    """The tables in a folder that is either a warehouse or holds plain Parquet data as `<table>.parquet`."""
+def open_folder(spark: SparkSession, data_dir: str, names: Iterable[str] = tuple(TABLES)) -> Snapshot:
+    """The tables of a warehouse, or those of `names` that a plain folder holds as `<table>.parquet`."""
     snapshot = Warehouse(spark, data_dir).snapshot()
     if not snapshot.version:
-        for name in TABLES:
+        for name in names:
             path = f"{snapshot.root}/{name}.parquet"
             if filesystem.exists(spark, path):
                 snapshot.manifest["tables"][name] = {"schema": ddl_of(name), "folders": {_ATTACHED: path}}
@@ -223,5 +247,9 @@ def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 
 
+def _batch_label(batch_id: int) -> str:
+    return f"{BATCH_COLUMN}={batch_id}"
+
+
 def _base_name(path: str) -> str:
     return path.rpartition("/")[2]

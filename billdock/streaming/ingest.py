@@ -72,7 +72,9 @@ def import_bills(
         new_bills = bills.load_bills(txn, headers, details, settings)
         together(
             txn.spark,
-            lambda: bills.load_children(txn, headers, details, new_bills, settings),
+            lambda: bills.load_lines(txn, headers, details, new_bills),
+            lambda: bills.load_notes(txn, headers, new_bills, settings),
+            lambda: txn.append("bill_ext", new_bills.select(F.col("id").alias("claim_bill_id"))),
             lambda: txn.append("bill_sources", bills.headers_of(headers, new_bills).select("claim_bill_id", *source)),
             lambda: txn.append("import_quarantine", extract.rejected),
         )

@@ -14,7 +14,8 @@ BILL_NUMBERS = [f"B{number}" for number in range(70)] + ["b1", "B 1", "Bé", "B\
 CLAIM_NUMBERS = ["C1", "c1", "C2", "C3", "C4", "C12", "C21", "CÉ1", "cé1", "C", "X9", "C1\t", ""]
 TAX_IDS = ["070000417", "000000001", "000000002", "ab0000003", "00000", ""]
 NAMES = ["Oak Clinic", "OAK CLINIC", "Oak Clinik", "Oak Clnc", "Öak Clinic", "Elm Care", "Elm 🙂 Care", "E", ""]
-STREETS = ["1 Test St", "1 TEST ST", "1 Test", "1 Test St North", "2% Way", "2_ Way", "9 A Very Long Street Name Road", ""]
+LONG_STREET = "9 A Very Long Street Name Road"
+STREETS = ["1 Test St", "1 TEST ST", "1 Test", "1 Test St North", "2% Way", "2_ Way", LONG_STREET, ""]
 CODES = ["99213", "99-213", "a1", "A1", "12345678901234", "12345678901299", "12345678901", "-", ""]
 DAYS = ["20240229", "20231231", "20240301", "20240115", "17530101", "19000101", "99991231"]
 BAD_DAYS = ["20230229", "17521231", "2024011", "2024 101", "20241301", "2024010\n", "２０２４０１０１", "ABC"]

@@ -13,7 +13,8 @@ from tests.comparison import specified_rows
 @pytest.mark.parametrize("split_bytes", [97, 2**20])
 def test_ids_follow_file_and_line_order_however_files_are_split(spark, spark_settings, tmp_path, split_bytes):
     spark_settings({"spark.sql.files.maxPartitionBytes": split_bytes})
-    files = {name: [f'{name},"{line}' for line in range(size)] for name, size in [("b", 40), ("a b+%.txt", 9), ("C", 1)]}
+    sizes = {"b": 40, "a b+%.txt": 9, "C": 1}
+    files = {name: [f'{name},"{line}' for line in range(size)] for name, size in sizes.items()}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("".join(f"{line}\r\n  \n" for line in lines).encode())
     records = read_extract_files(spark, str(tmp_path), keep_blank=False)

@@ -82,6 +82,7 @@ def test_reports_and_archive_are_kept_under_the_batch(imported):
     assert values(tables.batch("missing_claims", -25), "claimant_last_name") == ["Doe"]
     assert values(tables.batch("quarantine_history", -25), "record_text") == [EXTRACT[6]["record_text"]]
     assert [tables.batch(name, -25).count() for name in ("header_history", "detail_history")] == [5, 6]
+    assert tables.table("staged_headers").collect() == tables.batch("header_history", -25).collect()
 
 
 def test_the_batch_is_one_commit_that_changes_no_stored_row(imported):

@@ -19,7 +19,8 @@ def test_allowances_beat_a_flat_share_on_later_lines(spark, large_sample_dir):
     assert len(rows) == rows.id.nunique() == usable.where("date_of_service >= '2024-01-01'").count()
     assert rows.predicted_allowance.between(0, rows.charges).all()
 
-    flat = usable.where("date_of_service < '2024-01-01'").selectExpr("double(avg(final_allowance / charges))").first()[0]
+    earlier = usable.where("date_of_service < '2024-01-01'")
+    (flat,) = earlier.selectExpr("double(avg(final_allowance / charges))").first()
     error = ((rows.predicted_allowance - rows.final_allowance).abs() / rows.charges).mean()
     baseline = (flat - rows.final_allowance / rows.charges).abs().mean()
     assert error <= 0.6 * baseline
@@ -56,7 +57,8 @@ def test_a_line_with_nothing_known_is_still_scored(spark, tables_of, allowances)
         for line_id, (day, allowance) in enumerate(outcomes)
     ]
     data_dir = tables_of(bill_lines=lines)
-    (estimate,), (risk,) = (query(spark, data_dir).collect() for query in (queries.allowance_estimate, queries.line_denial_risk))
+    (estimate,) = queries.allowance_estimate(spark, data_dir).collect()
+    (risk,) = queries.line_denial_risk(spark, data_dir).collect()
     assert 0 <= estimate.predicted_allowance <= 100 and 0 <= risk.risk <= 1
 
 

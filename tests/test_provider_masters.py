@@ -70,7 +70,7 @@ def test_a_master_takes_the_newest_usable_values(spark, tables_of):
             *(published(number, None, f"{number} Side St", str(number), str(number)) for number in range(10, 40)),
         ],
         provider_stage=[
-            {"id": 1, "provider_name": " Example Clinic ", "address1": "1 Old St", "zip": "00001", "tax_id": "000000001"}
+            dict(id=1, provider_name=" Example Clinic ", address1="1 Old St", zip="00001", tax_id="000000001")
         ],
         provider_licences=[{"provider_name": " example clinic", "tax_id": "000000001", "license_number": "L1"}],
     )

@@ -41,7 +41,9 @@ def test_a_lookup_splits_a_hot_key(spark, spark_settings, how):
     assert "skew=true" in plan_of(joined)
 
 
-@pytest.mark.parametrize("name", ["bill_detail_extract", "layout_parse_long", "layout_parse_wide", "line_amount_balance"])
+@pytest.mark.parametrize(
+    "name", ["bill_detail_extract", "layout_parse_long", "layout_parse_wide", "line_amount_balance"]
+)
 def test_parsing_needs_no_shuffle_and_no_python(spark, sample_dir, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))
     assert "Exchange" not in plan.replace("BroadcastExchange", "") and "Python" not in plan

@@ -22,12 +22,13 @@ def comparisons(request, spark):
     """The selected comparisons on one folder. They mostly wait for small jobs, so several run at a time."""
     data_dir = request.getfixturevalue(request.param)
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [test["name"] for test in selected if test["comparisons"] == request.param]
 
     def compare(name: str) -> None:
         assert_as_specified(SPECIFIED[name](spark, data_dir), data_dir, name)
 
     pool = ThreadPoolExecutor(6)
-    yield {test["name"]: pool.submit(compare, test["name"]) for test in selected if test["comparisons"] == request.param}
+    yield {name: pool.submit(compare, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

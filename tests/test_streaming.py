@@ -92,7 +92,7 @@ def test_a_bill_loads_from_the_first_file_that_offers_it_however_files_are_group
     records = [
         *delivery(record(icd9_1="1"), record(icd9_1="2"), record(charges="x"), file_name="z", arrived_at=START),
         *delivery(record(charges="2"), file_name="b", arrived_at=START + timedelta(1), first_id=10),
-        *delivery(record(charges="1"), record(charges="1"), file_name="a", arrived_at=START + timedelta(1), first_id=20),
+        *delivery(*[record(charges="1")] * 2, file_name="a", arrived_at=START + timedelta(1), first_id=20),
     ]
     warehouse = warehouse_of(extract_records=records, claims=[claim(1, "C1")])
     tables = backfill(warehouse, ingest.import_bills, in_file_order, increments)

@@ -47,9 +47,10 @@ def test_the_slower_of_two_writers_is_refused(spark, warehouse):
 
 
 def test_replaced_rows_stay_readable_at_their_version(spark, warehouse):
-    for size in (1, 2):
+    for size in range(1, 10):
         with warehouse.transaction() as txn:
             txn.replace("a", spark.range(size))
+        assert warehouse.snapshot().version == size
     assert [warehouse.snapshot(version).table("a").count() for version in (1, 2)] == [1, 2]
 
 
@@ -61,6 +62,17 @@ def test_a_batch_replaces_only_its_own_rows_even_by_none(spark, warehouse):
     assert warehouse.snapshot().batch("history", -9).isEmpty()
 
 
+def test_compaction_keeps_all_rows_and_refuses_to_mix_batches(spark, warehouse):
+    with warehouse.transaction() as txn:
+        for size in (1, 2):
+            txn.append("a", spark.range(size))
+            txn.replace_batch("history", -size, spark.range(size))
+        txn.compact("a")
+        assert len(txn.folders("a")) == 1 and values(txn.table("a"), "id") == [0, 0, 1]
+        with pytest.raises(ValueError, match="per batch"):
+            txn.compact("history")
+
+
 def test_a_rewrite_leaves_unaffected_folders_alone(spark, warehouse_of):
     with warehouse_of(claims=[claim(1, "A"), claim(2, "B")]).transaction() as txn:
         txn.append("claims", table(spark, "claims", [claim(3, "C"), claim(4, "D")]))
