@@ -23,12 +23,12 @@ PLACES_OF_SERVICE = (
 # The lists that are fixed by a public standard or by the record format, by the field's first position.
 STANDARD_CODES = {
     38: PLACES_OF_SERVICE,
-    349: ["F", "M", "U"],
-    626: STATES,
-    772: STATES,
-    914: STATES,
-    927: STATES,
-    1163: ["IP", "OP"],
+    349: ["F", "M", "U"],  # claimant's gender
+    626: STATES,  # provider
+    772: STATES,  # payer
+    914: STATES,  # employer
+    927: STATES,  # state under whose rules the bill was reviewed
+    1163: ["IP", "OP"],  # inpatient or outpatient
 }
 
 

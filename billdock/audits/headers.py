@@ -1,4 +1,4 @@
-"""Bills whose records disagree about their header."""
+"""Headers that change from one delivery of a bill to another."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,7 +7,6 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billdock.operators.joins import lookup
 from billdock.sources.scratch import materialize
 
 # The header values that a sender is expected to repeat unchanged when it delivers a bill again.
@@ -24,24 +23,6 @@ COMPARED_VALUES = (
 )
 
 
-def conflicting_bills(headers: DataFrame) -> DataFrame:
-    """`(bill_number, n_headers)` for the bill numbers with several distinct headers."""
-    return headers.groupBy("bill_number").agg(F.count("*").alias("n_headers")).where(F.col("n_headers") > 1)
-
-
-def header_conflicts(headers: DataFrame) -> DataFrame:
-    """The `conflicting_bills`, with the columns in which their headers differ."""
-    conflicting = lookup(headers, conflicting_bills(headers), "bill_number", "inner")
-
-    bill = ["bill_number", "n_headers"]
-    names = [name for name in headers.columns if name != "bill_number"]
-    texts = conflicting.selectExpr(*bill, *(f"cast({name} AS string) AS {name}" for name in names))
-    values = texts.unpivot(bill, names, "column", "value").distinct()
-    differing = values.groupBy(*bill, "column").count().where(F.col("count") > 1)
-    listed = F.array_join(F.sort_array(F.collect_list("column")), ",")
-    return differing.groupBy(*bill).agg(listed.alias("differing_columns"))
-
-
 def header_differences(accepted: DataFrame, values: Sequence[str] = COMPARED_VALUES) -> DataFrame:
     """Versions of a bill's header from two different files that contradict each other, side by side.
 

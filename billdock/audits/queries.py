@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from billdock.audits import claims, codes, fields, headers, providers, reconciliation, records, stored
+from billdock.extract import conflicts
 from billdock.extract.records import bill_headers, read_accepted
 from billdock.sources.tables import read_table, read_tables
 from billdock.sources.warehouse import open_folder
@@ -30,7 +31,7 @@ def truncation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bills whose records disagree on header fields, and the names of those fields."""
-    return headers.header_conflicts(bill_headers(read_accepted(spark, data_dir)))
+    return conflicts.header_conflicts(bill_headers(read_accepted(spark, data_dir)))
 
 
 def header_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """The command line: `python -m billdock COMMAND ...`."""
 
 import argparse
-import ast
 import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from billdock.catalog import named_queries
@@ -15,13 +15,16 @@ from billdock.plans import batches, claims, corrections, importing, staging
 from billdock.session import build_session
 from billdock.settings import ClaimScope, ImportSettings
 from billdock.sources.extract_files import read_extract_files
-from billdock.sources.warehouse import Transaction, Warehouse, open_folder
+from billdock.sources.warehouse import ConcurrentWriteError, NoSuchTableError, Transaction, Warehouse, open_folder
 from billdock.streaming import bills, ingest, landing, monitors
 
 logger = logging.getLogger("billdock")
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
+# Errors whose message says all that is needed, without a traceback.
+PLAIN_ERRORS = (AnalysisException, ConcurrentWriteError, FileExistsError, NoSuchTableError, staging.ControlTotalError)
+
 STREAMS = {
     "bills": ingest.import_bills,
     "details": lambda records, warehouse, settings: ingest.ingest_details(records, warehouse),
@@ -37,7 +40,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logger.setLevel(logging.INFO)
-    args.handler(SparkSession.getActiveSession() or build_session(args.master), args)
+    try:
+        args.handler(SparkSession.getActiveSession() or build_session(args.master), args)
+    except PLAIN_ERRORS as error:
+        raise SystemExit(f"billdock: {error}") from error
 
 
 def _init(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,7 +117,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a warehouse or a folder of tables, neither of which it changes."""
-    _deliver(named_queries()[args.query](spark, args.data_dir, **dict(args.parameters)), args)
+    query = named_queries()[args.query]
+    _deliver(query(spark, args.data_dir, **_parameters(query, args.parameters)), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,12 +149,16 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
-def _parameter(text: str) -> tuple[str, object]:
-    name, _, value = text.partition("=")
+def _parameters(query: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
+    """Read each NAME=VALUE as the type of that parameter's default."""
+    readers = {str: str, int: int, tuple: lambda text: tuple(map(int, text.split(",")))}
+    defaults = {name: parameter.default for name, parameter in inspect.signature(query).parameters.items()}
+    settable = {name: default for name, default in defaults.items() if type(default) in readers}
     try:
-        return name, ast.literal_eval(value)
-    except (SyntaxError, ValueError):
-        raise argparse.ArgumentTypeError(f"{value} is not a Python literal; put text in quotes") from None
+        texts = dict(assignment.split("=", 1) for assignment in assignments)
+        return {name: readers[type(settable[name])](text) for name, text in texts.items()}
+    except (KeyError, ValueError):
+        raise SystemExit(f"billdock: the parameters of {query.__name__} and their defaults are {settable}") from None
 
 
 def _committed(change: Callable[[Transaction, argparse.Namespace], None]) -> Handler:
@@ -209,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     help_text = {"epilog": f"queries:\n{listing}", "formatter_class": argparse.RawDescriptionHelpFormatter}
     run = command("run", _run, "data_dir", parents=[output], **help_text)
     run.add_argument("query", choices=queries, metavar="query")
-    run.add_argument("parameters", nargs="*", type=_parameter, metavar="NAME=VALUE", help="such as batch_id=-25")
+    run.add_argument("parameters", nargs="*", metavar="NAME=VALUE", help="such as batch_id=-25 or batch_ids=-9,-10")
 
     command("sql", _sql, "data_dir", "statement", parents=[output])
     command("compact", _committed(_compact), "warehouse", "table")

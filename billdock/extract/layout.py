@@ -65,10 +65,11 @@ def parse_wide(records: DataFrame, layout: DataFrame) -> DataFrame:
 def pivot_wide(long: DataFrame, layout: DataFrame) -> DataFrame:
     """Turn the rows of `parse_long`, perhaps filtered or corrected since, into those of `parse_wide`."""
     fields = layout_fields(with_column_names(layout))
-    by_row = F.map_from_entries(F.collect_list(F.struct("layout_row", "parsed_value")))
-    # A record gathers one value per field at most.
-    gathered = long.groupBy("record_id").agg(by_row.alias("by_row"))
-    in_order = gathered.selectExpr("record_id", f"transform({_layout_rows(fields)}, row -> by_row[row]) AS cells")
+    # A record gathers one value per field at most. Fields without one are filled in with null.
+    gathered = long.groupBy("record_id").agg(F.collect_list(F.struct("layout_row", "parsed_value")).alias("given"))
+    absent = F.array_except(F.expr(_layout_rows(fields)), "given.layout_row")
+    nulls = F.transform(absent, lambda row: F.struct(row.alias("layout_row"), F.lit(None).alias("parsed_value")))
+    in_order = gathered.select("record_id", F.sort_array(F.concat("given", nulls))["parsed_value"].alias("cells"))
     wide = in_order.selectExpr("record_id", *(f"get(cells, {index})" for index in range(len(fields))))
     return wide.toDF("record_id", *(field.column_name for field in fields))
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from billdock.extract import fields
 from billdock.functions import dates, numbers
 from billdock.functions.text import is_blank, join_code_slots, names_where, null_if, without_hyphens
-from billdock.operators.fixed_width import with_computed_once, with_slices
+from billdock.operators.columns import with_computed_once
+from billdock.operators.fixed_width import with_slices
 from billdock.sources.tables import read_table
 
 BLANK, REJECTED, ACCEPTED = "blank", "rejected", "accepted"
@@ -75,7 +76,8 @@ def _failed_fields() -> Column:
     ]
     failures = {name: ~passes(F.col(name)) for names, passes in checks for name in names}
     failures["bill_number"] = F.col("bill_number") == ""
-    return F.when(~is_blank("record_text"), names_where(failures))
+    # Only a record without a bill number can be blank, which spares the others a look at their whole text.
+    return F.when(~(failures["bill_number"] & is_blank("record_text")), names_where(failures))
 
 
 @cache

@@ -3,6 +3,9 @@
 Two texts within k edits become equal after at most k deletions from each, so an equi-join on those
 shortened texts finds every match (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007).
 A shared prefix, as in claim numbers or the branches of a chain, brings no extra candidates.
+
+A long text can be shortened in too many ways. It is cut into k + 1 segments instead, of which k edits must
+leave one intact (Li et al., "Pass-Join", VLDB 2011). That finds every match too.
 """
 
 from collections.abc import Sequence
@@ -11,9 +14,11 @@ from math import factorial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billdock.operators.columns import with_computed_once
 from billdock.operators.joins import only_in, sized_side
 from billdock.sources.scratch import materialize
 
+LONGEST_SHORT_TEXT = 64
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -25,34 +30,48 @@ def within_edits(probes: DataFrame, targets: DataFrame, max_edits: int, group: S
     """
     probes = materialize(probes.select(*group, "probe").dropna().distinct())
     length = F.length("probe")
+    n_variants = F.pow(F.least(length, F.lit(LONGEST_SHORT_TEXT)) + max_edits, max_edits) / factorial(max_edits)
     row_bytes = F.octet_length(F.concat_ws("", *group, "probe")) + _ROW_OVERHEAD_BYTES
-    variant_bytes = F.pow(length + max_edits, max_edits) / factorial(max_edits) * row_bytes
-    longest, size = probes.agg(F.max(length), F.sum(variant_bytes)).first()
+    longest, size = (figure or 0 for figure in probes.agg(F.max(length), F.sum(n_variants * row_bytes)).first())
+
+    targets = targets.select(*group, "target").where(F.length("target") <= longest + max_edits)
+    targets = (only_in(targets, probes.select(*group)) if group else targets).distinct()
 
-    targets = targets.select(*group, "target").where(F.length("target") <= (longest or 0) + max_edits)
-    if group:
-        targets = only_in(targets, probes.select(*group))
+    short_targets = targets.where(F.length("target") <= LONGEST_SHORT_TEXT + max_edits)
+    probe_keys = _shortened(probes.where(length <= LONGEST_SHORT_TEXT), "probe", max_edits)
+    target_keys = _shortened(short_targets, "target", max_edits)
+    if longest > LONGEST_SHORT_TEXT:
+        probe_keys = probe_keys.unionByName(_segments(probes, "probe", max_edits + 1, slack=0))
+        target_keys = target_keys.unionByName(_segments(targets, "target", max_edits + 1, slack=max_edits))
 
-    probe_variants = sized_side(_variants(probes, "probe", max_edits, group), size or 0)
-    pairs = _variants(targets.distinct(), "target", max_edits, group).join(probe_variants, [*group, "_variant"])
-    measured = pairs.select(*group, "probe", "target").distinct()
-    measured = measured.withColumn("distance", F.levenshtein("probe", "target"))
+    pairs = target_keys.join(sized_side(probe_keys, size), [*group, "_key"]).select(*group, "probe", "target")
+    measured = with_computed_once(pairs.distinct(), "distance", F.levenshtein("probe", "target"))
     return measured.where(F.col("distance") <= max_edits)
 
 
-def _variants(rows: DataFrame, text: str, deletions: int, group: Sequence[str]) -> DataFrame:
-    """One row for each way to delete up to `deletions` characters, with a hash of what is left."""
-    rows = rows.select(*group, text, F.col(text).alias("_variant"), F.length(text).alias("_last"))
+def _shortened(rows: DataFrame, text: str, deletions: int) -> DataFrame:
+    """One row for each way to delete up to `deletions` characters, with a hash of what is left as `_key`."""
+    variants = rows.withColumns({"_left": F.col(text), "_last": F.length(text)})
     for _ in range(deletions):
         # Deleting from right to left reaches each set of positions once. Position 0 deletes nothing.
-        rows = rows.withColumn("_at", F.explode(F.sequence(F.lit(0), "_last")))
-        rows = rows.select(
-            *group,
-            text,
-            _without(F.col("_variant"), F.col("_at")).alias("_variant"),
-            F.greatest(F.col("_at") - 1, F.lit(0)).alias("_last"),
+        variants = variants.withColumn("_at", F.explode(F.sequence(F.lit(0), "_last"))).withColumns(
+            {"_left": _without(F.col("_left"), F.col("_at")), "_last": F.greatest(F.col("_at") - 1, F.lit(0))}
         )
-    return rows.select(*group, text, F.xxhash64("_variant").alias("_variant"))
+    return variants.select(*rows.columns, F.xxhash64("_left").alias("_key"))
+
+
+def _segments(rows: DataFrame, text: str, parts: int, slack: int) -> DataFrame:
+    """One `_key` for each segment of a long text, had its length and the segment's place been off by `slack`."""
+    offsets = F.lit(list(range(-slack, slack + 1)))
+    cuts = (
+        rows.withColumn("_length", F.explode(F.sequence(F.length(text) - slack, F.length(text) + slack)))
+        .where(F.col("_length") > LONGEST_SHORT_TEXT)
+        .withColumn("_part", F.explode(F.lit(list(range(parts)))))
+        .withColumn("_offset", F.explode(offsets))
+    )
+    width = (F.col("_length") / parts).cast("int")
+    segment = F.col(text).substr(F.col("_part") * width + F.col("_offset") + 1, width)
+    return cuts.select(*rows.columns, F.xxhash64("_length", "_part", segment).alias("_key"))
 
 
 def _without(text: Column, position: Column) -> Column:

@@ -9,12 +9,14 @@ Spark computes once for all fields near it, so it is walked about once.
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billdock.operators.columns import with_computed_once
+
 # How far a field may start from the beginning of the remainder before that is shortened again.
 _STRIDE = 128
-# Each step becomes one generated method, and the JVM only interprets methods above 8,000 bytes.
+# Each step becomes one generated method, and the JVM does not compile methods above 8,000 bytes.
 _FIELDS_PER_STEP = 37
 
 
@@ -30,21 +32,11 @@ class Span(NamedTuple):
         return Span(start, max(self.start + self.length - start, 0))
 
 
-def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Like `withColumn`, for an expression that later filters must not repeat.
-
-    Spark pushes a filter below a projection by copying in the expression of each column it mentions. It
-    cannot push one below the generator of that column, so the value comes from a one-element explode.
-    """
-    return rows.select("*", F.explode(F.array(costly)).alias(name))
-
-
 def with_slices(rows: DataFrame, text: str, spans: Mapping[str, Span]) -> DataFrame:
     """Add a space-trimmed column for each span of the column `text`. Positions outside the text give nothing."""
-    as_bytes = f"cast(coalesce(`{text}`, '') AS binary)"
+    sliced = rows.selectExpr("*", f"cast(coalesce(`{text}`, '') AS binary) AS _bytes")
     # Read as Latin-1, every byte above 127 becomes two, so only ASCII keeps its size.
-    is_ascii = f"octet_length(decode({as_bytes}, 'ISO-8859-1')) = octet_length(`{text}`)"
-    sliced = rows.selectExpr("*", f"{as_bytes} AS _bytes")
+    is_ascii = f"octet_length(decode(_bytes, 'ISO-8859-1')) = octet_length(`{text}`)"
 
     # The remainder is null for an ASCII record, whose fields then come from its bytes.
     rest, rest_start = f"if({is_ascii}, NULL, `{text}`)", 1

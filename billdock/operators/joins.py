@@ -18,7 +18,7 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: st
     Spark still broadcasts `per_key` when it finds it small enough.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    restated = {key: F.expr(f"CASE WHEN `{key}` IS NOT NULL THEN `{key}` END") for key in keys}
+    restated = {key: F.greatest(key, key) for key in keys}
     return rows.join(per_key.withColumns(restated), keys, how).withColumns(restated)
 
 

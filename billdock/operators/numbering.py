@@ -1,7 +1,6 @@
 """Consecutive ids without sending all rows through one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,35 +22,29 @@ def next_negative_id(*ids: DataFrame) -> int:
     return min(lowest or 0, 0) - 1
 
 
-def number_rows(
-    rows: DataFrame, name: str, *, order: Sequence[str] = (), first: int = 1, step: int = 1
-) -> DataFrame:
+def number_rows(rows: DataFrame, name: str, *, order: Sequence[str] = (), first: int = 1, step: int = 1) -> DataFrame:
     """Add ids `first`, `first + step` and so on.
 
     With an `order` that tells all rows apart, equal input gets equal ids under any partitioning, and the
     sort spreads a hot leading value over many tasks. Without one, rows are numbered where they lie.
     """
-    placed = (rows.orderBy(*order) if order else rows).withColumn("_task", F.spark_partition_id())
-    return number_blocks(placed, name, ["_task"], first=first, step=step).drop("_task")
+    tasks = (rows.orderBy(*order) if order else rows).withColumn("_task", F.spark_partition_id())
+    placed, shifts = _place(tasks, ["_task"])
+    # One number per task is small enough to travel in the plan, which saves a join.
+    by_task = dict(zip(*shifts.to_pydict().values()))
+    listed = ",".join(str(by_task.get(task, 0)) for task in range(max(by_task, default=0) + 1))
+    index = F.col("_place") + F.split(F.lit(listed), ",").cast("array<bigint>")[F.col("_task")]
+    return placed.withColumn(name, index * step + first).drop("_task", "_place")
 
 
-def number_blocks(
-    rows: DataFrame, name: str, block: Sequence[str], *, first: int = 1, step: int = 1
-) -> DataFrame:
+def number_blocks(rows: DataFrame, name: str, block: Sequence[str], *, first: int = 1) -> DataFrame:
     """Number rows block after block, in ascending order of the `block` columns.
 
-    A block is a run of adjacent rows in one task, such as a partition or a file split. Each row's place
-    is written down before any id is derived from it, so a retried task cannot shift the ids. Only one
-    count per block leaves the executors.
+    A block is a run of adjacent rows in one task, such as a split of a file.
     """
-    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
-    sizes = placed.groupBy(*block).agg(F.min("_place").alias("_start"), F.count("*").alias("_size")).toArrow()
-    sizes = sizes.sort_by([(column, "ascending") for column in block])
-    rows_before = list(accumulate(sizes["_size"].to_pylist(), initial=0))[:-1]
-    offsets = rows.sparkSession.createDataFrame(sizes.append_column("_before", pa.array(rows_before, pa.int64())))
-    index = F.col("_before") + F.col("_place") - F.col("_start")
-    numbered = placed.join(sized_side(offsets, sizes.nbytes), list(block))
-    return numbered.select(*rows.columns, (index * step + first).alias(name))
+    placed, shifts = _place(rows, block)
+    shifted = placed.join(sized_side(rows.sparkSession.createDataFrame(shifts), shifts.nbytes), list(block))
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift") + first).alias(name))
 
 
 def offset_in_group(numbered: DataFrame, name: str, number: str, group: Sequence[str]) -> DataFrame:
@@ -62,3 +55,16 @@ def offset_in_group(numbered: DataFrame, name: str, number: str, group: Sequence
     starts = numbered.groupBy(*group).agg(F.min(number).alias("_group_start"))
     offset = F.col(number) - F.col("_group_start")
     return lookup(numbered, starts, group).select(*numbered.columns, offset.alias(name))
+
+
+def _place(rows: DataFrame, block: Sequence[str]) -> tuple[DataFrame, pa.Table]:
+    """The rows with a `_place` that rises by one within a block, and the `_shift` that closes each block's gap.
+
+    Places are written down before any id is derived from them, so a retried task cannot move the ids.
+    Only one count per block leaves the executors.
+    """
+    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+    blocks = placed.groupBy(*block).agg(F.min("_place").alias("_start"), F.count("*").alias("_size")).toArrow()
+    blocks = blocks.sort_by([(column, "ascending") for column in block])
+    sizes, starts = blocks["_size"].to_numpy(), blocks["_start"].to_numpy()
+    return placed, blocks.select(list(block)).append_column("_shift", pa.array(sizes.cumsum() - sizes - starts))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billdock.audits.headers import conflicting_bills, header_conflicts
+from billdock.extract.conflicts import conflicting_bills, header_conflicts
 from billdock.extract.fields import HEADER_COLUMNS
 from billdock.extract.records import REJECTED, has_status
 from billdock.functions.numbers import count_or_zero, money_or_zero, sum_money

@@ -27,6 +27,10 @@ _ATTACHED = "attached"
 Change = Callable[[DataFrame], DataFrame]
 
 
+class NoSuchTableError(LookupError):
+    """The warehouse or folder does not hold a table that a job needs."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job committed first. Nothing of this transaction is visible; run it again."""
 
@@ -70,7 +74,7 @@ class Snapshot:
 
     def _entry(self, name: str) -> dict:
         if name not in self.manifest["tables"]:
-            raise LookupError(f"There is no table named {name} in {self.root}.")
+            raise NoSuchTableError(f"There is no table named {name} in {self.root}.")
         return self.manifest["tables"][name]
 
     def _read(self, name: str, folders: Iterable[str]) -> DataFrame:

@@ -45,3 +45,16 @@ def test_help_describes_every_query(capsys):
         main(["run", "--help"])
     listing = capsys.readouterr().out
     assert "orphan_audit: Every broken foreign key" in listing and ": None" not in listing
+
+
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        (["reconcile_totals", "batch=-7"], "batch_id"),
+        (["rescale_units", "batch_ids=-7,x"], "divisor"),
+        (["provider_lookup_by_tax_id", "tax_id=100000001"], "no table named provider_stage"),
+    ],
+)
+def test_mistakes_are_explained(spark, tmp_path, arguments, message):
+    with pytest.raises(SystemExit, match=message):
+        main(["run", str(tmp_path), *arguments])

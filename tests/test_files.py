@@ -77,3 +77,11 @@ def test_wide_records_hold_the_values_of_the_long_form(spark, awkward_dir, query
     assert wide.columns == ["record_id", *names.values()]
     cells = [(row.record_id, name, row[name]) for row in wide.collect() for name in names.values()]
     assert sorted(cells) == sorted((record_id, names[row], value) for record_id, row, _, value, _ in long)
+
+
+def test_a_value_taken_out_of_the_long_form_is_null_in_the_wide_one(spark, awkward_dir):
+    fields = read_table(spark, awkward_dir, "record_layout")
+    filled = queries.layout_parse_long(spark, awkward_dir).where("parsed_value <> '' OR field_name = 'State'")
+    whole = queries.layout_parse_wide(spark, awkward_dir).collect()
+    expected = [tuple(None if v == "" and name != "State" else v for name, v in row.asDict().items()) for row in whole]
+    assert sorted(layout.pivot_wide(filled, fields).collect()) == sorted(expected)

@@ -7,10 +7,11 @@ from math import ceil
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 
 from billdock.operators.components import connected_components, links_by_key
 from billdock.operators.concurrency import together
-from billdock.operators.edit_distance import within_edits
+from billdock.operators.edit_distance import LONGEST_SHORT_TEXT, within_edits
 from billdock.operators.fixed_width import Span, with_slices
 from billdock.operators.joins import not_in, only_in
 from billdock.operators.numbering import next_id_above, next_negative_id, number_rows, offset_in_group
@@ -52,6 +53,18 @@ def test_unordered_ids_are_consecutive_and_stay_with_their_rows(spark):
     assert values(numbered, "key", "id") == values(numbered.repartition(3), "key", "id")
 
 
+def test_ids_survive_tasks_that_fail_midway_and_come_back_in_another_order(spark):
+    def unreliable(batches):
+        first_attempt = TaskContext.get().attemptNumber() == 0
+        for batch in batches:
+            yield batch if first_attempt else batch[::-1]
+            if first_attempt:
+                raise OSError("lost for the test")
+
+    numbered = number_rows(spark.range(60, numPartitions=3).mapInArrow(unreliable, "id long"), "number")
+    assert values(numbered, "id") == list(range(60)) and values(numbered, "number") == list(range(1, 61))
+
+
 def test_places_in_a_group_continue_across_tasks(spark, spark_settings):
     spark_settings({"spark.sql.adaptive.enabled": False})
     groups = ["a"] * 2 + ["hot"] * 200 + ["z"]
@@ -120,6 +133,24 @@ def test_edit_distance_join_finds_every_close_pair(spark, monkeypatch, max_edits
     assert sorted(map(tuple, found.collect())) == sorted(pair for pair in pairs if pair[3] <= max_edits)
 
 
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_edit_distance_join_is_exact_for_long_texts_and_where_its_methods_meet(spark, max_edits):
+    random = Random(6)
+
+    def mistyped(text: str) -> str:
+        for _ in range(random.randint(0, 3)):
+            at = random.choice([0, len(text) - 1, *random.choices(range(len(text)), k=3)])
+            text = text[:at] + random.choice(["", "x", "x" + text[at]]) + text[at + 1 :]
+        return text
+
+    lengths = [*range(LONGEST_SHORT_TEXT - 2, LONGEST_SHORT_TEXT + 4), 150]
+    probes = ["".join(random.choices("abcé🙂", k=length)) for length in lengths]
+    pairs = {(probe, mistyped(probe)) for probe in probes for _ in range(25)}
+    found = within_edits(frame(spark, probe=probes), frame(spark, target=[target for _, target in pairs]), max_edits)
+    measured = [(*pair, levenshtein(*pair)) for pair in pairs]
+    assert sorted(found.collect()) == sorted(pair for pair in measured if pair[2] <= max_edits)
+
+
 def test_quantiles_are_the_values_at_their_exact_positions(spark):
     random = Random(5)
     rows = [("one", 7), ("ties", None), *(("ties", random.randint(-2, 2)) for _ in range(100))]

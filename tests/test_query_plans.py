@@ -25,7 +25,7 @@ def whole_plans(spark_settings):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
-def test_a_lookup_splits_a_hot_key(spark, spark_settings, how):
+def test_a_lookup_splits_a_hot_key_between_two_aggregates_on_it(spark, spark_settings, how):
     spark_settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -36,9 +36,11 @@ def test_a_lookup_splits_a_hot_key(spark, spark_settings, how):
         }
     )
     rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS data")
-    joined = lookup(rows, spark.range(100).groupBy(F.col("id").alias("key")).count(), "key", how)
-    joined.collect()
-    assert "skew=true" in plan_of(joined)
+    joined = lookup(rows, spark.range(200).groupBy((F.col("id") % 100).alias("key")).count(), "key", how)
+    # Every column is used, or Spark would drop a left join as having no effect.
+    regrouped = joined.groupBy("key").agg(*map(F.max, joined.columns))
+    regrouped.collect()
+    assert "skew=true" in plan_of(regrouped)
 
 
 @pytest.mark.parametrize(
