@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from billdock.functions.numbers import count_or_zero, parse_money, parse_number, sum_money
 from billdock.operators.joins import lookup, only_in
+from billdock.operators.pruning import within_range_of
+from billdock.plans.batches import bill_ids_of
 from billdock.plans.bills import line_totals, staged_totals
 from billdock.sources.scratch import materialize
 
@@ -21,7 +23,8 @@ def staged_allowances(details: DataFrame) -> DataFrame:
 
 def loaded_allowances(bills: DataFrame, lines: DataFrame, batch_id: int) -> DataFrame:
     """`line_allowed` per account number and control number of a batch's bills that have lines."""
-    with_lines = bills.where(F.col("batch_id") == batch_id).join(line_totals(lines), "id")
+    nearby = within_range_of(lines, bill_ids_of(bills, batch_id))
+    with_lines = bills.where(F.col("batch_id") == batch_id).join(line_totals(nearby), "id")
     return with_lines.groupBy("account_number", "control_number").agg(sum_money("line_allowed").alias("line_allowed"))
 
 

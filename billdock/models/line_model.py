@@ -23,6 +23,8 @@ TRAITS = ("cpt_code", "modifier1", "modifier2", "provider", "reviewed_state", "f
 _FOLDS = 5
 # A mean over few lines is pulled toward the overall mean as if that had this many lines behind it.
 _PRIOR_LINES = 10
+# Prices are compared in this many bands per unit of their logarithm.
+_BANDS = 4
 # Sums of this type are exact, so they do not depend on the order of the rows.
 _EXACT = "decimal(8,5)"
 _COEFFICIENT_PLACES = 5
@@ -40,19 +42,20 @@ def describe_lines(lines: DataFrame, bills: DataFrame, cutoff: date) -> DataFram
         F.coalesce("date_inserted", "client_received_date").alias("billed_on"),
     )
     unit_price = F.col("charges").cast("double") / F.when(F.col("units") > 0, F.col("units").cast("double"))
-    described = reviewed.join(context, "claim_bill_id", "left").withColumns(
+    described = reviewed.withColumns(
+        {"is_training": F.col("date_of_service") < F.lit(cutoff), "log_price": F.log(unit_price).cast(_EXACT)}
+    )
+    # A code's usual price is the median of a short histogram, which lines with inflated units cannot move.
+    priced = described.where(F.col("is_training")).dropna(subset="log_price")
+    price_bands = priced.groupBy("cpt_code", F.floor(_BANDS * F.col("log_price")).alias("band")).count()
+    usual = price_bands.groupBy("cpt_code").agg((F.percentile("band", 0.5, F.col("count")) / _BANDS).alias("usual"))
+    compared = lookup(described, usual, "cpt_code").join(context, "claim_bill_id", "left")
+    compared = compared.withColumns(
         {
-            "is_training": F.col("date_of_service") < F.lit(cutoff),
+            "markup": F.floor(_BANDS * (F.col("log_price") - F.col("usual"))),
             "filing_delay": F.floor(2 * F.log2(F.datediff("billed_on", "date_of_service") + 1)),
-            "log_price": F.log(unit_price).cast(_EXACT),
         }
     )
-    # A code's usual price is the median of a short histogram, which lines with inflated units cannot move.
-    priced = described.where(F.col("is_training")).dropna(subset="log_price")
-    price_bands = priced.groupBy("cpt_code", F.floor(4 * F.col("log_price")).alias("band")).count()
-    usual = price_bands.groupBy("cpt_code").agg((F.percentile("band", 0.5, F.col("count")) / 4).alias("usual"))
-    markup = F.floor(4 * (F.col("log_price") - F.col("usual")))
-    compared = lookup(described, usual, "cpt_code").withColumn("markup", markup)
     return compared.select(
         "id",
         "claim_bill_id",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billdock.operators.concurrency import together
+from billdock.operators.pruning import within_range_of
 from billdock.schemas import BILL_CHILDREN, map_to_table
 from billdock.settings import ImportSettings
 from billdock.sources.scratch import materialize
@@ -42,7 +43,7 @@ def purge_batch(txn: Transaction, batch_id: int) -> None:
     def remove_children(table: str) -> None:
         txn.rewrite(
             table,
-            affected=lambda rows: rows.join(doomed, "claim_bill_id", "left_semi"),
+            affected=lambda rows: within_range_of(rows, doomed).join(doomed, "claim_bill_id", "left_semi"),
             change=lambda rows: rows.join(doomed, "claim_bill_id", "left_anti"),
         )
 

@@ -10,6 +10,7 @@ from billdock.extract.fields import DETAIL_COLUMNS, TARGET_WIDTHS
 from billdock.functions.numbers import count_or_zero, parse_number
 from billdock.functions.text import cut, match_key, null_if
 from billdock.operators.joins import lookup, not_in, only_in
+from billdock.operators.pruning import within_range_of
 from billdock.plans.batches import bill_ids_of
 from billdock.plans.bills import NO_PROVIDER, append_lines, as_bill_lines, line_totals
 from billdock.schemas import MONEY
@@ -128,7 +129,7 @@ def _update(txn: Transaction, table: str, changes: DataFrame, key: str, /, **val
     assignments = {name: F.when(matched, value).otherwise(F.col(name)) for name, value in values.items()}
     txn.rewrite(
         table,
-        affected=lambda rows: rows.join(keyed, key, "left_semi"),
+        affected=lambda rows: within_range_of(rows, keyed.select(key)).join(keyed, key, "left_semi"),
         change=lambda rows: rows.join(keyed, key, "left").withColumns(assignments).select(*rows.columns),
     )
 

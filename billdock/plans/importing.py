@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from billdock.extract.conflicts import conflicting_bills, header_conflicts
 from billdock.extract.fields import HEADER_COLUMNS
-from billdock.extract.records import REJECTED, has_status
 from billdock.functions.numbers import count_or_zero, money_or_zero, sum_money
 from billdock.operators.concurrency import together
 from billdock.operators.joins import lookup
@@ -17,10 +16,11 @@ from billdock.plans import bills
 from billdock.plans.batches import register_batch
 from billdock.plans.claims import missing_claimants
 from billdock.plans.providers import publish_providers
-from billdock.plans.staging import ControlTotalError, ParsedExtract, parse_extract, stage_and_archive
+from billdock.plans.staging import ControlTotalError, parse_extract, stage_and_archive
 from billdock.schemas import BILL_CHILDREN
 from billdock.settings import ImportSettings
 from billdock.sources.extract_files import read_extract_files
+from billdock.sources.scratch import scratch_scope
 from billdock.sources.warehouse import Transaction, Warehouse
 
 # What can become of a bill number, in the order in which it is decided.
@@ -34,13 +34,13 @@ class ImportResult:
     """What one import did. `outcomes` has one row per bill number and is also kept in `import_outcomes`."""
 
     batch_id: int
-    extract: ParsedExtract
+    raw: DataFrame
+    quarantine: DataFrame
     new_providers: DataFrame
     outcomes: DataFrame
 
     def summary(self) -> DataFrame:
         """The run's counts and total as one row."""
-        records = self.extract.rows
         totals = self.outcomes.agg(
             *(F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in OUTCOMES),
             F.coalesce(F.sum("n_lines"), F.lit(0)).alias("n_lines"),
@@ -48,8 +48,8 @@ class ImportResult:
         )
         return totals.select(
             F.lit(self.batch_id).cast("bigint").alias("batch_id"),
-            records.agg(F.count("*")).scalar().alias("n_records"),
-            records.agg(F.count_if(has_status(REJECTED))).scalar().alias("n_rejected"),
+            self.raw.agg(F.count("*")).scalar().alias("n_records"),
+            self.quarantine.agg(F.count("*")).scalar().alias("n_rejected"),
             self.new_providers.agg(F.count("*")).scalar().alias("n_new_providers"),
             "*",
         )
@@ -64,10 +64,10 @@ def run_import(
     """Import raw records, or the extract files at a path, as one batch.
 
     Readers see all of the batch or none of it. After a failure, simply run it again; running it again
-    after a success adds nothing.
+    after a success adds nothing, and only replaces the batch's reports and archive by those of the new run.
     """
     raw = read_extract_files(warehouse.spark, extract) if isinstance(extract, str) else extract
-    with warehouse.transaction() as txn:
+    with scratch_scope(warehouse.spark), warehouse.transaction() as txn:
         return import_batch(txn, raw, settings, progress)
 
 
@@ -111,7 +111,7 @@ def import_batch(
     outcomes = txn.replace_batch("import_outcomes", batch_id, _outcomes(headers, loaded))
     check_totals(outcomes, details)
     progress("checks")
-    return ImportResult(batch_id, extract, new_providers, outcomes)
+    return ImportResult(batch_id, raw, txn.table("quarantine"), new_providers, outcomes)
 
 
 def import_by_quarter(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from billdock.extract.fields import TARGET_WIDTHS
 from billdock.functions.numbers import count_or_zero, money_or_zero, sum_money
 from billdock.functions.text import cut
+from billdock.operators.pruning import top_by_id
 from billdock.plans.batches import bill_ids_of
 from billdock.plans.claims import has_source
 from billdock.settings import ClaimScope
@@ -37,21 +38,23 @@ def first_bills(bills: DataFrame, claims: DataFrame, batch_id: int, limit: int)
     """The bills of a batch with the lowest ids, among those whose claim exists."""
     owners = claims.select(F.col("id").alias("claim_id"), "client_id", "claim_no")
     listed = bills.where(F.col("batch_id") == batch_id).join(owners, "claim_id")
-    return listed.select("client_id", "claim_no", *bills.columns).orderBy("id").limit(limit)
+    return top_by_id(listed.select("client_id", "claim_no", *bills.columns), limit)
 
 
 def first_lines(lines: DataFrame, bills: DataFrame, batch_id: int, limit: int) -> DataFrame:
     """The lines of a batch with the lowest ids."""
     listed = lines.join(bill_ids_of(bills, batch_id), "claim_bill_id", "left_semi")
-    return listed.select(*lines.columns).orderBy("id").limit(limit)
+    return top_by_id(listed.select(*lines.columns), limit)
 
 
 def latest_lines(lines: DataFrame, limit: int) -> DataFrame:
-    return lines.orderBy(F.desc("id")).limit(limit)
+    return top_by_id(lines, limit, descending=True)
 
 
 def providers_of_tax_id(stage: DataFrame, providers: DataFrame, tax_id: str) -> DataFrame:
     """The staged providers of one tax id, and how many providers are published under it."""
-    published = providers.where(cut("tax_id", TARGET_WIDTHS["provider_tax_id"]) == tax_id)
-    staged = stage.where(F.rtrim("tax_id") == tax_id.rstrip(" "))
+    # The prefix follows from either comparison, and is a filter that Parquet can apply.
+    has_prefix = F.col("tax_id").startswith(tax_id)
+    published = providers.where(has_prefix & (cut("tax_id", TARGET_WIDTHS["provider_tax_id"]) == tax_id))
+    staged = stage.where(has_prefix & (F.rtrim("tax_id") == tax_id))
     return staged.withColumn("n_published", published.agg(F.count("*")).scalar())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from billdock.operators.joins import only_in
+from billdock.operators.pruning import within_range_of
 from billdock.sources.scratch import scratch_scope
 from billdock.sources.warehouse import ConcurrentWriteError, Snapshot, Transaction, Warehouse
 
@@ -62,13 +63,9 @@ def current_rows(tables: Snapshot, table: str, key: Sequence[str]) -> DataFrame:
 
 
 def rows_of_bills(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored rows about the bill numbers in `arrived`.
-
-    Bill numbers begin with their date of entry, so their range lets Parquet skip most older increments.
-    """
-    lowest, highest = arrived.agg(F.min("bill_number"), F.max("bill_number")).first()
-    in_range = stored.where(F.col("bill_number").between(F.lit(lowest), F.lit(highest)))
-    return only_in(in_range, arrived.select("bill_number"))
+    """The stored rows about the bill numbers in `arrived`. Increments outside their range are not read."""
+    numbers = arrived.select("bill_number")
+    return only_in(within_range_of(stored, numbers), numbers)
 
 
 def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -71,5 +71,19 @@ def test_a_batch_listing_filters_in_the_scan_and_sorts_no_more_than_it_returns(s
     assert "EqualTo(batch_id,-18)" in plan and "TakeOrderedAndProject" in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "pushed"),
+    [
+        ("latest_lines_top_k", "GreaterThanOrEqual(id,"),
+        ("batch_bill_listing", "LessThanOrEqual(id,"),
+        ("loaded_line_totals", "LessThanOrEqual(claim_bill_id,"),
+        ("provider_lookup_by_tax_id", "StringStartsWith(tax_id,"),
+        ("missing_claim_report", "EqualTo(employer_id,712)"),
+    ],
+)
+def test_filters_reach_the_parquet_scan(spark, sample_dir, name, pushed):
+    assert pushed in plan_of(QUERIES[name](spark, sample_dir))
+
+
 def test_top_providers_are_cut_down_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 10, Partial" in plan_of(QUERIES["client_top_providers"](spark, sample_dir))
