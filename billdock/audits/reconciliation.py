@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billdock.functions.numbers import count_or_zero, parse_money, parse_number, sum_money
-from billdock.operators.joins import lookup, only_in
+from billdock.operators.joins import lookup, not_in, only_in
 from billdock.operators.pruning import within_range_of
 from billdock.plans.batches import bill_ids_of
 from billdock.plans.bills import line_totals, staged_totals
@@ -42,7 +42,11 @@ def total_mismatches(
     line_sums = loaded_allowances(bills, lines, batch_id).groupBy(
         F.col("control_number").alias("bill_number"), "line_allowed"
     )
-    paired = lookup(batch, staged_allowances(details), "bill_number", "right" if null_differs else "inner")
+    staged = materialize(staged_allowances(details)) if null_differs else staged_allowances(details)
+    paired = lookup(batch, staged, "bill_number", "inner")
+    if null_differs:
+        # An outer join would keep Spark from splitting a number that very many bills share.
+        paired = paired.unionByName(not_in(staged, batch.select("bill_number")), allowMissingColumns=True)
     paired = paired.join(line_sums.agg(F.count("*").alias("n_accounts")), "bill_number", "left")
 
     amounts = ("staged_allowed", "bill_allowed", "line_allowed")

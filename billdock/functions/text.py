@@ -44,9 +44,9 @@ def spaced(first: Column | str, second: Column | str) -> Column:
 def single_line(text: Column | str) -> Column:
     """Text that survives a line-based file with every field in place: breaks and BOMs become spaces."""
     line = F.coalesce(text, F.lit(""))
-    for character in ("\r", "\n", BYTE_ORDER_MARK):
-        line = F.replace(line, F.lit(character), F.lit(" "))
-    return line
+    # Searching is far cheaper than translating, and few records need it.
+    broken = line.contains("\r") | line.contains("\n") | line.contains(BYTE_ORDER_MARK)
+    return F.when(broken, F.translate(line, "\r\n" + BYTE_ORDER_MARK, "   ")).otherwise(line)
 
 
 def is_unused_slot(code: Column) -> Column:

@@ -66,7 +66,7 @@ def run_import(
     Readers see all of the batch or none of it. After a failure, simply run it again; running it again
     after a success adds nothing, and only replaces the batch's reports and archive by those of the new run.
     """
-    raw = read_extract_files(warehouse.spark, extract) if isinstance(extract, str) else extract
+    raw = extract if isinstance(extract, DataFrame) else read_extract_files(warehouse.spark, str(extract))
     with scratch_scope(warehouse.spark), warehouse.transaction() as txn:
         return import_batch(txn, raw, settings, progress)
 

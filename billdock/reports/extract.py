@@ -14,6 +14,9 @@ from billdock.plans.claims import with_claim_id
 from billdock.settings import ClaimScope
 from billdock.sources.scratch import materialize
 
+# Sequence numbers have six characters, so a bill has at most 1,100 stretches.
+_LINES_PER_STRETCH = 1000
+
 
 def matched_totals(details: DataFrame, claims: DataFrame, scope: ClaimScope = ClaimScope()) -> DataFrame:
     """Each bill number with every claim that one of its records matches, and the whole bill's totals."""
@@ -36,21 +39,29 @@ def matched_totals(details: DataFrame, claims: DataFrame, scope: ClaimScope = Cl
 def code_lists(details: DataFrame) -> DataFrame:
     """Each bill's billed codes in line order, as one text that is never shortened.
 
-    Repeats of a line are counted before the shuffle, so a bill gathers no more than its own result.
+    Repeats of a line are counted before the shuffle, and a long bill is sorted and joined in stretches on
+    many tasks. Only the finished pieces of its text meet in one.
     """
     code = F.col("billed_code")
     runs = details.groupBy("bill_number", parse_number("bill_sequence_id").alias("sequence_no"), code)
     runs = runs.agg(F.count_if(code != "").alias("n"))
-    gathered = runs.groupBy("bill_number").agg(
+
+    stretches = runs.groupBy("bill_number", F.floor(F.col("sequence_no") / _LINES_PER_STRETCH).alias("stretch")).agg(
         F.sort_array(F.collect_list(F.when(code != "", F.struct("sequence_no", code, "n")))).alias("runs"),
-        F.sum("n").alias("n_codes"),
+        F.sum("n").alias("n"),
     )
     codes = F.flatten(F.transform("runs", lambda run: F.array_repeat(run.billed_code, run.n.cast("int"))))
-    return gathered.select(
+    piece = F.struct(
+        "stretch", F.array_join(codes, ",").alias("text"), F.array_distinct("runs.billed_code").alias("codes")
+    )
+    bills = stretches.groupBy("bill_number").agg(
+        F.sort_array(F.collect_list(F.when(F.col("n") > 0, piece))).alias("pieces"), F.sum("n").alias("n_codes")
+    )
+    return bills.select(
         "bill_number",
-        F.array_join(codes, ",").alias("codes"),
+        F.array_join("pieces.text", ",").alias("codes"),
         "n_codes",
-        F.size(F.array_distinct("runs.billed_code")).cast("bigint").alias("n_distinct_codes"),
+        F.size(F.array_distinct(F.flatten("pieces.codes"))).cast("bigint").alias("n_distinct_codes"),
     )
 
 

@@ -13,6 +13,11 @@ RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Streaming state holds a row per provider, which is more than belongs on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Padded records compress about 30 to 1, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     # An import compiles more distinct stages than the default cache of 100 holds.

@@ -1,9 +1,13 @@
 """The few folder operations that DataFrames lack, on whichever file system a path names."""
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto a file, but a local disk does not, so this process's threads take turns.
+_MOVING = threading.Lock()
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -48,8 +52,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder in one step. An existing target is never replaced."""
     fs, target_path = _resolve(spark, target)
     fs.mkdirs(target_path.getParent())
-    if fs.exists(target_path) or not fs.rename(_resolve(spark, source)[1], target_path):
-        raise FileExistsError(target)
+    with _MOVING:
+        if fs.exists(target_path) or not fs.rename(_resolve(spark, source)[1], target_path):
+            raise FileExistsError(target)
 
 
 def publish_text(spark: SparkSession, file: str, text: str) -> None:

@@ -10,12 +10,13 @@ Nothing is ever deleted here; `Warehouse.unused_folders` lists what a retention
 import copy
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Container, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billdock.operators.joins import union_all
 from billdock.schemas import TABLES, ddl_of
 from billdock.sources import filesystem
 from billdock.sources.scratch import scratch_path
@@ -52,12 +53,11 @@ class Snapshot:
         return list(self._entry(name)["folders"].values())
 
     def table(self, name: str) -> DataFrame:
-        return self._read(name, self.folders(name))
+        return self._read(name, self._entry(name)["folders"])
 
     def batch(self, name: str, batch_id: int) -> DataFrame:
         """One batch's rows of a table that is kept per batch. Other batches' files are not opened."""
-        folder = self._entry(name)["folders"].get(_batch_label(batch_id))
-        return self._read(name, [folder] if folder else []).drop(BATCH_COLUMN)
+        return self._read(name, [_batch_label(batch_id)]).drop(BATCH_COLUMN)
 
     def export_folder(self, name: str) -> str:
         """Where the current files of an export lie."""
@@ -77,8 +77,16 @@ class Snapshot:
             raise NoSuchTableError(f"There is no table named {name} in {self.root}.")
         return self.manifest["tables"][name]
 
-    def _read(self, name: str, folders: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(self._entry(name)["schema"]).parquet(*folders)
+    def _read(self, name: str, labels: Container[str], *more_columns: str) -> DataFrame:
+        entry = self._entry(name)
+        folders = {label: folder for label, folder in entry["folders"].items() if label in labels}
+        # An attached folder may be partitioned, which Spark cannot scan together with folders that are not.
+        scans = [[folders.pop(_ATTACHED)]] if _ATTACHED in folders else []
+        if folders or not scans:
+            scans.append(list(folders.values()))
+        columns = [*(column.partition(" ")[0] for column in entry["schema"].split(", ")), *more_columns]
+        reader = self.spark.read.schema(entry["schema"])
+        return union_all(reader.parquet(*paths).selectExpr(*columns) for paths in scans)
 
 
 class Transaction(Snapshot):
@@ -125,7 +133,7 @@ class Transaction(Snapshot):
         folders = self._entry(name)["folders"]
         labels = self._labels_holding(name, affected) if len(folders) > 1 else list(folders)
         if labels:
-            self._add(name, change(self._read(name, [folders[label] for label in labels])))
+            self._add(name, change(self._read(name, labels)))
         for label in labels:
             del folders[label]
 
@@ -148,8 +156,9 @@ class Transaction(Snapshot):
         if sorted(_ddl(rows).split(", ")) != sorted(entry["schema"].split(", ")):
             raise ValueError(f"{name} holds ({entry['schema']}), not ({_ddl(rows)}).")
         folder = self._write(name, rows)
-        entry["folders"][label or _base_name(folder)] = folder
-        return self._read(name, [folder])
+        label = label or _base_name(folder)
+        entry["folders"][label] = folder
+        return self._read(name, [label])
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = self._new_folder(name)
@@ -162,7 +171,7 @@ class Transaction(Snapshot):
     def _labels_holding(self, name: str, affected: Change) -> list[str]:
         folders = self._entry(name)["folders"]
         own = {_base_name(folder): label for label, folder in folders.items() if label != _ATTACHED}
-        rows = self.table(name).withColumn("_file", F.col("_metadata.file_path"))
+        rows = self._read(name, folders, "_metadata.file_path AS _file")
         parents = affected(rows).select(F.element_at(F.split("_file", "/"), -2)).distinct()
         return sorted({own.get(parent, _ATTACHED) for (parent,) in parents.collect()})
 

@@ -21,7 +21,7 @@ DAYS = ["20240229", "20231231", "20240301", "20240115", "17530101", "19000101",
 BAD_DAYS = ["20230229", "17521231", "2024011", "2024 101", "20241301", "2024010\n", "２０２４０１０１", "ABC"]
 AMOUNTS = ["100", "+00000100.00", "100.", "80.005", "80.00495", "-80.005", ".5", "-.00005", "0", "900000000000", ""]
 BAD_AMOUNTS = [".", "+", "1.2.3", "1e3", "1,00", "$5", "1 2", "5\t", "5\n", "٥", "5-"]
-SEQUENCES = ["000001", "000001", "1", "000002", "+00002", "000003", "000004", "-1", ""]
+SEQUENCES = ["000001", "000001", "1", "000002", "+00002", "000003", "000004", "001000", "-1", ""]
 MONEY = [Decimal(text) for text in ("100", "100", "100", "80.005", "80.01", "0.5", "0.005", "0", "-80.005")] + [None]
 STORED_DAYS = [date(2024, 2, 29), date(2023, 12, 31), None]
 BATCH_IDS = [-18, -18, -18, -10, -9, -3, 7, None]

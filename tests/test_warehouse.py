@@ -89,6 +89,17 @@ def test_a_rewrite_leaves_unaffected_folders_alone(spark, warehouse_of):
         assert local(attached).exists()
 
 
+def test_a_table_that_starts_out_partitioned_can_grow_and_change(spark, tmp_path):
+    stored = table(spark, "bills", [{"id": 1, "batch_id": -1}, {"id": 2}])
+    stored.write.partitionBy("batch_id").parquet(str(tmp_path / "bills.parquet"))
+    with Warehouse.copy_of(spark, str(tmp_path)).transaction() as txn:
+        txn.append("bills", table(spark, "bills", [{"id": 3, "batch_id": -2}]))
+        assert txn.table("bills").columns == stored.columns
+        assert values(txn.table("bills"), "id", "batch_id") == [(1, -1), (2, None), (3, -2)]
+        txn.rewrite("bills", lambda rows: rows.where("id = 2"), lambda rows: rows.where("id <> 2"))
+        assert values(txn.table("bills"), "id", "batch_id") == [(1, -1), (3, -2)]
+
+
 def test_rows_of_another_shape_are_refused(spark, warehouse):
     with warehouse.transaction() as txn:
         txn.create_if_absent("bill_ext")
