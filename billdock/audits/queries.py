@@ -31,7 +31,8 @@ def truncation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bills whose records disagree on header fields, and the names of those fields."""
-    return conflicts.header_conflicts(bill_headers(read_accepted(spark, data_dir)))
+    distinct = bill_headers(read_accepted(spark, data_dir))
+    return conflicts.describe_conflicts(distinct, conflicts.conflicting_bills(distinct))
 
 
 def header_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billdock.extract.fields import HEADER_COLUMNS
 from billdock.operators.joins import lookup
 
 
@@ -11,12 +12,12 @@ def conflicting_bills(headers: DataFrame) -> DataFrame:
     return headers.groupBy("bill_number").agg(F.count("*").alias("n_headers")).where(F.col("n_headers") > 1)
 
 
-def header_conflicts(headers: DataFrame) -> DataFrame:
-    """The `conflicting_bills`, with the columns in which their headers differ."""
-    conflicting = lookup(headers, conflicting_bills(headers), "bill_number", "inner")
+def describe_conflicts(headers: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """Add to the result of `conflicting_bills` the columns in which each bill's headers differ."""
+    conflicting = lookup(headers.select(*HEADER_COLUMNS), conflicts, "bill_number", "inner")
 
     bill = ["bill_number", "n_headers"]
-    names = [name for name in headers.columns if name != "bill_number"]
+    names = [name for name in HEADER_COLUMNS if name != "bill_number"]
     texts = conflicting.selectExpr(*bill, *(f"cast({name} AS string) AS {name}" for name in names))
     values = texts.unpivot(bill, names, "column", "value").distinct()
     differing = values.groupBy(*bill, "column").count().where(F.col("count") > 1)

@@ -7,8 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billdock.extract.conflicts import conflicting_bills, header_conflicts
-from billdock.extract.fields import HEADER_COLUMNS
+from billdock.extract.conflicts import conflicting_bills, describe_conflicts
 from billdock.functions.numbers import count_or_zero, money_or_zero, sum_money
 from billdock.operators.concurrency import together
 from billdock.operators.joins import lookup
@@ -20,7 +19,7 @@ from billdock.plans.staging import ControlTotalError, parse_extract, stage_and_a
 from billdock.schemas import BILL_CHILDREN
 from billdock.settings import ImportSettings
 from billdock.sources.extract_files import read_extract_files
-from billdock.sources.scratch import scratch_scope
+from billdock.sources.scratch import materialize, scratch_scope
 from billdock.sources.warehouse import Transaction, Warehouse
 
 # What can become of a bill number, in the order in which it is decided.
@@ -103,7 +102,7 @@ def import_batch(
         lambda: bills.load_notes(txn, headers, new_bills, settings),
         lambda: bills.backfill_extensions(txn),
         lambda: txn.replace_batch("missing_claims", batch_id, missing_claimants(headers)),
-        lambda: txn.replace_batch("header_conflicts", batch_id, header_conflicts(headers.select(*HEADER_COLUMNS))),
+        lambda: _report_conflicts(txn, headers, batch_id),
     )
     progress("lines")
 
@@ -141,6 +140,12 @@ def check_totals(outcomes: DataFrame, details: DataFrame) -> None:
         raise ControlTotalError(f"The totals of a loaded bill disagree: {wrong.asDict()}")
 
 
+def _report_conflicts(txn: Transaction, headers: DataFrame, batch_id: int) -> None:
+    # Conflicts are rare. Once Spark can see how few they are, it has no need to shuffle the wide headers.
+    conflicts = materialize(conflicting_bills(headers))
+    txn.replace_batch("header_conflicts", batch_id, describe_conflicts(headers, conflicts))
+
+
 def _as_stored(new_bills: DataFrame, lines: DataFrame, notes: DataFrame, extensions: DataFrame) -> DataFrame:
     """Each new bill with what the written tables hold for it."""
     noted = notes.groupBy(F.col("claim_bill_id").alias("id")).agg(F.count("*").alias("n_notes"))

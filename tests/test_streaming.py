@@ -68,6 +68,21 @@ def test_an_increment_is_retried_when_another_job_commits_first(spark, feed):
     assert [tables.table(name).count() for name in ("copied", "other")] == [1, 1]
 
 
+def test_two_jobs_keep_running_on_one_warehouse_as_deliveries_land(spark, warehouse, tmp_path):
+    jobs = (ingest.ingest_details, monitors.track_intake)
+    running = [job(landing.read_landed(spark, str(tmp_path)), warehouse).start() for job in jobs]
+    try:
+        for first_id in (1, 3):
+            landing.land(table(spark, "extract_records", delivery(record(), None, first_id=first_id)), str(tmp_path))
+            for query in running:
+                query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert values(warehouse.table("streamed_details"), "record_id") == [1, 3]
+    assert values(warehouse.table("weekly_intake"), "n_rows", "n_blank", "total_charges") == [(4, 2, 200)]
+
+
 def test_an_older_version_that_is_read_later_replaces_nothing(feed):
     feed(bills.track_totals, delivery(record(charges="7"), record(bill_number="B2"), arrived_at=START))
     older = delivery(record(charges="9"), record(bill_sequence_id="2"), arrived_at=START - timedelta(1), first_id=8)
