@@ -1,5 +1,6 @@
 """Text cleaning. "Space" always means U+0020; tabs and other white space are data."""
 
+import unicodedata
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -23,6 +24,14 @@ def loose_key(text: Column | str) -> Column:
     return null_if(F.upper(F.trim(text)), "")
 
 
+def words_key(text: Column | str) -> Column:
+    """Upper-case words without accents, whatever stood between them; null if there are none."""
+    latin_letters = "".join(map(chr, range(0xC0, 0x180)))
+    unaccented = "".join(unicodedata.normalize("NFD", letter)[0] for letter in latin_letters)
+    plain = F.translate(F.upper(text), latin_letters, unaccented)
+    return null_if(F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")), "")
+
+
 def null_if(text: Column | str, placeholder: str) -> Column:
     return F.nullif(text, F.lit(placeholder))
 

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billdock.functions.text import cut, loose_key, null_if
+from billdock.functions.text import cut, loose_key, words_key
 from billdock.matching.clusters import tax_stem
 from billdock.matching.linkage import learn_match_rules
 from billdock.operators.components import links_by_key, with_component
@@ -74,12 +74,12 @@ def _provider_rows(providers: DataFrame, stage: DataFrame, licences: DataFrame)
     rows = union_all(table.toDF(*names) for table in (published, staged)).withColumns(
         {
             "is_staged": F.col("source_table") == "provider_stage",
-            "name_key": _words_key("name"),
-            "street_key": _words_key("address1"),
+            "name_key": words_key("name"),
+            "street_key": words_key("address1"),
             "zip_key": loose_key("zip"),
         }
     )
-    reported = licences.groupBy(_words_key("provider_name").alias("name_key"), loose_key("tax_id").alias("tax_id"))
+    reported = licences.groupBy(words_key("provider_name").alias("name_key"), loose_key("tax_id").alias("tax_id"))
     reported = reported.agg(F.min(_licence_key("license_number")).alias("reported"))
     licensed = lookup(rows, reported, ["name_key", "tax_id"])
     licensed = licensed.withColumn("licence", F.coalesce("own_licence", "reported")).drop("own_licence", "reported")
@@ -117,11 +117,6 @@ def _master_columns() -> list[Column]:
     ]
 
 
-def _words_key(text: str) -> Column:
-    """Upper-case words, whatever the punctuation and spacing between them; null if there are none."""
-    return null_if(F.trim(F.regexp_replace(F.upper(text), r"[^\p{L}\p{N}]+", " ")), "")
-
-
 def _licence_key(number: str) -> Column:
     return loose_key(cut(number, LICENCE_WIDTH))
 

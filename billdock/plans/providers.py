@@ -1,10 +1,13 @@
 """The provider dimension: staging unseen providers and publishing them under suffixed tax ids."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billdock.extract.fields import TARGET_WIDTHS
 from billdock.functions.text import cut, is_blank, match_key, spaced
+from billdock.operators.concurrency import together
 from billdock.operators.joins import lookup, not_in, only_in
 from billdock.operators.numbering import next_id_above, number_rows, offset_in_group
 from billdock.schemas import map_to_table
@@ -100,24 +103,26 @@ def sync_provider_stage(txn: Transaction, headers: DataFrame) -> DataFrame:
     """Mark the stored providers old, add the unseen ones as new, and return the dimension."""
     txn.create_if_absent("provider_stage")
     stage = txn.table("provider_stage")
-    return _store_stage(txn, new_stage_rows(headers, stage, next_id_above(stage)))
+    _store_as_new(txn, lambda: new_stage_rows(headers, stage, next_id_above(stage)))
+    return txn.table("provider_stage")
 
 
 def publish_providers(txn: Transaction, headers: DataFrame, batch_id: int) -> DataFrame:
     """Sync the dimension, publish its new rows, report suffix collisions, and return the published rows."""
     txn.create_if_absent("provider_stage", "providers", "provider_licences")
     stage, providers = txn.table("provider_stage"), txn.table("providers")
-    first_stage_id = next_id_above(stage)
-    new_rows = new_stage_rows(headers, stage, first_stage_id)
-    synced = _store_stage(txn, with_suffixes(new_rows, suffix_usage(providers)))
+    first_stage_id, first_id = together(txn.spark, lambda: next_id_above(stage), lambda: next_id_above(providers))
+    staged = _store_as_new(
+        txn, lambda: with_suffixes(new_stage_rows(headers, stage, first_stage_id), suffix_usage(providers))
+    )
 
     address = {
         f"{use}_{part}": part for use in ("billing", "contact") for part in ("address1", "city", "state", "zip")
     }
     rows = map_to_table(
-        with_licence(synced.where(F.col("is_new") == 1), txn.table("provider_licences")),
+        with_licence(staged, txn.table("provider_licences")),
         "providers",
-        id=F.col("id") - first_stage_id + next_id_above(providers),
+        id=F.col("id") - first_stage_id + first_id,
         state_license_no=cut("license_number", LICENCE_WIDTH),
         practice_name="provider_name",
         tax_id=suffixed_tax_id(),
@@ -137,9 +142,20 @@ def shared_tax_ids(providers: DataFrame) -> DataFrame:
     return counts.where(F.col("n_providers") > 1)
 
 
-def _store_stage(txn: Transaction, new_rows: DataFrame) -> DataFrame:
-    old_rows = txn.table("provider_stage").withColumn("is_new", F.lit(0))
-    return txn.replace("provider_stage", old_rows.unionByName(new_rows, allowMissingColumns=True))
+def _store_as_new(txn: Transaction, find_rows: Callable[[], DataFrame]) -> DataFrame:
+    """Clear the flags of the last sync, whose folder is the only one to hold any, and append the new rows."""
+    flagged = ~F.col("is_new").eqNullSafe(0)
+    new_rows, _ = together(
+        txn.spark,
+        find_rows,
+        lambda: txn.rewrite(
+            "provider_stage",
+            affected=lambda rows: rows.where(flagged),
+            change=lambda rows: rows.withColumn("is_new", F.lit(0)),
+        ),
+    )
+    # A licence backfill may have widened the table.
+    return txn.append("provider_stage", new_rows.to(txn.table("provider_stage").schema))
 
 
 def _keys(*names: str) -> dict[str, Column]:

@@ -16,6 +16,7 @@ CASES = [
     (text.is_blank, {None: True, "": True, "   ": True, "\t": False, " a": False}),
     (text.match_key, {" café  ": " CAFÉ", "a\t": "A\t", None: None}),
     (text.loose_key, {" a ": "A", "  ": None, None: None}),
+    (text.words_key, {" Núñez &  Müller, Inc.": "NUNEZ MULLER INC", "- -": None, None: None}),
     (text.without_hyphens, {"-07-0 -": "070 ", "": ""}),
     (text.single_line, {"a\r\nb\ufeff": "a  b ", None: ""}),
     (dates.is_required_date, {"": True, "20240229": True, "00000000": False, "20240229\n": False}),
