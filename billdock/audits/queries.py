@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from billdock.audits import claims, codes, fields, headers, providers, reconciliation, records, stored
 from billdock.extract import conflicts
 from billdock.extract.records import bill_headers, read_accepted
+from billdock.settings import ClaimScope
 from billdock.sources.tables import read_table, read_tables
 from billdock.sources.warehouse import open_folder
 
@@ -130,6 +131,6 @@ def unpublished_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.unpublished(*read_tables(spark, data_dir, "provider_stage", "providers"))
 
 
-def missing_claim_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_claim_diagnosis(spark: SparkSession, data_dir: str, scope: ClaimScope = ClaimScope()) -> DataFrame:
     """Why each unmatched claim number found no claim, and how much billing waits on it."""
-    return claims.diagnose_missing_claims(read_accepted(spark, data_dir), read_table(spark, data_dir, "claims"))
+    return claims.diagnose_missing_claims(read_accepted(spark, data_dir), read_table(spark, data_dir, "claims"), scope)

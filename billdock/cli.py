@@ -93,7 +93,7 @@ def _merge_resent(txn: Transaction, args: argparse.Namespace) -> None:
 
 def _export_unmatched(txn: Transaction, args: argparse.Namespace) -> None:
     """Write the raw table's records that have no claim as a new extract, and print its folder."""
-    print(claims.export_unmatched_records(txn, _raw(txn), ClaimScope(args.source_code, args.employer_id)))
+    print(claims.export_unmatched_records(txn, _raw(txn), _scope(args)))
 
 
 def _compact(txn: Transaction, args: argparse.Namespace) -> None:
@@ -118,7 +118,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a warehouse or a folder of tables, neither of which it changes."""
     query = named_queries()[args.query]
-    _deliver(query(spark, args.data_dir, **_parameters(query, args.parameters)), args)
+    site = {"scope": _scope(args), "settings": ImportSettings(scope=_scope(args))}
+    accepted = {name: value for name, value in site.items() if name in inspect.signature(query).parameters}
+    if not accepted and _scope(args) != ClaimScope():
+        raise SystemExit(f"billdock: {args.query} takes no source code or employer")
+    _deliver(query(spark, args.data_dir, **accepted, **_parameters(query, args.parameters)), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,9 +141,12 @@ def _raw(txn: Transaction) -> DataFrame:
     return txn.table("extract_records")
 
 
+def _scope(args: argparse.Namespace) -> ClaimScope:
+    return ClaimScope(args.source_code, args.employer_id)
+
+
 def _settings(args: argparse.Namespace) -> ImportSettings:
-    scope = ClaimScope(args.source_code, args.employer_id)
-    return ImportSettings(args.batch_id, scope, args.client_id, args.description)
+    return ImportSettings(args.batch_id, _scope(args), args.client_id, args.description)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -218,7 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     queries = named_queries()
     listing = "\n".join(f"  {name}: {inspect.getdoc(query)}" for name, query in queries.items())
     help_text = {"epilog": f"queries:\n{listing}", "formatter_class": argparse.RawDescriptionHelpFormatter}
-    run = command("run", _run, "data_dir", parents=[output], **help_text)
+    run = command("run", _run, "data_dir", parents=[scope, output], **help_text)
     run.add_argument("query", choices=queries, metavar="query")
     run.add_argument("parameters", nargs="*", metavar="NAME=VALUE", help="such as batch_id=-25 or batch_ids=-9,-10")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billdock.extract.records import accepted_fields, read_accepted
 from billdock.matching import clusters, masters, services, typos
+from billdock.settings import ClaimScope
 from billdock.sources.tables import read_table, read_tables
 from billdock.sources.warehouse import Warehouse
 
@@ -13,15 +14,15 @@ def misspelled_provider_candidates(spark: SparkSession, data_dir: str) -> DataFr
     return typos.misspelled_providers(read_accepted(spark, data_dir), read_table(spark, data_dir, "provider_stage"))
 
 
-def claim_number_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_number_near_matches(spark: SparkSession, data_dir: str, scope: ClaimScope = ClaimScope()) -> DataFrame:
     """The likely claims of claim numbers that miss by one mistyped, dropped or added character."""
-    return typos.near_claim_numbers(read_accepted(spark, data_dir), read_table(spark, data_dir, "claims"))
+    return typos.near_claim_numbers(read_accepted(spark, data_dir), read_table(spark, data_dir, "claims"), scope)
 
 
-def incoming_duplicate_services(spark: SparkSession, data_dir: str) -> DataFrame:
+def incoming_duplicate_services(spark: SparkSession, data_dir: str, scope: ClaimScope = ClaimScope()) -> DataFrame:
     """Extract lines that bill again for a service already stored under another bill."""
     tables = read_tables(spark, data_dir, "claims", "bills", "bill_lines")
-    return services.rebilled_services(read_accepted(spark, data_dir), *tables)
+    return services.rebilled_services(read_accepted(spark, data_dir), *tables, scope)
 
 
 def duplicate_bill_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from billdock.operators.concurrency import together
 from billdock.operators.joins import union_all
 from billdock.plans import batches, bills, claims, corrections, importing, providers, staging
 from billdock.schemas import BILL_CHILDREN, key_of
-from billdock.settings import ImportSettings
+from billdock.settings import ClaimScope, ImportSettings
 from billdock.sources.tables import read_table
 from billdock.sources.warehouse import BATCH_COLUMN, Snapshot, Transaction, Warehouse
 
@@ -102,36 +102,37 @@ def provider_licence_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("id", "provider_name", "tax_id", "is_new", "license_number")
 
 
-def claim_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_match(spark: SparkSession, data_dir: str, scope: ClaimScope = ClaimScope()) -> DataFrame:
     """Each header's new bill id, its claim, and a flag where it has none."""
     headers = records.bill_headers(records.read_accepted(spark, data_dir))
     with Warehouse.copy_of(spark, data_dir).transaction() as txn:
-        matched = claims.stage_matched_headers(txn, headers, bills.next_bill_id(txn))
+        matched = claims.stage_matched_headers(txn, headers, bills.next_bill_id(txn), scope)
     return matched.select("claim_bill_id", "bill_number", "claim_number", "claim_id", "missing_data")
 
 
-def missing_claim_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_claim_report(spark: SparkSession, data_dir: str, scope: ClaimScope = ClaimScope()) -> DataFrame:
     """The claimants whose bills cannot be loaded because no claim was found."""
     accepted = records.read_accepted(spark, data_dir)
     injuries = accepted.select("claim_number", "claimant_first_name", "claimant_last_name", "injury_date")
-    return claims.missing_claimants(claims.with_claim_id(injuries.distinct(), read_table(spark, data_dir, "claims")))
+    matched = claims.with_claim_id(injuries.distinct(), read_table(spark, data_dir, "claims"), scope)
+    return claims.missing_claimants(matched)
 
 
 def tag_headers_by_client(
-    spark: SparkSession, data_dir: str, client_id: int = 61, comment: str = "POOLED"
+    spark: SparkSession, data_dir: str, client_id: int = 61, comment: str = "POOLED", scope: ClaimScope = ClaimScope()
 ) -> DataFrame:
     """The staged headers, with a comment on those whose claim belongs to one client."""
     headers = records.bill_headers(records.read_accepted(spark, data_dir))
     with Warehouse.copy_of(spark, data_dir).transaction() as txn:
-        matched = claims.with_claim_id(headers, txn.table("claims"))
+        matched = claims.with_claim_id(headers, txn.table("claims"), scope)
         tagged = txn.replace("staged_headers", claims.tag_by_client(matched, txn.table("claims"), client_id, comment))
     return tagged.select("bill_number", "claim_number", "claim_id", "comment")
 
 
-def unmatched_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_records_export(spark: SparkSession, data_dir: str, scope: ClaimScope = ClaimScope()) -> DataFrame:
     """Export the records that have no claim, and list the distinct lines of the exported files."""
     with Warehouse.copy_of(spark, data_dir).transaction() as txn:
-        folder = claims.export_unmatched_records(txn, txn.table("extract_records"))
+        folder = claims.export_unmatched_records(txn, txn.table("extract_records"), scope)
     exported = records.with_fields(spark.read.text(folder).toDF("record_text"))
     lines = exported.select(F.sha2("record_text", 256).alias("record_sha256"), "bill_number", "claim_number")
     return lines.groupBy(*lines.columns).agg(F.count("*").alias("n_copies"))

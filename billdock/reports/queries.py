@@ -6,6 +6,7 @@ from billdock.extract.records import read_accepted
 from billdock.plans.bills import staged_totals
 from billdock.plans.providers import suffix_usage
 from billdock.reports import costs, extract, listings, prices
+from billdock.settings import ClaimScope
 from billdock.sources.tables import read_table, read_tables
 
 
@@ -14,9 +15,9 @@ def bill_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_totals(read_accepted(spark, data_dir))
 
 
-def matched_bill_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_bill_totals(spark: SparkSession, data_dir: str, scope: ClaimScope = ClaimScope()) -> DataFrame:
     """A preview of an import: which bills match a claim, and what was charged and allowed on each."""
-    return extract.matched_totals(read_accepted(spark, data_dir), read_table(spark, data_dir, "claims"))
+    return extract.matched_totals(read_accepted(spark, data_dir), read_table(spark, data_dir, "claims"), scope)
 
 
 def bill_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +40,9 @@ def bill_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.turnaround(read_accepted(spark, data_dir))
 
 
-def import_batch_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_batch_overview(spark: SparkSession, data_dir: str, scope: ClaimScope = ClaimScope()) -> DataFrame:
     """Earlier import batches with their client and bills, and the next free batch id and bill id."""
-    return listings.batch_overview(*read_tables(spark, data_dir, "import_batches", "client_accounts", "bills"))
+    return listings.batch_overview(*read_tables(spark, data_dir, "import_batches", "client_accounts", "bills"), scope)
 
 
 def batch_bill_listing(spark: SparkSession, data_dir: str, batch_id: int = -18, limit: int = 1000) -> DataFrame:

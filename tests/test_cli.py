@@ -2,7 +2,7 @@ import pytest
 
 from billdock.cli import main
 from billdock.sources.warehouse import Warehouse
-from tests.builders import claim, record, values
+from tests.builders import claim, delivery, record, values
 
 
 @pytest.fixture
@@ -33,6 +33,31 @@ def test_import_audit_correct_and_purge(spark, root, file, tmp_path, capsys):
     assert "/data/bill_lines/" in capsys.readouterr().out
 
 
+def test_a_preview_matches_only_the_chosen_employers_claims(spark, tables_of, capsys):
+    claims = [claim(111, "C1"), claim(222, "C1", employer_id=5)]
+    data_dir = tables_of(extract_records=delivery(record()), claims=claims)
+    main(["run", data_dir, "matched_bill_totals", "--employer-id", "5"])
+    assert "|B1         |222 " in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        ["import", "--batch-id", "-18", "--replace"],
+        ["merge-resent"],
+        ["remove-repeated-lines"],
+        ["link-providers"],
+        ["export-unmatched"],
+        ["compact", "bills"],
+    ],
+    ids=lambda command: command[0],
+)
+def test_a_change_is_one_commit(spark, awkward_dir, command):
+    warehouse = Warehouse.copy_of(spark, awkward_dir)
+    main([command[0], warehouse.root, *command[1:]])
+    assert warehouse.snapshot().version == 2
+
+
 def test_landed_files_get_fresh_record_ids(spark, root, file, tmp_path):
     for _ in range(2):
         main(["land", str(tmp_path / "landing"), file])
@@ -51,6 +76,7 @@ def test_help_describes_every_query(capsys):
     ("arguments", "message"),
     [
         (["reconcile_totals", "batch=-7"], "batch_id"),
+        (["orphan_audit", "--employer-id", "5"], "takes no source code"),
         (["rescale_units", "batch_ids=-7,x"], "divisor"),
         (["provider_lookup_by_tax_id", "tax_id=100000001"], "no table named provider_stage"),
     ],
