@@ -58,12 +58,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def publish_text(spark: SparkSession, file: str, text: str) -> None:
+    publish_bytes(spark, file, text.encode())
+
+
+def publish_bytes(spark: SparkSession, file: str, content: bytes) -> None:
     """Create a small file so that readers find all of it or nothing."""
     draft = f"{file.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
     fs, path = _resolve(spark, draft)
     stream = fs.create(path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, file)

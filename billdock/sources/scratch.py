@@ -5,7 +5,7 @@ true size, so Spark broadcasts it only when it really is small.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -25,19 +25,21 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="billdock-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
+
+
+def lasting_path(spark: SparkSession) -> str:
+    """An unused path that lasts as long as the process."""
+    parent = shared_folder(spark)
+    if parent not in _process_folders:
+        _process_folders[parent] = TemporaryFolder(spark, parent)
+    return unique_child(_process_folders[parent].path)
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that lasts as long as the enclosing `scratch_scope`, or else the process."""
     folder = _scoped_folder.get()
-    if folder is None:
-        parent = shared_folder(spark)
-        if parent not in _process_folders:
-            _process_folders[parent] = TemporaryFolder(spark, parent)
-        folder = _process_folders[parent]
-    return unique_child(folder.path)
+    return unique_child(folder.path) if folder else lasting_path(spark)
 
 
 @contextmanager
@@ -55,6 +57,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, now, and return them as a scratch table, in the session `spark` if given."""
     spark = spark or rows.sparkSession
+    return _written(spark, rows, scratch_path(spark))
+
+
+def result_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `steps` returns, and free the scratch tables that it made on the way."""
     path = scratch_path(spark)
+    with scratch_scope(spark):
+        return _written(spark, steps(), path)
+
+
+def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
