@@ -4,11 +4,11 @@ See Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator"
 text is estimated as that on unlabelled text, less the part that the class prior ascribes to the toxic text
 hidden in it. A model that memorises its examples drives this estimate below zero, so it is not allowed there.
 
-The model is logistic in the presence of *cues*: words and beginnings of words that are clearly more common in
-toxic documents. Cues only ever raise a score, so an insult is not diluted by a long text around it.
+The model is logistic in the presence of *cues*: a word or the beginning of one, used at least once, twice or four
+times, that is more common in toxic documents. Cues only ever raise a score, so an insult is not diluted by a
+long text around it.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,24 +17,29 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billdock.llm.arrays import GOLDEN, bounds_of, distinct, group_sums, lists, mix, owners
+from billdock.llm.arrays import GOLDEN, bounds_of, group_sums, lists, mix, owners
 from billdock.llm.corpus import bounded_examples, text_bytes
 from billdock.llm.logistic import logit, sigmoid
-from billdock.llm.tasks import BLOCK_ROWS, Columns, map_blocks, map_partitions, text_blocks
+from billdock.llm.tasks import BLOCK_ROWS, Columns, map_blocks
 from billdock.llm.texts import ALPHANUMERIC, LOW_BYTES, Texts
 from billdock.sources.scratch import materialize, scratch_scope
 
 MAX_EXAMPLES = 50_000
+# The model has this many cues at most, chosen among the features that most toxic examples have.
 MAX_CUES = 1024
+MAX_CANDIDATES = 100_000
 STEM_BYTES = range(4, 9)
+REPEATS = (1, 2, 4)
 # A cue's log-likelihood ratio against chance, and the least share of toxic documents among those that have it.
-MIN_EVIDENCE = 6.0
+MIN_EVIDENCE = 2.5
 MIN_PRECISION = 0.5
 STEPS = 400
 STEP_SIZE = 0.1
 # What a unit of weight must gain, in the loss of single examples.
-SPARSITY = 1.0
+SPARSITY = 0.3
 
+# A feature is a hash whose lowest bits say which of the REPEATS it means. With a row number, it fits one integer.
+_REPEAT_BITS = 2
 _ROW_BITS = BLOCK_ROWS.bit_length()
 
 
@@ -92,8 +97,8 @@ def risk_gradient(margins: np.ndarray, toxic: np.ndarray, unlabelled: np.ndarray
     return toxic * (chance - 1) + clean * chance
 
 
-def _features(cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words and their beginnings, which leave room for a row number, and the row of each."""
+def _features(cells: pa.Array, related_to: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct feature of each text, and its row, sorted by feature. May skip words unrelated to some cues."""
     words, bounds = Texts.of(cells).lower().words(ALPHANUMERIC)
     heads, row = words.octet(), owners(bounds)
     hashes, rows = [words.hashes()], [row]
@@ -101,25 +106,29 @@ def _features(cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         long_enough = np.flatnonzero(words.lengths >= size)
         hashes.append(mix((heads[long_enough] & LOW_BYTES[size]) ^ GOLDEN))
         rows.append(row[long_enough])
-    return (np.concatenate(hashes) >> (_ROW_BITS + 1)).view(np.int64), np.concatenate(rows)
+    hashes, rows = (np.concatenate(hashes) >> (_REPEAT_BITS + _ROW_BITS + 1)).view(np.int64), np.concatenate(rows)
+    if related_to is not None:
+        related = np.flatnonzero(pc.is_in(hashes, pa.array(related_to >> _REPEAT_BITS)))
+        hashes, rows = hashes[related], rows[related]
+    pairs, times = np.unique(hashes << (_REPEAT_BITS + _ROW_BITS) | rows, return_counts=True)
+    pairs = np.sort(np.concatenate([pairs[times >= n] | level << _ROW_BITS for level, n in enumerate(REPEATS)]))
+    return np.divmod(pairs, 2**_ROW_BITS)
 
 
 def _cues_present(cells: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of the cues in each text, and the bounds of each text among them."""
-    features, rows = _features(cells)
+    features, rows = _features(cells, cues)
     numbers = pc.index_in(features, pa.array(cues)).fill_null(-1).to_numpy()
-    found = np.flatnonzero(numbers >= 0)
-    pairs = distinct(rows[found] << 32 | numbers[found])
+    pairs = np.sort((rows << 32 | numbers)[numbers >= 0])
     return pairs.astype(np.int32), np.searchsorted(pairs >> 32, np.arange(len(cells) + 1))
 
 
-def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for block in text_blocks(batches, 2 * 2**20):
-        features, rows = _features(block["text"])
-        pairs = distinct(features << _ROW_BITS | rows)
-        features, n_all = np.unique(pairs >> _ROW_BITS, return_counts=True)
-        is_toxic = block["toxic"].to_numpy(zero_copy_only=False)[pairs & (2**_ROW_BITS - 1)]
-        yield {"feature": features, "n_toxic": group_sums(is_toxic, bounds_of(n_all)), "n_all": n_all}
+def _document_frequencies(texts: DataFrame, related_to: np.ndarray | None = None) -> DataFrame:
+    def counted(block: pa.RecordBatch) -> Columns:
+        features, n_documents = np.unique(_features(block["text"], related_to)[0], return_counts=True)
+        return {"feature": features, "n": n_documents}
+
+    return map_blocks(texts, counted, "feature long, n long").groupBy("feature").sum("n")
 
 
 def _telling_cues(examples: DataFrame, n_toxic: int, n_unlabelled: int, prior: float) -> np.ndarray:
@@ -128,11 +137,13 @@ def _telling_cues(examples: DataFrame, n_toxic: int, n_unlabelled: int, prior: f
     def log_likelihood(hits: Column, trials: int) -> Column:
         return sum(F.coalesce(n * F.log(n / trials), F.lit(0.0)) for n in (hits, trials - hits))
 
-    counts = map_partitions(examples, _document_frequencies, "feature long, n_toxic long, n_all long")
-    counts = counts.groupBy("feature").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_all").alias("n_all"))
-    in_toxic, in_unlabelled = F.col("n_toxic"), F.col("n_all") - F.col("n_toxic")
+    in_toxic, in_unlabelled = F.col("in_toxic"), F.coalesce("in_unlabelled", F.lit(0))
+    common = _document_frequencies(examples.where("toxic")).toDF("feature", "in_toxic").where(in_toxic > 1)
+    common = materialize(common.orderBy(in_toxic.desc(), "feature").limit(MAX_CANDIDATES))
+    elsewhere = _document_frequencies(examples.where("NOT toxic"), common.toArrow()["feature"].to_numpy())
+    counts = common.join(elsewhere.toDF("feature", "in_unlabelled"), "feature", "left")
     apart = log_likelihood(in_toxic, n_toxic) + log_likelihood(in_unlabelled, n_unlabelled)
-    evidence = apart - log_likelihood(F.col("n_all"), n_toxic + n_unlabelled)
+    evidence = apart - log_likelihood(in_toxic + in_unlabelled, n_toxic + n_unlabelled)
     is_precise = prior * in_toxic / n_toxic >= max(MIN_PRECISION, prior) * in_unlabelled / n_unlabelled
     best = counts.where(is_precise & (evidence >= MIN_EVIDENCE)).orderBy(evidence.desc(), "feature").limit(MAX_CUES)
     return np.array([row.feature for row in best.collect()], np.int64)
