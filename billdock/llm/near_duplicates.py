@@ -6,8 +6,8 @@
    This joins even a huge family of copies in linear work.
 3. A bucket that still spans several groups may hide further links, which `remaining_links` finds exactly.
 
-No bucket is capped, and no link is made on an estimate. With the default bands, a pair at a similarity of 0.85
-shares no bucket about once in a million times, and one at 0.8 once in ten thousand.
+No bucket is capped, and no link is made on an estimate. The bands are chosen so that even a pair right at the
+threshold shares no bucket less than once in a million times.
 """
 
 import math
@@ -31,6 +31,7 @@ from billdock.operators.joins import lookup, only_in
 from billdock.sources.scratch import materialize, result_of
 
 SKETCH_ROWS = 1024
+MAX_MISS_CHANCE = 1e-6
 # A pair is given up only if its estimate lies this many standard errors below the threshold.
 ESTIMATE_MARGIN = 7
 
@@ -44,12 +45,14 @@ class Similarity:
 
     shingle_words: int = 5
     threshold: Fraction = Fraction(4, 5)
-    n_bands: int = 36
-    band_registers: int = 7
+    n_registers: int = 280
 
     @property
-    def n_registers(self) -> int:
-        return self.n_bands * self.band_registers
+    def band_registers(self) -> int:
+        """The widest band, and so the fewest chance candidates, with which next to no similar pair is missed."""
+        agreement, n = set_sketch.least_agreement(self.threshold), self.n_registers
+        safe = (width for width in range(1, n + 1) if (1 - agreement**width) ** (n // width) <= MAX_MISS_CHANCE)
+        return max(safe, default=1)
 
     @property
     def lowest_estimate(self) -> float:
@@ -76,9 +79,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _grouped(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = materialize(_sketches(texts, similarity))
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    lowest = sketches.where(linkable).groupBy("set_digest").agg(F.min("doc_id").alias("node"))
-    rows = materialize(lookup(sketches, lowest, "set_digest").withColumn("node", F.when(linkable, F.col("node"))))
-    nodes = rows.where(F.col("doc_id") == F.col("node")).select("node", "n_shingles", "registers").distinct()
+    same_sets = sketches.where(linkable).groupBy("set_digest", "n_shingles", "registers")
+    lowest = materialize(same_sets.agg(F.min("doc_id").alias("node")))
+    rows = lookup(sketches, lowest.select("set_digest", "node"), "set_digest")
+    rows = rows.withColumn("node", F.when(linkable, F.col("node")))
+    nodes = lowest.select("node", "n_shingles", "registers")
 
     members = materialize(_shared_buckets(nodes, similarity))
     pairs = materialize(_estimated_pairs(members, nodes, similarity))
@@ -115,8 +120,9 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """`(bucket, node, other, crowd)` for buckets with a `crowd` of two or more, of which `other` is the lowest."""
-    width = similarity.band_registers
-    bands = [F.xxhash64(F.lit(n), F.substring("registers", n * width + 1, width)) for n in range(similarity.n_bands)]
+    size = similarity.band_registers * set_sketch.REGISTER.itemsize
+    n_bands = similarity.n_registers // similarity.band_registers
+    bands = [F.xxhash64(F.lit(band), F.substring("registers", band * size + 1, size)) for band in range(n_bands)]
     members = nodes.select(F.explode(F.array(*bands)).alias("bucket"), "node")
     buckets = members.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("crowd"))
     return lookup(members, buckets.where(F.col("crowd") > 1), "bucket", "inner")
@@ -127,9 +133,10 @@ def _estimated_pairs(members: DataFrame, nodes: DataFrame, similarity: Similarit
 
     def estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            registers = [from_binary(batch[name], np.uint8)[0] for name in ("registers", "other_registers")]
+            cells = batch["registers"], batch["other_registers"]
+            registers = [from_binary(each, set_sketch.REGISTER)[0].reshape(len(batch), -1) for each in cells]
             sizes = batch["n_shingles"].to_numpy(), batch["other_shingles"].to_numpy()
-            estimate = set_sketch.likeliest_similarity(*(each.reshape(len(batch), -1) for each in registers), *sizes)
+            estimate = set_sketch.likeliest_similarity(*registers, *sizes)
             yield {"node": batch["node"], "other": batch["other"], "crowd": batch["crowd"], "estimate": estimate}
 
     pairs = members.where(F.col("node") != F.col("other")).groupBy("node", "other").agg(F.max("crowd").alias("crowd"))

@@ -1,4 +1,4 @@
-"""SetSketch: one byte per register, mergeable, and equal registers hint at similar sets.
+"""SetSketch: two bytes per register, mergeable, and equal registers hint at similar sets.
 
 See Ertl, "SetSketch: Filling the Gap between MinHash and HyperLogLog" (VLDB 2021). Each element draws an
 exponential value per register. A register keeps the least of them, truncated to a power of `BASE`.
@@ -8,10 +8,11 @@ import numpy as np
 
 from billdock.llm.arrays import GOLDEN, mix, owners
 
-# With these, registers stay within a byte for sets of one to a billion elements.
-BASE = 1.125
+# With this base, unrelated sets of one size agree in one register of 200, so that whole bands do not agree by
+# chance even among billions of documents. The rate keeps the registers of a single element above zero.
+BASE = 1.02
 RATE = 20.0
-HIGHEST = 255
+REGISTER = np.dtype(np.uint16)
 # The similarities among which the likeliest is sought.
 SIMILARITIES = np.linspace(0, 1, 101)
 
@@ -33,7 +34,7 @@ def sketch(elements: np.ndarray, bounds: np.ndarray, n_registers: int) -> np.nda
         goes_on = np.flatnonzero(values[-1] < minima.max(axis=1)[owner])
         elements, owner, reached, drawn = elements[goes_on], owner[goes_on], values[-1][goes_on], drawn + n_draws
     exponents = np.floor(1 - np.log(minima / (RATE * n_registers)) / np.log(BASE))
-    return np.clip(exponents, 0, HIGHEST).astype(np.uint8)
+    return np.clip(exponents, 0, np.iinfo(REGISTER).max).astype(REGISTER)
 
 
 def union(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -41,6 +42,11 @@ def union(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.maximum(first, second)
 
 
+def least_agreement(similarity: float) -> float:
+    """The least chance that a register is equal in two sets of this Jaccard similarity."""
+    return float(np.log1p(similarity * (BASE - 1)) / np.log(BASE))
+
+
 def likeliest_similarity(
     first: np.ndarray, second: np.ndarray, first_size: np.ndarray, second_size: np.ndarray
 ) -> np.ndarray:

@@ -66,6 +66,10 @@ def test_an_empty_table(spark):
     assert drop_near_duplicates(frame(spark, [])).collect() == []
 
 
+def test_bands_get_narrower_as_the_threshold_falls():
+    assert [Similarity(threshold=Fraction(percent, 100)).band_registers for percent in (85, 80, 50)] == [7, 6, 2]
+
+
 def sketches(*sets):
     return set_sketch.sketch(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), 252)
 
