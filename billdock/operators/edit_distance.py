@@ -4,8 +4,8 @@ Two texts within k edits become equal after at most k deletions from each, so an
 shortened texts finds every match (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007).
 A shared prefix, as in claim numbers or the branches of a chain, brings no extra candidates.
 
-A long text can be shortened in too many ways. It is cut into k + 1 segments instead, of which k edits must
-leave one intact (Li et al., "Pass-Join", VLDB 2011). That finds every match too.
+A text of n characters has about n^k / k! shortened forms, so this suits names and numbers, not prose. Targets
+too long to match any probe cost nothing.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,6 @@ from billdock.operators.columns import with_computed_once
 from billdock.operators.joins import only_in, sized_side
 from billdock.sources.scratch import materialize
 
-LONGEST_SHORT_TEXT = 64
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -28,25 +27,23 @@ def within_edits(probes: DataFrame, targets: DataFrame, max_edits: int, group: S
     `probes`, the smaller side, has a text column `probe`, and `targets` has one named `target`. Both
     have the `group` columns, which must be equal.
     """
+    pairs = candidate_pairs(probes, targets, max_edits, group)
+    return with_computed_once(pairs, "distance", F.levenshtein("probe", "target")).where(F.col("distance") <= max_edits)
+
+
+def candidate_pairs(probes: DataFrame, targets: DataFrame, max_edits: int, group: Sequence[str] = ()) -> DataFrame:
+    """The distinct pairs that share a shortened form. They are at most twice `max_edits` apart."""
     probes = materialize(probes.select(*group, "probe").dropna().distinct())
     length = F.length("probe")
-    n_variants = F.pow(F.least(length, F.lit(LONGEST_SHORT_TEXT)) + max_edits, max_edits) / factorial(max_edits)
+    n_variants = F.pow(length + max_edits, max_edits) / factorial(max_edits)
     row_bytes = F.octet_length(F.concat_ws("", *group, "probe")) + _ROW_OVERHEAD_BYTES
     longest, size = (figure or 0 for figure in probes.agg(F.max(length), F.sum(n_variants * row_bytes)).first())
 
     targets = targets.select(*group, "target").where(F.length("target") <= longest + max_edits)
     targets = (only_in(targets, probes.select(*group)) if group else targets).distinct()
 
-    short_targets = targets.where(F.length("target") <= LONGEST_SHORT_TEXT + max_edits)
-    probe_keys = _shortened(probes.where(length <= LONGEST_SHORT_TEXT), "probe", max_edits)
-    target_keys = _shortened(short_targets, "target", max_edits)
-    if longest > LONGEST_SHORT_TEXT:
-        probe_keys = probe_keys.unionByName(_segments(probes, "probe", max_edits + 1, slack=0))
-        target_keys = target_keys.unionByName(_segments(targets, "target", max_edits + 1, slack=max_edits))
-
-    pairs = target_keys.join(sized_side(probe_keys, size), [*group, "_key"]).select(*group, "probe", "target")
-    measured = with_computed_once(pairs.distinct(), "distance", F.levenshtein("probe", "target"))
-    return measured.where(F.col("distance") <= max_edits)
+    probe_keys, target_keys = _shortened(probes, "probe", max_edits), _shortened(targets, "target", max_edits)
+    return target_keys.join(sized_side(probe_keys, size), [*group, "_key"]).select(*group, "probe", "target").distinct()
 
 
 def _shortened(rows: DataFrame, text: str, deletions: int) -> DataFrame:
@@ -60,19 +57,5 @@ def _shortened(rows: DataFrame, text: str, deletions: int) -> DataFrame:
     return variants.select(*rows.columns, F.xxhash64("_left").alias("_key"))
 
 
-def _segments(rows: DataFrame, text: str, parts: int, slack: int) -> DataFrame:
-    """One `_key` for each segment of a long text, had its length and the segment's place been off by `slack`."""
-    offsets = F.lit(list(range(-slack, slack + 1)))
-    cuts = (
-        rows.withColumn("_length", F.explode(F.sequence(F.length(text) - slack, F.length(text) + slack)))
-        .where(F.col("_length") > LONGEST_SHORT_TEXT)
-        .withColumn("_part", F.explode(F.lit(list(range(parts)))))
-        .withColumn("_offset", F.explode(offsets))
-    )
-    width = (F.col("_length") / parts).cast("int")
-    segment = F.col(text).substr(F.col("_part") * width + F.col("_offset") + 1, width)
-    return cuts.select(*rows.columns, F.xxhash64("_length", "_part", segment).alias("_key"))
-
-
 def _without(text: Column, position: Column) -> Column:
     return F.concat(F.left(text, position - 1), F.substr(text, position + 1))

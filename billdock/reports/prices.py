@@ -12,24 +12,12 @@ from billdock.schemas import MONEY
 
 CHARGE_QUANTILES = {"p50": Fraction(50, 100), "p80": Fraction(80, 100), "p95": Fraction(95, 100)}
 
-# The sketch misses the true position by at most one line in this many.
-_SKETCH_ACCURACY = 1000
-# The sketch holds doubles, which keep every digit of an amount below this one.
-_LARGEST_EXACT_CHARGE = 10**11
-
 
 def customary_charges(lines: DataFrame) -> DataFrame:
-    """Per code, the exact range of the positive charges, and quantiles that are charges which occur."""
+    """Per code, the range and the exact quantiles of the positive charges."""
     charged = lines.where((F.col("charges") > 0) & (F.col("cpt_code") != ""))
-    exact = [F.count("*").alias("n_lines"), F.min("charges").alias("min_charge"), F.max("charges").alias("max_charge")]
-    if charged.where(F.col("charges") >= _LARGEST_EXACT_CHARGE).isEmpty():
-        sketch = F.percentile_approx("charges", [float(q) for q in CHARGE_QUANTILES.values()], _SKETCH_ACCURACY)
-        quantiles = [sketch[index].alias(name) for index, name in enumerate(CHARGE_QUANTILES)]
-        table = charged.groupBy("cpt_code").agg(*exact, *quantiles)
-    else:
-        ranges = charged.groupBy("cpt_code").agg(*exact)
-        table = ranges.join(exact_quantiles(charged, ["cpt_code"], "charges", CHARGE_QUANTILES), "cpt_code")
-    return table.select("cpt_code", "n_lines", "min_charge", *CHARGE_QUANTILES, "max_charge")
+    positions = {"min_charge": Fraction(0), **CHARGE_QUANTILES, "max_charge": Fraction(1)}
+    return exact_quantiles(charged, ["cpt_code"], "charges", positions).withColumnRenamed("n_values", "n_lines")
 
 
 def median_prices(lines: DataFrame) -> DataFrame:

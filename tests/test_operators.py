@@ -11,7 +11,7 @@ from pyspark import TaskContext
 
 from billdock.operators.components import connected_components, links_by_key
 from billdock.operators.concurrency import together
-from billdock.operators.edit_distance import LONGEST_SHORT_TEXT, within_edits
+from billdock.operators.edit_distance import candidate_pairs, within_edits
 from billdock.operators.fixed_width import Span, with_slices
 from billdock.operators.joins import not_in, only_in
 from billdock.operators.numbering import next_id_above, next_negative_id, number_rows, offset_in_group
@@ -134,7 +134,7 @@ def test_edit_distance_join_finds_every_close_pair(spark, monkeypatch, max_edits
 
 
 @pytest.mark.parametrize("max_edits", [1, 2])
-def test_edit_distance_join_is_exact_for_long_texts_and_where_its_methods_meet(spark, max_edits):
+def test_edit_distance_join_is_exact_for_long_texts(spark, max_edits):
     random = Random(6)
 
     def mistyped(text: str) -> str:
@@ -143,7 +143,7 @@ def test_edit_distance_join_is_exact_for_long_texts_and_where_its_methods_meet(s
             text = text[:at] + random.choice(["", "x", "x" + text[at]]) + text[at + 1 :]
         return text
 
-    lengths = [*range(LONGEST_SHORT_TEXT - 2, LONGEST_SHORT_TEXT + 4), 150]
+    lengths = [*range(62, 68), 150]
     probes = ["".join(random.choices("abcé🙂", k=length)) for length in lengths]
     pairs = {(probe, mistyped(probe)) for probe in probes for _ in range(25)}
     found = within_edits(frame(spark, probe=probes), frame(spark, target=[target for _, target in pairs]), max_edits)
@@ -151,6 +151,15 @@ def test_edit_distance_join_is_exact_for_long_texts_and_where_its_methods_meet(s
     assert sorted(found.collect()) == sorted(pair for pair in measured if pair[2] <= max_edits)
 
 
+def test_long_names_with_one_beginning_are_not_all_compared(spark):
+    random = Random(7)
+    beginning = "REGIONAL ORTHOPAEDIC AND SPORTS MEDICINE ASSOCIATES OF THE VALLEY AT "
+    names = [beginning + "".join(random.choices("ABCDEFGHIJKLMNOP", k=10)) for _ in range(1000)]
+    mistyped = [name.replace("SPORTS", "SPORT") for name in names]
+    candidates = set(candidate_pairs(frame(spark, probe=names), frame(spark, target=mistyped), 1).collect())
+    assert set(zip(names, mistyped)) <= candidates and len(candidates) < 1.1 * len(names)
+
+
 def test_quantiles_are_the_values_at_their_exact_positions(spark):
     random = Random(5)
     rows = [("one", 7), ("ties", None), *(("ties", random.randint(-2, 2)) for _ in range(100))]

@@ -6,8 +6,10 @@ from math import ceil, floor
 import pytest
 
 from billdock.audits.queries import approx_dominant_values, approx_field_cardinality
-from billdock.reports.prices import CHARGE_QUANTILES
+from billdock.reports.prices import CHARGE_QUANTILES, customary_charges
 from billdock.reports.queries import approx_charge_quantiles
+from billdock.sources.tables import read_table
+from tests.builders import table
 from tests.comparison import specified_rows
 
 
@@ -50,3 +52,10 @@ def test_quantiles_are_charges_within_one_percent_of_their_position(spark, data_
 def test_extreme_charges_keep_every_digit(spark, tables_of, charge):
     data_dir = tables_of(bill_lines=[{"id": 1, "cpt_code": "A", "charges": Decimal(charge)}])
     assert approx_charge_quantiles(spark, data_dir).collect() == [("A", 1, *[Decimal(charge)] * 5)]
+
+
+def test_one_huge_charge_changes_no_other_code(spark, sample_dir):
+    lines = read_table(spark, sample_dir, "bill_lines")
+    huge = table(spark, "bill_lines", [{"id": 0, "cpt_code": "HUGE", "charges": Decimal(10**14)}])
+    with_huge = customary_charges(lines.union(huge)).where("cpt_code <> 'HUGE'")
+    assert set(with_huge.collect()) == set(customary_charges(lines).collect())
