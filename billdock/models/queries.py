@@ -1,26 +1,24 @@
 """Models trained on, and applied to, a folder of Parquet tables."""
 
-import logging
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
 from billdock.models import review, segments
 from billdock.sources.tables import read_tables
 
-logger = logging.getLogger(__name__)
-
 
 def allowance_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What review is likely to allow on each recent line, for setting reserves. Logs the model's error."""
+    """What review is expected to allow on each recent line, for setting reserves. Prints the model's error."""
     scored = review.estimate_allowances(*read_tables(spark, data_dir, "bill_lines", "bills"))
-    logger.info("Allowance model on the later lines: %s", scored.quality.first().asDict())
+    print("Allowance model on the later lines:", scored.quality.first().asDict(), file=sys.stderr)
     return scored.lines
 
 
 def line_denial_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each recent line is to be denied, so that it can be looked at first. Logs the AUC."""
+    """How likely each recent line is to be denied, so that it can be looked at first. Prints the AUC."""
     scored = review.estimate_denial_risks(*read_tables(spark, data_dir, "bill_lines", "bills"))
-    logger.info("Denial model on the later lines: %s", scored.quality.first().asDict())
+    print("Denial model on the later lines:", scored.quality.first().asDict(), file=sys.stderr)
     return scored.lines
 
 

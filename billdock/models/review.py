@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from billdock.functions.numbers import ratio
 from billdock.models.line_model import DEFAULT_CUTOFF, describe_lines, predict
+from billdock.operators.concurrency import together
+from billdock.sources.scratch import materialize
 
 RISK_PLACES = 5
 # Just below 1, so that an estimate stays within the charge although that is converted to a double.
@@ -22,22 +24,27 @@ class Scored(NamedTuple):
 
 
 def estimate_allowances(lines: DataFrame, bills: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Scored:
-    """Predict the allowance of lines dated from `cutoff` on, from the paid lines dated before it.
+    """Predict the allowance of lines dated from `cutoff` on, from all lines dated before it.
 
-    This is the likely amount. For an expected one, multiply it by one less the line's risk of denial.
+    This is the expected amount, so that reserves add up: the chance of being paid, times what is paid if so.
     Quality is the mean absolute error as a share of charges, beside that of allowing a flat share.
     """
     charges, allowance = F.col("charges"), F.col("final_allowance")
     share = ratio(allowance, charges)
-    described = describe_lines(lines.where(allowance >= 0), bills, cutoff)
-    # Fee schedules, modifiers and discounts multiply, so their logarithms add.
-    predicted = predict(described, F.when(allowance > 0, F.log(share)), "gaussian", default=0.0)
+    described = materialize(describe_lines(lines.where(allowance >= 0), bills, cutoff))
+    if_paid, payment = together(
+        lines.sparkSession,
+        # Fee schedules, modifiers and discounts multiply, so their logarithms add.
+        lambda: predict(described, F.when(allowance > 0, F.log(share)), "gaussian", default=0.0),
+        lambda: predict(described, (allowance > 0).cast("int"), "binomial", default=1.0),
+    )
+    predicted = if_paid.join(payment.select("id", F.col("prediction").alias("chance")), "id")
 
-    estimate = F.least(F.exp("prediction"), F.lit(_HIGHEST_SHARE)) * charges.cast("double")
+    estimate = F.col("chance") * F.least(F.exp("prediction"), F.lit(_HIGHEST_SHARE)) * charges.cast("double")
     scored = predicted.where(~F.col("is_training")).select(
         "id", "charges", "final_allowance", estimate.alias("predicted_allowance")
     )
-    flat_share = predicted.where(F.col("is_training")).agg(F.avg(share)).scalar()
+    flat_share = described.where(F.col("is_training")).agg(F.avg(share)).scalar()
     quality = scored.withColumn("flat_share", flat_share).agg(
         F.count("*").alias("n_scored"),
         F.avg(F.abs(ratio(F.col("predicted_allowance"), charges) - share)).alias("model_error"),

@@ -24,6 +24,7 @@ def test_allowances_beat_a_flat_share_on_later_lines(spark, large_sample_dir):
     error = ((rows.predicted_allowance - rows.final_allowance).abs() / rows.charges).mean()
     baseline = (flat - rows.final_allowance / rows.charges).abs().mean()
     assert error <= 0.6 * baseline
+    assert rows.predicted_allowance.sum() == pytest.approx(rows.final_allowance.sum(), rel=0.05)
     assert tuple(scored.quality.first()) == pytest.approx((len(rows), error, baseline))
 
 
@@ -49,8 +50,11 @@ def test_predictions_ignore_later_outcomes_and_partitioning(spark, sample_dir, e
     assert plain <= {(row[0], row[-1]) for row in estimate(hidden, bare_bills.repartition(3)).lines.collect()}
 
 
-@pytest.mark.parametrize("allowances", [[], [0], [40], [0, 40], [0, 0, 30, 40, 500]])
-def test_a_line_with_nothing_known_is_still_scored(spark, tables_of, allowances):
+@pytest.mark.parametrize(
+    ("allowances", "lowest", "highest"),
+    [([], 99, 100), ([0] * 50, 0, 0), ([40], 39, 41), ([0] * 45 + [80] * 5, 4, 16), ([0, 0, 30, 40, 500], 0, 100)],
+)
+def test_a_line_with_nothing_known_gets_the_mean_allowance(spark, tables_of, allowances, lowest, highest):
     outcomes = [(date(2024, 1, 1), 1), *((date(2023, 12, 31), allowance) for allowance in allowances)]
     lines = [
         {"id": line_id, "date_of_service": day, "charges": Decimal(100), "final_allowance": Decimal(allowance)}
@@ -59,7 +63,22 @@ def test_a_line_with_nothing_known_is_still_scored(spark, tables_of, allowances)
     data_dir = tables_of(bill_lines=lines)
     (estimate,) = queries.allowance_estimate(spark, data_dir).collect()
     (risk,) = queries.line_denial_risk(spark, data_dir).collect()
-    assert 0 <= estimate.predicted_allowance <= 100 and 0 <= risk.risk <= 1
+    assert lowest <= estimate.predicted_allowance <= highest and 0 <= risk.risk <= 1
+
+
+def test_a_code_that_is_always_denied_gets_next_to_no_reserve(spark, tables_of):
+    lines = [
+        {
+            "id": line_id,
+            "cpt_code": "PAID" if line_id % 2 else "DENIED",
+            "date_of_service": date(2024 if line_id < 2 else 2023, 1, 1),
+            "charges": Decimal(100),
+            "final_allowance": Decimal(80 * (line_id % 2)),
+        }
+        for line_id in range(200)
+    ]
+    denied, paid = sorted(queries.allowance_estimate(spark, tables_of(bill_lines=lines)).collect())
+    assert denied.predicted_allowance < 2 and 78 < paid.predicted_allowance < 81
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
