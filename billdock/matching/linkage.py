@@ -1,88 +1,49 @@
-"""Learning, without labels, which agreeing fields show that two rows with one name are the same thing.
+"""Scoring pairs of rows from how their fields compare, with weights learned from reviewed pairs.
 
-This is the model of Fellegi and Sunter (1969), fitted by expectation maximization. It needs only the number
-of pairs with each pattern of agreement, and those follow from group sizes: n rows that share some values
-make n(n-1)/2 pairs. So every pair is taken into account, and none is ever formed.
+Each comparison of a pair has one of a few outcomes, and each outcome adds its weight to the log-odds that the
+rows are the same thing. A conflict therefore counts against a match just as an agreement counts for it. Learning
+needs only the number of reviewed pairs with each pattern of outcomes, so all reviews are used however many.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ITERATIONS = 200
-_MARGIN = 1e-9
-
-
-def learn_match_rules(
-    rows: DataFrame, name: str, fields: Sequence[str], min_probability: float = 0.9
-) -> list[tuple[str, ...]]:
-    """The smallest sets of `fields` in which two rows with the same `name` must agree to be a match.
-
-    The name alone is never enough. A null agrees with nothing.
-    """
-    namesakes = agreement_counts(rows, name, fields)
-    if not namesakes.any():
-        return []
-    patterns = _patterns(len(fields))
-    probability = _match_probability(patterns, namesakes, _chance_agreement(rows, fields))
-    enough = [
-        {field for field, agrees in zip(fields, pattern) if agrees}
-        for pattern in patterns[(probability >= min_probability) & patterns.any(axis=1)]
-    ]
-    return sorted(tuple(sorted(rule)) for rule in enough if not any(other < rule for other in enough))
-
-
-def agreement_counts(rows: DataFrame, name: str, fields: Sequence[str]) -> np.ndarray:
-    """The number of pairs with the same `name`, indexed by a mask whose bit i says that field i agrees."""
-    shared = sum((1 - F.grouping(field)) * 2**bit for bit, field in enumerate(fields))
-    known = sum(F.col(field).isNotNull().cast("int") * 2**bit for bit, field in enumerate(fields))
-    subsets = [[name, *np.compress(pattern, fields).tolist()] for pattern in _patterns(len(fields))]
-    groups = rows.dropna(subset=name).groupingSets(subsets, name, *fields)
-    groups = groups.agg(shared.alias("mask"), F.count("*").alias("n")).where(F.col("mask") == known)
-
-    counts = np.zeros(2 ** len(fields))
-    for mask, pairs in groups.groupBy("mask").agg(F.sum(_pairs_in_group())).collect():
-        counts[mask] = pairs
-    # So far a pair is counted under every subset of its agreements; keep it under the largest only.
-    masks = np.arange(len(counts))
-    for bit in 2 ** np.arange(len(fields)):
-        without = masks[masks & bit == 0]
-        counts[without] -= counts[without | bit]
-    return counts.clip(min=0)
-
-
-def _chance_agreement(rows: DataFrame, fields: Sequence[str]) -> np.ndarray:
-    """Per field, the share of all pairs of rows that agree in it."""
-    values = rows.unpivot([], list(fields), "field", "value").groupBy("field", "value").agg(F.count("*").alias("n"))
-    agreeing = F.sum(F.when(F.col("value").isNotNull(), _pairs_in_group()))
-    totals = values.groupBy("field").agg(F.sum("n"), agreeing).collect()
-    shares = {field: float(pairs or 0) / (n * (n - 1) / 2) for field, n, pairs in totals}
-    return np.array([shares[field] for field in fields]).clip(_MARGIN, 1 - _MARGIN)
-
-
-def _match_probability(patterns: np.ndarray, counts: np.ndarray, by_chance: np.ndarray) -> np.ndarray:
-    """Per pattern, the probability that a pair showing it is a match."""
-
-    def likelihood(agreement: np.ndarray) -> np.ndarray:
-        return np.where(patterns, agreement, 1 - agreement).prod(axis=1)
-
-    match_share, among_matches = 0.5, np.full(len(by_chance), 0.9)
-    for _ in range(_ITERATIONS):
-        as_match = match_share * likelihood(np.maximum(among_matches, by_chance))
-        probability = as_match / (as_match + (1 - match_share) * likelihood(by_chance))
-        matches = counts * probability
-        # One imagined pair on either side keeps a small sample from claiming certainty.
-        match_share = (matches.sum() + 1) / (counts.sum() + 2)
-        among_matches = (matches @ patterns + 1) / (matches.sum() + 2)
-    return probability
-
-
-def _patterns(n_fields: int) -> np.ndarray:
-    return (np.arange(2**n_fields)[:, None] >> np.arange(n_fields)) & 1 == 1
-
-
-def _pairs_in_group() -> Column:
-    n = F.col("n").cast("decimal(18,0)")
-    return n * (n - 1) / 2
+_NEWTON_STEPS = 100
+# How firmly a weight is held at its starting value: the precision of a normal prior around it.
+_PRIOR_PRECISION = 1.0
+
+Weights = Mapping[str, Mapping[str, float]]
+
+
+def log_odds(weights: Weights) -> Column:
+    """The score of a row that has a column for each comparison. An outcome without a weight adds nothing."""
+    terms = (
+        F.when(F.col(comparison) == outcome, weight).otherwise(0.0)
+        for comparison, outcomes in weights.items()
+        for outcome, weight in outcomes.items()
+    )
+    return sum(terms, F.lit(0.0))
+
+
+def learn_weights(reviewed: DataFrame, verdict: str, start: Weights) -> Weights:
+    """Logistic regression of a 0 or 1 `verdict` on the comparisons. Few or wrong verdicts move `start` little."""
+    names = list(start)
+    patterns = reviewed.groupBy(*names).agg(F.count(verdict).alias("n"), F.count_if(F.col(verdict) == 1).alias("same"))
+    patterns = patterns.orderBy(*names).collect()
+    terms = [(name, outcome) for name in names for outcome in start[name]]
+    design = np.array([[row[name] == outcome for name, outcome in terms] for row in patterns], float)
+    design = design.reshape(-1, len(terms))
+    n, same = np.array([(row.n, row.same) for row in patterns]).reshape(-1, 2).T
+
+    weights = prior = np.array([start[name][outcome] for name, outcome in terms])
+    for _ in range(_NEWTON_STEPS):
+        chance = 1 / (1 + np.exp(-design @ weights))
+        gradient = design.T @ (n * chance - same) + _PRIOR_PRECISION * (weights - prior)
+        curvature = (design.T * (n * chance * (1 - chance))) @ design + _PRIOR_PRECISION * np.eye(len(terms))
+        step = np.linalg.solve(curvature, gradient)
+        weights = weights - step / max(1, np.abs(step).max())
+    learned = dict(zip(terms, weights.round(4).tolist()))
+    return {name: {outcome: learned[name, outcome] for outcome in start[name]} for name in names}

@@ -1,26 +1,25 @@
-"""One master record per practice, from staged and published rows that spell or place it differently."""
+"""One master record per practice, from published, staged and listed rows that spell or place it differently."""
 
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billdock.functions.text import cut, loose_key, words_key
+from billdock.functions.text import cut, loose_key
+from billdock.matching import practices
 from billdock.matching.clusters import tax_stem
-from billdock.matching.linkage import learn_match_rules
-from billdock.operators.components import links_by_key, with_component
-from billdock.operators.edit_distance import within_edits
+from billdock.matching.linkage import Weights, learn_weights, log_odds
+from billdock.operators.components import with_component
+from billdock.operators.concurrency import together
 from billdock.operators.joins import lookup, union_all
 from billdock.operators.numbering import number_rows
 from billdock.plans.providers import LICENCE_WIDTH
 from billdock.sources.scratch import materialize
 
-# What can show, beside the name, that two rows are the same practice.
-EVIDENCE = ("street_key", "zip_key", "tax_id", "licence")
-# Names are taken for spellings of each other only among rows that share one of these.
-SPELLING_CONTEXTS = (("street_key", "zip_key"), ("tax_id", "zip_key"), ("licence",))
-MAX_TYPOS = 2
-CHARACTERS_PER_TYPO = 6
+# The source tables, from the most to the least authoritative.
+SOURCES = ("providers", "provider_stage", "provider_listings")
+# Two rows are merged from odds of about 7 to 3.
+MIN_LOG_ODDS = 0.85
 
 
 class ProviderMerge(NamedTuple):
@@ -28,82 +27,105 @@ class ProviderMerge(NamedTuple):
 
     masters: DataFrame
     members: DataFrame
-    rules: list[tuple[str, ...]]
+    weights: Weights
 
 
-def merge_providers(providers: DataFrame, stage: DataFrame, licences: DataFrame) -> ProviderMerge:
-    """Unify spellings, learn which other agreements make namesakes one practice, and merge by those rules.
+def merge_providers(
+    providers: DataFrame, stage: DataFrame, listings: DataFrame, licences: DataFrame, reviews: DataFrame
+) -> ProviderMerge:
+    """Score likely pairs of rows, with weights learned from the clerks' `reviews` of listings, and merge matches.
 
     A practice that moved is still found by its tax id or licence, and one that changed its tax id by its
-    address. Branches of a chain share a tax id but not a name, so they stay apart.
+    address. Conflicting licences and tax ids count against a match, and different branch numbers rule it out.
     """
-    rows = materialize(_with_spelling(_provider_rows(providers, stage, licences)))
-    # A staged row and its published twin are one observation, not evidence of how duplicates differ.
-    rules = learn_match_rules(rows.select("spelling", *EVIDENCE).distinct(), "spelling", EVIDENCE)
+    rows = materialize(_with_profile(_provider_rows(providers, stage, listings)))
+    profiles = rows.where(F.col("row") == F.col("profile")).select("profile", *practices.TRAITS)
+    held = materialize(_held_licences(rows, profiles, licences))
 
-    evidence = F.when(F.coalesce(*EVIDENCE).isNotNull(), F.to_json(F.struct(*EVIDENCE)))
-    keyed = rows.withColumn("all_evidence", evidence)
-    links = union_all(links_by_key(keyed, "row", ["spelling", *rule]) for rule in [("all_evidence",), *rules])
-    clustered = with_component(rows, "row", links, "practice")
+    def compared(pairs: DataFrame) -> DataFrame:
+        return practices.compared(materialize(pairs), profiles, held)
 
-    masters = clustered.groupBy("practice").agg(*_master_columns())
+    weights, candidates = together(
+        rows.sparkSession,
+        lambda: learn_weights(compared(_reviewed_pairs(reviews, rows)), "same_practice", practices.STARTING_WEIGHTS),
+        lambda: compared(practices.candidate_pairs(profiles, held)),
+    )
+    clustered = with_component(rows, "profile", _links(materialize(candidates), profiles, weights), "practice")
+
+    reported = held.groupBy("profile").agg(F.min("licence").alias("reported"))
+    licensed = lookup(clustered, reported, "profile").withColumn("licence", F.coalesce("licence", "reported"))
+    masters = materialize(licensed.groupBy("practice").agg(*_master_columns()))
     members = lookup(clustered, masters.select("practice", "master_key"), "practice")
     return ProviderMerge(
         masters.select(
-            "master_key", "practice_name", "location.*", "tax_id", "licence", "n_published", "n_staged"
+            "master_key", "practice_name", "location.*", "tax_id", "licence", "n_published", "n_staged", "n_listed"
         ),
         members.select("source_table", "source_id", "master_key"),
-        rules,
+        weights,
     )
 
 
-def _provider_rows(providers: DataFrame, stage: DataFrame, licences: DataFrame) -> DataFrame:
-    """Both tables in one shape, numbered by `row`: published before staged, and older before newer."""
-    names = ("source_table", "source_id", "name", "address1", "city", "state", "zip", "tax_id", "own_licence")
-    published = providers.select(
-        F.lit("providers"),
-        "id",
-        "practice_name",
-        *(f"billing_{part}" for part in ("address1", "city", "state", "zip")),
-        tax_stem("tax_id"),
-        _licence_key("state_license_no"),
-    )
-    staged = stage.select(
-        F.lit("provider_stage"), "id", "provider_name", *names[3:7], loose_key("tax_id"), F.lit(None).cast("string")
+def _provider_rows(providers: DataFrame, stage: DataFrame, listings: DataFrame) -> DataFrame:
+    """All tables in one shape, numbered by `row` in the order of `SOURCES`, and older before newer."""
+    place = ("address1", "city", "state", "zip")
+    billing_place = (f"billing_{part}" for part in place)
+    tables = (
+        providers.select("id", "practice_name", *billing_place, tax_stem("tax_id"), "state_license_no"),
+        stage.select("id", "provider_name", *place, "tax_id", F.lit(None).cast("string")),
+        listings.select("id", "provider_name", *place, "tax_id", "license_number"),
     )
-    rows = union_all(table.toDF(*names) for table in (published, staged)).withColumns(
-        {
-            "is_staged": F.col("source_table") == "provider_stage",
-            "name_key": words_key("name"),
-            "street_key": words_key("address1"),
-            "zip_key": loose_key("zip"),
-        }
+    rows = union_all(
+        table.toDF("source_id", "name", *place, "tax_id", "licence").withColumns(
+            {"source_table": F.lit(SOURCES[number]), "source_number": F.lit(number)}
+        )
+        for number, table in enumerate(tables)
     )
-    reported = licences.groupBy(words_key("provider_name").alias("name_key"), loose_key("tax_id").alias("tax_id"))
-    reported = reported.agg(F.min(_licence_key("license_number")).alias("reported"))
-    licensed = lookup(rows, reported, ["name_key", "tax_id"])
-    licensed = licensed.withColumn("licence", F.coalesce("own_licence", "reported")).drop("own_licence", "reported")
-    return number_rows(licensed, "row", order=["is_staged", "source_id"])
+    traits = practices.identity_traits("name", "tax_id") | practices.place_traits("address1", "zip")
+    described = rows.withColumns(traits | {"licence": _licence_key("licence")})
+    return number_rows(described, "row", order=["source_number", "source_id"])
+
+
+def _with_profile(rows: DataFrame) -> DataFrame:
+    """Add `profile`, the lowest row with equal traits and licence. A name alone, or no name, equals nothing."""
+    evidence = F.coalesce("street_key", "tax_key", "licence")
+    is_known = F.col("name_key").isNotNull() & evidence.isNotNull()
+    keyed = rows.withColumn("traits", F.when(is_known, F.to_json(F.struct(*practices.TRAITS, "licence"))))
+    lowest = keyed.groupBy("traits").agg(F.min("row").alias("profile"))
+    return lookup(keyed, lowest, "traits").withColumn("profile", F.coalesce("profile", "row")).drop("traits")
+
 
+def _held_licences(rows: DataFrame, profiles: DataFrame, licences: DataFrame) -> DataFrame:
+    """`(profile, licence)`: those on its own rows, and all that are reported for its name and tax id."""
+    holder = practices.identity_traits("provider_name", "tax_id")
+    reported = licences.withColumns(holder).select(*holder, _licence_key("license_number").alias("licence"))
+    reported = profiles.join(reported.distinct(), list(holder))
+    return rows.select("profile", "licence").union(reported.select("profile", "licence")).dropna().distinct()
 
-def _with_spelling(rows: DataFrame) -> DataFrame:
-    """Add `spelling`, which is the same for all rows whose names are misspellings of each other."""
-    contexts = F.array(*map(_context_hash, SPELLING_CONTEXTS))
-    names = rows.select(F.explode(contexts).alias("context"), F.col("name_key").alias("probe")).dropna().distinct()
-    contested = names.groupBy("context").count().where(F.col("count") > 1)
-    names = materialize(lookup(names, contested, "context", "left_semi"))
 
-    close = within_edits(names, names.withColumnRenamed("probe", "target"), MAX_TYPOS, ["context"])
-    shorter = F.least(F.length("probe"), F.length("target"))
-    links = close.where(F.col("distance") * CHARACTERS_PER_TYPO <= shorter).select("probe", "target")
-    return with_component(rows, "name_key", links.toDF("node", "other"), "spelling")
+def _reviewed_pairs(reviews: DataFrame, rows: DataFrame) -> DataFrame:
+    listed = rows.where(F.col("source_table") == "provider_listings").select("source_id", "profile")
+    pairs = reviews.join(listed.toDF("listing_a", "profile"), "listing_a")
+    return pairs.join(listed.toDF("listing_b", "other"), "listing_b").select("profile", "other", "same_practice")
+
+
+def _links(candidates: DataFrame, profiles: DataFrame, weights: Weights) -> DataFrame:
+    """The matches. A profile without a tax id keeps only its best one, lest it bridge two look-alikes."""
+    scored = candidates.where(~practices.is_contradicted()).withColumn("odds", log_odds(weights))
+    matches = scored.where(F.col("odds") >= MIN_LOG_ODDS).withColumnRenamed("profile", "node")
+    weak = matches.where(F.col("tax_id").isNull()).select("node", "other", "odds")
+    untaxed = profiles.where(F.col("tax_key").isNull()).select("profile", F.lit(True))
+    choices = weak.union(weak.select("other", "node", "odds")).join(untaxed.toDF("node", "chooses"), "node")
+    choices = choices.join(untaxed.toDF("other", "other_untaxed"), "other", "left")
+    merit = F.struct(F.col("other_untaxed").isNull(), "odds", -F.col("other"))
+    best = choices.groupBy("node").agg(F.max_by("other", merit).alias("other"))
+    return matches.where(F.col("tax_id").isNotNull()).select("node", "other").union(best)
 
 
 def _master_columns() -> list[Column]:
     """A master is named after its oldest row, and takes each value from the newest row that has one."""
 
     def newest(value: Column, usable: Column, *preferences: Column) -> Column:
-        return F.max_by(value, F.struct(usable.isNotNull(), *preferences, ~F.col("is_staged"), "source_id"))
+        return F.max_by(value, F.struct(usable.isNotNull(), *preferences, -F.col("source_number"), "source_id"))
 
     name = F.trim("name")
     location = F.struct(F.trim("address1").alias("address1"), "city", "state", "zip")
@@ -111,16 +133,14 @@ def _master_columns() -> list[Column]:
         F.min_by(F.concat_ws(":", "source_table", "source_id"), "row").alias("master_key"),
         newest(name, F.col("name_key"), name != F.upper(name)).alias("practice_name"),
         newest(location, F.col("street_key")).alias("location"),
-        *(newest(F.col(column), F.col(column)).alias(column) for column in ("tax_id", "licence")),
-        F.count_if(~F.col("is_staged")).alias("n_published"),
-        F.count_if("is_staged").alias("n_staged"),
+        newest(F.col("tax_key"), F.col("tax_key")).alias("tax_id"),
+        newest(F.col("licence"), F.col("licence")).alias("licence"),
+        *(
+            F.count_if(F.col("source_table") == source).alias(name)
+            for source, name in zip(SOURCES, ("n_published", "n_staged", "n_listed"))
+        ),
     ]
 
 
 def _licence_key(number: str) -> Column:
     return loose_key(cut(number, LICENCE_WIDTH))
-
-
-def _context_hash(columns: tuple[str, ...]) -> Column:
-    """A short stand-in for some values together; null if any of them is."""
-    return F.when(F.concat(*columns).isNotNull(), F.xxhash64(F.lit(",".join(columns)), *columns))

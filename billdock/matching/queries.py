@@ -41,9 +41,11 @@ def claim_number_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staged and published provider row, beside the master record of the practice it is merged into."""
+    """Every published, staged and listed provider row, beside the master record of its practice."""
+    optional = ("provider_listings", "provider_licences", "provider_reviews")
     with Warehouse.copy_of(spark, data_dir).transaction() as txn:
-        merge = masters.merge_providers(*map(txn.table, ("providers", "provider_stage", "provider_licences")))
+        txn.create_if_absent(*optional)
+        merge = masters.merge_providers(*map(txn.table, ("providers", "provider_stage", *optional)))
         records = txn.replace("provider_masters", merge.masters)
         members = txn.replace("provider_master_members", merge.members)
     return members.join(records, "master_key").select("source_table", "source_id", *records.columns)

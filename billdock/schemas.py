@@ -67,6 +67,24 @@ TABLES: dict[str, dict[str, str]] = {
         "same_as_contact": "int",
     },
     "provider_licences": {"provider_name": "string", "tax_id": "string", "license_number": "string"},
+    "provider_listings": {
+        "id": "bigint",
+        "provider_name": "string",
+        "address1": "string",
+        "city": "string",
+        "state": "string",
+        "zip": "string",
+        "tax_id": "string",
+        "license_number": "string",
+    },
+    "provider_reviews": {
+        "id": "bigint",
+        "reviewed_on": "date",
+        "listing_a": "bigint",
+        "listing_b": "bigint",
+        "same_practice": "int",
+    },
+    "code_lists": {"start_byte": "int", "code": "string", "description": "string"},
     "bills": {
         "id": "bigint",
         "batch_id": "bigint",
@@ -141,7 +159,7 @@ def columns_of(table: str) -> list[str]:
 
 
 def key_of(table: str) -> str:
-    """The first column, which identifies a row in every table but `provider_licences`."""
+    """The first column, which identifies a row in every table but `provider_licences` and `code_lists`."""
     return columns_of(table)[0]
 
 

@@ -1,12 +1,16 @@
 """Merging providers, against practices whose true identity is known. All of them are made up."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import combinations
 from random import Random
 from string import ascii_lowercase
 
-from billdock.matching.linkage import agreement_counts, learn_match_rules
+from pyspark.sql import functions as F
+
+from billdock.matching.linkage import learn_weights
+from billdock.matching.masters import merge_providers
 from billdock.matching.queries import provider_master_merge
+from billdock.sources.tables import read_tables
 from tests.builders import frame
 
 
@@ -15,24 +19,60 @@ def published(provider_id: int, name: str | None, street: str | None, zip_code:
     return row | {"tax_id": f"{tax_id}-0000"} | more
 
 
-def test_pair_counts_equal_those_of_comparing_every_pair(spark):
-    random = Random(1)
-    rows = [tuple(random.choice(["x", "y", None]) for _ in range(4)) for _ in range(80)]
-    expected = Counter(
-        sum(2**bit for bit in range(3) if left[bit + 1] is not None and left[bit + 1] == right[bit + 1])
-        for left, right in combinations(rows, 2)
-        if left[0] is not None and left[0] == right[0]
-    )
-    counts = agreement_counts(frame(spark, **dict(zip(["name", *"abc"], zip(*rows)))), "name", list("abc"))
-    assert counts.tolist() == [expected[mask] for mask in range(8)]
+def pairs_within(groups) -> set[tuple]:
+    return {pair for group in groups for pair in combinations(sorted(group), 2)}
+
+
+def test_verdicts_overturn_a_starting_weight_and_leave_unseen_ones_alone(spark):
+    reviewed = frame(spark, zip=["same"] * 500, verdict=[1] * 50 + [0] * 449 + [None])
+    learned = learn_weights(reviewed, "verdict", {"zip": {"same": 2.0, "differs": -1.0}})
+    assert -2.2 < learned["zip"]["same"] < -2 and learned["zip"]["differs"] == -1
+
+
+def test_look_alikes_stay_apart_while_their_own_variants_merge(spark, tables_of):
+    practices = [
+        [
+            (f"Acme Pharmacy {n}", f"{n} Test St", "00001", "000000001", f"A{n}"),
+            (f"ACME PHARMCY {n}, INC.", f"{n} TEST STREET", "00001", "000000001", None),
+            (f"Acme Pharmacy {n}", f"{n * 7} Moved Rd", "00002", "000000001", f"A{n}"),
+        ]
+        for n in range(100, 130)
+    ]
+    practices += [
+        [
+            (f"{first} Gonzalez", "5 Tower Ave", "00003", tax_id, first),
+            (f"Gonzalez, {first}", "5 Tower Avenue", "00003", tax_id, first),
+        ]
+        for first, tax_id in [("Maria", "000000012"), ("Mario", "000000013")]
+    ]
+    # Only the higher of two reported licences shows that this practice moved and changed its tax id.
+    practices.append([("Oak Clinic", "1 Old St", "4", "111", None), ("Oak Clinic", "9 Far Rd", "5", "222", "Z9")])
+    licences = [dict(provider_name=" Oak Clinic", tax_id="111", license_number=number) for number in ("B1", "Z9")]
+    providers = [
+        published(10 * number + variant, *row, state_license_no=licence)
+        for number, rows in enumerate(practices)
+        for variant, (*row, licence) in enumerate(rows)
+    ]
+    found, truth = defaultdict(set), defaultdict(set)
+    for row in provider_master_merge(spark, tables_of(providers=providers, provider_licences=licences)).collect():
+        found[row.master_key].add(row.source_id)
+        truth[row.source_id // 10].add(row.source_id)
+    merged, same = pairs_within(found.values()), pairs_within(truth.values())
+    assert not merged - same, "precision"
+    assert not same - merged, "recall"
 
 
-def test_a_field_that_namesakes_share_by_chance_is_not_learned_as_proof(spark):
-    random = Random(2)
-    people = [(f"name {random.randrange(30)}", random.choice("NS"), f"tax {number}") for number in range(600)]
-    rows = frame(spark, **dict(zip(["name", "region", "tax_id"], zip(*people, *people[:150]))))
-    rules = learn_match_rules(rows, "name", ["region", "tax_id"], min_probability=0.8)
-    assert rules and all("tax_id" in rule for rule in rules)
+def test_merges_agree_with_verdicts_that_were_not_learned_from(spark, large_sample_dir):
+    names = ("providers", "provider_stage", "provider_listings", "provider_licences", "provider_reviews")
+    *tables, reviews = read_tables(spark, large_sample_dir, *names)
+    held_out = F.col("reviewed_on") >= "2024-01-01"
+    members = merge_providers(*tables, reviews.where(~held_out)).members.where("source_table = 'provider_listings'")
+    master = dict(members.select("source_id", "master_key").collect())
+    judged = reviews.where(held_out).dropna().collect()
+    merged = {row.id for row in judged if master[row.listing_a] == master[row.listing_b]}
+    same = {row.id for row in judged if row.same_practice}
+    precision, recall = len(merged & same) / len(merged), len(merged & same) / len(same)
+    assert precision >= 0.93 and recall >= 0.93
 
 
 def test_planted_variants_merge_and_colleagues_do_not(spark, tables_of):
@@ -77,7 +117,8 @@ def test_a_master_takes_the_newest_usable_values(spark, tables_of):
     rows = provider_master_merge(spark, data_dir).collect()
     assert len(rows) == 34 and len({row.master_key for row in rows}) == 31
     (staged,) = (row for row in rows if row.source_table == "provider_stage")
-    assert staged[2:] == ("providers:1", "Example Clinic", "2 New St", None, None, "00001", "000000001", "L1", 3, 1)
+    assert staged[2:10] == ("providers:1", "Example Clinic", "2 New St", None, None, "00001", "000000001", "L1")
+    assert (staged.n_published, staged.n_staged, staged.n_listed) == (3, 1, 0)
 
 
 def test_every_row_gets_exactly_one_master(spark, awkward_dir, empty_dir):
