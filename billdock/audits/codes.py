@@ -1,13 +1,13 @@
 """Checking the coded fields of an extract against code lists."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billdock.extract.layout import field_values
+from billdock.extract.layout import CODED_ATTRIBUTE, field_values
 from billdock.extract.records import ACCEPTED, check_records, has_status
-
-CODED_ATTRIBUTE = "DV"
+from billdock.functions.text import loose_key
+from billdock.operators.joins import not_in
 
 # Postal abbreviations of the US states, the federal district and the inhabited territories.
 STATES = (
@@ -30,45 +30,60 @@ STANDARD_CODES = {
     927: STATES,  # state under whose rules the bill was reviewed
     1163: ["IP", "OP"],  # inpatient or outpatient
 }
+# The shapes of codes from public code sets, by the field's first position.
+DIAGNOSIS_FORMAT = r"([0-9]{3}|V[0-9]{2})(\.?[0-9]{1,2})?|E[0-9]{3}(\.?[0-9])?"
+CODE_FORMATS = {
+    382: DIAGNOSIS_FORMAT,
+    388: DIAGNOSIS_FORMAT,
+    394: DIAGNOSIS_FORMAT,
+    400: DIAGNOSIS_FORMAT,
+    2258: "[1-9][0-9][0-9A-Z]",  # type of bill
+    2262: "[0-9]{2}",  # discharge status
+    2735: "[0-9]{3,4}",  # revenue code
+}
 
 
 def standard_code_lists(spark: SparkSession) -> DataFrame:
-    """`(start_byte, code)` for `STANDARD_CODES`. Add the sender's own lists to it with a union."""
+    """`(start_byte, code)` for `STANDARD_CODES`."""
     rows = [{"start_byte": start, "code": code} for start, codes in STANDARD_CODES.items() for code in codes]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 def doubtful_codes(raw: DataFrame, layout: DataFrame, code_lists: DataFrame) -> DataFrame:
-    """Each non-empty value of a coded field that is not a known code, with how often and where it occurs.
+    """Each non-empty value of a coded field that is not a valid code, with how often and where it occurs.
 
-    `code_lists` has the columns `start_byte` and `code`. For a field with a list, the `problem` is
-    `wrong_case` or `not_listed`. A field without one is held against the sender's own habits: a code is
-    `unconfirmed` until accepted records of two different bills have used it.
+    `code_lists` has the sender's `start_byte` and `code`, in any case and padding. A field that it leaves out
+    is held against its standard list, if there is one. The `problem` is `wrong_case`, `malformed` for an
+    unlisted value that does not even have the field's format, or `not_listed`. All other values of a field
+    without a list are summed up in one row, as `unchecked`.
     """
-    coded = layout.where(F.col("attribute") == CODED_ATTRIBUTE)
-    witness = F.when(has_status(ACCEPTED), F.xxhash64("bill_number"))
-    values = field_values(check_records(raw).withColumn("witness", witness), coded, keep=["record_id", "witness"])
-    used = values.where(F.col("parsed_value") != "").groupBy("layout_row", F.col("parsed_value").alias("code"))
-    used = used.agg(
+    sent = code_lists.select("start_byte", loose_key("code").alias("code")).dropna().distinct()
+    valid = sent.unionByName(not_in(standard_code_lists(raw.sparkSession), sent.select("start_byte")))
+    fields = layout.join(valid.select("start_byte", F.lit(True).alias("has_list")).distinct(), "start_byte", "left")
+    coded = fields.where(F.col("has_list") | (F.col("attribute") == CODED_ATTRIBUTE))
+
+    values = field_values(check_records(raw), coded, keep=["record_id", "status"]).where(F.col("parsed_value") != "")
+    used = values.groupBy("layout_row", "parsed_value").agg(
         F.count("*").alias("n_records"),
-        F.count("witness").alias("n_accepted"),
+        F.count_if(has_status(ACCEPTED)).alias("n_accepted"),
         F.min("record_id").alias("first_record_id"),
-        F.min("witness").eqNullSafe(F.max("witness")).alias("unconfirmed"),
     )
-
-    spellings = code_lists.groupBy("start_byte", F.upper("code").alias("upper_code"))
-    listed_fields = code_lists.select("start_byte", F.lit(True).alias("has_list")).distinct()
-    compared = (
-        used.withColumn("upper_code", F.upper("code"))
-        .join(coded, "layout_row")
-        .join(listed_fields, "start_byte", "left")
-        .join(spellings.agg(F.collect_set("code").alias("spellings")), ["start_byte", "upper_code"], "left")
+    compared = used.withColumn("code", F.upper("parsed_value")).join(coded, "layout_row")
+    compared = compared.join(valid.withColumn("is_listed", F.lit(True)), ["start_byte", "code"], "left")
+    doubtful = compared.withColumn("problem", _problem()).dropna(subset="problem")
+    shown = F.when(F.col("problem") != "unchecked", F.col("parsed_value")).alias("code")
+    return doubtful.groupBy("layout_row", "field_name", shown, "problem").agg(
+        *(F.sum(name).alias(name) for name in ("n_records", "n_accepted")),
+        F.min("first_record_id").alias("first_record_id"),
     )
-    problem = (
-        F.when(F.col("has_list").isNull(), F.when(F.col("unconfirmed"), "unconfirmed"))
-        .when(F.col("spellings").isNull(), "not_listed")
-        .when(~F.array_contains("spellings", F.col("code")), "wrong_case")
-    )
-    return compared.where(problem.isNotNull()).select(
-        "layout_row", "field_name", "code", problem.alias("problem"), "n_records", "n_accepted", "first_record_id"
+
+
+def _problem() -> Column:
+    code = F.col("code")
+    shapes = (F.when(F.col("start_byte") == at, code.rlike(rf"\A({shape})\z")) for at, shape in CODE_FORMATS.items())
+    return (
+        F.when(F.col("is_listed"), F.when(F.col("parsed_value") != code, "wrong_case"))
+        .when(~F.coalesce(*shapes), "malformed")
+        .when(F.col("has_list"), "not_listed")
+        .otherwise("unchecked")
     )

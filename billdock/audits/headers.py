@@ -1,4 +1,4 @@
-"""Headers that change from one delivery of a bill to another."""
+"""Headers that change from one delivery of a bill to another, or from one parser to another."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -46,3 +46,37 @@ def header_differences(accepted: DataFrame, values: Sequence[str] = COMPARED_VAL
     return pairs.where((F.col("file_a") < F.col("file_b")) & differs).select(
         "bill_number", *(f"{name}_{suffix}" for name in ("file", *values) for suffix in "ab")
     )
+
+
+def header_changes(
+    old: DataFrame, new: DataFrame, values: Sequence[str] = COMPARED_VALUES, *, with_null_only: bool = True
+) -> DataFrame:
+    """What would change if one header table took the place of another.
+
+    A bill that just one has is `only_old` or `only_new`. For the others, each column's set of values is compared,
+    so several headers of a bill are never paired. The `change` is `null_only` if one side has only null or null
+    is all that differs, and else `value`. `old_value` and `new_value` are the lowest that only this side has.
+    """
+
+    def cells(headers: DataFrame, is_old: bool) -> DataFrame:
+        texts = headers.select("bill_number", *(F.col(name).cast("string") for name in values))
+        return texts.unpivot("bill_number", list(values), "column_name", "value").withColumn("is_old", F.lit(is_old))
+
+    seen = cells(old, True).union(cells(new, False)).groupBy("bill_number", "column_name", "value")
+    seen = seen.agg(F.bool_or("is_old").alias("in_old"), F.bool_or(~F.col("is_old")).alias("in_new"))
+    in_old, in_new, value = F.col("in_old"), F.col("in_new"), F.col("value")
+    old_value, new_value = F.min(F.when(~in_new, value)), F.min(F.when(~in_old, value))
+    both_have_values = F.bool_or(in_old & value.isNotNull()) & F.bool_or(in_new & value.isNotNull())
+    change = (
+        F.when(~F.bool_or(in_new), "only_old")
+        .when(~F.bool_or(in_old), "only_new")
+        .when(both_have_values & F.coalesce(old_value, new_value).isNotNull(), "value")
+        .when(F.bool_or(in_old != in_new) & F.lit(with_null_only), "null_only")
+    )
+    changes = seen.groupBy("bill_number", "column_name").agg(
+        change.alias("change"), old_value.alias("old_value"), new_value.alias("new_value")
+    )
+    in_both = F.col("change").isin("value", "null_only")
+    listed = changes.dropna(subset="change").where(in_both | (F.col("column_name") == values[0]))
+    details = ("column_name", "old_value", "new_value")
+    return listed.withColumns({name: F.when(in_both, F.col(name)) for name in details})

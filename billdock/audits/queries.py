@@ -1,14 +1,21 @@
 """Audits over a folder of Parquet tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from billdock.audits import claims, codes, fields, headers, providers, reconciliation, records, stored
 from billdock.extract import conflicts
-from billdock.extract.records import bill_headers, read_accepted
+from billdock.extract.fields import FIELDS
+from billdock.extract.records import accepted_records, bill_headers, read_accepted
+from billdock.operators.fixed_width import Span
 from billdock.settings import ClaimScope
-from billdock.sources.tables import read_table, read_tables
+from billdock.sources.tables import read_optional_table, read_table, read_tables
 from billdock.sources.warehouse import open_folder
 
+# The fields that the next revision of the record format moves or shortens.
+REVISED_FIELDS = {"received_date": Span(432, 8), "ppo_network": Span(406, 8)}
+
 
 def file_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals and quality counts of each delivered file."""
@@ -41,6 +48,14 @@ def header_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.header_differences(read_accepted(spark, data_dir))
 
 
+def parser_change_check(spark: SparkSession, data_dir: str, revised: Mapping[str, Span] = REVISED_FIELDS) -> DataFrame:
+    """Every bill and header field that would change if the parser read some fields from revised positions."""
+    raw = read_table(spark, data_dir, "extract_records")
+    compared = ["bill_number", *headers.COMPARED_VALUES]
+    old, new = (accepted_records(raw, spans).select(compared).distinct() for spans in (FIELDS, {**FIELDS, **revised}))
+    return headers.header_changes(old, new)
+
+
 def parsed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parser's columns in order, with how many records fill each and how wide the values get."""
     return fields.column_profile(*read_tables(spark, data_dir, "extract_records", "record_layout"))
@@ -51,10 +66,10 @@ def field_type_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.type_violations(*read_tables(spark, data_dir, "extract_records", "record_layout"))
 
 
-def coded_value_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values of coded fields that are on no standard list, or that the sender does not otherwise use."""
-    raw, layout = read_tables(spark, data_dir, "extract_records", "record_layout")
-    return codes.doubtful_codes(raw, layout, codes.standard_code_lists(spark))
+def coded_value_validation(spark: SparkSession, data_dir: str, code_lists: str = "") -> DataFrame:
+    """Values of coded fields that are not on the sender's lists: the folder's, or Parquet data at `code_lists`."""
+    lists = spark.read.parquet(code_lists) if code_lists else read_optional_table(spark, data_dir, "code_lists")
+    return codes.doubtful_codes(*read_tables(spark, data_dir, "extract_records", "record_layout"), lists)
 
 
 def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

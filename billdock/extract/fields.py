@@ -79,6 +79,8 @@ OPTIONAL_DATES = (
 )
 INTEGERS = ("line_sequence_no", "bill_sequence_id")
 AMOUNTS = ("units", "charges", "allowed", "ppo_discount")
+# The fields in which a sender may leave the decimal point out.
+MONEY_FIELDS = ("charges", "review_reductions", "allowed", "ppo_discount")
 
 DETAIL_COLUMNS = (
     "record_id",

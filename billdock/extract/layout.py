@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from billdock.extract.records import non_blank
 from billdock.operators.fixed_width import Span, with_slices
+from billdock.sources.scratch import materialize
 
+CODED_ATTRIBUTE = "DV"
 # A layout is a schema: each row becomes a column of the plan. More rows than this is some other table.
 MAX_LAYOUT_ROWS = 10_000
 
@@ -63,17 +65,31 @@ def parse_wide(records: DataFrame, layout: DataFrame) -> DataFrame:
 
 
 def pivot_wide(long: DataFrame, layout: DataFrame) -> DataFrame:
-    """Turn the rows of `parse_long`, perhaps filtered or corrected since, into those of `parse_wide`."""
+    """Turn rows like those of `parse_long` into those of `parse_wide`.
+
+    A field given several times takes its greatest value, one not given is null, and unknown fields are ignored.
+    """
+    fields = layout_fields(with_column_names(layout))
+    return _pivot(long, fields).toDF("record_id", *(field.column_name for field in fields))
+
+
+def corrected_wide(records: DataFrame, layout: DataFrame, corrections: DataFrame) -> DataFrame:
+    """`parse_wide`, overlaid with the `pivot_wide` of some `corrections`. Only these are pivoted."""
     fields = layout_fields(with_column_names(layout))
-    # A record gathers one value per field at most. Fields without one are filled in with null.
-    gathered = long.groupBy("record_id").agg(F.collect_list(F.struct("layout_row", "parsed_value")).alias("given"))
-    absent = F.array_except(F.expr(_layout_rows(fields)), "given.layout_row")
-    nulls = F.transform(absent, lambda row: F.struct(row.alias("layout_row"), F.lit(None).alias("parsed_value")))
-    in_order = gathered.select("record_id", F.sort_array(F.concat("given", nulls))["parsed_value"].alias("cells"))
-    wide = in_order.selectExpr("record_id", *(f"get(cells, {index})" for index in range(len(fields))))
+    # Corrections are few. Once Spark can see that, it has no need to shuffle the records.
+    both = _slice(records, fields, ["record_id"]).join(materialize(_pivot(corrections, fields)), "record_id", "left")
+    wide = both.selectExpr("record_id", *(f"coalesce(given_{index}, field_{index})" for index in range(len(fields))))
     return wide.toDF("record_id", *(field.column_name for field in fields))
 
 
+def _pivot(long: DataFrame, fields: Sequence[Row]) -> DataFrame:
+    cells = (
+        F.expr(f"max(if(layout_row = {field.layout_row}, parsed_value, NULL)) AS given_{index}")
+        for index, field in enumerate(fields)
+    )
+    return long.groupBy("record_id").agg(F.count("*").alias("n_given"), *cells).drop("n_given")
+
+
 def _layout_rows(fields: Sequence[Row]) -> str:
     return f"cast(array({', '.join(str(field.layout_row) for field in fields)}) AS array<bigint>)"
 

@@ -1,6 +1,7 @@
 """Parsing jobs over a folder of Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billdock.extract import layout, records
 from billdock.sources.tables import read_tables
@@ -27,6 +28,9 @@ def layout_parse_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layout_pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole records put together again from one value per row, as after a correction made field by field."""
+    """Whole records after a correction made field by field: codes sent in lower case are put in capitals."""
     raw, fields = read_tables(spark, data_dir, "extract_records", "record_layout")
-    return layout.pivot_wide(layout.parse_long(raw, fields), fields)
+    codes = layout.field_values(raw, fields.where(F.col("attribute") == layout.CODED_ATTRIBUTE), ["record_id"])
+    capitals = F.upper("parsed_value")
+    corrections = codes.where(F.col("parsed_value") != capitals).withColumn("parsed_value", capitals)
+    return layout.corrected_wide(raw, fields, corrections)

@@ -1,5 +1,6 @@
 """Validating and typing bill records. All of it is one narrow pass, and works on streams too."""
 
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from billdock.extract import fields
 from billdock.functions import dates, numbers
 from billdock.functions.text import is_blank, join_code_slots, names_where, null_if, without_hyphens
 from billdock.operators.columns import with_computed_once
-from billdock.operators.fixed_width import with_slices
+from billdock.operators.fixed_width import Span, with_slices
 from billdock.sources.tables import read_table
 
 BLANK, REJECTED, ACCEPTED = "blank", "rejected", "accepted"
@@ -23,14 +24,14 @@ def non_blank(records: DataFrame) -> DataFrame:
     return records.where(~is_blank("record_text"))
 
 
-def with_fields(records: DataFrame) -> DataFrame:
+def with_fields(records: DataFrame, spans: Mapping[str, Span] = fields.FIELDS) -> DataFrame:
     """Add every field as trimmed text. Spark slices only those that the query goes on to use."""
-    return with_slices(records, "record_text", fields.FIELDS)
+    return with_slices(records, "record_text", spans)
 
 
-def check_records(records: DataFrame) -> DataFrame:
+def check_records(records: DataFrame, spans: Mapping[str, Span] = fields.FIELDS) -> DataFrame:
     """All records with their fields as text, a `status`, and the `failed_fields` of rejected ones."""
-    judged = with_computed_once(with_fields(records), "failed_fields", _failed_fields())
+    judged = with_computed_once(with_fields(records, spans), "failed_fields", _failed_fields())
     failed = F.col("failed_fields")
     status = F.when(failed.isNull(), BLANK).when(failed == "", ACCEPTED).otherwise(REJECTED)
     return judged.withColumn("status", status)
@@ -41,14 +42,20 @@ def with_types(checked: DataFrame) -> DataFrame:
     return checked.withColumns(_conversions())
 
 
-def accepted_fields(records: DataFrame) -> DataFrame:
+def with_implied_decimals(rows: DataFrame, decimals: int) -> DataFrame:
+    """Write out the point in amounts that have none, so that staging and its archive need no such convention."""
+    amounts = {name: numbers.with_implied_point(F.col(name), decimals) for name in fields.MONEY_FIELDS if decimals}
+    return rows.withColumns(amounts)
+
+
+def accepted_fields(records: DataFrame, spans: Mapping[str, Span] = fields.FIELDS) -> DataFrame:
     """The records that pass validation, with their fields as text."""
-    return check_records(records).where(has_status(ACCEPTED))
+    return check_records(records, spans).where(has_status(ACCEPTED))
 
 
-def accepted_records(records: DataFrame) -> DataFrame:
+def accepted_records(records: DataFrame, spans: Mapping[str, Span] = fields.FIELDS) -> DataFrame:
     """The records that pass validation, each with all its line and header columns."""
-    return with_types(accepted_fields(records))
+    return with_types(accepted_fields(records, spans))
 
 
 def read_accepted(spark: SparkSession, data_dir: str) -> DataFrame:

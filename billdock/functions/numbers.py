@@ -35,6 +35,12 @@ def parse_money(text: Column | str) -> Column:
     return parse_number(text, MONEY)
 
 
+def with_implied_point(text: Column, decimals: int) -> Column:
+    """An amount with its implied decimal point written out. One that has a point stays as it is."""
+    scaled = F.concat(text, F.lit(f"E-{decimals}")).try_cast(f"decimal(38,{decimals})").cast("string")
+    return F.when(is_integer(text) & (text != ""), scaled).otherwise(text)
+
+
 def sum_money(amount: Column | str) -> Column:
     """A sum that stays money; null when there is nothing to add."""
     return F.sum(amount).cast(MONEY)

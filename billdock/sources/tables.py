@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billdock.schemas import ddl_of
 from billdock.sources.warehouse import open_folder
 
 
@@ -10,6 +11,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return open_folder(spark, data_dir, [name]).table(name)
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_table`, but a declared table that the folder lacks is empty."""
+    tables = open_folder(spark, data_dir, [name])
+    return tables.table(name) if name in tables.table_names else spark.read.schema(ddl_of(name)).parquet()
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables as of the same commit."""
     return list(map(open_folder(spark, data_dir, names).table, names))

@@ -1,7 +1,6 @@
-from billdock.audits.codes import doubtful_codes
 from billdock.audits.queries import coded_value_validation
+from billdock.cli import main
 from billdock.extract.fields import FIELDS
-from billdock.sources.tables import read_tables
 from tests.builders import delivery, frame, record, values
 
 ATTRIBUTES = {"reviewed_state": "DV", "bill_type_code": "DV", "bill_number": "AN"}
@@ -9,28 +8,42 @@ LAYOUT = [
     dict(layout_row=row, field_name=name, attribute=kind, start_byte=FIELDS[name][0], field_length=FIELDS[name][1])
     for row, (name, kind) in enumerate(ATTRIBUTES.items())
 ]
-# The amount "x" is unreadable on purpose.
+# The amount "x" and the bill type "?!x" are junk on purpose.
 RECORDS = delivery(
     record(bill_number="B1", reviewed_state="CA", bill_type_code="131"),
-    record(bill_number="B2", reviewed_state="ca", bill_type_code="131"),
-    record(bill_number="B3", reviewed_state="XX", bill_type_code="13"),
-    record(bill_number="B3", reviewed_state="", bill_type_code="13"),
-    record(bill_number="B4", reviewed_state="XX", bill_type_code="13", charges="x"),
+    record(bill_number="B2", reviewed_state="ca", bill_type_code="831"),
+    record(bill_number="B3", reviewed_state="XX", bill_type_code="?!x"),
+    record(bill_number="B4", reviewed_state="", bill_type_code="?!x"),
+    record(bill_number="B5", reviewed_state="XX", bill_type_code="831", charges="x"),
     None,
 )
 
 
-def test_fields_are_held_against_their_list_or_else_against_the_senders_habits(spark, tables_of):
+def test_without_the_senders_lists_only_standard_lists_and_formats_are_checked(spark, tables_of):
     found = coded_value_validation(spark, tables_of(extract_records=RECORDS, record_layout=LAYOUT))
-    assert sorted(found.collect()) == [
+    assert values(found, *found.columns) == [
         (0, "reviewed_state", "XX", "not_listed", 2, 1, 3),
         (0, "reviewed_state", "ca", "wrong_case", 1, 1, 2),
-        (1, "bill_type_code", "13", "unconfirmed", 3, 2, 3),
+        (1, "bill_type_code", None, "unchecked", 3, 2, 1),
+        (1, "bill_type_code", "?!x", "malformed", 2, 2, 3),
     ]
 
 
-def test_a_senders_list_overrules_its_habits(spark, tables_of):
+def test_a_senders_list_passes_rare_codes_and_overrules_the_standard_one(spark, tables_of):
+    listed = {"bill_type_code": [" 131 ", "131", None], "reviewed_state": ["xx"]}
+    lists = [{"start_byte": FIELDS[name].start, "code": code} for name, codes in listed.items() for code in codes]
+    found = coded_value_validation(spark, tables_of(extract_records=RECORDS, record_layout=LAYOUT, code_lists=lists))
+    assert values(found, "code", "problem", "n_records") == [
+        ("831", "not_listed", 2),
+        ("?!x", "malformed", 2),
+        ("CA", "not_listed", 1),
+        ("ca", "not_listed", 1),
+    ]
+
+
+def test_the_command_line_takes_a_list_from_elsewhere(spark, tables_of, tmp_path):
+    lists, report = str(tmp_path / "lists"), str(tmp_path / "report")
+    frame(spark, start_byte=[FIELDS["bill_type_code"].start], code=["831"]).write.parquet(lists)
     data_dir = tables_of(extract_records=RECORDS, record_layout=LAYOUT[1:])
-    lists = frame(spark, start_byte=[FIELDS["bill_type_code"].start] * 2, code=["13", "13"])
-    found = doubtful_codes(*read_tables(spark, data_dir, "extract_records", "record_layout"), lists)
-    assert values(found, "code", "problem", "n_records") == [("131", "not_listed", 2)]
+    main(["run", data_dir, "coded_value_validation", f"code_lists={lists}", "--output", report])
+    assert values(spark.read.parquet(report), "code") == ["131", "?!x"]
