@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from billdock.catalog import named_queries
 from billdock.extract.records import accepted_records
 from billdock.operators.numbering import next_id_above
-from billdock.plans import batches, claims, corrections, importing, staging
+from billdock.plans import batches, claims, corrections, division, importing, staging
 from billdock.session import build_session
 from billdock.settings import ClaimScope, ImportSettings
-from billdock.sources.extract_files import read_extract_files
+from billdock.sources.extract_files import UnreadableFilesError, read_extract_files
 from billdock.sources.warehouse import ConcurrentWriteError, NoSuchTableError, Transaction, Warehouse, open_folder
 from billdock.streaming import bills, ingest, landing, monitors
 
@@ -23,7 +24,15 @@ logger = logging.getLogger("billdock")
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
 # Errors whose message says all that is needed, without a traceback.
-PLAIN_ERRORS = (AnalysisException, ConcurrentWriteError, FileExistsError, NoSuchTableError, staging.ControlTotalError)
+PLAIN_ERRORS = (
+    AnalysisException,
+    ConcurrentWriteError,
+    FileExistsError,
+    NoSuchTableError,
+    UnreadableFilesError,
+    importing.BatchInUseError,
+    staging.ControlTotalError,
+)
 
 STREAMS = {
     "bills": ingest.import_bills,
@@ -62,10 +71,22 @@ def _import(txn: Transaction, args: argparse.Namespace) -> None:
     raw = read_extract_files(txn.spark, args.files, encoding=args.encoding) if args.files else _raw(txn)
     if args.replace:
         batches.purge_batch(txn, args.batch_id)
-    result = importing.import_batch(txn, raw, _settings(args), lambda step: logger.info("Finished %s.", step))
+    result = importing.import_batch(txn, raw, _settings(txn.spark, args), partial(logger.info, "Finished %s."))
+    if result.repeated:
+        logger.info("This extract is batch %d already. Nothing has changed since this first run:", args.batch_id)
     result.summary().show(vertical=True)
 
 
+def _release(txn: Transaction, args: argparse.Namespace) -> None:
+    """Load the bills that an earlier batch held back for want of a claim, from its archive."""
+    importing.release_held_bills(txn, args.held_batch_id, _settings(txn.spark, args)).groupBy("outcome").count().show()
+
+
+def _divide(txn: Transaction, args: argparse.Namespace) -> None:
+    """Store the bill tables divided by batch, so that corrections and purges open only their own batches."""
+    division.divide_by_batch(txn)
+
+
 def _purge(txn: Transaction, args: argparse.Namespace) -> None:
     """Remove a batch with its bills, lines, notes and extension rows."""
     batches.purge_batch(txn, args.batch_id)
@@ -104,13 +125,14 @@ def _compact(txn: Transaction, args: argparse.Namespace) -> None:
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add extract files to a landing folder as one delivery."""
     first_id = next_id_above(landing.landed_so_far(spark, args.landing), "record_id")
-    landing.land(read_extract_files(spark, args.files, encoding=args.encoding, first_id=first_id), args.landing)
+    land = partial(landing.land, landing=args.landing)
+    read_extract_files(spark, args.files, encoding=args.encoding, first_id=first_id, store=land)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on a landing folder, until it has caught up or, with --every, for good."""
     records = landing.read_landed(spark, args.landing)
-    writer = STREAMS[args.job](records, Warehouse(spark, args.warehouse), _settings(args))
+    writer = STREAMS[args.job](records, Warehouse(spark, args.warehouse), _settings(spark, args))
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
 
@@ -145,8 +167,16 @@ def _scope(args: argparse.Namespace) -> ClaimScope:
     return ClaimScope(args.source_code, args.employer_id)
 
 
-def _settings(args: argparse.Namespace) -> ImportSettings:
-    return ImportSettings(args.batch_id, _scope(args), args.client_id, args.description)
+def _settings(spark: SparkSession, args: argparse.Namespace) -> ImportSettings:
+    return ImportSettings(
+        args.batch_id,
+        _scope(args),
+        args.client_id,
+        args.description,
+        implied_decimals=args.implied_decimals,
+        account_prefix=args.account_prefix,
+        first_suffixes=spark.read.parquet(args.first_suffixes) if args.first_suffixes else None,
+    )
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -185,6 +215,9 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument("--employer-id", default=ClaimScope.employer_id, type=int, help="and only this employer's")
     batch.add_argument("--client-id", default=ImportSettings.client_id, type=int, help="the batch's client")
     batch.add_argument("--description", default=ImportSettings.description, help="the batch's description")
+    batch.add_argument("--implied-decimals", default=0, type=int, choices=range(5), help="of amounts without a point")
+    batch.add_argument("--account-prefix", default="", help="only accounts that begin so count as already loaded")
+    batch.add_argument("--first-suffixes", help="Parquet rows of tax_id and next_suffix, for new providers")
     output.add_argument("--output", help="write the whole result to this new Parquet folder")
     output.add_argument("--rows", default=20, type=int, help="how many rows to show without --output")
 
@@ -207,6 +240,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--batch-id", required=True, type=int)
     load.add_argument("--replace", action="store_true", help="purge the batch first, in the same commit")
 
+    release = command("release", _committed(_release), "warehouse", parents=[scope, batch])
+    release.add_argument("--held-batch-id", required=True, type=int)
+    release.add_argument("--batch-id", required=True, type=int)
+
+    command("divide", _committed(_divide), "warehouse")
     command("purge", _committed(_purge), "warehouse").add_argument("--batch-id", required=True, type=int)
     rescale = command("rescale-units", _committed(_rescale_units), "warehouse")
     rescale.add_argument("--batch-ids", required=True, type=int, nargs="+")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billdock.operators.joins import lookup
-from billdock.sources.scratch import materialize
+from billdock.sources.scratch import Replaceable
 
 
 def links_by_key(rows: DataFrame, node: str, key: Sequence[str]) -> DataFrame:
@@ -27,9 +27,10 @@ def links_by_key(rows: DataFrame, node: str, key: Sequence[str]) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """`(node, component)` for every node that is linked to another; a component is its lowest node."""
     downward = links.select(F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low"))
-    edges = materialize(downward.where(F.col("high") != F.col("low")).distinct())
+    table = Replaceable(links.sparkSession)
+    edges = table.replace(downward.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = table.replace(_small_star(_large_star(edges)))
     leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return leaves.unionByName(centres)

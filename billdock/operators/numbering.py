@@ -1,14 +1,17 @@
 """Consecutive ids without sending all rows through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billdock.operators.joins import lookup, sized_side, union_all
 from billdock.sources.scratch import materialize
 
+_LEAST_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+
 
 def next_id_above(rows: DataFrame, column: str = "id") -> int:
     """One above the highest id, or 1 if there is none."""
@@ -29,22 +32,30 @@ def number_rows(rows: DataFrame, name: str, *, order: Sequence[str] = (), first:
     sort spreads a hot leading value over many tasks. Without one, rows are numbered where they lie.
     """
     tasks = (rows.orderBy(*order) if order else rows).withColumn("_task", F.spark_partition_id())
-    placed, shifts = _place(tasks, ["_task"])
-    # One number per task is small enough to travel in the plan, which saves a join.
-    by_task = dict(zip(*shifts.to_pydict().values()))
-    listed = ",".join(str(by_task.get(task, 0)) for task in range(max(by_task, default=0) + 1))
-    index = F.col("_place") + F.split(F.lit(listed), ",").cast("array<bigint>")[F.col("_task")]
-    return placed.withColumn(name, index * step + first).drop("_task", "_place")
+    # Places are written down before any id is derived from them, so a retried task cannot move the ids.
+    placed = materialize(_with_places(tasks))
+    return _numbered(placed, name, ["_task"], first, step).drop("_task")
 
 
-def number_blocks(rows: DataFrame, name: str, block: Sequence[str], *, first: int = 1) -> DataFrame:
-    """Number rows block after block, in ascending order of the `block` columns.
+def number_splits(rows: DataFrame, name: str, split: Sequence[str], *, first: int = 1) -> DataFrame:
+    """Number the rows of a file scan split after split, in ascending order of the `split` columns.
 
-    A block is a run of adjacent rows in one task, such as a split of a file.
+    The files are read twice instead of copied: now to count, and again when the result is used. Both must happen
+    within `steady_splits`.
     """
-    placed, shifts = _place(rows, block)
-    shifted = placed.join(sized_side(rows.sparkSession.createDataFrame(shifts), shifts.nbytes), list(block))
-    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift") + first).alias(name))
+    return _numbered(_with_places(rows), name, split, first, 1)
+
+
+@contextmanager
+def steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Let all scans of the same files form the same tasks, even if executors come or go in between."""
+    before = spark.conf.get(_LEAST_SCAN_TASKS, None)
+    spark.conf.set(_LEAST_SCAN_TASKS, before or spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_LEAST_SCAN_TASKS)
 
 
 def offset_in_group(numbered: DataFrame, name: str, number: str, group: Sequence[str]) -> DataFrame:
@@ -57,14 +68,16 @@ def offset_in_group(numbered: DataFrame, name: str, number: str, group: Sequence
     return lookup(numbered, starts, group).select(*numbered.columns, offset.alias(name))
 
 
-def _place(rows: DataFrame, block: Sequence[str]) -> tuple[DataFrame, pa.Table]:
-    """The rows with a `_place` that rises by one within a block, and the `_shift` that closes each block's gap.
+def _with_places(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_place", F.monotonically_increasing_id())
 
-    Places are written down before any id is derived from them, so a retried task cannot move the ids.
-    Only one count per block leaves the executors.
-    """
-    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+
+def _numbered(placed: DataFrame, name: str, block: Sequence[str], first: int, step: int) -> DataFrame:
+    """Close the gaps between blocks, within which `_place` rises by one. One count per block leaves the executors."""
     blocks = placed.groupBy(*block).agg(F.min("_place").alias("_start"), F.count("*").alias("_size")).toArrow()
     blocks = blocks.sort_by([(column, "ascending") for column in block])
     sizes, starts = blocks["_size"].to_numpy(), blocks["_start"].to_numpy()
-    return placed, blocks.select(list(block)).append_column("_shift", pa.array(sizes.cumsum() - sizes - starts))
+    shifts = blocks.select(list(block)).append_column("_shift", pa.array(sizes.cumsum() - sizes - starts))
+    shifted = placed.join(sized_side(placed.sparkSession.createDataFrame(shifts), shifts.nbytes), list(block))
+    number = (F.col("_place") + F.col("_shift")) * step + first
+    return shifted.selectExpr(*placed.columns, "_shift").withColumn(name, number).drop("_place", "_shift")

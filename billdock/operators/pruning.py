@@ -4,15 +4,41 @@ Ids are given out in load order and bill numbers begin with a date, so related r
 range of keys rules out most files and row groups.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Texts that begin alike, such as the bill numbers of one month, fall in the same one of so many parts.
+PART_PREFIX_LENGTH = 6
+N_PARTS = 64
 
-def within_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that lie between the lowest and the highest value of the only column of `keys`."""
+
+def in_range_of(keys: DataFrame) -> Column:
+    """Whether a row lies between the lowest and the highest value of the only column of `keys`."""
     (name,) = keys.columns
     lowest, highest = keys.agg(F.min(name), F.max(name)).first()
-    return rows.where(F.col(name).between(F.lit(lowest), F.lit(highest)))
+    return F.col(name).between(F.lit(lowest), F.lit(highest))
+
+
+def within_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.where(in_range_of(keys))
+
+
+def part_of(text: str) -> Column:
+    return F.pmod(F.hash(F.substring(text, 1, PART_PREFIX_LENGTH)), N_PARTS)
+
+
+def near_keys(rows: DataFrame, keys: DataFrame, part_column: str | None = None) -> DataFrame:
+    """Like `within_range_of` for text, with one range per `part_of`, so that a stray key widens no other range.
+
+    If `rows` are stored by that part, name its column, and the other parts' files are not even opened.
+    """
+    (name,) = keys.columns
+    ranges = keys.dropna().groupBy(part_of(name)).agg(F.min(name), F.max(name)).collect()
+    near = rows.where(reduce(or_, (F.col(name).between(low, high) for _, low, high in ranges), F.lit(False)))
+    return near.where(F.col(part_column).isin([part for part, _, _ in ranges])) if part_column else near
 
 
 def top_by_id(rows: DataFrame, limit: int, *, descending: bool = False) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billdock.operators.concurrency import together
-from billdock.operators.pruning import within_range_of
+from billdock.operators.pruning import in_range_of
+from billdock.plans.division import possibly_in
 from billdock.schemas import BILL_CHILDREN, map_to_table
 from billdock.settings import ImportSettings
 from billdock.sources.scratch import materialize
@@ -31,19 +32,26 @@ def register_batch(txn: Transaction, settings: ImportSettings) -> None:
     txn.append("import_batches", row)
 
 
+def content_fact(batch_id: int) -> str:
+    """The name under which a warehouse remembers what was loaded as a batch."""
+    return f"content of batch {batch_id}"
+
+
 def bill_ids_of(bills: DataFrame, *batch_ids: int) -> DataFrame:
     """The ids of the batches' bills, under the name by which other tables point at them."""
     return bills.where(F.col("batch_id").isin(*batch_ids)).select(F.col("id").alias("claim_bill_id"))
 
 
 def purge_batch(txn: Transaction, batch_id: int) -> None:
-    """Remove a batch's row, its bills, and their extension rows, lines and notes."""
+    """Remove a batch's row, its bills, and their extension rows, lines and notes. Its id is then free again."""
     doomed = materialize(bill_ids_of(txn.table("bills"), batch_id))
+    nearby = in_range_of(doomed)
+    txn.forget(content_fact(batch_id))
 
     def remove_children(table: str) -> None:
         txn.rewrite(
             table,
-            affected=lambda rows: within_range_of(rows, doomed).join(doomed, "claim_bill_id", "left_semi"),
+            affected=lambda rows: possibly_in(rows, [batch_id]).where(nearby).join(doomed, "claim_bill_id", "semi"),
             change=lambda rows: rows.join(doomed, "claim_bill_id", "left_anti"),
         )
 

@@ -8,6 +8,8 @@ from billdock.functions.numbers import parse_money, parse_number, sum_money
 from billdock.functions.text import cut, spaced
 from billdock.operators.joins import lookup, not_in
 from billdock.operators.numbering import next_id_above, next_negative_id, number_rows
+from billdock.operators.pruning import near_keys
+from billdock.plans.division import append_to_bills
 from billdock.schemas import BILL_CHILDREN, columns_of, map_to_table
 from billdock.settings import ImportSettings
 from billdock.sources.warehouse import Snapshot, Transaction
@@ -54,7 +56,8 @@ def provider_address() -> Column:
 def not_yet_stored(rows: DataFrame, bills: DataFrame, settings: ImportSettings) -> DataFrame:
     """Add the `account_number` of each row's bill number, and drop the rows whose account is stored."""
     numbered = rows.withColumn("account_number", F.concat("bill_number", F.lit(settings.account_suffix)))
-    return not_in(numbered, bills.select("account_number"))
+    accounts = bills.select("account_number").where(F.col("account_number").startswith(settings.account_prefix))
+    return not_in(numbered, near_keys(accounts, numbered.select("account_number")))
 
 
 def load_bills(txn: Transaction, matched: DataFrame, details: DataFrame, settings: ImportSettings) -> DataFrame:
@@ -125,17 +128,19 @@ def as_bill_lines(details: DataFrame) -> DataFrame:
     return lines.drop("id")
 
 
-def append_lines(txn: Transaction, lines: DataFrame) -> DataFrame:
+def append_lines(txn: Transaction, lines: DataFrame, first_id: int | None = None) -> DataFrame:
     """Append lines under fresh, consecutive ids. They are numbered where they lie, without a shuffle."""
     by_bill = lines.sortWithinPartitions(F.desc("claim_bill_id"), "line_sequence_no")
-    numbered = number_rows(by_bill, "id", first=next_id_above(txn.table("bill_lines")))
-    return txn.append("bill_lines", numbered.select(*columns_of("bill_lines")))
+    numbered = number_rows(by_bill, "id", first=first_id or next_id_above(txn.table("bill_lines")))
+    return append_to_bills(txn, "bill_lines", numbered.select(*columns_of("bill_lines")))
 
 
-def load_lines(txn: Transaction, matched: DataFrame, details: DataFrame, new_bills: DataFrame) -> DataFrame:
+def load_lines(
+    txn: Transaction, matched: DataFrame, details: DataFrame, new_bills: DataFrame, first_id: int | None = None
+) -> DataFrame:
     """Append the staged lines of `new_bills`. Bills stored earlier get none."""
     headers = headers_of(matched, new_bills).select("bill_number", "claim_bill_id", "icd9_1")
-    return append_lines(txn, as_bill_lines(details.join(headers, "bill_number")))
+    return append_lines(txn, as_bill_lines(details.join(headers, "bill_number")), first_id)
 
 
 def load_notes(txn: Transaction, matched: DataFrame, new_bills: DataFrame, settings: ImportSettings) -> DataFrame:
@@ -150,10 +155,10 @@ def load_notes(txn: Transaction, matched: DataFrame, new_bills: DataFrame, setti
         notes=F.concat(F.lit("BillType: "), "bill_type_code", F.lit("\r\nPPO Network: "), "ppo_network"),
         author=F.lit(settings.note_author),
     )
-    return txn.append("bill_notes", notes)
+    return append_to_bills(txn, "bill_notes", notes)
 
 
 def backfill_extensions(txn: Transaction) -> DataFrame:
     """Append the companion row of every bill that lacks one, whatever its batch."""
     bill_ids = txn.table("bills").select(F.col("id").alias("claim_bill_id"))
-    return txn.append("bill_ext", bill_ids.join(txn.table("bill_ext"), "claim_bill_id", "left_anti"))
+    return append_to_bills(txn, "bill_ext", bill_ids.join(txn.table("bill_ext"), "claim_bill_id", "left_anti"))

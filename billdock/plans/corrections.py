@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +12,13 @@ from billdock.extract.fields import DETAIL_COLUMNS, TARGET_WIDTHS
 from billdock.functions.numbers import count_or_zero, parse_number
 from billdock.functions.text import cut, match_key, null_if
 from billdock.operators.joins import lookup, not_in, only_in
-from billdock.operators.pruning import within_range_of
+from billdock.operators.pruning import in_range_of
 from billdock.plans.batches import bill_ids_of
 from billdock.plans.bills import NO_PROVIDER, append_lines, as_bill_lines, line_totals
+from billdock.plans.division import possibly_in
 from billdock.schemas import MONEY
 from billdock.sources.scratch import materialize
-from billdock.sources.warehouse import Transaction
+from billdock.sources.warehouse import Change, Transaction
 
 LINE_AMOUNTS = ("charges", "final_allowance", "allowed", "fee_schedule", "ppo_discount")
 
@@ -25,16 +28,28 @@ def rescale_units(txn: Transaction, batch_ids: Sequence[int], divisor: int | Dec
     if divisor == 0:
         raise ValueError("The divisor must not be 0.")
     chosen = materialize(bill_ids_of(txn.table("bills"), *batch_ids))
-    _update(txn, "bill_lines", chosen, "claim_bill_id", units=(F.col("units") / F.lit(divisor)).cast(MONEY))
+    divided = (F.col("units") / F.lit(divisor)).cast(MONEY)
+    _update(txn, "bill_lines", chosen, "claim_bill_id", lambda lines: possibly_in(lines, batch_ids), units=divided)
 
 
 def remove_repeated_lines(txn: Transaction) -> DataFrame:
-    """Of lines that differ only in their id, keep the first. Returns `(id, n_removed)` for those with copies."""
+    """Of lines that differ only in their id, keep the first. Returns `(id, n_removed)` for those with copies.
+
+    Ids and hashes alone show which lines may be copies. Only those are compared in full.
+    """
     lines = txn.table("bill_lines")
-    copies = lines.groupBy(*(name for name in lines.columns if name != "id"))
-    kept = materialize(copies.agg(F.min("id").alias("id"), (F.count("*") - 1).alias("n_removed")))
-    txn.replace("bill_lines", kept.select(*lines.columns))
-    return kept.where(F.col("n_removed") > 0).select("id", "n_removed")
+    values = [name for name in lines.columns if name != "id"]
+    hashes = lines.select("id", F.xxhash64(*values).alias("hash"))
+    suspects = materialize(lookup(hashes, hashes.groupBy("hash").count().where("count > 1"), "hash", "left_semi"))
+    compared = lines.join(suspects, "id", "left_semi").select("id", F.struct(*values).alias("line"))
+    matched = lookup(compared, compared.groupBy("line").agg(F.min("id").alias("first")), "line", "inner")
+    copies = materialize(matched.where(F.col("id") != F.col("first")).select("id", "first"))
+    txn.rewrite(
+        "bill_lines",
+        affected=lambda rows: rows.join(copies, "id", "left_semi"),
+        change=lambda rows: rows.join(copies, "id", "left_anti"),
+    )
+    return copies.groupBy("first").count().toDF("id", "n_removed")
 
 
 def provider_links(bills: DataFrame, providers: DataFrame) -> DataFrame:
@@ -122,14 +137,20 @@ def merge_resent_lines(txn: Transaction, accepted: DataFrame) -> DataFrame:
     return merged
 
 
-def _update(txn: Transaction, table: str, changes: DataFrame, key: str, /, **values: Column) -> None:
-    """Set columns on the rows whose `key` is in `changes`. The values may use `new.<column of changes>`."""
-    keyed = changes.select(key, F.struct("*").alias("new"))
+def _update(
+    txn: Transaction, table: str, changes: DataFrame, key: str, among: Change = lambda rows: rows, /, **values: Column
+) -> None:
+    """Set columns on the rows whose `key` is in `changes`. The values may use `new.<column of changes>`.
+
+    Only files in which a value really changes are rewritten. `among` may narrow the search for them.
+    """
+    keyed, nearby = changes.select(key, F.struct("*").alias("new")), in_range_of(changes.select(key))
+    differs = reduce(or_, (~value.eqNullSafe(F.col(name)) for name, value in values.items()))
     matched = F.col("new").isNotNull()
     assignments = {name: F.when(matched, value).otherwise(F.col(name)) for name, value in values.items()}
     txn.rewrite(
         table,
-        affected=lambda rows: within_range_of(rows, keyed.select(key)).join(keyed, key, "left_semi"),
+        affected=lambda rows: among(rows).where(nearby).join(keyed, key).where(differs),
         change=lambda rows: rows.join(keyed, key, "left").withColumns(assignments).select(*rows.columns),
     )
 

@@ -8,19 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billdock.extract.conflicts import conflicting_bills, describe_conflicts
+from billdock.extract.fields import DETAIL_COLUMNS, HEADER_COLUMNS
+from billdock.extract.records import BLANK, has_status, non_blank
 from billdock.functions.numbers import count_or_zero, money_or_zero, sum_money
 from billdock.operators.concurrency import together
 from billdock.operators.joins import lookup
 from billdock.plans import bills
-from billdock.plans.batches import register_batch
-from billdock.plans.claims import missing_claimants
+from billdock.plans.batches import content_fact, register_batch
+from billdock.plans.claims import match_headers, missing_claimants
 from billdock.plans.providers import publish_providers
-from billdock.plans.staging import ControlTotalError, parse_extract, stage_and_archive
+from billdock.plans.staging import STAGED_COLUMNS, ControlTotalError, parsed_records, stage_and_archive, store_parsed
 from billdock.schemas import BILL_CHILDREN
 from billdock.settings import ImportSettings
 from billdock.sources.extract_files import read_extract_files
 from billdock.sources.scratch import materialize, scratch_scope
-from billdock.sources.warehouse import Transaction, Warehouse
+from billdock.sources.warehouse import NoSuchTableError, Snapshot, Transaction, Warehouse
 
 # What can become of a bill number, in the order in which it is decided.
 OUTCOMES = ("conflict", "no_claim", "already_loaded", "loaded")
@@ -28,15 +30,23 @@ OUTCOMES = ("conflict", "no_claim", "already_loaded", "loaded")
 Progress = Callable[[str], None]
 
 
+class BatchInUseError(RuntimeError):
+    """A batch id belongs to an earlier load of something else, whose archive would be lost."""
+
+
 @dataclasses.dataclass(frozen=True)
 class ImportResult:
-    """What one import did. `outcomes` has one row per bill number and is also kept in `import_outcomes`."""
+    """What one import did. `outcomes` has one row per bill number and is also kept in `import_outcomes`.
+
+    A `repeated` import did nothing, and shows the outcomes of the first.
+    """
 
     batch_id: int
-    raw: DataFrame
+    n_records: int
     quarantine: DataFrame
     new_providers: DataFrame
     outcomes: DataFrame
+    repeated: bool = False
 
     def summary(self) -> DataFrame:
         """The run's counts and total as one row."""
@@ -47,7 +57,7 @@ class ImportResult:
         )
         return totals.select(
             F.lit(self.batch_id).cast("bigint").alias("batch_id"),
-            self.raw.agg(F.count("*")).scalar().alias("n_records"),
+            F.lit(self.n_records).cast("bigint").alias("n_records"),
             self.quarantine.agg(F.count("*")).scalar().alias("n_rejected"),
             self.new_providers.agg(F.count("*")).scalar().alias("n_new_providers"),
             "*",
@@ -62,11 +72,11 @@ def run_import(
 ) -> ImportResult:
     """Import raw records, or the extract files at a path, as one batch.
 
-    Readers see all of the batch or none of it. After a failure, simply run it again; running it again
-    after a success adds nothing, and only replaces the batch's reports and archive by those of the new run.
+    Readers see all of the batch or none of it. After a failure, simply run it again. Running it again after a
+    success changes nothing, and another extract under the same batch id is refused until that batch is purged.
     """
-    raw = extract if isinstance(extract, DataFrame) else read_extract_files(warehouse.spark, str(extract))
     with scratch_scope(warehouse.spark), warehouse.transaction() as txn:
+        raw = extract if isinstance(extract, DataFrame) else read_extract_files(warehouse.spark, str(extract))
         return import_batch(txn, raw, settings, progress)
 
 
@@ -76,10 +86,15 @@ def import_batch(
     """The steps of `run_import`. `progress` hears of "parsing", "bills", "lines" and "checks" as each ends."""
     spark, batch_id = txn.spark, settings.batch_id
     txn.create_if_absent("bills", *BILL_CHILDREN)
+    raw = raw.withColumn("text_hash", F.xxhash64("record_text"))
+    if _was_loaded(txn, batch_id, lambda: _content(non_blank(raw), settings)):
+        quarantine, outcomes = (txn.batch(name, batch_id) for name in ("quarantine_history", "import_outcomes"))
+        return ImportResult(batch_id, raw.count(), quarantine, txn.table("providers").limit(0), outcomes, repeated=True)
 
+    parsed = parsed_records(raw, (*STAGED_COLUMNS, "text_hash"), settings.implied_decimals)
     extract, first_bill_id, _ = together(
         spark,
-        lambda: parse_extract(raw),
+        lambda: store_parsed(txn, parsed, "detail_history", DETAIL_COLUMNS, batch_id),
         lambda: bills.next_unused_bill_id(txn),
         lambda: register_batch(txn, settings),
     )
@@ -88,29 +103,55 @@ def import_batch(
     def stage_and_load_bills() -> tuple[DataFrame, DataFrame, DataFrame]:
         headers, details = stage_and_archive(txn, extract, first_bill_id, settings)
         # A bill number with several headers would load once per header, so it waits for a corrected extract.
-        unambiguous = lookup(headers, conflicting_bills(headers), "bill_number", "left_anti")
-        return headers, details, bills.load_bills(txn, unambiguous, details, settings)
+        # Once Spark can see how few these are, it has no need to shuffle the wide headers.
+        conflicts = materialize(conflicting_bills(headers))
+        new_bills, _ = together(
+            spark,
+            lambda: bills.load_bills(txn, lookup(headers, conflicts, "bill_number", "left_anti"), details, settings),
+            lambda: txn.replace_batch("header_conflicts", batch_id, describe_conflicts(headers, conflicts)),
+        )
+        return headers, details, new_bills
 
-    new_providers, (headers, details, new_bills) = together(
-        spark, lambda: publish_providers(txn, extract.accepted, batch_id), stage_and_load_bills
+    new_providers, staged, n_records, _ = together(
+        spark,
+        lambda: publish_providers(txn, extract.accepted, batch_id, settings.first_suffixes),
+        stage_and_load_bills,
+        extract.rows.count,
+        lambda: txn.remember(content_fact(batch_id), _content(extract.rows.where(~has_status(BLANK)), settings)),
     )
     progress("bills")
+    outcomes = _complete_batch(txn, *staged, settings, progress)
+    return ImportResult(batch_id, n_records, txn.table("quarantine"), new_providers, outcomes)
 
-    lines, notes, extensions, *_ = together(
-        spark,
-        lambda: bills.load_lines(txn, headers, details, new_bills),
-        lambda: bills.load_notes(txn, headers, new_bills, settings),
-        lambda: bills.backfill_extensions(txn),
-        lambda: txn.replace_batch("missing_claims", batch_id, missing_claimants(headers)),
-        lambda: _report_conflicts(txn, headers, batch_id),
-    )
-    progress("lines")
 
-    loaded = _as_stored(new_bills, lines, notes, extensions)
-    outcomes = txn.replace_batch("import_outcomes", batch_id, _outcomes(headers, loaded))
-    check_totals(outcomes, details)
-    progress("checks")
-    return ImportResult(batch_id, raw, txn.table("quarantine"), new_providers, outcomes)
+def release_held_bills(txn: Transaction, held_batch_id: int, settings: ImportSettings) -> DataFrame:
+    """Match the bills that a batch held back for want of a claim again, and load them as the batch of `settings`.
+
+    Headers and lines come from the held batch's archive, which stays as it is. The new batch gets an archive and
+    a report of missing claims of its own. Returns its outcomes; releasing again changes nothing.
+    """
+    batch_id, content = settings.batch_id, f"bills held by batch {held_batch_id}"
+    if not txn.has_batch("import_outcomes", held_batch_id):
+        raise NoSuchTableError(f"There is no archive of batch {held_batch_id} in {txn.root}.")
+    if _was_loaded(txn, batch_id, lambda: content):
+        return txn.batch("import_outcomes", batch_id)
+    held = txn.batch("import_outcomes", held_batch_id).where(F.col("outcome") == "no_claim")
+
+    def held_rows(history: str, columns: tuple[str, ...]) -> DataFrame:
+        return txn.batch(history, held_batch_id).join(held, "bill_number", "left_semi").select(*columns)
+
+    def matched_again() -> DataFrame:
+        headers = held_rows("header_history", HEADER_COLUMNS)
+        return match_headers(headers, txn.table("claims"), bills.next_unused_bill_id(txn), settings.scope)
+
+    headers, details, _ = together(
+        txn.spark,
+        lambda: txn.replace_batch("header_history", batch_id, matched_again()),
+        lambda: txn.replace_batch("detail_history", batch_id, held_rows("detail_history", DETAIL_COLUMNS)),
+        lambda: register_batch(txn, settings),
+    )
+    txn.remember(content_fact(batch_id), content)
+    return _complete_batch(txn, headers, details, bills.load_bills(txn, headers, details, settings), settings)
 
 
 def import_by_quarter(
@@ -140,10 +181,46 @@ def check_totals(outcomes: DataFrame, details: DataFrame) -> None:
         raise ControlTotalError(f"The totals of a loaded bill disagree: {wrong.asDict()}")
 
 
-def _report_conflicts(txn: Transaction, headers: DataFrame, batch_id: int) -> None:
-    # Conflicts are rare. Once Spark can see how few they are, it has no need to shuffle the wide headers.
-    conflicts = materialize(conflicting_bills(headers))
-    txn.replace_batch("header_conflicts", batch_id, describe_conflicts(headers, conflicts))
+def _was_loaded(tables: Snapshot, batch_id: int, content: Callable[[], str]) -> bool:
+    """Whether the batch holds this very content already. Fails if its archive is that of something else."""
+    earlier = tables.recall(content_fact(batch_id))
+    if earlier is None and not tables.has_batch("import_outcomes", batch_id):
+        return False
+    if earlier is None and tables.table("bills").where(F.col("batch_id") == batch_id).isEmpty():
+        return False
+    if earlier != content():
+        raise BatchInUseError(f"Batch {batch_id} holds other records or settings. Purge it, or choose another id.")
+    return True
+
+
+def _content(records: DataFrame, settings: ImportSettings) -> str:
+    """Stands for records in any order, and for the settings that decide what becomes of them."""
+    n_records, checksum = records.agg(F.count("*"), F.sum(F.col("text_hash").cast("decimal(28,0)"))).first()
+    return repr((n_records, str(checksum), settings.scope, settings.implied_decimals, settings.account_prefix))
+
+
+def _complete_batch(
+    txn: Transaction,
+    headers: DataFrame,
+    details: DataFrame,
+    new_bills: DataFrame,
+    settings: ImportSettings,
+    progress: Progress = lambda step: None,
+) -> DataFrame:
+    """Add all that hangs on the new bills, check their totals, and return the outcome of each staged bill number."""
+    lines, notes, extensions, _ = together(
+        txn.spark,
+        lambda: bills.load_lines(txn, headers, details, new_bills),
+        lambda: bills.load_notes(txn, headers, new_bills, settings),
+        lambda: bills.backfill_extensions(txn),
+        lambda: txn.replace_batch("missing_claims", settings.batch_id, missing_claimants(headers)),
+    )
+    progress("lines")
+    loaded = _as_stored(new_bills, lines, notes, extensions)
+    outcomes = txn.replace_batch("import_outcomes", settings.batch_id, _outcomes(headers, loaded))
+    check_totals(outcomes, details)
+    progress("checks")
+    return outcomes
 
 
 def _as_stored(new_bills: DataFrame, lines: DataFrame, notes: DataFrame, extensions: DataFrame) -> DataFrame:

@@ -47,11 +47,7 @@ def suffix_usage(providers: DataFrame, stage: DataFrame | None = None) -> DataFr
 
     Gaps are not reused. Tax ids that only `stage` knows are listed with zeros.
     """
-    suffixed = providers.where(F.col("tax_id").rlike(rf"-[0-9]{{{SUFFIX_DIGITS}}}\z"))
-    uses = suffixed.select(
-        F.left("tax_id", F.length("tax_id") - SUFFIX_DIGITS - 1).alias("tax_id"),
-        F.right("tax_id", F.lit(SUFFIX_DIGITS)).try_cast("int").alias("suffix"),
-    )
+    uses = _suffix_uses(providers)
     if stage is not None:
         uses = uses.unionByName(stage.select("tax_id").dropna(), allowMissingColumns=True)
     return uses.groupBy("tax_id").agg(
@@ -107,15 +103,22 @@ def sync_provider_stage(txn: Transaction, headers: DataFrame) -> DataFrame:
     return txn.table("provider_stage")
 
 
-def publish_providers(txn: Transaction, headers: DataFrame, batch_id: int) -> DataFrame:
-    """Sync the dimension, publish its new rows, report suffix collisions, and return the published rows."""
+def publish_providers(
+    txn: Transaction, headers: DataFrame, batch_id: int, first_suffixes: DataFrame | None = None
+) -> DataFrame:
+    """Sync the dimension, publish its new rows, report suffix collisions, and return the published rows.
+
+    Suffixes continue the published ones, except for tax ids that have a `next_suffix` in `first_suffixes`.
+    """
     txn.create_if_absent("provider_stage", "providers", "provider_licences")
     stage, providers = txn.table("provider_stage"), txn.table("providers")
     first_stage_id, first_id = together(txn.spark, lambda: next_id_above(stage), lambda: next_id_above(providers))
-    staged = _store_as_new(
-        txn, lambda: with_suffixes(new_stage_rows(headers, stage, first_stage_id), suffix_usage(providers))
-    )
 
+    def new_rows() -> DataFrame:
+        rows = new_stage_rows(headers, stage, first_stage_id)
+        return with_suffixes(rows, _next_suffixes(providers, rows.select("tax_id"), first_suffixes))
+
+    staged = _store_as_new(txn, new_rows)
     address = {
         f"{use}_{part}": part for use in ("billing", "contact") for part in ("address1", "city", "state", "zip")
     }
@@ -137,11 +140,32 @@ def publish_providers(txn: Transaction, headers: DataFrame, batch_id: int) -> Da
 
 
 def shared_tax_ids(providers: DataFrame) -> DataFrame:
-    """`(tax_id, n_providers)` for the published tax ids, suffix included, that more than one row holds."""
-    counts = providers.dropna(subset="tax_id").groupBy("tax_id").agg(F.count("*").alias("n_providers"))
+    """`(tax_id, n_providers)` for the published tax ids with a suffix that more than one row holds."""
+    counts = _suffixed(providers).groupBy("tax_id").agg(F.count("*").alias("n_providers"))
     return counts.where(F.col("n_providers") > 1)
 
 
+def _suffixed(providers: DataFrame) -> DataFrame:
+    return providers.where(F.col("tax_id").rlike(rf"-[0-9]{{{SUFFIX_DIGITS}}}\z"))
+
+
+def _suffix_uses(providers: DataFrame) -> DataFrame:
+    return _suffixed(providers).select(
+        F.left("tax_id", F.length("tax_id") - SUFFIX_DIGITS - 1).alias("tax_id"),
+        F.right("tax_id", F.lit(SUFFIX_DIGITS)).try_cast("int").alias("suffix"),
+    )
+
+
+def _next_suffixes(providers: DataFrame, tax_ids: DataFrame, given: DataFrame | None) -> DataFrame:
+    """`(tax_id, next_suffix)`, from the published providers of these tax ids only, unless one is given."""
+    uses = only_in(_suffix_uses(providers), tax_ids)
+    continued = uses.groupBy("tax_id").agg((F.max("suffix") + 1).alias("next_suffix"))
+    if given is None:
+        return continued
+    given = given.dropna(subset="next_suffix").groupBy("tax_id").agg(F.max("next_suffix").alias("next_suffix"))
+    return not_in(continued, given.select("tax_id")).unionByName(given)
+
+
 def _store_as_new(txn: Transaction, find_rows: Callable[[], DataFrame]) -> DataFrame:
     """Clear the flags of the last sync, whose folder is the only one to hold any, and append the new rows."""
     flagged = ~F.col("is_new").eqNullSafe(0)

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billdock.extract import records
+from billdock.extract.fields import DETAIL_COLUMNS, HEADER_COLUMNS
 from billdock.functions.numbers import count_or_zero, sum_money
 from billdock.operators.concurrency import together
 from billdock.operators.joins import union_all
-from billdock.plans import batches, bills, claims, corrections, importing, providers, staging
-from billdock.schemas import BILL_CHILDREN, key_of
+from billdock.plans import batches, bills, claims, corrections, division, importing, providers, staging
+from billdock.schemas import BILL_CHILDREN, MONEY, key_of
 from billdock.settings import ClaimScope, ImportSettings
 from billdock.sources.tables import read_table
-from billdock.sources.warehouse import BATCH_COLUMN, Snapshot, Transaction, Warehouse
+from billdock.sources.warehouse import BATCH_COLUMN, FILE_COLUMN, Snapshot, Transaction, Warehouse
 
 BATCH_TABLES = ("import_batches", "bills", *BILL_CHILDREN)
 IMPORTED_TABLES = ("provider_stage", "providers", *BATCH_TABLES)
@@ -82,7 +83,8 @@ def provider_stage_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_publish(spark: SparkSession, data_dir: str, settings: ImportSettings = ImportSettings()) -> DataFrame:
     """The extract's new providers as published, each under the next free suffix of its tax id."""
     with Warehouse.copy_of(spark, data_dir).transaction() as txn:
-        return providers.publish_providers(txn, records.read_accepted(spark, data_dir), settings.batch_id)
+        accepted = records.read_accepted(spark, data_dir)
+        return providers.publish_providers(txn, accepted, settings.batch_id, settings.first_suffixes)
 
 
 def tax_suffix_collisions(
@@ -90,7 +92,8 @@ def tax_suffix_collisions(
 ) -> DataFrame:
     """The suffixed tax ids that several providers hold once the extract's new ones are published."""
     with Warehouse.copy_of(spark, data_dir).transaction() as txn:
-        providers.publish_providers(txn, records.read_accepted(spark, data_dir), settings.batch_id)
+        accepted = records.read_accepted(spark, data_dir)
+        providers.publish_providers(txn, accepted, settings.batch_id, settings.first_suffixes)
         return providers.shared_tax_ids(txn.table("providers"))
 
 
@@ -162,7 +165,7 @@ def bill_load(spark: SparkSession, data_dir: str, settings: ImportSettings = Imp
 def bill_line_load(spark: SparkSession, data_dir: str, settings: ImportSettings = ImportSettings()) -> DataFrame:
     """The lines of the bills that `bill_load` adds, with typed amounts and fresh ids."""
     with Warehouse.copy_of(spark, data_dir).transaction() as txn:
-        return bills.load_lines(txn, *_load_every_header(txn, settings))
+        return bills.load_lines(txn, *_load_every_header(txn, settings, DETAIL_COLUMNS))
 
 
 def bill_note_load(spark: SparkSession, data_dir: str, settings: ImportSettings = ImportSettings()) -> DataFrame:
@@ -279,6 +282,43 @@ def rescale_units(
     return warehouse.table("bill_lines").select("id", "claim_bill_id", "units")
 
 
+def batch_store_migration(
+    spark: SparkSession,
+    data_dir: str,
+    rescaled_ids: tuple[int, ...] = (-9, -10),
+    divisor: int = 100,
+    purged_id: int = -18,
+) -> DataFrame:
+    """Divide the bill tables by batch, rescale and purge some batches, and show whose files that touched."""
+    warehouse = Warehouse.copy_of(spark, data_dir)
+    with warehouse.transaction() as txn:
+        division.divide_by_batch(txn)
+    moved = warehouse.snapshot()
+    with warehouse.transaction() as txn:
+        corrections.rescale_units(txn, rescaled_ids, divisor)
+        batches.purge_batch(txn, purged_id)
+
+    moments = {"before": moved, "after": warehouse.snapshot()}
+    rows = union_all(
+        tables.with_storage(name).select(
+            F.lit(name).alias("table_name"),
+            "batch_id",
+            FILE_COLUMN,
+            F.lit(moment).alias("moment"),
+            "units" if name == "bill_lines" else F.lit(None).cast(MONEY).alias("units"),
+        )
+        for moment, tables in moments.items()
+        for name in division.BILL_TABLES
+    )
+    files = rows.groupBy("table_name", "batch_id", FILE_COLUMN).pivot("moment", list(moments))
+    files = files.agg(F.count(F.lit(1)).alias("n"), F.sum("units").alias("units")).fillna(0, ["before_n", "after_n"])
+    return files.groupBy("table_name", "batch_id").agg(
+        *(F.sum(f"{moment}_n").alias(f"n_{moment}") for moment in moments),
+        *(sum_money(f"{moment}_units").alias(f"units_{moment}") for moment in moments),
+        F.bool_or(F.col("before_n") != F.col("after_n")).alias("touched"),
+    )
+
+
 def repeated_line_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that remain after undoing line loads that ran twice, with the copies each one had."""
     warehouse = Warehouse.copy_of(spark, data_dir)
@@ -300,16 +340,20 @@ def resent_bill_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         return corrections.merge_resent_lines(txn, records.read_accepted(spark, data_dir))
 
 
-def _load_every_header(txn: Transaction, settings: ImportSettings) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _load_every_header(
+    txn: Transaction, settings: ImportSettings, line_columns: tuple[str, ...] = ("bill_number", "charges", "allowed")
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Register the batch and load its bills. Returns the matched headers, the staged lines and the new bills."""
+    raw, columns = txn.table("extract_records"), line_columns + HEADER_COLUMNS
     extract, first_bill_id, _ = together(
         txn.spark,
-        lambda: staging.parse_extract(txn.table("extract_records")),
+        lambda: staging.parse_extract(raw, columns, settings.implied_decimals),
         lambda: bills.next_bill_id(txn),
         lambda: batches.register_batch(txn, settings),
     )
     headers = claims.stage_matched_headers(txn, extract.headers, first_bill_id, settings.scope)
-    return headers, extract.details, bills.load_bills(txn, headers, extract.details, settings)
+    details = extract.accepted.select(*line_columns)
+    return headers, details, bills.load_bills(txn, headers, details, settings)
 
 
 def _row_ids(snapshot: Snapshot, tables: tuple[str, ...]) -> DataFrame:

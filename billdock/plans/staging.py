@@ -15,10 +15,11 @@ from billdock.schemas import columns_of
 from billdock.settings import ImportSettings
 from billdock.sources.extract_files import read_extract_files
 from billdock.sources.scratch import materialize
-from billdock.sources.warehouse import Transaction
+from billdock.sources.warehouse import BATCH_COLUMN, Transaction
 
 DETAIL_VIEW = "bill_detail_view"
 HEADER_VIEW = "bill_header_view"
+STAGED_COLUMNS = fields.DETAIL_COLUMNS + fields.HEADER_COLUMNS
 
 # Each staging table and the table that keeps its past contents by batch.
 HISTORY_TABLES = {
@@ -59,21 +60,34 @@ class ParsedExtract:
 
 def ingest_files(txn: Transaction, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Replace `extract_records` with the non-blank lines of the files at `path`, numbered in file order."""
-    return txn.replace("extract_records", read_extract_files(txn.spark, path, encoding=encoding, keep_blank=False))
+    store = partial(txn.replace, "extract_records")
+    return read_extract_files(txn.spark, path, encoding=encoding, keep_blank=False, store=store)
 
 
-def parsed_records(
-    raw: DataFrame, columns: Sequence[str] = fields.DETAIL_COLUMNS + fields.HEADER_COLUMNS
-) -> DataFrame:
+def parsed_records(raw: DataFrame, columns: Sequence[str] = STAGED_COLUMNS, implied_decimals: int = 0) -> DataFrame:
     """The rows of a `ParsedExtract`, with the given line and header columns."""
     names = dict.fromkeys(("record_id", "file_name", "arrived_at", "status", "failed_fields", *columns))
     rejected_text = F.when(has_status(REJECTED), F.col("record_text")).alias("record_text")
-    return records.with_types(records.check_records(raw)).select(*names, rejected_text)
+    checked = records.with_implied_decimals(records.check_records(raw), implied_decimals)
+    return records.with_types(checked).select(*names, rejected_text)
 
 
-def parse_extract(raw: DataFrame) -> ParsedExtract:
+def parse_extract(raw: DataFrame, columns: Sequence[str] = STAGED_COLUMNS, implied_decimals: int = 0) -> ParsedExtract:
     """Parse the raw text once, into a columnar scratch table from which all later steps read."""
-    return ParsedExtract(materialize(parsed_records(raw)))
+    return ParsedExtract(materialize(parsed_records(raw, columns, implied_decimals)))
+
+
+def store_parsed(
+    txn: Transaction, parsed: DataFrame, table: str, columns: Sequence[str], batch_id: int | None = None
+) -> ParsedExtract:
+    """Write `parsed_records` once, split by status. The accepted ones' files serve as some `columns` of `table`."""
+    if batch_id is not None:
+        parsed, columns = parsed.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), (BATCH_COLUMN, *columns)
+    folder = txn.new_folder(table)
+    parsed.write.partitionBy("status").parquet(folder)
+    extract = ParsedExtract(txn.spark.read.schema(parsed.schema).parquet(folder))
+    txn.adopt(table, extract.accepted.select(*columns), f"{folder}/status={ACCEPTED}", batch_id)
+    return extract
 
 
 def quarantine_records(txn: Transaction, raw: DataFrame) -> DataFrame:
@@ -112,21 +126,18 @@ def stage_and_archive(
 ) -> tuple[DataFrame, DataFrame]:
     """Replace the staging tables, with a bill id and a claim on each header. Returns headers and details.
 
-    Each table is written once, as the batch's snapshot in its history, and staging reads those files.
+    Each table is written once, as the batch's snapshot in its history, and staging reads those files. The lines
+    must be there already, through `store_parsed`.
     """
+    batch_id, claims = settings.batch_id, txn.table("claims")
 
-    def store(table: str, rows: DataFrame) -> DataFrame:
-        txn.replace_batch(HISTORY_TABLES[table], settings.batch_id, rows)
-        return txn.replace_by_batch(table, HISTORY_TABLES[table], settings.batch_id)
+    def archive_headers() -> None:
+        matched = match_headers(extract.headers, claims, first_bill_id, settings.scope)
+        txn.replace_batch("header_history", batch_id, matched)
 
-    claims = txn.table("claims")
-    headers, details, _ = together(
-        txn.spark,
-        lambda: store("staged_headers", match_headers(extract.headers, claims, first_bill_id, settings.scope)),
-        lambda: store("staged_details", extract.details),
-        lambda: store("quarantine", extract.rejected),
-    )
-    return headers, details
+    together(txn.spark, archive_headers, lambda: txn.replace_batch("quarantine_history", batch_id, extract.rejected))
+    staged = {table: txn.replace_by_batch(table, history, batch_id) for table, history in HISTORY_TABLES.items()}
+    return staged["staged_headers"], staged["staged_details"]
 
 
 def archive_staging(txn: Transaction, batch_id: int) -> None:

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Padded records compress about 30 to 1, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # Parsed records are split by status as they are written, which then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # An import compiles more distinct stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression is slow for records this wide.

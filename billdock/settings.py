@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 
 @dataclass(frozen=True)
 class ClaimScope:
@@ -13,7 +15,12 @@ class ClaimScope:
 
 @dataclass(frozen=True)
 class ImportSettings:
-    """What an import writes about itself, and which claims it may use."""
+    """What an import writes about itself, which claims it may use, and the sender's conventions.
+
+    Amounts without a point have `implied_decimals`. Only stored accounts that begin with `account_prefix` count
+    as already loaded. `first_suffixes` has rows of `(tax_id, next_suffix)`; new providers of those tax ids are
+    numbered from there, whatever is published.
+    """
 
     batch_id: int = -25
     scope: ClaimScope = ClaimScope()
@@ -22,3 +29,6 @@ class ImportSettings:
     account_suffix: str = "-01"
     inserted_by: str = "import"
     note_author: str = "dbo"
+    implied_decimals: int = 0
+    account_prefix: str = ""
+    first_suffixes: DataFrame | None = None

@@ -4,34 +4,54 @@ A delivery is either one plain file or, when this library wrote it, a folder of
 very large delivery is written by many tasks. Both read back under the delivery's name, in line order.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billdock.functions.text import is_blank, single_line
-from billdock.operators.numbering import number_blocks
+from billdock.operators.numbering import number_splits, steady_splits
 from billdock.schemas import columns_of
+from billdock.sources import filesystem
+from billdock.sources.scratch import materialize
 
 LINE_ENDING = "\r\n"
 _DELIVERY = "delivery"
 # Keeps a folder name from being empty, or from being taken for a number or a date.
 _PARTS_SUFFIX = ".parts"
+# Spark passes over names like these. Of those, only markers and checksums are known to hold no records.
+_HIDDEN = re.compile(r"/[._]|\._COPYING_$")
+_NO_RECORDS = re.compile(r"/(_SUCCESS|\.[^/]*\.crc)$")
+
+Stored = TypeVar("Stored")
+
+
+class UnreadableFilesError(ValueError):
+    """A delivery holds files that would be left out."""
 
 
 def read_extract_files(
-    spark: SparkSession, path: str, *, encoding: str = "UTF-8", keep_blank: bool = True, first_id: int = 1
-) -> DataFrame:
-    """Read a file, folder or glob as `extract_records`.
+    spark: SparkSession,
+    path: str,
+    *,
+    encoding: str = "UTF-8",
+    keep_blank: bool = True,
+    first_id: int = 1,
+    store: Callable[[DataFrame], Stored] = materialize,
+) -> Stored:
+    """Read a file, a glob or a folder with all its subfolders as `extract_records`, and `store` them.
 
-    Ids run without gaps by file name and then by position in the file, however Spark splits the files,
-    without sorting the text. A record arrives when its file was last modified.
+    Files in subfolders are named by their path below the folder. No file is left out: those that Spark cannot
+    read, because their names begin with `_` or `.`, are refused by name. Ids run without gaps by file name and
+    then by position in the file, however Spark splits the files, without sorting the text. A record arrives
+    when its file was last modified.
     """
-    lines = spark.read.text(path)
-    encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    if _DELIVERY in lines.columns:
-        encoded_name = F.left(F.col(_DELIVERY), F.length(_DELIVERY) - len(_PARTS_SUFFIX))
+    folder = _checked_folder(spark, path)
     text = F.col("value") if encoding == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
-    records = lines.select(
-        F.url_decode(encoded_name).alias("file_name"),
+    records = spark.read.text(path, recursiveFileLookup=True).select(
+        _file_name(F.col("_metadata.file_path"), folder).alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
         text.alias("record_text"),
         # Part 100000 follows part 99999, so shorter paths sort first.
@@ -42,7 +62,8 @@ def read_extract_files(
     if not keep_blank:
         records = records.where(~is_blank("record_text"))
     splits = ["file_name", "path_length", "path", "split_start"]
-    return number_blocks(records, "record_id", splits, first=first_id).select(*columns_of("extract_records"))
+    with steady_splits(spark):
+        return store(number_splits(records, "record_id", splits, first=first_id).select(*columns_of("extract_records")))
 
 
 def write_deliveries(records: DataFrame, path: str) -> None:
@@ -56,3 +77,26 @@ def write_deliveries(records: DataFrame, path: str) -> None:
 def write_record_texts(records: DataFrame, path: str) -> None:
     """Write record texts to a new folder in no particular order, without a shuffle."""
     records.select(single_line("record_text")).write.text(path, lineSep=LINE_ENDING)
+
+
+def _checked_folder(spark: SparkSession, path: str) -> str:
+    """The folder below which the files at `path` are named. Fails if Spark would pass over any of them."""
+    sizes = dict(filesystem.walk(spark, path))
+    folder = re.sub(r"/[^/]*[*?\[{].*", "", filesystem.absolute(spark, path))
+    if folder in sizes or folder.endswith(_PARTS_SUFFIX):
+        folder = folder.rpartition("/")[0]
+    filled = [file.removeprefix(folder) for file, size in sizes.items() if size]
+    hidden = sorted(name[1:] for name in filled if _HIDDEN.search(name) and not _NO_RECORDS.search(name))
+    if hidden:
+        raise UnreadableFilesError(f"Rename or remove these hidden files in {folder}: {', '.join(hidden)}")
+    return folder
+
+
+def _file_name(uri: Column, folder: str) -> Column:
+    def unescaped(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    below = unescaped(F.element_at(F.split(uri, "/", folder.count("/") + 2), -1))
+    parts = rf"\A(.*?){_DELIVERY}=([^/]*)\Q{_PARTS_SUFFIX}\E/[^/]*\z"
+    delivery = F.concat(F.regexp_extract(below, parts, 1), F.url_decode(unescaped(F.regexp_extract(below, parts, 2))))
+    return F.when(below.rlike(parts), delivery).otherwise(below)

@@ -2,6 +2,7 @@
 
 import threading
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def walk(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int]]:
+    """The path and size of every file, hidden or not, that a path or glob names or that lies anywhere below it."""
+    fs, path = _resolve(spark, pattern)
+
+    def files_among(statuses) -> Iterator[tuple[str, int]]:
+        for status in statuses:
+            if status.isDirectory():
+                yield from files_among(fs.listStatus(status.getPath()))
+            else:
+                yield status.getPath().toString(), status.getLen()
+
+    return files_among(fs.globStatus(path) or ())
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     fs, path = _resolve(spark, file)
     stream = fs.open(path)

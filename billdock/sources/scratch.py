@@ -67,6 +67,21 @@ def result_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
         return _written(spark, steps(), path)
 
 
+class Replaceable:
+    """The scratch table of a loop. Writing each version frees the one before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._parent = spark, scratch_path(spark)
+        self._folder: TemporaryFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        earlier, self._folder = self._folder, TemporaryFolder(self._spark, self._parent)
+        written = _written(self._spark, rows, unique_child(self._folder.path))
+        if earlier:
+            earlier.remove()
+        return written
+
+
 def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -2,18 +2,21 @@
 
 A table is a list of Parquet folders, each written once and never changed. A numbered manifest says which
 folders make up each table, and readers follow the newest one. A transaction writes new folders and then
-publishes the next manifest, so a job that stops earlier leaves nothing that a reader can see.
+publishes the next manifest, so a job that stops earlier leaves nothing that a reader can see. A correction
+writes new versions of the files that it concerns, and the manifest names the old ones as retired.
 
 Nothing is ever deleted here; `Warehouse.unused_folders` lists what a retention policy may remove.
 """
 
 import copy
+import hashlib
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Container, Iterable, Iterator
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billdock.operators.joins import union_all
@@ -22,6 +25,7 @@ from billdock.sources import filesystem
 from billdock.sources.scratch import scratch_path
 
 BATCH_COLUMN = "load_batch_id"
+FILE_COLUMN = "stored_in"
 # Labels a folder that was there before the warehouse, and may be laid out in any way.
 _ATTACHED = "attached"
 
@@ -55,6 +59,17 @@ class Snapshot:
     def table(self, name: str) -> DataFrame:
         return self._read(name, self._entry(name)["folders"])
 
+    def with_storage(self, name: str) -> DataFrame:
+        """A table with the columns by which it is divided, and with each row's file as `FILE_COLUMN`."""
+        entry = self._entry(name)
+        return self._scan(entry, entry["folders"])
+
+    def divided_by(self, name: str) -> list[str]:
+        return list(self._entry(name).get("division", ()))
+
+    def has_batch(self, name: str, batch_id: int) -> bool:
+        return name in self.table_names and _batch_label(batch_id) in self._entry(name)["folders"]
+
     def batch(self, name: str, batch_id: int) -> DataFrame:
         """One batch's rows of a table that is kept per batch. Other batches' files are not opened."""
         return self._read(name, [_batch_label(batch_id)]).drop(BATCH_COLUMN)
@@ -67,6 +82,11 @@ class Snapshot:
         """The last micro-batch of `stream` that is part of this snapshot, or -1."""
         return self.manifest["streams"].get(stream, -1)
 
+    def recall(self, fact: str, about: Iterable[str] = ()) -> object:
+        """What a transaction remembered; None if it did not, or if the tables it was `about` have changed since."""
+        state, value = self.manifest.get("facts", {}).get(fact, (None, None))
+        return value if state == self._state_of(about) else None
+
     def register_views(self, prefix: str = "") -> None:
         """Make every table available to `spark.sql`. Prefixes let one query span two warehouses."""
         for name in self.table_names:
@@ -77,16 +97,25 @@ class Snapshot:
             raise NoSuchTableError(f"There is no table named {name} in {self.root}.")
         return self.manifest["tables"][name]
 
-    def _read(self, name: str, labels: Container[str], *more_columns: str) -> DataFrame:
+    def _state_of(self, names: Iterable[str]) -> str:
+        return hashlib.sha256(json.dumps(list(map(self._entry, names)), sort_keys=True).encode()).hexdigest()
+
+    def _read(self, name: str, labels: Container[str]) -> DataFrame:
         entry = self._entry(name)
+        return self._scan(entry, labels).selectExpr(*_types(entry["schema"]))
+
+    def _scan(self, entry: dict, labels: Container[str]) -> DataFrame:
+        division = entry.get("division", {})
         folders = {label: folder for label, folder in entry["folders"].items() if label in labels}
-        # An attached folder may be partitioned, which Spark cannot scan together with folders that are not.
-        scans = [[folders.pop(_ATTACHED)]] if _ATTACHED in folders else []
+        # Spark cannot scan a partitioned folder, as an attached one may be, together with any other.
+        scans = [[folders.pop(label)] for label in list(folders) if division or label == _ATTACHED]
         if folders or not scans:
             scans.append(list(folders.values()))
-        columns = [*(column.partition(" ")[0] for column in entry["schema"].split(", ")), *more_columns]
-        reader = self.spark.read.schema(entry["schema"])
-        return union_all(reader.parquet(*paths).selectExpr(*columns) for paths in scans)
+        types = _types(entry["schema"]) | division
+        reader = self.spark.read.schema(", ".join(map(" ".join, types.items())))
+        columns = [*types, f"_metadata.file_path AS {FILE_COLUMN}"]
+        rows = union_all(reader.parquet(*paths).selectExpr(*columns) for paths in scans)
+        return rows.where(~_stored_in(entry["retired"])) if entry.get("retired") else rows
 
 
 class Transaction(Snapshot):
@@ -100,14 +129,27 @@ class Transaction(Snapshot):
         for name in names:
             self.manifest["tables"].setdefault(name, {"schema": ddl_of(name), "folders": {}})
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table, schema included."""
-        return self._point_at(name, _ddl(rows), self._write(name, rows))
+    def replace(self, name: str, rows: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
+        """Replace a table, schema included.
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, which is created if absent."""
+        A table that is `divided_by` columns has a subfolder for each of their values. All later writes must bring
+        those columns; unless they are declared ones, only `with_storage` shows them.
+        """
+        entry = _new_entry(name, rows, divided_by)
+        self._write(name, entry, rows)
+        self.manifest["tables"][name] = entry
+        return self.table(name)
+
+    def append(self, name: str, rows: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
+        """Add rows to a table. One that is absent is created, and divided as in `replace`."""
+        self.manifest["tables"].setdefault(name, _new_entry(name, rows, divided_by))
         return self._add(name, rows)
 
+    def adopt(self, name: str, rows: DataFrame, folder: str, batch_id: int | None = None) -> DataFrame:
+        """Like `append` or `replace_batch`, for `rows` that are some columns of a part of a `new_folder` already."""
+        label = None if batch_id is None else _batch_label(batch_id)
+        return self._add(name, rows, label, folder if filesystem.exists(self.spark, folder) else None)
+
     def replace_batch(self, name: str, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store rows under a batch id, in place of that batch's earlier rows only."""
         tagged = rows.select(F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN), "*")
@@ -116,30 +158,36 @@ class Transaction(Snapshot):
     def replace_by_batch(self, name: str, source: str, batch_id: int) -> DataFrame:
         """Replace a table by one batch of the table `source`. The two share that batch's files."""
         folder = self._entry(source)["folders"][_batch_label(batch_id)]
-        return self._point_at(name, _ddl(self.batch(source, batch_id)), folder)
+        self.manifest["tables"][name] = {"schema": _ddl(self.batch(source, batch_id)), "folders": {source: folder}}
+        return self.table(name)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by many small appends as one folder of well-sized files."""
-        rows = self.table(name)
+        rows, division = self.with_storage(name).drop(FILE_COLUMN), list(self._division(self._entry(name)))
         if BATCH_COLUMN in rows.columns:
             raise ValueError(f"{name} is kept as one folder per batch.")
-        self.replace(name, rows.hint("rebalance"))
+        self.replace(name, rows.hint("rebalance", *division), division)
 
     def rewrite(self, name: str, affected: Change, change: Change) -> None:
-        """Update or delete rows: apply `change` to the folders in which `affected` finds a row.
+        """Update or delete rows: apply `change` to the files in which `affected` finds a row, and to no others.
 
-        Every import appends its own folder, so correcting one batch leaves the others' files alone.
+        Both see the columns by which the table is divided, and the division is kept. Only file names are collected.
         """
-        folders = self._entry(name)["folders"]
-        labels = self._labels_holding(name, affected) if len(folders) > 1 else list(folders)
-        if labels:
-            self._add(name, change(self._read(name, labels)))
-        for label in labels:
-            del folders[label]
+        entry, rows = self._entry(name), self.with_storage(name)
+        files = sorted(file for (file,) in affected(rows).select(FILE_COLUMN).distinct().collect())
+        if not files:
+            return
+        self._add(name, change(rows.where(_stored_in(files)).drop(FILE_COLUMN)))
+        entry["retired"] = entry.get("retired", []) + files
+        for label, folder in list(entry["folders"].items()):
+            retired = _inside(folder, entry["retired"])
+            if not retired.isdisjoint(files) and len(retired) == len(self._scan(entry, [label]).inputFiles()):
+                del entry["folders"][label]
+                entry["retired"] = [file for file in entry["retired"] if file not in retired]
 
     def replace_export(self, name: str, write: Callable[[str], None]) -> str:
         """Let `write` fill a new folder, which supersedes any earlier export of this name."""
-        folder = self._new_folder(name)
+        folder = self.new_folder(name)
         write(folder)
         self.manifest["exports"][name] = folder
         return folder
@@ -147,33 +195,42 @@ class Transaction(Snapshot):
     def record_increment(self, stream: str, increment: int) -> None:
         self.manifest["streams"][stream] = increment
 
-    def _point_at(self, name: str, schema: str, folder: str) -> DataFrame:
-        self.manifest["tables"][name] = {"schema": schema, "folders": {_base_name(folder): folder}}
-        return self.table(name)
+    def remember(self, fact: str, value: object, about: Iterable[str] = ()) -> None:
+        """Commit a small value with the data, for `recall`."""
+        self.manifest.setdefault("facts", {})[fact] = [self._state_of(about), value]
 
-    def _add(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
-        entry = self.manifest["tables"].setdefault(name, {"schema": _ddl(rows), "folders": {}})
-        if sorted(_ddl(rows).split(", ")) != sorted(entry["schema"].split(", ")):
-            raise ValueError(f"{name} holds ({entry['schema']}), not ({_ddl(rows)}).")
-        folder = self._write(name, rows)
-        label = label or _base_name(folder)
-        entry["folders"][label] = folder
-        return self._read(name, [label])
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = self._new_folder(name)
-        rows.write.parquet(folder)
-        return folder
+    def forget(self, fact: str) -> None:
+        self.manifest.get("facts", {}).pop(fact, None)
 
-    def _new_folder(self, name: str) -> str:
+    def new_folder(self, name: str) -> str:
         return filesystem.unique_child(f"{self.root}/data/{name}")
 
-    def _labels_holding(self, name: str, affected: Change) -> list[str]:
-        folders = self._entry(name)["folders"]
-        own = {_base_name(folder): label for label, folder in folders.items() if label != _ATTACHED}
-        rows = self._read(name, folders, "_metadata.file_path AS _file")
-        parents = affected(rows).select(F.element_at(F.split("_file", "/"), -2)).distinct()
-        return sorted({own.get(parent, _ATTACHED) for (parent,) in parents.collect()})
+    def _add(self, name: str, rows: DataFrame, label: str | None = None, written_to: str | None = None) -> DataFrame:
+        entry = self.manifest["tables"].setdefault(name, _new_entry(name, rows))
+        if dict(rows.dtypes) != _types(entry["schema"]) | self._division(entry):
+            raise ValueError(f"{name} holds ({entry['schema']}), not ({_ddl(rows)}).")
+        return self._read(name, [self._write(name, entry, rows, label, written_to)])
+
+    def _write(
+        self, name: str, entry: dict, rows: DataFrame, label: str | None = None, written_to: str | None = None
+    ) -> str:
+        """Add a folder of `rows` to a table's entry, and return its label."""
+        folder = self.new_folder(name)
+        if not written_to:
+            rows.write.partitionBy(list(entry.get("division", ()))).parquet(folder)
+        label = label or _base_name(folder)
+        entry["folders"][label] = written_to or folder
+        return label
+
+    def _division(self, entry: dict) -> dict[str, str]:
+        """The partition columns with their types. A table that was attached goes on as that folder began."""
+        folder, types = entry["folders"].get(_ATTACHED), _types(entry["schema"])
+        if folder and "division" not in entry:
+            paths = (file.removeprefix(folder) for file, _ in filesystem.walk(self.spark, folder))
+            first = next((path for path in paths if "/_" not in path and "/." not in path), "")
+            names = (part.partition("=")[0] for part in first.split("/")[:-1])
+            entry["division"] = {name: types[name] for name in names if name in types}
+        return entry.get("division", {})
 
 
 class Warehouse:
@@ -225,7 +282,7 @@ class Warehouse:
         """Folders that the newest state does not use: superseded, abandoned, or still being written."""
         snapshot = self.snapshot()
         used = {folder for name in snapshot.table_names for folder in snapshot.folders(name)}
-        used.update(snapshot.manifest["exports"].values())
+        used.update([folder.rpartition("/")[0] for folder in used], snapshot.manifest["exports"].values())
         parents = [f"{self.root}/data/{name}" for name in filesystem.list_names(self.spark, f"{self.root}/data")]
         found = [f"{parent}/{name}" for parent in parents for name in filesystem.list_names(self.spark, parent)]
         return [folder for folder in found if folder not in used]
@@ -256,6 +313,25 @@ def open_folder(spark: SparkSession, data_dir: str, names: Iterable[str] = tuple
     return snapshot
 
 
+def _new_entry(name: str, rows: DataFrame, divided_by: Sequence[str] = ()) -> dict:
+    undeclared = [column for column in divided_by if column not in TABLES.get(name, ())]
+    division = {column: dict(rows.dtypes)[column] for column in divided_by}
+    return {"schema": _ddl(rows.drop(*undeclared)), "folders": {}, "division": division}
+
+
+def _stored_in(files: Iterable[str]) -> Column:
+    """A filter that Spark applies to its list of files, so that the others are never opened."""
+    return F.expr(f"{FILE_COLUMN} IN ({', '.join(map(json.dumps, files))})")
+
+
+def _inside(folder: str, files: Iterable[str]) -> set[str]:
+    return {file for file in files if f"{unquote(file)}/".startswith(f"{folder}/")}
+
+
+def _types(ddl: str) -> dict[str, str]:
+    return dict(column.split(" ", 1) for column in ddl.split(", "))
+
+
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 

@@ -1,7 +1,7 @@
 """Running summaries of each bill, which stay right when its lines come late, twice or corrected.
 
-Each micro-batch is reduced and added to a log. The bills it mentions are then summarized again from the
-log, so the order in which records are read does not matter.
+Each micro-batch is reduced and added to a log that is divided by bill number. The bills it mentions are then
+summarized again from their parts of the log, so the order in which records are read does not matter.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +12,7 @@ from billdock.extract.records import accepted_fields
 from billdock.functions.numbers import parse_money, parse_number, sum_money
 from billdock.operators.joins import lookup
 from billdock.sources.warehouse import Snapshot, Transaction, Warehouse
-from billdock.streaming.sink import commit_each_increment, current_rows, rows_of_bills, upsert
+from billdock.streaming.sink import append_by_bill, commit_each_increment, current_rows, rows_of_bills, upsert
 
 # A record that comes later than this after its bill's previous one starts a new delivery.
 DELIVERY_GAP_HOURS = 240
@@ -35,8 +35,8 @@ def track_totals(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         return lines.agg(F.max("version").alias("version"), F.sum("n_records").alias("n_records"))
 
     def apply(txn: Transaction, rows: DataFrame) -> None:
-        arrived = txn.append("line_versions", latest(rows))
-        lines = latest(rows_of_bills(txn.table("line_versions"), arrived))
+        arrived = append_by_bill(txn, "line_versions", latest(rows), latest)
+        lines = latest(rows_of_bills(txn, "line_versions", arrived))
         totals = lines.groupBy("bill_number").agg(
             F.sum("n_records").alias("n_records"),
             F.count("*").alias("n_lines"),
@@ -59,15 +59,20 @@ def track_deliveries(records: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     A late record can join two deliveries into one, so all deliveries of a bill are replaced together.
     """
     arrivals = accepted_fields(records).select(
-        "bill_number", parse_number("bill_sequence_id").alias("sequence_no"), "arrived_at"
+        "bill_number",
+        F.to_date("arrived_at").alias("day"),
+        parse_number("bill_sequence_id").alias("sequence_no"),
+        *(F.col("arrived_at").alias(name) for name in ("first", "last")),
+        F.lit(1).alias("n_records"),
     )
 
+    def by_day(rows: DataFrame) -> DataFrame:
+        days = rows.groupBy("bill_number", "day", "sequence_no")
+        return days.agg(F.min("first"), F.max("last"), F.sum("n_records")).toDF(*arrivals.columns)
+
     def apply(txn: Transaction, rows: DataFrame) -> None:
-        by_day = rows.groupBy("bill_number", F.to_date("arrived_at").alias("day"), "sequence_no").agg(
-            F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"), F.count("*").alias("n_records")
-        )
-        arrived = txn.append("line_arrivals", by_day)
-        upsert(txn, "bill_deliveries", _deliveries(rows_of_bills(txn.table("line_arrivals"), arrived)), _KEY)
+        arrived = append_by_bill(txn, "line_arrivals", by_day(rows), by_day)
+        upsert(txn, "bill_deliveries", _deliveries(rows_of_bills(txn, "line_arrivals", arrived)), _KEY)
 
     return commit_each_increment(arrivals, warehouse, "deliveries", apply)
 

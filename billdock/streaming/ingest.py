@@ -8,29 +8,26 @@ from billdock.extract.fields import DETAIL_COLUMNS, HEADER_COLUMNS
 from billdock.extract.records import accepted_records
 from billdock.operators.concurrency import together
 from billdock.operators.joins import lookup
-from billdock.operators.numbering import number_rows
+from billdock.operators.numbering import next_id_above, next_negative_id, number_rows
 from billdock.plans import bills
 from billdock.plans.batches import register_batch
 from billdock.plans.claims import with_claim_id
-from billdock.plans.staging import ParsedExtract, parsed_records
-from billdock.schemas import BILL_CHILDREN
+from billdock.plans.division import BILL_TABLES, append_to_bills
+from billdock.plans.staging import ParsedExtract, parsed_records, store_parsed
 from billdock.settings import ClaimScope, ImportSettings
 from billdock.sources.scratch import materialize
 from billdock.sources.warehouse import Transaction, Warehouse
-from billdock.streaming.sink import commit_each_increment, rows_of_bills
+from billdock.streaming.sink import append_by_bill, commit_each_increment, rows_of_bills
+
+_NEXT_IDS = "next bill and line ids"
 
 
 def ingest_details(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append accepted records to `streamed_details` as lines, and rejected ones to `streamed_quarantine`."""
 
     def apply(txn: Transaction, rows: DataFrame) -> None:
-        extract = ParsedExtract(materialize(rows, txn.spark))
-        lines = extract.accepted.select(*DETAIL_COLUMNS, "file_name", "arrived_at")
-        together(
-            txn.spark,
-            lambda: txn.append("streamed_details", lines),
-            lambda: txn.append("streamed_quarantine", extract.rejected),
-        )
+        extract = store_parsed(txn, rows, "streamed_details", (*DETAIL_COLUMNS, "file_name", "arrived_at"))
+        txn.append("streamed_quarantine", extract.rejected)
 
     return commit_each_increment(parsed_records(records, DETAIL_COLUMNS), warehouse, "details", apply)
 
@@ -41,8 +38,8 @@ def match_new_headers(records: DataFrame, warehouse: Warehouse, scope: ClaimScop
     def apply(txn: Transaction, rows: DataFrame) -> None:
         headers = materialize(rows.distinct(), txn.spark)
         if "streamed_headers" in txn.table_names:
-            headers = headers.subtract(rows_of_bills(txn.table("streamed_headers"), headers).select(*HEADER_COLUMNS))
-        txn.append("streamed_headers", with_claim_id(headers, txn.table("claims"), scope))
+            headers = headers.subtract(rows_of_bills(txn, "streamed_headers", headers).select(*HEADER_COLUMNS))
+        append_by_bill(txn, "streamed_headers", with_claim_id(headers, txn.table("claims"), scope))
 
     return commit_each_increment(accepted_records(records).select(*HEADER_COLUMNS), warehouse, "headers", apply)
 
@@ -53,15 +50,16 @@ def import_bills(
     """Load each bill once, from the first file that offers it, and log that file in `bill_sources`.
 
     Files must land whole and in order. Each is judged alone, so it makes no difference how many of them
-    a micro-batch holds.
+    a micro-batch holds. The next free ids are committed with the data, and looked for in the tables only
+    after some other job has changed them.
     """
 
     def apply(txn: Transaction, rows: DataFrame) -> None:
-        txn.create_if_absent("bills", *BILL_CHILDREN)
-        extract, first_bill_id, _ = together(
+        txn.create_if_absent(*BILL_TABLES)
+        extract, (first_bill_id, first_line_id), _ = together(
             txn.spark,
             lambda: ParsedExtract(materialize(rows, txn.spark)),
-            lambda: bills.next_unused_bill_id(txn),
+            lambda: txn.recall(_NEXT_IDS, BILL_TABLES) or _free_ids(txn),
             lambda: register_batch(txn, settings),
         )
         offers = first_offers(extract, txn.table("claims"), settings.scope)
@@ -70,16 +68,19 @@ def import_bills(
         details = extract.accepted.join(headers.select(*source), source, "left_semi").select(*DETAIL_COLUMNS)
 
         new_bills = bills.load_bills(txn, headers, details, settings)
-        together(
+        next_bill_id, next_line_id, *_ = together(
             txn.spark,
-            lambda: bills.load_lines(txn, headers, details, new_bills),
+            lambda: next_negative_id(new_bills.select("id")),
+            lambda: next_id_above(bills.load_lines(txn, headers, details, new_bills, first_line_id)),
             lambda: bills.load_notes(txn, headers, new_bills, settings),
-            lambda: txn.append("bill_ext", new_bills.select(F.col("id").alias("claim_bill_id"))),
+            lambda: append_to_bills(txn, "bill_ext", new_bills.select(F.col("id").alias("claim_bill_id"))),
             lambda: txn.append("bill_sources", bills.headers_of(headers, new_bills).select("claim_bill_id", *source)),
             lambda: txn.append("import_quarantine", extract.rejected),
         )
+        txn.remember(_NEXT_IDS, [min(first_bill_id, next_bill_id), max(first_line_id, next_line_id)], BILL_TABLES)
 
-    return commit_each_increment(parsed_records(records), warehouse, "bills", apply)
+    parsed = parsed_records(records, implied_decimals=settings.implied_decimals)
+    return commit_each_increment(parsed, warehouse, "bills", apply)
 
 
 def first_offers(extract: ParsedExtract, claims: DataFrame, scope: ClaimScope) -> DataFrame:
@@ -94,3 +95,7 @@ def first_offers(extract: ParsedExtract, claims: DataFrame, scope: ClaimScope) -
     earliest = F.min(F.struct("first_arrival", "file_name", "claim_id")).alias("first")
     first = lookup(offered, files, "file_name").groupBy("bill_number").agg(earliest)
     return headers.join(first.select("bill_number", "first.file_name", "first.claim_id"), offer)
+
+
+def _free_ids(txn: Transaction) -> list[int]:
+    return together(txn.spark, lambda: bills.next_unused_bill_id(txn), lambda: next_id_above(txn.table("bill_lines")))

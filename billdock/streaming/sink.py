@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from billdock.operators.joins import only_in
-from billdock.operators.pruning import within_range_of
+from billdock.operators.pruning import near_keys, part_of
 from billdock.sources.scratch import scratch_scope
-from billdock.sources.warehouse import ConcurrentWriteError, Snapshot, Transaction, Warehouse
+from billdock.sources.warehouse import FILE_COLUMN, Change, ConcurrentWriteError, Snapshot, Transaction, Warehouse
 
 # A keyed table is rewritten without its superseded rows once it has this many folders.
 COMPACT_AFTER = 32
 _COMMIT_ATTEMPTS = 5
 _VERSION = "written_after_version"
+_PART = "bill_part"
 
 
 def commit_each_increment(
@@ -62,10 +63,23 @@ def current_rows(tables: Snapshot, table: str, key: Sequence[str]) -> DataFrame:
     return _newest(tables.table(table), key).drop(_VERSION)
 
 
-def rows_of_bills(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored rows about the bill numbers in `arrived`. Increments outside their range are not read."""
+def append_by_bill(txn: Transaction, table: str, rows: DataFrame, merge: Change = lambda rows: rows) -> DataFrame:
+    """Append to a history that is divided by bill number. `merge` shrinks it whenever it is compacted."""
+
+    def divided(history: DataFrame) -> DataFrame:
+        parts = history.withColumn(_PART, part_of("bill_number")).hint("rebalance", _PART)
+        return parts.sortWithinPartitions(_PART, "bill_number")
+
+    arrived = txn.append(table, divided(rows), [_PART])
+    if len(txn.folders(table)) >= COMPACT_AFTER:
+        txn.replace(table, divided(merge(txn.table(table))), [_PART])
+    return arrived
+
+
+def rows_of_bills(tables: Snapshot, table: str, arrived: DataFrame) -> DataFrame:
+    """A history's rows about the bill numbers in `arrived`. Only their parts are opened, and only near them."""
     numbers = arrived.select("bill_number")
-    return only_in(within_range_of(stored, numbers), numbers)
+    return only_in(near_keys(tables.with_storage(table), numbers, _PART).drop(_PART, FILE_COLUMN), numbers)
 
 
 def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,14 +1,20 @@
 """What corrections must leave alone, and that repeating them changes nothing."""
 
 from collections import Counter
+from copy import deepcopy
+from pathlib import Path
 
 import pytest
 
 from billdock.audits.stored import inconsistent_totals
 from billdock.extract.records import read_accepted
 from billdock.plans import bills, corrections
+from billdock.plans.batches import purge_batch
+from billdock.plans.division import BILL_TABLES, divide_by_batch
+from billdock.plans.importing import import_batch
+from billdock.settings import ImportSettings
 from billdock.sources.tables import read_table
-from billdock.sources.warehouse import Warehouse
+from billdock.sources.warehouse import FILE_COLUMN, Warehouse
 
 
 @pytest.fixture
@@ -65,3 +71,30 @@ def test_merged_bills_agree_with_their_lines_and_a_second_merge_changes_nothing(
 def test_a_second_extension_backfill_adds_nothing(txn):
     assert not bills.backfill_extensions(txn).isEmpty()
     assert bills.backfill_extensions(txn).isEmpty()
+
+
+def files_of(txn, name: str) -> set:
+    return set(txn.with_storage(name).select("batch_id", FILE_COLUMN).collect())
+
+
+def test_corrections_that_match_no_row_write_nothing(txn):
+    before = deepcopy(txn.manifest)
+    purge_batch(txn, -999)
+    corrections.rescale_units(txn, [-999], 100)
+    corrections.rescale_units(txn, [-18], 1)
+    assert txn.manifest == before and not Warehouse(txn.spark, txn.root).unused_folders()
+
+
+def test_a_divided_store_keeps_its_division_and_the_files_of_other_batches(txn, stored):
+    divide_by_batch(txn)
+    assert all(rows_without(txn.table(name)) == rows_without(stored(name)) for name in BILL_TABLES)
+    before = files_of(txn, "bill_lines")
+    corrections.rescale_units(txn, [-9], 100)
+    purge_batch(txn, -18)
+    import_batch(txn, txn.table("extract_records"), ImportSettings(batch_id=-40))
+    after = files_of(txn, "bill_lines")
+    assert {batch_id for batch_id, _ in before - after} == {-9, -18}
+    assert {(batch_id, Path(file).parent.name) for batch_id, file in after - before} == {
+        (-9, "batch_id=-9"),
+        (-40, "batch_id=-40"),
+    }

@@ -3,10 +3,10 @@
 import pytest
 
 from billdock.extract import layout, queries
-from billdock.sources.extract_files import read_extract_files, write_deliveries
+from billdock.sources.extract_files import UnreadableFilesError, read_extract_files, write_deliveries
 from billdock.sources.layout_csv import read_layout_csv, write_layout_csv
 from billdock.sources.tables import read_table
-from tests.builders import values
+from tests.builders import delivery, frame, table, values
 from tests.comparison import specified_rows
 
 
@@ -40,6 +40,30 @@ def test_deliveries_written_in_parts_read_back_in_order(spark, spark_settings, a
     assert [row[1:] for row in read] == [(name, (text or "").translate(spaces)) for name, _, text in written]
 
 
+def test_plain_nested_and_parted_files_are_all_read(spark, tmp_path):
+    folder = tmp_path / "week 1"
+    write_deliveries(table(spark, "extract_records", delivery("in parts", file_name="b+ %.txt")), str(folder))
+    (folder / "sub").mkdir()
+    (folder / "a.txt").write_text("plain")
+    (folder / "sub" / "a.txt").write_text("nested")
+    assert values(read_extract_files(spark, str(folder)), "record_id", "file_name", "record_text") == [
+        (1, "a.txt", "plain"),
+        (2, "b+ %.txt", "in parts"),
+        (3, "sub/a.txt", "nested"),
+    ]
+    assert values(read_extract_files(spark, str(folder / "s*" / "*.txt")), "file_name") == ["sub/a.txt"]
+    assert values(read_extract_files(spark, str(folder / "sub" / "a.txt")), "file_name") == ["a.txt"]
+
+
+@pytest.mark.parametrize("name", ["_b.txt", ".b.txt", "_sub/b.txt"])
+def test_files_that_spark_would_pass_over_are_refused_by_name(spark, tmp_path, name):
+    for file in (tmp_path / "a.txt", tmp_path / name):
+        file.parent.mkdir(exist_ok=True)
+        file.write_text("a record")
+    with pytest.raises(UnreadableFilesError, match=name):
+        read_extract_files(spark, str(tmp_path))
+
+
 def test_a_layout_survives_its_csv_file(spark, awkward_dir, tmp_path):
     original = read_table(spark, awkward_dir, "record_layout")
     write_layout_csv(original, str(tmp_path / "layout"))
@@ -69,14 +93,25 @@ def test_an_oversized_layout_is_refused(spark):
         layout.layout_fields(spark.range(layout.MAX_LAYOUT_ROWS + 1).toDF("layout_row"))
 
 
-@pytest.mark.parametrize("query", [queries.layout_parse_wide, queries.layout_pivot_wide])
-def test_wide_records_hold_the_values_of_the_long_form(spark, awkward_dir, query):
+@pytest.mark.parametrize(("query", "corrected"), [(queries.layout_parse_wide, None), (queries.layout_pivot_wide, "DV")])
+def test_wide_records_hold_the_values_of_the_long_form(spark, awkward_dir, query, corrected):
     names = {row: name for row, _, name in sorted(specified_rows(awkward_dir, "layout_column_names"))}
     long = specified_rows(awkward_dir, "layout_parse_long")
     wide = query(spark, awkward_dir)
     assert wide.columns == ["record_id", *names.values()]
     cells = [(row.record_id, name, row[name]) for row in wide.collect() for name in names.values()]
-    assert sorted(cells) == sorted((record_id, names[row], value) for record_id, row, _, value, _ in long)
+    assert sorted(cells) == sorted(
+        (record_id, names[row], value.upper() if attribute == corrected else value)
+        for record_id, row, _, value, attribute in long
+    )
+
+
+def test_a_repeated_cell_takes_its_greatest_value_and_an_unknown_one_is_ignored(spark):
+    spans = [dict(layout_row=row, field_name=name, start_byte=row, field_length=1) for row, name in enumerate("ABC", 1)]
+    fields, raw = table(spark, "record_layout", spans), table(spark, "extract_records", delivery("123", "456"))
+    cells = frame(spark, record_id=[1] * 4, layout_row=[1, 1, 0, 3], parsed_value=list("azxc"))
+    assert layout.pivot_wide(cells, fields).collect() == [(1, "z", None, "c")]
+    assert sorted(layout.corrected_wide(raw, fields, cells).collect()) == [(1, "z", "2", "c"), (2, "4", "5", "6")]
 
 
 def test_a_value_taken_out_of_the_long_form_is_null_in_the_wide_one(spark, awkward_dir):

@@ -9,12 +9,12 @@ from billdock.extract.records import accepted_records
 from billdock.plans import bills, providers
 from billdock.plans.batches import purge_batch
 from billdock.plans.claims import export_unmatched_records
-from billdock.plans.importing import run_import
+from billdock.plans.importing import BatchInUseError, release_held_bills, run_import
 from billdock.plans.queries import BATCH_TABLES, IMPORTED_TABLES
 from billdock.plans.staging import ControlTotalError
 from billdock.settings import ClaimScope, ImportSettings
 from billdock.sources.warehouse import Snapshot, Warehouse
-from tests.builders import claim, delivery, record, table, values, write_tables
+from tests.builders import claim, delivery, frame, record, table, values, write_tables
 
 # The last two records are unusable on purpose.
 EXTRACT = delivery(
@@ -100,6 +100,74 @@ def test_a_purge_undoes_the_import_without_rewriting_older_bills(spark, imported
     assert txn.folders("bill_lines")[0] == imported.snapshot(1).folders("bill_lines")[0]
 
 
+def test_a_repeated_import_changes_nothing_and_another_extract_is_refused(spark, imported):
+    again = run_import(imported, table(spark, "extract_records", EXTRACT[::-1]))
+    assert again.repeated and values(again.summary(), "n_records", "n_loaded", "n_new_providers") == [(8, 1, 0)]
+    with pytest.raises(BatchInUseError):
+        run_import(imported, table(spark, "extract_records", delivery(record(bill_number="OTHER"))))
+    assert imported.snapshot().version == 2
+    assert values(imported.table("header_history").where("bill_number = 'NEW'"), "claim_bill_id") == [-12]
+
+
+def test_a_purged_batch_can_be_imported_anew(spark, warehouse_of):
+    warehouse = warehouse_of(claims=[claim(1, "C1")])
+    for number in ("FIRST", "SECOND"):
+        with warehouse.transaction() as txn:
+            purge_batch(txn, -25)
+        run_import(warehouse, table(spark, "extract_records", delivery(record(bill_number=number))))
+        assert values(warehouse.table("bills"), "id", "control_number") == [(-1, number)]
+        assert values(warehouse.table("header_history"), "claim_bill_id", "bill_number") == [(-1, number)]
+
+
+def test_held_bills_are_released_once_from_an_archive_that_stays_as_it_was(spark, warehouse_of):
+    extract = EXTRACT + delivery(record(bill_number="STILL", claim_number="C8", claimant_last_name="Roe"), first_id=20)
+    warehouse = warehouse_of(**STORED)
+    run_import(warehouse, table(spark, "extract_records", extract))
+    with warehouse.transaction() as txn:
+        txn.append("claims", table(spark, "claims", [claim(77, "c9")]))
+    for _ in range(2):
+        with warehouse.transaction() as txn:
+            outcomes = release_held_bills(txn, -25, ImportSettings(batch_id=-26))
+        assert values(outcomes, "bill_number", "outcome") == [("STILL", "no_claim"), ("WAITING", "loaded")]
+    before, after = warehouse.snapshot(2), warehouse.snapshot()
+    assert after.version == 4
+    assert values(after.table("bills").where("batch_id = -26"), "id", "claim_id", "total_allowed") == [(-14, 77, 80)]
+    assert ("WAITING", -14) in values(after.batch("header_history", -26), "bill_number", "claim_bill_id")
+    assert values(after.batch("missing_claims", -26), "claimant_last_name") == ["Roe"]
+    for name in ("header_history", "detail_history", "import_outcomes"):
+        assert after.batch(name, -25).inputFiles() == before.batch(name, -25).inputFiles()
+
+
+def test_a_senders_own_conventions(spark, warehouse_of):
+    extract = delivery(
+        record(bill_number="2023A", charges="+0000012345", allowed="-5", ppo_discount="1.5", units="200"),
+        record(bill_number="2024A"),
+        record(bill_number="2024A", provider_tax_id="000000002"),
+        record(bill_number="2024B"),
+    )
+    warehouse = warehouse_of(
+        claims=[claim(1, "C1")],
+        bills=[{"id": 1, "account_number": "2023A-01"}, {"id": 2, "account_number": "2024B-01"}],
+        providers=[{"id": 1, "tax_id": "000000001-7000"}, {"id": 2, "tax_id": "000000002-0006"}],
+    )
+    first_suffixes = frame(spark, tax_id=["000000001"], next_suffix=[5000])
+    settings = ImportSettings(implied_decimals=2, account_prefix="2024", first_suffixes=first_suffixes)
+    result = run_import(warehouse, table(spark, "extract_records", extract), settings)
+    assert values(result.outcomes, "outcome") == ["already_loaded", "conflict", "loaded"]
+    (line,) = values(warehouse.table("bill_lines"), "charges", "final_allowance", "ppo_discount", "units")
+    assert list(map(float, line)) == [123.45, -0.05, 1.5, 200]
+    assert values(result.new_providers, "tax_id") == ["000000001-5000", "000000002-0007"]
+
+
+def test_a_second_load_of_bills_lines_and_notes_adds_nothing(spark, imported):
+    headers, details = imported.table("staged_headers").where("bill_number = 'NEW'"), imported.table("staged_details")
+    with Warehouse.copy_of(spark, imported.root).transaction() as txn:
+        new_bills = bills.load_bills(txn, headers, details, ImportSettings())
+        bills.load_lines(txn, headers, details, new_bills)
+        bills.load_notes(txn, headers, new_bills, ImportSettings())
+    assert all(txn.table(name).count() == imported.table(name).count() for name in BATCH_TABLES)
+
+
 def test_an_import_that_loses_a_line_commits_nothing(warehouse_of, monkeypatch):
     as_bill_lines = bills.as_bill_lines
     monkeypatch.setattr(bills, "as_bill_lines", lambda details: as_bill_lines(details).where("line_sequence_no = 1"))

@@ -1,11 +1,13 @@
 """Late, repeated and interrupted input to the streaming jobs."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from billdock.sources import filesystem
+from billdock.sources.warehouse import FILE_COLUMN
 from billdock.streaming import bills, ingest, landing, monitors, sink
 from billdock.streaming.backfill import backfill, in_file_order
 from tests.builders import claim, delivery, frame, record, table, values
@@ -127,3 +129,37 @@ def test_compaction_drops_only_superseded_rows(spark, warehouse, monkeypatch):
     current = sink.current_rows(warehouse.snapshot(), "keyed", ["key"])
     assert sorted(current.collect()) == [("a", 0), ("a", 0), ("b", 1), ("c", 2), ("d", 3)]
     assert warehouse.table("keyed").count() == 5
+
+
+def test_a_late_bill_opens_only_its_own_part_of_a_long_history(feed):
+    history = delivery(*(record(bill_number=f"2023{month:02d}01") for month in range(1, 13)))
+    stored = feed(bills.track_totals, history).with_storage("line_versions")
+    files = dict(values(stored, "bill_number", FILE_COLUMN))
+    others = set(files.values()) - {files["20230101"], files["20231201"]}
+    assert len(others) >= 8
+    for file in others:
+        # Spoiled on purpose: the job fails if it opens this file.
+        Path(file.removeprefix("file:")).write_text("unreadable")
+    late = (record(bill_number=number, bill_sequence_id="2") for number in ("20230101", "20231201"))
+    totals = bills.current_totals(feed(bills.track_totals, delivery(*late, first_id=20)))
+    assert [n_lines for _, n_lines in values(totals, "bill_number", "n_lines")] == [2, *[1] * 10, 2]
+
+
+def test_a_bills_history_is_merged_when_it_is_compacted(feed, monkeypatch):
+    monkeypatch.setattr(sink, "COMPACT_AFTER", 2)
+    for record_id in (1, 2, 3):
+        tables = feed(bills.track_totals, delivery(record(charges=str(record_id)), first_id=record_id))
+    assert tables.table("line_versions").count() == 1
+    assert values(bills.current_totals(tables), "n_records", "total_charges") == [(3, 3)]
+
+
+def test_free_ids_are_looked_for_only_after_another_job_changed_the_tables(spark, warehouse, feed, monkeypatch):
+    searches, free_ids = [], ingest._free_ids
+    monkeypatch.setattr(ingest, "_free_ids", lambda txn: searches.append(txn.version) or free_ids(txn))
+    for number in (1, 2):
+        feed(ingest.import_bills, delivery(record(bill_number=f"B{number}"), first_id=number))
+    assert len(searches) == 1
+    with warehouse.transaction() as txn:
+        txn.append("bill_lines", table(spark, "bill_lines", [{"id": 50, "claim_bill_id": -7}]))
+    tables = feed(ingest.import_bills, delivery(record(bill_number="B3"), first_id=3))
+    assert values(tables.table("bill_lines"), "id", "claim_bill_id") == [(1, -1), (2, -2), (50, -7), (51, -8)]

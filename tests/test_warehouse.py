@@ -6,7 +6,7 @@ import pytest
 from billdock.schemas import map_to_table
 from billdock.sources.scratch import materialize, scratch_scope, shared_folder
 from billdock.sources.tables import read_table
-from billdock.sources.warehouse import ConcurrentWriteError, Warehouse
+from billdock.sources.warehouse import FILE_COLUMN, ConcurrentWriteError, Warehouse
 from tests.builders import claim, table, values
 
 
@@ -73,20 +73,30 @@ def test_compaction_keeps_all_rows_and_refuses_to_mix_batches(spark, warehouse):
             txn.compact("history")
 
 
-def test_a_rewrite_leaves_unaffected_folders_alone(spark, warehouse_of):
-    with warehouse_of(claims=[claim(1, "A"), claim(2, "B")]).transaction() as txn:
-        txn.append("claims", table(spark, "claims", [claim(3, "C"), claim(4, "D")]))
-        txn.append("claims", table(spark, "claims", [claim(5, "E")]))
+def test_a_rewrite_replaces_only_the_files_that_hold_affected_rows(spark, warehouse):
+    with warehouse.transaction() as txn:
+        txn.append("a", spark.range(0, 6, numPartitions=3))
+        txn.append("a", spark.range(6, 8, numPartitions=1))
+
+        def rows_moved_by_deleting(row_id: int) -> list[int]:
+            before = dict(txn.with_storage("a").collect())
+            txn.rewrite("a", lambda rows: rows.where(rows.id == row_id), lambda rows: rows.where(rows.id != row_id))
+            return [kept for kept, file in txn.with_storage("a").collect() if file != before[kept]]
+
+        first, second = txn.folders("a")
+        assert list(map(rows_moved_by_deleting, [9, 3, 6])) == [[], [2], [7]]
+    assert values(warehouse.table("a"), "id") == [0, 1, 2, 4, 5, 7]
+    assert first in txn.folders("a") and warehouse.unused_folders() == [second] and local(second).exists()
 
-        def folders_replaced_by_deleting(claim_id: int) -> set[str]:
-            before = set(txn.folders("claims"))
-            txn.rewrite("claims", lambda r: r.where(r.id == claim_id), lambda r: r.where(r.id != claim_id))
-            return before - set(txn.folders("claims"))
 
-        attached, second, _ = txn.folders("claims")
-        assert list(map(folders_replaced_by_deleting, [9, 3, 1])) == [set(), {second}, {attached}]
-        assert values(txn.table("claims"), "id") == [2, 4, 5]
-        assert local(attached).exists()
+def test_a_fact_is_recalled_only_while_its_tables_are_unchanged(spark, warehouse):
+    with warehouse.transaction() as txn:
+        txn.append("a", spark.range(1))
+        txn.remember("next id", 1, about=["a"])
+    with warehouse.transaction() as txn:
+        assert txn.recall("next id", about=["a"]) == 1
+        txn.append("a", spark.range(1, 2))
+        assert txn.recall("next id", about=["a"]) is None
 
 
 def test_a_table_that_starts_out_partitioned_can_grow_and_change(spark, tmp_path):
@@ -98,6 +108,8 @@ def test_a_table_that_starts_out_partitioned_can_grow_and_change(spark, tmp_path
         assert values(txn.table("bills"), "id", "batch_id") == [(1, -1), (2, None), (3, -2)]
         txn.rewrite("bills", lambda rows: rows.where("id = 2"), lambda rows: rows.where("id <> 2"))
         assert values(txn.table("bills"), "id", "batch_id") == [(1, -1), (3, -2)]
+        files = values(txn.with_storage("bills"), FILE_COLUMN)
+        assert {Path(file).parent.name for file in files} == {"batch_id=-1", "batch_id=-2"}
 
 
 def test_rows_of_another_shape_are_refused(spark, warehouse):
