@@ -32,7 +32,7 @@ def format_conversations(
     ordered by `turn`, nulls last, then by role and text; a repeated row is a repeated turn. A null role or
     text is empty, and rows without a `conv_id` form one conversation.
 
-    A long conversation is sorted and merged in sections, by many tasks, and only the finished sections meet.
+    A long conversation is sorted and merged in sections of turn numbers, by many tasks, and only those meet.
     Use `format_sections` where even its text is too long for one row.
     """
     sections = _sections(turns, trained_roles, turns_per_section)
@@ -63,10 +63,12 @@ def parsed_turns(text: Column) -> Column:
 def trained_text(text: Column, loss_spans: Column) -> Column:
     """Everything under the loss mask, unescaped, with nothing between the turns."""
 
-    def covered(span: Column) -> Column:
-        return unescaped(F.substr(text.cast("binary"), span["start"] + 1, span["end"] - span["start"]).cast("string"))
+    def covered(utf8: Column) -> Column:
+        parts = F.transform(loss_spans, lambda span: F.substr(utf8, span["start"] + 1, span["end"] - span["start"]))
+        return F.array_join(F.transform(parts, lambda part: unescaped(part.cast("string"))), "")
 
-    return F.array_join(F.transform(loss_spans, covered), "")
+    # As a lambda's argument, the text is converted once instead of once per span.
+    return F.transform(F.array(text.cast("binary")), covered)[0]
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -146,6 +148,7 @@ def _merged(pieces: Column) -> Column:
         )
         offset = done["size"] + F.octet_length(joint)
         return F.struct(
+            F.coalesce(done["first_role"], piece["first_role"]).alias("first_role"),
             piece["last_role"].alias("role"),
             (offset + F.octet_length(piece["body"])).alias("size"),
             F.concat(done["parts"], F.array(joint, piece["body"])).alias("parts"),
@@ -153,10 +156,11 @@ def _merged(pieces: Column) -> Column:
         )
 
     def finish(done: Column) -> Column:
-        return _piece(pieces[0]["first_role"], done["role"], F.array_join(done["parts"], ""), F.flatten(done["spans"]))
+        return _piece(done["first_role"], done["role"], F.array_join(done["parts"], ""), F.flatten(done["spans"]))
 
-    state = f"struct<role: string, size: bigint, parts: array<string>, spans: array<{_SPANS}>>"
-    return F.aggregate(pieces, F.struct(F.lit(None), F.lit(0), F.array(), F.array()).cast(state), append, finish)
+    state = f"struct<first_role: string, role: string, size: bigint, parts: array<string>, spans: array<{_SPANS}>>"
+    nothing = F.struct(F.lit(None), F.lit(None), F.lit(0), F.array(), F.array()).cast(state)
+    return F.aggregate(pieces, nothing, append, finish)
 
 
 def _shifted(spans: Column, by: Column) -> Column:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from billdock.llm.chat import format_conversations, format_sections, parsed_turns, read_back, trained_text
 
-FRAGMENTS = ["<|im_start|>", "<|im_end|>\n", "<|im_sep|>", "<", "|", "\\", "<\\|", "\n", "é😀", "$1", "%0A", "assistant"]
+FRAGMENTS = ["<|im_start|>", "<|im_end|>\n", "<|im_sep|>", "<", "|", "\\", "<\\|", "\n", "é😀", "$1", "%0A", "user"]
 
 
 @pytest.fixture
 def turns_of(spark):
     clashing = {name: F.lit(0) for name in ("section", "piece", "loss_spans")}
-    return lambda rows: spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumns(clashing)
+    schema = "conv_id long, turn long, role string, text string"
+    return lambda rows: spark.createDataFrame(rows, schema).withColumns(clashing)
 
 
 def test_adjacent_turns_of_one_role_share_a_message_and_only_answers_are_trained(turns_of):
@@ -45,12 +46,20 @@ def test_any_turns_can_be_read_back_however_they_were_cut_into_sections(turns_of
 
 def test_nulls_ties_repeats_and_long_texts(turns_of):
     long = "x" * 1_000_000
-    rows = [(None, None, None, None), (None, 1, "user", "b"), (None, 1, "user", "a")] + 2 * [(None, 0, "assistant", long)]
+    rows = [(None, None, None, None), (None, 1, "user", "b"), (None, 1, "user", "a")]
+    rows += 2 * [(None, 0, "assistant", long)]
     digest = read_back(format_conversations(turns_of(rows))).first()
     expected = f"assistant\n{long}\n" * 2 + "user\na\nuser\nb\n\n\n"
     assert digest[:4] == (None, 5, hashlib.sha256(expected.encode()).hexdigest(), 2 * len(long))
 
 
+def test_one_very_long_conversation(spark):
+    role = F.when(F.col("id") % 3 == 0, "user").otherwise("assistant").alias("role")
+    turns = spark.range(60_000).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), role, F.lit("é" * 50))
+    digest = read_back(format_conversations(turns.toDF("conv_id", "turn", "role", "text"))).first()
+    assert (digest.n_turns, digest.loss_chars) == (60_000, 40_000 * 50)
+
+
 def test_sections_are_complete_samples_of_bounded_length(turns_of):
     sections = format_sections(turns_of([(1, n, "assistant", str(n)) for n in range(5)]), turns_per_section=2)
     read = sections.select("section", trained_text(F.col("text"), F.col("loss_spans")))
