@@ -6,6 +6,7 @@ import pickle
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import TypeVar
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -102,11 +104,21 @@ def summarize(
     fan_in: int = 8,
 ) -> Summary:
     """Merge one fixed-size summary per partition in a tree, so that no process receives many of them."""
-    made = map_partitions(rows, lambda batches: [{"summary": [pickle.dumps(of_partition(batches))]}], "summary binary")
-    summaries = made.rdd.map(lambda row: pickle.loads(row.summary))
-    if not summaries.getNumPartitions():
-        return of_partition(iter(()))
-    return summaries.treeReduce(merge, max(1, math.ceil(math.log(summaries.getNumPartitions(), fan_in))))
+
+    def each_partition(table: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Summary]) -> DataFrame:
+        return map_partitions(table, lambda batches: [{"summary": [pickle.dumps(work(batches))]}], "summary binary")
+
+    def merged(batches: Iterable[pa.RecordBatch]) -> Summary:
+        summaries = (pickle.loads(cell.as_py()) for batch in batches for cell in batch["summary"])
+        return reduce(merge, summaries, of_partition(iter(())))
+
+    level = each_partition(rows, of_partition)
+    width = level.rdd.getNumPartitions()
+    while width > 1:
+        width = math.ceil(width / fan_in)
+        parents = level.withColumn("parent", F.spark_partition_id() % width)
+        level = each_partition(parents.repartitionById(width, "parent"), merged)
+    return merged(level.toArrow().to_batches())
 
 
 @contextmanager
