@@ -73,9 +73,8 @@ def contamination(
     """
     texts = text_bytes(docs, text_key())
     found = union_all(_search(texts, _Items.of(part, window)) for part in _parts(benchmark, max_benchmark_bytes))
-    merged = found.groupBy("doc_id", "text_key", "n_words").agg(
-        *(F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in ("item_ids", "matches"))
-    )
+    united = (F.array_distinct(F.flatten(F.collect_set(name))) for name in ("item_ids", "matches"))
+    merged = found.groupBy("doc_id", "text_key", "n_words").agg(*map(F.sort_array, united)).toDF(*found.columns)
     lengths = F.transform("matches", lambda match: match["end"] - match["start"])
     n_hit, n_words = F.col("n_hit"), F.col("n_words")
     return merged.withColumns(

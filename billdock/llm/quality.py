@@ -72,7 +72,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EX
     return QualityModel(weights, bias, float((good.sum() + 1) / (len(good) + 2)))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, host: Column, path: Column, min_score: float = 0.5) -> DataFrame:
+def score_quality(
+    docs: DataFrame, model: QualityModel, host: Column, path: Column, min_score: float = 0.5
+) -> DataFrame:
     """`(doc_id, text_key, text_score, host_score, path_score, score, kept)` for every row, whatever its id.
 
     The scores are chances of being good: by the text alone, by the other documents of its host, by those of its

@@ -58,12 +58,13 @@ def _able_to_link(sets: DataFrame, threshold: Fraction) -> DataFrame:
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             own = ShingleSets.of_cells(batch["shingles"])
-            yield {"node": batch["node"], "group": batch["group"], "all": lists(own.elements.view(np.int64), own.bounds)}
+            shingles = lists(own.elements.view(np.int64), own.bounds)
+            yield {"node": batch["node"], "group": batch["group"], "shingles": shingles}
 
-    held = map_partitions(sets, listed, "node long, group long, all array<long>")
-    held = held.select("node", "group", F.explode("all").alias("shingle"))
+    held = map_partitions(sets, listed, "node long, group long, shingles array<long>")
+    held = held.select("node", "group", F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("is_shared")).where("is_shared")
-    counts = lookup(held.drop("group"), shared, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("n_shared"))
+    counts = lookup(held.drop("group"), shared, "shingle", "left_semi").groupBy("node").count().toDF("node", "n_shared")
     sizes = sets.groupBy("node", "group").agg(F.min("size").alias("size"))
     n_shared = F.col("n_shared")
     return sizes.join(counts, "node").where(are_similar(n_shared, F.col("size"), n_shared, threshold))

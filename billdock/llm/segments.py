@@ -35,7 +35,8 @@ class Segments:
         starts, sizes = cuts[:-1], np.diff(cuts)
         inside = starts < last_windows[np.searchsorted(texts.bounds, starts, "right") - 1]
         starts, sizes = starts[inside], sizes[inside]
-        return cls(texts.data, window, starts, sizes, anchors[np.searchsorted(moves, starts, "right") - 1], anchor_bytes)
+        anchors = anchors[np.searchsorted(moves, starts, "right") - 1]
+        return cls(texts.data, window, starts, sizes, anchors, anchor_bytes)
 
     def take(self, chosen: np.ndarray) -> "Segments":
         parts = self.starts[chosen], self.n_windows[chosen], self.anchors[chosen]

@@ -54,7 +54,8 @@ def test_scores_depend_neither_on_held_out_labels_nor_on_partitioning(spark, sam
 @pytest.mark.parametrize("texts", [[], ["some text", None]])
 def test_without_labels_nothing_is_toxic_and_everything_is_kept(spark, texts):
     docs, labels = numbered(spark, texts), spark.createDataFrame([], "doc_id long, quality int")
-    assert by_id(score_toxicity(docs, train_toxicity(docs, labels, 0.1)), "score") == pytest.approx([0] * len(texts), abs=1e-6)
+    toxicity = score_toxicity(docs, train_toxicity(docs, labels, 0.1))
+    assert by_id(toxicity, "score") == pytest.approx([0] * len(texts), abs=1e-6)
     assert by_id(drop_low_quality(docs, train_quality(docs, labels), F.lit(None), F.lit(None)), "text") == texts
 
 
@@ -77,7 +78,8 @@ def test_odd_rows_are_scored_and_keep_their_columns(spark, sample_dir):
 
 def test_large_sites_earn_their_own_standing_and_sparse_ones_are_shrunk(spark):
     sites = {("good", "a"): [1.0] * 60, ("good", "b"): [1.0] * 60, ("good", "spam"): [0.0] * 20}
-    sites |= {("bad", "a"): [0.0] * 60, ("bad", "b"): [0.0] * 60, ("good", "new"): [], ("bad", "new"): [], ("new", "a"): []}
+    sites |= {("bad", "a"): [0.0] * 60, ("bad", "b"): [0.0] * 60}
+    sites |= {("good", "new"): [], ("bad", "new"): [], ("new", "a"): []}
     rows = [(*site, score) for site, scores in sites.items() for score in [*scores, 0.5]]
     scored = with_site_scores(spark.createDataFrame(rows, "host string, path string, text_score double"))
     standing = {(row.host, row.path): row.path_score for row in scored.where("text_score = 0.5").collect()}

@@ -37,7 +37,8 @@ def test_dropping_keeps_the_same_rows_with_all_their_columns(spark):
 
 def test_repeated_rows_and_missing_ids(spark):
     docs = frame(spark, [(5, "x"), (5, "x"), (None, "x"), (None, "y")])
-    assert by_id(exact_duplicates(docs), "keep_id", "group_size", "kept") == [(5, 3, True), (5, 3, False), (None, 1, True)]
+    groups = by_id(exact_duplicates(docs), "keep_id", "group_size", "kept")
+    assert groups == [(5, 3, True), (5, 3, False), (None, 1, True)]
     assert by_id(drop_exact_duplicates(docs), "text") == ["x", "y"]
 
 
