@@ -87,7 +87,8 @@ def test_a_reload_shows_each_kind_of_change(spark, tables_of):
 def test_a_later_quarter_finds_the_bills_and_providers_of_the_first(spark, tables_of):
     # The amount "x" is unreadable on purpose.
     first = delivery(record(), record(allowed="5"), record(charges="x"), arrived_at=datetime(2024, 3, 31, 23, 59))
-    second = delivery(record(), record(bill_number="B2", claim_number="C2"), arrived_at=datetime(2024, 7, 1), first_id=9)
+    unmatched = record(bill_number="B2", claim_number="C2")
+    second = delivery(record(), unmatched, arrived_at=datetime(2024, 7, 1), first_id=9)
     data_dir = tables_of(claims=[claim(1, "C1")], extract_records=first + second)
     assert sorted(plans.successive_imports(spark, data_dir).collect()) == [
         (-26, date(2024, 7, 1), 2, 0, 0, 0, 1, 1, 0, 0, 0),
