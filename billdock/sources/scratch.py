@@ -5,6 +5,7 @@ true size, so Spark broadcasts it only when it really is small.
 """
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -60,6 +61,19 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return _written(spark, rows, scratch_path(spark))
 
 
+def materialize_bucketed(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """Like `materialize`, for a table that joins on `key` then need not shuffle.
+
+    Spark keeps bucketing only in its catalog, so the table is registered there just long enough to be opened.
+    """
+    spark, name = rows.sparkSession, f"billdock_{uuid.uuid4().hex}"
+    rows.write.bucketBy(n_buckets, key).saveAsTable(name, format="parquet", path=scratch_path(spark))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def result_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what `steps` returns, and free the scratch tables that it made on the way."""
     path = scratch_path(spark)
