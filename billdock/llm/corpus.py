@@ -43,7 +43,10 @@ def counted_side(keys: DataFrame) -> DataFrame:
 
 def bounded_examples(docs: DataFrame, labelled: DataFrame, max_examples: int) -> DataFrame:
     """The `text_bytes` of up to `max_examples` rows of `labelled`, chosen by a hash of their `doc_id`."""
-    chosen = labelled.orderBy(F.xxhash64("doc_id"), *labelled.columns).limit(max_examples).distinct()
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Without this filter, every task would send its own `max_examples` rows to the one that picks the lowest.
+    likely = labelled.where(draw * labelled.count() <= 2 * max_examples + 100)
+    chosen = likely.orderBy(draw, *labelled.columns).limit(max_examples).distinct()
     return text_bytes(docs).join(counted_side(chosen), "doc_id")
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from billdock.llm import queries
-from billdock.llm.corpus import read_corpus_table
+from billdock.llm.corpus import bounded_examples, read_corpus_table
 from billdock.llm.quality import drop_low_quality, score_quality, train_quality, url_site, with_site_scores
 from billdock.llm.toxicity import risk_gradient, score_toxicity, train_toxicity
 from tests.llm.documents import ODD_TEXTS, by_id, frame, numbered, random_words
@@ -36,6 +36,11 @@ def test_toxic_text_among_the_unlabelled_is_not_taken_for_clean(spark):
     assert flagged.tolist() == ["grumph" in (text or "").lower() for _, text in rows]
 
 
+def test_the_examples_are_bounded_and_the_same_under_any_partitioning(spark):
+    chosen = [bounded_examples(numbered(spark, ["text"] * 900, n), spark.range(900).toDF("doc_id"), 20) for n in (1, 4)]
+    assert len(by_id(chosen[0], "doc_id")) == 20 and by_id(chosen[0], "doc_id") == by_id(chosen[1], "doc_id")
+
+
 def test_a_negative_estimate_of_the_clean_risk_is_pushed_back_up():
     toxic, unlabelled = np.array([0.5, 0.0]), np.array([0.0, 1.0])
     assert np.sign(risk_gradient(np.array([0.0, 0.0]), toxic, unlabelled)).tolist() == [-1, 1]
