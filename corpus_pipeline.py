@@ -5,6 +5,7 @@ and `benchmark` lie. All but the last return their input's columns unchanged. Nu
 operators in `billdock.llm` say what becomes of other odd rows.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from billdock.llm.exact_duplicates import drop_exact_duplicates
 from billdock.llm.near_duplicates import drop_near_duplicates
 from billdock.llm.quality import drop_low_quality, train_quality
 from billdock.llm.queries import BYTE_RANKS
+from billdock.session import build_session
 from billdock.sources.scratch import result_of
 
 
@@ -67,3 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return docs
 
     return result_of(spark, all_stages)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
