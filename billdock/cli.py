@@ -131,7 +131,7 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on a landing folder, until it has caught up or, with --every, for good."""
-    records = landing.read_landed(spark, args.landing)
+    records = landing.read_landed(spark, args.landing, args.max_bytes)
     writer = STREAMS[args.job](records, Warehouse(spark, args.warehouse), _settings(spark, args))
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
@@ -258,6 +258,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "warehouse", "landing", parents=[scope, batch])
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--batch-id", default=ImportSettings.batch_id, type=int, help="for the bills job")
+    stream.add_argument("--max-bytes", type=int, help="work off a backlog in micro-batches of about this size")
     stream.add_argument("--every", help="keep running, and look for deliveries this often, such as '10 minutes'")
 
     queries = named_queries()

@@ -13,13 +13,15 @@ from billdock.plans import bills
 from billdock.plans.batches import register_batch
 from billdock.plans.claims import with_claim_id
 from billdock.plans.division import BILL_TABLES, append_to_bills
-from billdock.plans.staging import ParsedExtract, parsed_records, store_parsed
+from billdock.plans.staging import STAGED_COLUMNS, ParsedExtract, parsed_records, store_parsed
 from billdock.settings import ClaimScope, ImportSettings
 from billdock.sources.scratch import materialize
 from billdock.sources.warehouse import Transaction, Warehouse
+from billdock.streaming.landing import DELIVERY, incomplete_deliveries
 from billdock.streaming.sink import append_by_bill, commit_each_increment, rows_of_bills
 
 _NEXT_IDS = "next bill and line ids"
+_WAITING = "waiting_records"
 
 
 def ingest_details(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -49,16 +51,16 @@ def import_bills(
 ) -> DataStreamWriter:
     """Load each bill once, from the first file that offers it, and log that file in `bill_sources`.
 
-    Files must land whole and in order. Each is judged alone, so it makes no difference how many of them
-    a micro-batch holds. The next free ids are committed with the data, and looked for in the tables only
-    after some other job has changed them.
+    Files must land in order, each within one delivery, and are loaded once all of that is there. Each is judged
+    alone, so it makes no difference how many of them a micro-batch holds. The next free ids are committed with
+    the data, and looked for in the tables only after some other job has changed them.
     """
 
     def apply(txn: Transaction, rows: DataFrame) -> None:
         txn.create_if_absent(*BILL_TABLES)
         extract, (first_bill_id, first_line_id), _ = together(
             txn.spark,
-            lambda: ParsedExtract(materialize(rows, txn.spark)),
+            lambda: ParsedExtract(_whole_deliveries(txn, materialize(rows, txn.spark))),
             lambda: txn.recall(_NEXT_IDS, BILL_TABLES) or _free_ids(txn),
             lambda: register_batch(txn, settings),
         )
@@ -79,7 +81,7 @@ def import_bills(
         )
         txn.remember(_NEXT_IDS, [min(first_bill_id, next_bill_id), max(first_line_id, next_line_id)], BILL_TABLES)
 
-    parsed = parsed_records(records, implied_decimals=settings.implied_decimals)
+    parsed = parsed_records(records, (*STAGED_COLUMNS, DELIVERY), settings.implied_decimals)
     return commit_each_increment(parsed, warehouse, "bills", apply)
 
 
@@ -97,5 +99,15 @@ def first_offers(extract: ParsedExtract, claims: DataFrame, scope: ClaimScope) -
     return headers.join(first.select("bill_number", "first.file_name", "first.claim_id"), offer)
 
 
+def _whole_deliveries(txn: Transaction, arrived: DataFrame) -> DataFrame:
+    """The records of the deliveries that are complete by now. The others wait in a table for their rest."""
+    has_waited = _WAITING in txn.table_names
+    rows = arrived.unionByName(txn.table(_WAITING)) if has_waited else arrived
+    incomplete = incomplete_deliveries(rows)
+    if incomplete or has_waited:
+        txn.replace(_WAITING, rows.where(F.col(DELIVERY).isin(incomplete)))
+    return rows.where(~F.col(DELIVERY).isin(incomplete))
+
+
 def _free_ids(txn: Transaction) -> list[int]:
     return together(txn.spark, lambda: bills.next_unused_bill_id(txn), lambda: next_id_above(txn.table("bill_lines")))

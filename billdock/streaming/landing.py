@@ -1,16 +1,34 @@
-"""The landing folder, where deliveries of `extract_records` appear for the streams to pick up."""
+"""The landing folder, where deliveries of `extract_records` appear for the streams to pick up.
+
+A delivery is a folder whose name says how many records it has. Where a rename is not atomic, as on an object
+store, a job can thus tell a delivery that is still appearing from a complete one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billdock.schemas import columns_of, ddl_of
 from billdock.sources import filesystem
 
+DELIVERY = "delivery"
 _SCHEMA = ddl_of("extract_records")
+_SIZE_MARK = "-records-"
+
+
+def read_landed(spark: SparkSession, landing: str, max_bytes: int | None = None) -> DataFrame:
+    """The records in a landing folder as a stream, each with the name of its `DELIVERY`.
+
+    With `max_bytes`, a backlog is worked off in micro-batches of about that much Parquet data.
+    """
+    reader = spark.readStream.schema(_SCHEMA).options(**({"maxBytesPerTrigger": max_bytes} if max_bytes else {}))
+    records = reader.parquet(landing, recursiveFileLookup=True)
+    return records.withColumn(DELIVERY, F.element_at(F.split("_metadata.file_path", "/"), -2))
 
 
-def read_landed(spark: SparkSession, landing: str) -> DataFrame:
-    """The records in a landing folder as a stream. A delivery is never split between micro-batches."""
-    return spark.readStream.schema(_SCHEMA).parquet(landing, recursiveFileLookup=True)
+def incomplete_deliveries(records: DataFrame) -> list[str]:
+    """The deliveries that have more records than these."""
+    announced = F.regexp_extract(DELIVERY, rf"{_SIZE_MARK}([0-9]+)\z", 1).try_cast("bigint")
+    return [name for name, _ in records.groupBy(DELIVERY).count().where(F.col("count") < announced).collect()]
 
 
 def landed_so_far(spark: SparkSession, landing: str) -> DataFrame:
@@ -25,8 +43,9 @@ def incoming_path(landing: str) -> str:
 
 
 def release(spark: SparkSession, incoming: str, landing: str) -> None:
-    """Make a finished folder of records visible to the streams, all at once."""
-    filesystem.move(spark, incoming, filesystem.unique_child(landing))
+    """Make a finished folder of records visible to the streams."""
+    n_records = spark.read.schema(_SCHEMA).parquet(incoming).count()
+    filesystem.move(spark, incoming, f"{filesystem.unique_child(landing)}{_SIZE_MARK}{n_records}")
 
 
 def land(records: DataFrame, landing: str) -> None:

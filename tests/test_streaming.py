@@ -163,3 +163,13 @@ def test_free_ids_are_looked_for_only_after_another_job_changed_the_tables(spark
         txn.append("bill_lines", table(spark, "bill_lines", [{"id": 50, "claim_bill_id": -7}]))
     tables = feed(ingest.import_bills, delivery(record(bill_number="B3"), first_id=3))
     assert values(tables.table("bill_lines"), "id", "claim_bill_id") == [(1, -1), (2, -2), (50, -7), (51, -8)]
+
+
+def test_a_bill_waits_until_its_whole_delivery_has_been_read(spark, warehouse, tmp_path):
+    lines = delivery(record(), record(bill_sequence_id="2"))
+    landing.land(table(spark, "extract_records", lines).repartitionByRange(2, "record_id"), str(tmp_path))
+    one_file_at_a_time = landing.read_landed(spark, str(tmp_path), max_bytes=1)
+    ingest.import_bills(one_file_at_a_time, warehouse).trigger(availableNow=True).start().awaitTermination()
+    assert warehouse.snapshot().last_increment("bills") == 1
+    assert values(warehouse.table("bills"), "total_charges") == [200]
+    assert warehouse.table("waiting_records").isEmpty()
