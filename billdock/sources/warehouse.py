@@ -62,7 +62,7 @@ class Snapshot:
     def with_storage(self, name: str) -> DataFrame:
         """A table with the columns by which it is divided, and with each row's file as `FILE_COLUMN`."""
         entry = self._entry(name)
-        return self._scan(entry, entry["folders"])
+        return self._scan(entry, entry["folders"], with_files=True)
 
     def divided_by(self, name: str) -> list[str]:
         return list(self._entry(name).get("division", ()))
@@ -104,7 +104,7 @@ class Snapshot:
         entry = self._entry(name)
         return self._scan(entry, labels).selectExpr(*_types(entry["schema"]))
 
-    def _scan(self, entry: dict, labels: Container[str]) -> DataFrame:
+    def _scan(self, entry: dict, labels: Container[str], with_files: bool = False) -> DataFrame:
         division = entry.get("division", {})
         folders = {label: folder for label, folder in entry["folders"].items() if label in labels}
         # Spark cannot scan a partitioned folder, as an attached one may be, together with any other.
@@ -113,9 +113,10 @@ class Snapshot:
             scans.append(list(folders.values()))
         types = _types(entry["schema"]) | division
         reader = self.spark.read.schema(", ".join(map(" ".join, types.items())))
-        columns = [*types, f"_metadata.file_path AS {FILE_COLUMN}"]
+        retired = entry.get("retired")
+        columns = [*types, f"_metadata.file_path AS {FILE_COLUMN}"] if with_files or retired else list(types)
         rows = union_all(reader.parquet(*paths).selectExpr(*columns) for paths in scans)
-        return rows.where(~_stored_in(entry["retired"])) if entry.get("retired") else rows
+        return rows.where(~_stored_in(retired)) if retired else rows
 
 
 class Transaction(Snapshot):
