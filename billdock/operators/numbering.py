@@ -4,13 +4,15 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billdock.operators.joins import lookup, sized_side, union_all
 from billdock.sources.scratch import materialize
 
 _LEAST_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+_IDS_PER_RUN = 2**12
+_BUCKETS = 2**16
 
 
 def next_id_above(rows: DataFrame, column: str = "id") -> int:
@@ -34,7 +36,20 @@ def number_rows(rows: DataFrame, name: str, *, order: Sequence[str] = (), first:
     tasks = (rows.orderBy(*order) if order else rows).withColumn("_task", F.spark_partition_id())
     # Places are written down before any id is derived from them, so a retried task cannot move the ids.
     placed = materialize(_with_places(tasks))
-    return _numbered(placed, name, ["_task"], first, step).drop("_task")
+    return _numbered(placed, _measured(placed, ["_task"]), name, first, step).drop("_task")
+
+
+def renumber(rows: DataFrame, name: str, first: int) -> DataFrame:
+    """Replace ids that are seldom repeated by consecutive ones from `first` on, without a scratch copy.
+
+    Runs of old ids are dealt over a fixed number of buckets. Counting these takes a narrow pass of its own, so
+    `rows` must come out the same each time they are computed.
+    """
+    run = F.floor(F.coalesce(name, F.lit(0)) / _IDS_PER_RUN)
+    dealt = rows.withColumn("_bucket", F.pmod(run, _BUCKETS))
+    buckets = dealt.groupBy("_bucket").agg(F.lit(1).alias("_start"), F.count("*").alias("_size"))
+    placed = dealt.withColumn("_place", F.row_number().over(Window.partitionBy("_bucket").orderBy(name)))
+    return _numbered(placed, buckets, name, first, 1).drop("_bucket")
 
 
 def number_splits(rows: DataFrame, name: str, split: Sequence[str], *, first: int = 1) -> DataFrame:
@@ -43,7 +58,8 @@ def number_splits(rows: DataFrame, name: str, split: Sequence[str], *, first: in
     The files are read twice instead of copied: now to count, and again when the result is used. Both must happen
     within `steady_splits`.
     """
-    return _numbered(_with_places(rows), name, split, first, 1)
+    placed = _with_places(rows)
+    return _numbered(placed, _measured(placed, split), name, first, 1)
 
 
 @contextmanager
@@ -72,12 +88,16 @@ def _with_places(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_place", F.monotonically_increasing_id())
 
 
-def _numbered(placed: DataFrame, name: str, block: Sequence[str], first: int, step: int) -> DataFrame:
+def _measured(placed: DataFrame, block: Sequence[str]) -> DataFrame:
+    return placed.groupBy(*block).agg(F.min("_place").alias("_start"), F.count("*").alias("_size"))
+
+
+def _numbered(placed: DataFrame, measured: DataFrame, name: str, first: int, step: int) -> DataFrame:
     """Close the gaps between blocks, within which `_place` rises by one. One count per block leaves the executors."""
-    blocks = placed.groupBy(*block).agg(F.min("_place").alias("_start"), F.count("*").alias("_size")).toArrow()
-    blocks = blocks.sort_by([(column, "ascending") for column in block])
+    block = measured.drop("_start", "_size").columns
+    blocks = measured.toArrow().sort_by([(column, "ascending") for column in block])
     sizes, starts = blocks["_size"].to_numpy(), blocks["_start"].to_numpy()
-    shifts = blocks.select(list(block)).append_column("_shift", pa.array(sizes.cumsum() - sizes - starts))
-    shifted = placed.join(sized_side(placed.sparkSession.createDataFrame(shifts), shifts.nbytes), list(block))
+    shifts = blocks.select(block).append_column("_shift", pa.array(sizes.cumsum() - sizes - starts))
+    shifted = placed.join(sized_side(placed.sparkSession.createDataFrame(shifts), shifts.nbytes), block)
     number = (F.col("_place") + F.col("_shift")) * step + first
-    return shifted.selectExpr(*placed.columns, "_shift").withColumn(name, number).drop("_place", "_shift")
+    return shifted.select(*placed.columns, "_shift").withColumn(name, number).drop("_place", "_shift")

@@ -7,10 +7,10 @@ from billdock.extract.fields import TARGET_WIDTHS
 from billdock.functions.numbers import parse_money, parse_number, sum_money
 from billdock.functions.text import cut, spaced
 from billdock.operators.joins import lookup, not_in
-from billdock.operators.numbering import next_id_above, next_negative_id, number_rows
+from billdock.operators.numbering import next_id_above, next_negative_id, renumber
 from billdock.operators.pruning import near_keys
 from billdock.plans.division import append_to_bills
-from billdock.schemas import BILL_CHILDREN, columns_of, map_to_table
+from billdock.schemas import BILL_CHILDREN, map_to_table
 from billdock.settings import ImportSettings
 from billdock.sources.warehouse import Snapshot, Transaction
 
@@ -103,11 +103,12 @@ def headers_of(matched: DataFrame, bills: DataFrame) -> DataFrame:
 
 
 def as_bill_lines(details: DataFrame) -> DataFrame:
-    """Staged lines that carry a `claim_bill_id` and an `icd9_1`, as rows of `bill_lines` without ids."""
+    """Staged lines that carry a `claim_bill_id` and an `icd9_1`, as rows of `bill_lines` under their records' ids."""
     before_discount = parse_money("allowed") + parse_money("ppo_discount")
-    lines = map_to_table(
+    return map_to_table(
         details,
         "bill_lines",
+        id="record_id",
         control_number=F.concat("bill_number", "bill_sequence_id"),
         claim_bill_id="claim_bill_id",
         line_sequence_no=parse_number("bill_sequence_id"),
@@ -125,14 +126,12 @@ def as_bill_lines(details: DataFrame) -> DataFrame:
         icd9_1="icd9_1",
         ppo_discount=parse_money("ppo_discount"),
     )
-    return lines.drop("id")
 
 
 def append_lines(txn: Transaction, lines: DataFrame, first_id: int | None = None) -> DataFrame:
-    """Append lines under fresh, consecutive ids. They are numbered where they lie, without a shuffle."""
-    by_bill = lines.sortWithinPartitions(F.desc("claim_bill_id"), "line_sequence_no")
-    numbered = number_rows(by_bill, "id", first=first_id or next_id_above(txn.table("bill_lines")))
-    return append_to_bills(txn, "bill_lines", numbered.select(*columns_of("bill_lines")))
+    """Append lines under fresh, consecutive ids."""
+    numbered = renumber(lines, "id", first_id or next_id_above(txn.table("bill_lines")))
+    return append_to_bills(txn, "bill_lines", numbered)
 
 
 def load_lines(

@@ -14,7 +14,7 @@ from billdock.operators.concurrency import together
 from billdock.operators.edit_distance import candidate_pairs, within_edits
 from billdock.operators.fixed_width import Span, with_slices
 from billdock.operators.joins import not_in, only_in
-from billdock.operators.numbering import next_id_above, next_negative_id, number_rows, offset_in_group
+from billdock.operators.numbering import next_id_above, next_negative_id, number_rows, offset_in_group, renumber
 from billdock.operators.quantiles import exact_quantiles
 from tests.builders import frame, values
 
@@ -53,6 +53,13 @@ def test_unordered_ids_are_consecutive_and_stay_with_their_rows(spark):
     assert values(numbered, "key", "id") == values(numbered.repartition(3), "key", "id")
 
 
+def test_sparse_repeated_and_missing_ids_are_replaced_by_consecutive_ones(spark):
+    old = [None, 7, 7, -(2**62), 2**62, *range(0, 90_000, 300)]
+    renumbered = renumber(frame(spark, id=old, row=list(range(len(old)))).repartition(5), "id", first=10)
+    assert values(renumbered, "id") == list(range(10, 10 + len(old)))
+    assert values(renumbered, "row") == list(range(len(old)))
+
+
 def test_ids_survive_tasks_that_fail_midway_and_come_back_in_another_order(spark):
     def unreliable(batches):
         first_attempt = TaskContext.get().attemptNumber() == 0
