@@ -291,14 +291,13 @@ def batch_store_migration(
 ) -> DataFrame:
     """Divide the bill tables by batch, rescale and purge some batches, and show whose files that touched."""
     warehouse = Warehouse.copy_of(spark, data_dir)
-    with warehouse.transaction() as txn:
-        division.divide_by_batch(txn)
-    moved = warehouse.snapshot()
-    with warehouse.transaction() as txn:
-        corrections.rescale_units(txn, rescaled_ids, divisor)
-        batches.purge_batch(txn, purged_id)
+    with warehouse.transaction() as moved:
+        division.divide_by_batch(moved)
+    with warehouse.transaction() as corrected:
+        corrections.rescale_units(corrected, rescaled_ids, divisor)
+        batches.purge_batch(corrected, purged_id)
 
-    moments = {"before": moved, "after": warehouse.snapshot()}
+    moments = {"before": moved, "after": corrected}
     rows = union_all(
         tables.with_storage(name).select(
             F.lit(name).alias("table_name"),

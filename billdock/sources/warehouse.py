@@ -14,6 +14,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Callable, Container, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +49,8 @@ class Snapshot:
         self.root = root
         self.version = version
         self.manifest = manifest
+        # Folders never change, so each is listed once.
+        self._open = cache(lambda schema, *folders: spark.read.schema(schema).parquet(*folders))
 
     @property
     def table_names(self) -> list[str]:
@@ -112,10 +115,10 @@ class Snapshot:
         if folders or not scans:
             scans.append(list(folders.values()))
         types = _types(entry["schema"]) | division
-        reader = self.spark.read.schema(", ".join(map(" ".join, types.items())))
+        schema = ", ".join(map(" ".join, types.items()))
         retired = entry.get("retired")
         columns = [*types, f"_metadata.file_path AS {FILE_COLUMN}"] if with_files or retired else list(types)
-        rows = union_all(reader.parquet(*paths).selectExpr(*columns) for paths in scans)
+        rows = union_all(self._open(schema, *paths).selectExpr(*columns) for paths in scans)
         return rows.where(~_stored_in(retired)) if retired else rows
 
 
