@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billdock.llm.arrays import begins_run, bounds_of, distinct, from_binary, lists, to_binary
+from billdock.llm.arrays import begins_run, bounds_of, distinct, from_binary, lists
 from billdock.llm.corpus import text_bytes
 from billdock.llm.rank_queue import RankQueue
 from billdock.llm.tasks import Columns, map_blocks, map_partitions
@@ -75,8 +75,7 @@ class BytePairCodec:
         tokens = self.tokens.take(ids.flatten())
         if tokens.null_count:
             raise IndexError("An id is null or not in the vocabulary.")
-        data, bounds = from_binary(tokens, np.uint8)
-        return to_binary(data, bounds[bounds_of(ids.value_lengths().fill_null(0).to_numpy())])
+        return pc.binary_join(lists(tokens, bounds_of(ids.value_lengths().fill_null(0).to_numpy())), b"")
 
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec, round_trip: bool = False) -> DataFrame:
@@ -127,7 +126,7 @@ class _Merger:
         is_whole = np.repeat(whole != NONE, np.diff(self.bounds))
         self.ids[:-1][is_whole] = NONE
         self.ids[self.bounds[:-1][whole != NONE]] = whole[whole != NONE]
-        for positions in np.array_split(np.flatnonzero(~is_whole), len(is_whole) // 2**18 + 1):
+        for positions in np.array_split(np.flatnonzero(~is_whole).astype(np.int32), len(is_whole) // 2**18 + 1):
             self._enqueue(positions)
         while self.queue:
             rank, positions = self.queue.pop()

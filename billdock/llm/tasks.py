@@ -26,6 +26,9 @@ from billdock.sources.scratch import lasting_path
 
 BLOCK_BYTES = 2**20
 BLOCK_ROWS = 10_000
+# A batch is held by the JVM and by Python at once, so it should be little more than a task works on at a time.
+BATCH_BYTES = 4_000_000
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = dict[str, object]
@@ -34,8 +37,10 @@ Summary = TypeVar("Summary")
 _supplied_contexts: WeakSet = WeakSet()
 
 
-def supply_package(spark: SparkSession) -> None:
-    """Make this library importable on the executors, present and future, through the shared folder."""
+def prepare_session(spark: SparkSession) -> None:
+    """Limit Arrow batches unless the session does, and send this library to the executors, present and future."""
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
     if spark.sparkContext in _supplied_contexts:
         return
     content = io.BytesIO()
@@ -60,14 +65,21 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Like `mapInArrow`, for work that yields its columns by name, as lists, numpy or Arrow arrays."""
-    supply_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     types = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (pa.record_batch(made, schema=types) for made in work(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for made in work(batches):
+            yield pa.record_batch(made, schema=types)
+            # Arrow and numpy allocate apart. If Arrow kept what it has freed, their peaks would add up.
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Like `applyInArrow`. The caller sees to it that each group is of bounded size."""
-    supply_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     types = to_arrow_schema(StructType.fromDDL(schema))
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(work(group), schema=types), schema)
 

@@ -54,8 +54,9 @@ def test_vocabularies_whose_ranks_follow_no_merge_order(seed):
     assert BytePairCodec(ranks).encode(texts).to_pylist() == reference_encoding(ranks).encode_ordinary_batch(texts)
 
 
-def test_decoding_null_lists_and_unknown_ids():
+def test_empty_texts_null_lists_and_unknown_ids():
     codec = BytePairCodec({bytes([value]): value for value in range(256)})
+    assert codec.decode(codec.encode(["", ""])).to_pylist() == [b"", b""]
     assert codec.decode(pa.array([None, [104, 105], []])).to_pylist() == [b"", b"hi", b""]
     with pytest.raises(IndexError):
         codec.decode(pa.array([[256]]))
