@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from billdock.llm.arrays import GOLDEN, group_sums, mix, owners, pack, unpack
 from billdock.llm.corpus import text_bytes
-from billdock.llm.tallies import Block, map_each_block, numbered_blocks, tally, totals_of, with_tallies
-from billdock.llm.tasks import Columns, freeing_shuffles, map_blocks, map_groups
+from billdock.llm.tallies import Block, joined_by_block, map_each_block, numbered_blocks, tally, totals_of
+from billdock.llm.tasks import Columns, freeing_shuffles, map_groups
 from billdock.llm.texts import NOT_SPACE, Texts
 from billdock.sources.scratch import materialize, result_of
 
@@ -94,14 +94,14 @@ def mixture_weights(probabilities: np.ndarray, counts: np.ndarray) -> np.ndarray
 
 def _scored(texts: DataFrame, order: int, passes: int) -> DataFrame:
     schema = "doc_id array<long>, held_out array<boolean>, tokens binary, n_all long, n_tokens long, n_documents long"
-    blocks = numbered_blocks(map_blocks(texts, _tokenized, schema, BLOCK_BYTES))
+    blocks = numbered_blocks(texts, _tokenized, schema, BLOCK_BYTES)
     n_all, *training_size = (n or 0 for n in blocks.groupBy().sum("n_all", "n_tokens", "n_documents").first())
     model = _Model(order, *training_size)
     tallies = [
         tally(blocks, f"order_{n}", partial(_training_grams, n), n_all, passes if n > 1 else 1)
         for n in range(1, order + 1)
     ]
-    counted = with_tallies(blocks, *tallies)
+    counted = joined_by_block(blocks, *tallies)
     schema = "n_types long, event array<long>, n array<long>"
     deleted = materialize(map_each_block(counted, partial(_deleted_events, model), schema))
     n_types = deleted.agg(F.sum("n_types")).first()[0] or 0

@@ -22,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billdock.llm.arrays import bounds_of, group_sums, owners, pack, ranges, spans, to_binary, unpack
+from billdock.llm.arrays import bounds_of, group_sums, owners, pack, spans, to_binary, unpack
 from billdock.llm.corpus import text_bytes
 from billdock.llm.segments import MIN_WINDOW_BYTES, Segments, anchor_size
 from billdock.llm.suffix_sort import suffix_array
-from billdock.llm.tallies import Block, map_each_block, numbered_blocks, tally, totals_of, with_tallies
-from billdock.llm.tasks import Columns, freeing_shuffles, map_blocks, map_groups, map_partitions
+from billdock.llm.tallies import Block, joined_by_block, map_each_block, numbered_blocks, tally, totals_of
+from billdock.llm.tasks import Columns, freeing_shuffles, map_groups, map_partitions
 from billdock.llm.texts import Texts, octets
 from billdock.operators.joins import union_all
 from billdock.sources.scratch import materialize
@@ -43,7 +43,7 @@ _RESULT = "doc_id long, n_bytes long, removed array<struct<start: bigint, end: b
 
 
 def remove_repeated_spans(
-    docs: DataFrame, min_bytes: int = 100, passes: int = 2, max_segments_per_anchor: int = MAX_SEGMENTS_PER_ANCHOR
+    docs: DataFrame, min_bytes: int = 100, passes: int = 1, max_segments_per_anchor: int = MAX_SEGMENTS_PER_ANCHOR
 ) -> DataFrame:
     """`(doc_id, n_bytes, removed, kept)` for every row: its maximal removed byte ranges, and the bytes left.
 
@@ -57,16 +57,16 @@ def remove_repeated_spans(
     steps = _BlockSteps(min_bytes, max_segments_per_anchor)
     with freeing_shuffles(docs.sparkSession):
         schema = "doc_id array<long>, content binary, n_segments long"
-        blocks = numbered_blocks(map_blocks(text_bytes(docs), steps.segmented, schema, BLOCK_BYTES))
+        blocks = numbered_blocks(text_bytes(docs), steps.segmented, schema, BLOCK_BYTES)
         n_segments = blocks.agg(F.sum("n_segments")).first()[0] or 0
         variants = tally(blocks, "variants", steps.segment_keys, n_segments)
-        anchors = tally(with_tallies(blocks, variants), "anchors", steps.anchor_keys, n_segments)
-        anchored = with_tallies(blocks, anchors)
+        anchors = tally(joined_by_block(blocks, variants), "anchors", steps.anchor_keys, n_segments)
+        anchored = joined_by_block(blocks, anchors)
         windows = tally(anchored, "windows", steps.window_keys, _crowded_windows(anchored, steps))
-        tallied = with_tallies(anchored, variants, windows)
+        tallied = joined_by_block(anchored, variants, windows)
         marked = union_all([_marked_ranges(tallied, steps, number, passes) for number in range(passes)])
     by_block = map_groups(marked, ["block"], _packed_ranges, "block long, marked binary")
-    return map_each_block(anchored.join(by_block, "block", "left"), steps.cut, _RESULT)
+    return map_each_block(joined_by_block(anchored, by_block), steps.cut, _RESULT)
 
 
 @dataclass(frozen=True)
@@ -219,7 +219,8 @@ def _without(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> Columns:
     starts, ends = np.delete(starts, touching + 1), np.delete(ends, touching)
     bounds, n_bytes = np.searchsorted(starts, texts.bounds), np.diff(texts.bounds)
     base = texts.bounds[owners(bounds)]
-    kept = np.delete(np.frombuffer(texts.data, np.uint8), ranges(starts, ends - starts))
+    stretches = np.diff(np.column_stack((starts, ends)).ravel(), prepend=0, append=len(texts.data))
+    kept = np.frombuffer(texts.data, np.uint8)[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     return {
         "n_bytes": n_bytes,
         "removed": spans(starts - base, ends - base, bounds),

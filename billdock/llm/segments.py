@@ -56,7 +56,7 @@ class Segments:
     def firsts_and_copies(self) -> tuple["Segments", "Segments"]:
         """Set apart the segments that equal an earlier one byte for byte."""
         contents, earliest = self.contents(), {}
-        places = zip(contents.starts.tolist(), contents.ends.tolist())
+        places = zip(memoryview(contents.starts), memoryview(contents.ends))
         first = np.fromiter((earliest.setdefault(self.data[at:end], at) == at for at, end in places), bool)
         return self.take(first), self.take(~first)
 

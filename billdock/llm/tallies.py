@@ -2,8 +2,8 @@
 
 This is a grouped sum joined back to its input, for keys as numerous as the corpus has words. Each block adds up
 its own keys first, so even the most frequent key costs one entry per block. Entries travel in binary cells, one
-per block and range of keys, and the totals return in the order asked, without their keys. That takes about ten
-bytes of shuffle per entry, and nothing is broadcast or collected.
+per block and range of keys, and the totals return in the order asked, without their keys. That takes about nine
+bytes of shuffle per entry. Nothing is broadcast or collected, and the blocks, being bucketed, stay where they are.
 """
 
 import math
@@ -16,11 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billdock.llm.arrays import begins_run, from_binary, group_sums, pack, to_binary, unpack
-from billdock.llm.tasks import Columns, map_groups, map_partitions
+from billdock.llm.tasks import Columns, map_blocks, map_groups, map_partitions
 from billdock.operators.joins import union_all
-from billdock.sources.scratch import materialize
+from billdock.sources.scratch import materialize, materialize_bucketed
 
-ENTRIES_PER_RANGE = 2**20
+ENTRIES_PER_RANGE = 2**19
+MAX_BUCKETS = 100_000
+# Counts travel as one byte each. This value says that the count is the next one of a second, short list.
+_LARGE = 255
+_COUNTS = "block long, key_range long, small binary, large binary"
 
 Block = dict[str, object]
 
@@ -32,9 +36,21 @@ class Totals(NamedTuple):
     owned: np.ndarray
 
 
-def numbered_blocks(blocks: DataFrame) -> DataFrame:
-    """Write rows down under a `block` number, which then means the same to every task and every retry."""
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+def numbered_blocks(
+    texts: DataFrame, as_row: Callable[[pa.RecordBatch], Columns], schema: str, max_bytes: int
+) -> DataFrame:
+    """Make one row of each block of documents, and write it down under a `block` number.
+
+    The number's upper half is the block's `home`, by which the table is bucketed. What a block holds depends on
+    the order of rows, so blocks are formed after the shuffle, by the task that writes them. A retry is then safe.
+    """
+    parallelism = texts.sparkSession.sparkContext.defaultParallelism
+    n_buckets = min(max(texts.rdd.getNumPartitions(), parallelism), MAX_BUCKETS)
+    dealt = texts.withColumn("home", F.pmod(F.xxhash64("doc_id", "text"), 2**31)).repartition(n_buckets, "home")
+    schema = f"{schema}, home long"
+    blocks = map_blocks(dealt, lambda rows: as_row(rows) | {"home": rows["home"][:1]}, schema, max_bytes)
+    block = F.col("home") * 2**32 + F.monotonically_increasing_id() % 2**32
+    return materialize_bucketed(blocks.withColumn("block", block), "home", n_buckets)
 
 
 def map_each_block(blocks: DataFrame, work: Callable[[Block], Columns], schema: str) -> DataFrame:
@@ -67,8 +83,8 @@ def tally(
             wanted = _key_range(keys, passes) == number
             return _requests(block["block"], keys[wanted], weights[wanted], ranges_per_pass * passes)
 
-        requests = map_each_block(blocks, ask, "block long, key_range long, keys binary, weights binary")
-        answers = map_groups(requests, ["key_range"], _answers, "block long, key_range long, totals binary")
+        requests = map_each_block(blocks, ask, f"{_COUNTS}, keys binary")
+        answers = map_groups(requests, ["key_range"], _answers, _COUNTS)
         gathered = map_groups(answers, ["block"], _gathered, "block long, totals binary")
         return materialize(gathered).select("block", F.struct(F.lit(number).alias("number"), "totals").alias("part"))
 
@@ -76,9 +92,14 @@ def tally(
     return parts.groupBy("block").agg(F.sort_array(F.collect_list("part"))["totals"].alias(name))
 
 
-def with_tallies(blocks: DataFrame, *tallies: DataFrame) -> DataFrame:
-    for totals in tallies:
-        blocks = blocks.join(totals, "block", "left")
+def joined_by_block(blocks: DataFrame, *per_block: DataFrame) -> DataFrame:
+    """Add the columns of tallies, or of other tables with at most one row per `block`, without moving the blocks."""
+    for table in per_block:
+        other = table.withColumn("for_home", F.shiftright("block", 32)).withColumnRenamed("block", "for_block")
+        # As a second join key, the block number would make Spark shuffle both sides.
+        same_block = F.col("block") - F.col("for_block") == 0
+        blocks = blocks.join(other.hint("merge"), (F.col("home") == F.col("for_home")) & same_block, "left")
+        blocks = blocks.drop("for_home", "for_block")
     return blocks
 
 
@@ -101,6 +122,17 @@ def _run_bounds(sorted_values: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(begins_run(sorted_values)), len(sorted_values))
 
 
+def _to_cells(counts: np.ndarray, bounds: np.ndarray) -> Columns:
+    small, large = np.minimum(counts, _LARGE).astype(np.uint8), np.flatnonzero(counts >= _LARGE)
+    return {"small": to_binary(small, bounds), "large": to_binary(counts[large], np.searchsorted(large, bounds))}
+
+
+def _from_cells(rows: pa.Table) -> np.ndarray:
+    counts = from_binary(rows["small"], np.uint8)[0].astype(np.int64)
+    counts[counts == _LARGE] = from_binary(rows["large"], np.int64)[0]
+    return counts
+
+
 def _requests(block: int, keys: np.ndarray, weights: np.ndarray, n_ranges: int) -> Columns:
     order = np.argsort(keys)
     runs = _run_bounds(keys[order])
@@ -110,8 +142,8 @@ def _requests(block: int, keys: np.ndarray, weights: np.ndarray, n_ranges: int)
     return {
         "block": np.full(len(cells) - 1, block),
         "key_range": key_range[cells[:-1]],
+        **_to_cells(weights, cells),
         "keys": to_binary(keys, cells),
-        "weights": to_binary(weights, cells),
     }
 
 
@@ -121,13 +153,13 @@ def _answers(requests: pa.Table) -> Columns:
     keys, cells = from_binary(requests["keys"], np.uint64)
     order = np.argsort(keys)
     runs = _run_bounds(keys[order])
-    sums = group_sums(from_binary(requests["weights"], np.int64)[0][order], runs)
+    sums = group_sums(_from_cells(requests)[order], runs)
     totals = np.empty(len(keys), np.int64)
     totals[order] = np.repeat(2 * sums, np.diff(runs))
     totals[np.minimum.reduceat(order, runs[:-1])] += 1
-    return {"block": requests["block"], "key_range": requests["key_range"], "totals": to_binary(totals, cells)}
+    return {"block": requests["block"], "key_range": requests["key_range"], **_to_cells(totals, cells)}
 
 
 def _gathered(answers: pa.Table) -> Columns:
-    totals, _ = from_binary(answers.sort_by("key_range")["totals"], np.int64)
+    totals = _from_cells(answers.sort_by("key_range"))
     return {"block": answers["block"][:1], "totals": [pack(totals.astype(np.min_scalar_type(totals.max())))]}

@@ -37,19 +37,19 @@ def patchwork() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize(("width", "crowd"), [(100, 4096), (100, 3), (19, 8)])
-def test_removal_matches_brute_force_also_where_anchors_are_crowded(spark, width, crowd):
+@pytest.mark.parametrize(("width", "passes", "crowd"), [(100, 1, 4096), (100, 2, 3), (19, 1, 8)])
+def test_removal_matches_brute_force_also_where_anchors_are_crowded(spark, width, passes, crowd):
     texts = patchwork()
-    result = remove_repeated_spans(numbered(spark, texts, partitions=5), width, max_segments_per_anchor=crowd)
+    result = remove_repeated_spans(numbered(spark, texts, partitions=5), width, passes, crowd)
     assert by_id(result, "n_bytes", "removed", "kept") == list(brute_force(texts, width))
 
 
 def test_one_of_a_repeated_row_stays_and_rows_without_an_id_come_last(spark):
     text = "".join(map(chr, range(20, 120)))
-    result = remove_repeated_spans(frame(spark, [(None, text), (7, text), (7, text), (8, text[:99])]), passes=1)
+    result = remove_repeated_spans(frame(spark, [(None, text), (7, text), (7, text), (8, text[:99])]))
     first, second, *rest = by_id(result, "kept")
     assert sorted([first, second]) == [b"", text.encode()] and rest == [text[:99].encode(), b""]
 
 
 def test_an_empty_table(spark):
-    assert remove_repeated_spans(frame(spark, []), passes=1).collect() == []
+    assert remove_repeated_spans(frame(spark, [])).collect() == []
