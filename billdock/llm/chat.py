@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billdock.llm.corpus import whole_text
+from billdock.llm.corpus import counted_side, whole_text
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 TURNS_PER_SECTION = 256
@@ -35,16 +35,19 @@ def format_conversations(
     A long conversation is sorted and merged in sections of turn numbers, by many tasks, and only those meet.
     Use `format_sections` where even its text is too long for one row.
     """
-    sections = _sections(turns, trained_roles, turns_per_section)
+    rows = _placed(turns, turns_per_section)
+    extents = rows.groupBy(F.col("conv_id").alias("long_id")).agg((F.min("section") < F.max("section")).alias("long"))
+    long_ids, is_listed = counted_side(extents.where("long")), F.col("conv_id").eqNullSafe(F.col("long_id"))
+    short, long = (_sections(rows.join(long_ids, is_listed, how), trained_roles) for how in ("left_anti", "left_semi"))
     ordered = F.sort_array(F.collect_list(F.struct("section", "piece")))["piece"]
-    return _enclosed(sections.groupBy("conv_id").agg(_merged(ordered).alias("piece")))
+    return _enclosed(short.drop("section").union(long.groupBy("conv_id").agg(_merged(ordered))))
 
 
 def format_sections(
     turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), turns_per_section: int = TURNS_PER_SECTION
 ) -> DataFrame:
     """Like `format_conversations`, with one complete sample per `section` of consecutive turn numbers."""
-    return _enclosed(_sections(turns, trained_roles, turns_per_section))
+    return _enclosed(_sections(_placed(turns, turns_per_section), trained_roles))
 
 
 def parsed_turns(text: Column) -> Column:
@@ -119,15 +122,17 @@ def _piece(first_role: Column, last_role: Column, body: Column, spans: Column) -
     )
 
 
-def _sections(turns: DataFrame, trained_roles: Sequence[str], turns_per_section: int) -> DataFrame:
+def _placed(turns: DataFrame, turns_per_section: int) -> DataFrame:
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
-    rows = turns.select(
+    return turns.select(
         "conv_id",
         F.floor(turn / turns_per_section).alias("section"),
         F.struct(turn.alias("turn"), role.alias("role"), whole_text().alias("text")).alias("turn"),
     )
 
+
+def _sections(rows: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
     def as_piece(row: Column) -> Column:
         body = escaped(row["text"])
         whole = F.array(F.struct(F.lit(0), F.octet_length(body))).cast(_SPANS)
