@@ -13,12 +13,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billdock.llm.arrays import begins_run, bounds_of, distinct, from_binary, lists
 from billdock.llm.corpus import text_bytes
+from billdock.llm.pre_tokens import Splitter
 from billdock.llm.rank_queue import RankQueue
 from billdock.llm.tasks import Columns, map_blocks, map_partitions
 
@@ -33,9 +33,7 @@ class BytePairCodec:
     """A vocabulary whose ids are also its merge ranks. It must have a token for every byte."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.pattern = regex.compile(pattern)
-        if self.pattern.groups:
-            raise ValueError("The split pattern must not have capturing groups.")
+        self.splitter = Splitter(pattern)
         self.n_ids = max(ranks.values()) + 1
         by_id = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array(map(by_id.get, range(self.n_ids)), pa.binary())
@@ -65,7 +63,7 @@ class BytePairCodec:
         return np.where(self._pair_keys[found] == keys, self._pair_ranks[found], NONE)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
-        pieces = [pa.array(self.pattern.findall(text, concurrent=False), pa.binary()) for text in texts]
+        pieces = [pa.array(self.splitter.split(text), pa.binary()) for text in texts]
         numbered = pa.chunked_array(pieces, pa.binary()).combine_chunks().dictionary_encode()
         ids = _Merger(self, numbered.dictionary).run().take(numbered.indices)
         return lists(ids.values, ids.offsets.to_numpy()[bounds_of(np.array([len(each) for each in pieces]))])

@@ -45,6 +45,15 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, name):
     assert by_id(decode_documents(encoded, codec), "decoded") == [(text or "").encode() for text in texts]
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it():
+    characters = [chr(n) for n in range(0x110000) if not 0xD800 <= n < 0xE000]
+    # "'s" is one pre-token after a letter or digit, and two after most other characters.
+    texts = ["'s".join(characters[first : first + 1000]) + "'s" for first in range(0, len(characters), 1000)]
+    ranks = {token: rank for rank, token in enumerate([*(bytes([value]) for value in range(256)), b"'s"])}
+    ids = zip(BytePairCodec(ranks).encode(texts), reference_encoding(ranks).encode_ordinary_batch(texts))
+    assert [n for n, (own, expected) in enumerate(ids) if not np.array_equal(own.values, expected)] == []
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_vocabularies_whose_ranks_follow_no_merge_order(seed):
     rng = random.Random(seed)
