@@ -26,7 +26,7 @@ from billdock.llm.corpus import counted_side, text_bytes, text_key, without_docu
 from billdock.llm.remaining_links import remaining_links
 from billdock.llm.shingles import ShingleSets, are_similar
 from billdock.llm.tasks import Columns, freeing_shuffles, map_blocks, map_partitions
-from billdock.operators.components import with_component
+from billdock.operators.components import links_by_key, with_component
 from billdock.operators.joins import lookup, only_in
 from billdock.sources.scratch import materialize, result_of
 
@@ -94,11 +94,18 @@ def _grouped(texts: DataFrame, similarity: Similarity) -> DataFrame:
     more_links = remaining_links(_open_buckets(members, groups), sets, groups, similarity.threshold)
     components = with_component(groups, "group", more_links, "component").select("node", "component")
 
-    component_id = F.coalesce("component", "node", "doc_id")
-    kept = component_id.eqNullSafe(F.col("doc_id"))
-    return lookup(rows, components, "node").select(
-        "doc_id", "text_key", "n_shingles", component_id.alias("component_id"), kept.alias("kept")
-    )
+    component_id = F.coalesce("component", "node", "doc_id").alias("component_id")
+    grouped = lookup(rows, components, "node").select("doc_id", "text_key", "n_shingles", component_id)
+    return _united_by_id(grouped, sketches).withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
+
+
+def _united_by_id(grouped: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Unite the components that different texts of one `doc_id` have fallen into."""
+    ids = sketches.groupBy("doc_id").agg((F.min("text_key") != F.max("text_key")).alias("is_shared"))
+    if ids.where("is_shared AND doc_id IS NOT NULL").isEmpty():
+        return grouped
+    united = with_component(grouped, "component_id", links_by_key(grouped, "component_id", ["doc_id"]), "united")
+    return united.withColumn("component_id", F.col("united")).select(*grouped.columns)
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:

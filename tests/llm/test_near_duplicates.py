@@ -62,6 +62,16 @@ def test_the_threshold_is_inclusive_and_odd_ids_are_kept(spark):
     assert by_id(kept, "text") == [whole, whole, below, whole]
 
 
+def test_rows_that_share_an_id_are_linked_through_any_of_their_texts(spark):
+    docs = frame(spark, [(1, "a b"), (5, "a b"), (5, "c d"), (5, None), (3, "c d"), (7, "e"), (7, ""), (None, "e")])
+    assert by_id(near_duplicates(docs), "component_id", "kept") == [
+        (1, True),
+        *[(1, False)] * 4,
+        *[(7, True)] * 2,
+        (None, True),
+    ]
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(frame(spark, [])).collect() == []
 
