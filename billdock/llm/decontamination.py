@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billdock.llm.arrays import distinct, lists, owners, ranges, spans
+from billdock.llm.arrays import begins_run, distinct, lists, owners, ranges, spans
 from billdock.llm.corpus import text_bytes, text_key, whole_text, without_documents
 from billdock.llm.suffix_sort import suffix_array
 from billdock.llm.tasks import Columns, map_blocks
@@ -132,7 +132,11 @@ def _matching_ranges(symbols: np.ndarray, order: np.ndarray, items: _Items) -> I
     """Narrow every item suffix's range of the suffix array, word by word, until nothing matches.
 
     Yields `(length, item, low, high)`, by rising length, for the matches that count, just before they shrink.
+    A suffix is given up once the item's previous word precedes all its places: from there on, its matches lie
+    inside those of the suffix before it. So a long passage is followed once, not once from each of its words.
     """
+    before = symbols[order - 1]
+    run_of_before = np.cumsum(begins_run(before))
     active = np.arange(len(items.suffix_start))
     low, high = np.zeros_like(active), np.full_like(active, len(order))
     length = 0
@@ -146,6 +150,9 @@ def _matching_ranges(symbols: np.ndarray, order: np.ndarray, items: _Items) -> I
         high[shrinks] = _first_at_least(later, order, low[shrinks], high[shrinks], wanted[shrinks] + 1)
         matching = low < high
         active, low, high = active[matching], low[matching], high[matching]
+        previous_word = items.symbols[items.suffix_start[active] - 1]
+        begins_match = (before[low] != previous_word) | (run_of_before[low] != run_of_before[high - 1])
+        active, low, high = active[begins_match], low[begins_match], high[begins_match]
         length += 1
 
 

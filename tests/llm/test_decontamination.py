@@ -45,6 +45,13 @@ def test_longest_matches_are_located_and_never_cross_documents(spark, items_of):
     assert by_id(found, "matches", "longest_match") == [([(2, 22), (23, 37)], 20), ([], 0), ([], 0)]
 
 
+def test_a_very_long_item_is_matched_whole_and_in_part(spark, items_of):
+    words = random_words(random.Random(5), 100_000)
+    texts = [" ".join(["x", *words]), " ".join(words[500:60_500])]
+    found = contamination(numbered(spark, texts, partitions=1), items_of([(1, " ".join(words))]))
+    assert by_id(found, "matches") == [[(1, 100_001)], [(0, 60_000)]]
+
+
 def test_documents_go_from_a_twentieth_of_their_words_on_whatever_their_id(spark, items_of):
     at_limit, below = ITEM + " x" * 380, ITEM + " x" * 381
     docs = frame(spark, [(1, at_limit), (1, at_limit), (1, "clean"), (2, below), (None, ITEM), (None, None)])
