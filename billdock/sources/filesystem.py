@@ -54,6 +54,12 @@ def walk(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int]]:
     return files_among(fs.globStatus(path) or ())
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    fs, path = _resolve(spark, folder)
+    return fs.getContentSummary(path).getLength()
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     fs, path = _resolve(spark, file)
     stream = fs.open(path)

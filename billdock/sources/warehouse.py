@@ -172,6 +172,20 @@ class Transaction(Snapshot):
             raise ValueError(f"{name} is kept as one folder per batch.")
         self.replace(name, rows.hint("rebalance", *division), division)
 
+    def merge_recent(self, name: str, merge: Change) -> None:
+        """Replace the latest appends, two or more, by one folder of what `merge` makes of their rows.
+
+        An old folder takes part only once those after it have together reached its size. A row is therefore
+        rewritten about as often as the table doubles, however many appends there are.
+        """
+        folders = self._entry(name)["folders"]
+        sizes = [filesystem.size_of(self.spark, folder) for folder in folders.values()]
+        first = next((n for n, size in enumerate(sizes[:-2]) if size <= sum(sizes[n + 1 :])), -2)
+        recent = list(folders)[first:]
+        self._add(name, merge(self._read(name, recent)))
+        for label in recent:
+            del folders[label]
+
     def rewrite(self, name: str, affected: Change, change: Change) -> None:
         """Update or delete rows: apply `change` to the files in which `affected` finds a row, and to no others.
 

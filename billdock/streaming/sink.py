@@ -11,7 +11,7 @@ from billdock.operators.pruning import near_keys, part_of
 from billdock.sources.scratch import scratch_scope
 from billdock.sources.warehouse import FILE_COLUMN, Change, ConcurrentWriteError, Snapshot, Transaction, Warehouse
 
-# A keyed table is rewritten without its superseded rows once it has this many folders.
+# Once a table has this many folders, the recent ones are merged, without their superseded rows.
 COMPACT_AFTER = 32
 _COMMIT_ATTEMPTS = 5
 _VERSION = "written_after_version"
@@ -55,7 +55,7 @@ def upsert(txn: Transaction, table: str, rows: DataFrame, key: Sequence[str]) ->
     """Let `rows` supersede all earlier rows with their keys. Only the changed keys are written."""
     txn.append(table, rows.withColumn(_VERSION, F.lit(txn.version).cast("bigint")))
     if len(txn.folders(table)) >= COMPACT_AFTER:
-        txn.replace(table, _newest(txn.table(table), key))
+        txn.merge_recent(table, lambda recent: _newest(recent, key))
 
 
 def current_rows(tables: Snapshot, table: str, key: Sequence[str]) -> DataFrame:
@@ -64,7 +64,7 @@ def current_rows(tables: Snapshot, table: str, key: Sequence[str]) -> DataFrame:
 
 
 def append_by_bill(txn: Transaction, table: str, rows: DataFrame, merge: Change = lambda rows: rows) -> DataFrame:
-    """Append to a history that is divided by bill number. `merge` shrinks it whenever it is compacted."""
+    """Append to a history that is divided by bill number. `merge` shrinks the appends that are compacted together."""
 
     def divided(history: DataFrame) -> DataFrame:
         parts = history.withColumn(_PART, part_of("bill_number")).hint("rebalance", _PART)
@@ -72,7 +72,7 @@ def append_by_bill(txn: Transaction, table: str, rows: DataFrame, merge: Change
 
     arrived = txn.append(table, divided(rows), [_PART])
     if len(txn.folders(table)) >= COMPACT_AFTER:
-        txn.replace(table, divided(merge(txn.table(table))), [_PART])
+        txn.merge_recent(table, lambda recent: divided(merge(recent)))
     return arrived
 
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from billdock.sources import filesystem
 from billdock.sources.warehouse import FILE_COLUMN
@@ -131,6 +132,19 @@ def test_compaction_drops_only_superseded_rows(spark, warehouse, monkeypatch):
     assert warehouse.table("keyed").count() == 5
 
 
+def test_compaction_leaves_a_large_old_folder_as_it_is(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sink, "COMPACT_AFTER", 3)
+    for step, n_keys in enumerate([100_000, 3, 2, 1]):
+        with warehouse.transaction() as txn:
+            sink.upsert(txn, "keyed", spark.range(n_keys).withColumn("step", F.lit(step)), ["id"])
+        if not step:
+            (history,) = warehouse.snapshot().folders("keyed")
+    assert warehouse.snapshot().folders("keyed")[:-1] == [history]
+    assert warehouse.table("keyed").count() == 100_003
+    current = sink.current_rows(warehouse.snapshot(), "keyed", ["id"])
+    assert values(current.where("id < 4"), "id", "step") == [(0, 3), (1, 2), (2, 1), (3, 0)]
+
+
 def test_a_late_bill_opens_only_its_own_part_of_a_long_history(feed):
     history = delivery(*(record(bill_number=f"2023{month:02d}01") for month in range(1, 13)))
     stored = feed(bills.track_totals, history).with_storage("line_versions")
