@@ -58,6 +58,11 @@ def claim(claim_id: int, claim_no: str | None, **values: object) -> dict:
     return {"id": claim_id, "claim_no": claim_no, "source_code": "SRC_A", "employer_id": 712} | values
 
 
+def rows_of(columns: str, *rows: tuple) -> list[dict]:
+    """Rows with values for the named columns. Unless `id` is among them, it counts from 1."""
+    return [{"id": n} | dict(zip(columns.split(), row, strict=True)) for n, row in enumerate(rows, 1)]
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows of a declared table. Columns that a row leaves out are null."""
     assert all(row.keys() <= TABLES[name].keys() for row in rows)
