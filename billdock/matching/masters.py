@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from billdock.functions.text import cut, loose_key
 from billdock.matching import practices
+from billdock.matching.candidates import end_pairs, remaining_pairs
 from billdock.matching.clusters import tax_stem
 from billdock.matching.linkage import Weights, learn_weights, log_odds
 from billdock.operators.components import with_component
@@ -40,17 +41,21 @@ def merge_providers(
     """
     rows = materialize(_with_profile(_provider_rows(providers, stage, listings)))
     profiles = rows.where(F.col("row") == F.col("profile")).select("profile", *practices.TRAITS)
+    profiles = materialize(practices.with_chains(profiles))
     held = materialize(_held_licences(rows, profiles, licences))
 
     def compared(pairs: DataFrame) -> DataFrame:
         return practices.compared(materialize(pairs), profiles, held)
 
-    weights, candidates = together(
+    weights, first = together(
         rows.sparkSession,
         lambda: learn_weights(compared(_reviewed_pairs(reviews, rows)), "same_practice", practices.STARTING_WEIGHTS),
-        lambda: compared(practices.candidate_pairs(profiles, held)),
+        lambda: materialize(compared(end_pairs(profiles, held))),
     )
-    clustered = with_component(rows, "profile", _links(materialize(candidates), profiles, weights), "practice")
+    matches = _matches(first, weights)
+    connected = materialize(with_component(profiles, "profile", matches.where("is_firm"), "component"))
+    rest = _matches(compared(remaining_pairs(connected, held, weights, MIN_LOG_ODDS)), weights)
+    clustered = lookup(rows, _practices(materialize(matches.union(rest)), profiles, held), "profile")
 
     reported = held.groupBy("profile").agg(F.min("licence").alias("reported"))
     licensed = lookup(clustered, reported, "profile").withColumn("licence", F.coalesce("licence", "reported"))
@@ -108,10 +113,35 @@ def _reviewed_pairs(reviews: DataFrame, rows: DataFrame) -> DataFrame:
     return pairs.join(listed.toDF("listing_b", "other"), "listing_b").select("profile", "other", "same_practice")
 
 
-def _links(candidates: DataFrame, profiles: DataFrame, weights: Weights) -> DataFrame:
-    """The matches. A profile without a tax id keeps only its best one, lest it bridge two look-alikes."""
-    scored = candidates.where(~practices.is_contradicted()).withColumn("odds", log_odds(weights))
+def _matches(candidates: DataFrame, weights: Weights) -> DataFrame:
+    """The compared pairs that score enough. One that `is_firm` holds whatever else its two profiles match."""
+    possible = candidates.where(~practices.is_contradicted() & ~practices.is_other_branch())
+    scored = possible.withColumn("odds", log_odds(weights))
     matches = scored.where(F.col("odds") >= MIN_LOG_ODDS).withColumnRenamed("profile", "node")
+    return matches.withColumn("is_firm", F.col("tax_id").isNotNull() & ~practices.is_doubtful())
+
+
+def _practices(matches: DataFrame, profiles: DataFrame, held: DataFrame) -> DataFrame:
+    """`(profile, practice)`. Doubtful matches are judged last, between the groups that the others have formed.
+
+    They join groups with a licence in common. A group without any keeps only its best one, lest it bridge two branches.
+    """
+    links = _links(matches.where(~practices.is_doubtful()), profiles)
+    groups = materialize(with_component(profiles.select("profile"), "profile", links, "node"))
+    doubtful = matches.where(practices.is_doubtful()).select("node", "other", "odds").toDF("a", "b", "odds")
+    doubtful = doubtful.join(groups.toDF("a", "node"), "a").join(groups.toDF("b", "other"), "b")
+    doubtful = doubtful.where(F.col("node") != F.col("other")).select("node", "other", "odds")
+    licences = held.join(groups, "profile").select("node", "licence").distinct()
+    confirmed = doubtful.join(licences, "node").join(licences.toDF("other", "licence"), ["other", "licence"])
+    choices = doubtful.union(doubtful.select("other", "node", "odds")).join(licences, "node", "left_anti")
+    choices = lookup(choices, licences.groupBy("node").count().toDF("other", "n_licences"), "other")
+    merit = F.struct("odds", F.col("n_licences").isNotNull(), -F.col("other"))
+    best = choices.groupBy("node").agg(F.max_by("other", merit).alias("other"))
+    return with_component(groups, "node", best.union(confirmed.select("node", "other")), "practice").drop("node")
+
+
+def _links(matches: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The matches. A profile without a tax id keeps only its best one, lest it bridge two look-alikes."""
     weak = matches.where(F.col("tax_id").isNull()).select("node", "other", "odds")
     untaxed = profiles.where(F.col("tax_key").isNull()).select("profile", F.lit(True))
     choices = weak.union(weak.select("other", "node", "odds")).join(untaxed.toDF("node", "chooses"), "node")

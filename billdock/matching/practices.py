@@ -1,11 +1,11 @@
-"""What tells practices apart, which provider rows are worth comparing, and how two of them compare."""
+"""What tells practices apart, and how two provider rows compare."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billdock.functions.text import null_if, words_key
 from billdock.matching.linkage import Weights
-from billdock.operators.joins import lookup
+from billdock.operators.joins import only_in
 
 # Rows that are equal in these share one *profile*, and are compared once for all.
 TRAITS = ("name_key", "branch", "street_key", "zip_key", "tax_key")
@@ -24,7 +24,8 @@ STREET_WORDS = {
 }
 MAX_NAME_TYPOS = 3
 CHARACTERS_PER_TYPO = 4
-PIECE_LENGTH = 4
+# So many names with one tax id and a word in common are a chain's branches, not spellings of one practice.
+MIN_CHAIN_NAMES = 10
 
 # The log-odds that each outcome adds, until reviews teach better ones.
 STARTING_WEIGHTS: Weights = {
@@ -53,23 +54,13 @@ def place_traits(street: str, zip_code: str) -> dict[str, Column]:
     return {"street_key": street_key, "zip_key": words_key(zip_code)}
 
 
-def candidate_pairs(profiles: DataFrame, licences: DataFrame) -> DataFrame:
-    """Pairs `(profile, other)` that share a branch number, a piece of their name, and one more value.
-
-    Each profile meets only the lowest and the highest one of each such block, so even a chain with thousands of
-    like names gives a bounded number of pairs per profile. Its many blocks make up for that.
-    """
-    own_values = profiles.unpivot("profile", ["street_key", "zip_key", "tax_key"], "kind", "value").dropna()
-    values = own_values.union(licences.select("profile", F.lit("licence"), "licence"))
-    size = F.lit(PIECE_LENGTH)
-    ends = F.transform(F.split("name_key", " "), lambda word: F.array(F.left(word, size), F.right(word, size)))
-    pieces = profiles.select("profile", "branch", F.array_distinct(F.flatten(ends)).alias("pieces"))
-    members = values.join(pieces, "profile").withColumn("piece", F.explode("pieces"))
-    members = members.select("profile", F.xxhash64("kind", "value", "branch", "piece").alias("block"))
-    blocks = members.groupBy("block").agg(F.array(F.min("profile"), F.max("profile")).alias("ends"))
-    met = lookup(members, blocks, "block", "inner").select("profile", F.explode("ends").alias("other"))
-    ordered = met.select(F.greatest("profile", "other").alias("profile"), F.least("profile", "other").alias("other"))
-    return ordered.where(F.col("profile") != F.col("other")).distinct()
+def with_chains(profiles: DataFrame) -> DataFrame:
+    """Add `in_chain`: whether a profile belongs to a chain whose branches have names instead of numbers."""
+    words = profiles.where(F.col("branch") == "").withColumn("word", F.explode(F.split("name_key", " ")))
+    uses = words.groupBy("tax_key", "word").agg(F.count_distinct("name_key").alias("n_names"))
+    branches = only_in(words, uses.where(F.col("n_names") >= MIN_CHAIN_NAMES).drop("n_names"))
+    branches = branches.select("profile", F.lit(True).alias("in_chain")).distinct()
+    return profiles.join(branches, "profile", "left").fillna({"in_chain": False})
 
 
 def compared(pairs: DataFrame, profiles: DataFrame, licences: DataFrame) -> DataFrame:
@@ -78,7 +69,7 @@ def compared(pairs: DataFrame, profiles: DataFrame, licences: DataFrame) -> Data
     `licences` has every `(profile, licence)`. Two profiles agree if they have any licence in common.
     """
     licensed = profiles.join(licences.groupBy("profile").count(), "profile", "left")
-    described = licensed.select("profile", F.struct(*TRAITS, F.col("count").isNotNull().alias("licensed")))
+    described = licensed.select("profile", F.struct(*TRAITS, "in_chain", F.col("count").isNotNull().alias("licensed")))
     shared = pairs.join(licences, "profile").join(licences.toDF("other", "licence"), ["other", "licence"])
     shared = shared.select("profile", "other", F.lit(True).alias("share_licence")).distinct()
     both = pairs.join(described.toDF("profile", "a"), "profile").join(described.toDF("other", "b"), "other")
@@ -90,6 +81,8 @@ def compared(pairs: DataFrame, profiles: DataFrame, licences: DataFrame) -> Data
         _outcome("zip_key", max_typos=0).alias("zip"),
         _outcome("tax_key", max_typos=1).alias("tax_id"),
         licence.alias("licence"),
+        (F.col("a.in_chain") | F.col("b.in_chain")).alias("in_chain"),
+        F.least(_own_length("a", "b"), _own_length("b", "a")).alias("own_length"),
     )
 
 
@@ -99,6 +92,37 @@ def is_contradicted() -> Column:
     return F.coalesce(differ, F.lit(False))
 
 
+def is_doubtful() -> Column:
+    """Whether a compared pair may as well be two branches of a chain with like names as one misspelled and moved."""
+    confirmed = F.coalesce(F.col("street").isin("same", "close") | (F.col("licence") == "same"), F.lit(False))
+    return F.col("in_chain") & (F.col("name") != "same") & F.col("tax_id").isNotNull() & ~confirmed
+
+
+def is_other_branch() -> Column:
+    """Whether a doubtful pair has several typos, and too many for the words that its two names do not share."""
+    typos = F.array_position(F.lit(list(STARTING_WEIGHTS["name"])), F.col("name")) - 1
+    return is_doubtful() & (typos > 1) & (typos * CHARACTERS_PER_TYPO > F.col("own_length"))
+
+
+def turned(name: Column) -> Column:
+    """The name with its first word moved to the end, as a last name may stand first."""
+    return F.regexp_replace(name, r"\A(\S+) (.*)", "$2 $1")
+
+
+def name_typos(first: Column, second: Column) -> Column:
+    """The typos between two names, either of which may be `turned`. Null if they are too many for one name."""
+    readings = (first, second), (turned(first), second), (first, turned(second))
+    typos = F.least(*(_typos(*reading, MAX_NAME_TYPOS) for reading in readings))
+    plausible = F.least(F.lit(MAX_NAME_TYPOS), F.least(F.length(first), F.length(second)) / CHARACTERS_PER_TYPO)
+    return F.when(typos <= plausible, typos)
+
+
+def _own_length(side: str, other_side: str) -> Column:
+    """The length of one name without the words that the other has too."""
+    words, other_words = (F.split(f"{name}.name_key", " ") for name in (side, other_side))
+    return F.length(F.array_join(F.array_except(words, other_words), " "))
+
+
 def _typos(first: Column, second: Column, limit: int) -> Column:
     """The edit distance; one more than `limit` if it is beyond that, and null if a text is."""
     return F.pmod(F.levenshtein(first, second, limit), limit + 2)
@@ -110,11 +134,5 @@ def _outcome(trait: str, max_typos: int) -> Column:
 
 
 def _name_outcome() -> Column:
-    """Names are also compared with the first word moved to the end, as a last name may stand first."""
-    first, second = F.col("a.name_key"), F.col("b.name_key")
-    turned_first, turned_second = (F.regexp_replace(name, r"\A(\S+) (.*)", "$2 $1") for name in (first, second))
-    readings = (first, second), (turned_first, second), (first, turned_second)
-    typos = F.least(*(_typos(*reading, MAX_NAME_TYPOS) for reading in readings))
-    plausible = typos * CHARACTERS_PER_TYPO <= F.least(F.length(first), F.length(second))
-    outcome = F.get(F.lit(list(STARTING_WEIGHTS["name"])), typos)
-    return F.when(plausible & (F.col("a.branch") == F.col("b.branch")), outcome).otherwise("differs")
+    outcome = F.get(F.lit(list(STARTING_WEIGHTS["name"])), name_typos(F.col("a.name_key"), F.col("b.name_key")))
+    return F.coalesce(F.when(F.col("a.branch") == F.col("b.branch"), outcome), F.lit("differs"))

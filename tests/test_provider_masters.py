@@ -1,14 +1,16 @@
 """Merging providers, against practices whose true identity is known. All of them are made up."""
 
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 from string import ascii_lowercase
 
 from pyspark.sql import functions as F
 
+from billdock.matching.candidates import remaining_pairs
 from billdock.matching.linkage import learn_weights
-from billdock.matching.masters import merge_providers
+from billdock.matching.masters import MIN_LOG_ODDS, merge_providers
+from billdock.matching.practices import STARTING_WEIGHTS
 from billdock.matching.queries import provider_master_merge
 from billdock.sources.tables import read_tables
 from tests.builders import frame
@@ -62,6 +64,39 @@ def test_look_alikes_stay_apart_while_their_own_variants_merge(spark, tables_of)
     assert not same - merged, "recall"
 
 
+def test_named_branches_of_a_large_chain_merge_with_their_own_rows_only(spark, tables_of):
+    random = Random(5)
+    rows = []
+    # Each piece of a name is shared by many of the 2,048 branches.
+    pieces = [2 * first + 2 * second for first, second in product("abcd", "efghijkl")]
+    for number, (head, tail) in enumerate(product(pieces, pieces)):
+        # Every branch has a look-alike, one letter apart, and a later row that shares only the tax id with it.
+        for name, licence in (f"Rx {head}y{tail}", f"A{number}"), (f"Rx {head}z{tail}", f"B{number}"):
+            later = [name, name[:5] + name[6:], f"{name[3:]}, Rx"][number % 3]
+            rows += [(name, licence), (later, None)]
+    streets = ["".join(random.choices(ascii_lowercase, k=12)) for _ in rows]
+    providers = [
+        published(n, name, streets[n], str(n), "000000001", state_license_no=licence)
+        for n, (name, licence) in enumerate(rows)
+    ]
+
+    found = defaultdict(set)
+    for row in provider_master_merge(spark, tables_of(providers=providers)).collect():
+        found[row.master_key].add(row.source_id)
+    merged, same = pairs_within(found.values()), {(n, n + 1) for n in range(0, len(providers), 2)}
+    assert {"missed": len(same - merged), "wrong": len(merged - same)} == {"missed": 0, "wrong": 0}
+
+
+def test_unlike_names_are_compared_only_if_the_weights_let_them_match(spark):
+    names = [f"{letter * 6} CLINIC" for letter in "ABCD"]
+    profiles = frame(spark, profile=[1, 2, 3, 4], component=[1, 2, 3, 1], name_key=names)
+    profiles = profiles.withColumns({trait: F.lit("1") for trait in ("branch", "street_key", "zip_key", "tax_key")})
+    licences = frame(spark, profile=[1, 2, 3, 4], licence=["L1", "L2", "L2", "L1"])
+    assert remaining_pairs(profiles, licences, STARTING_WEIGHTS, MIN_LOG_ODDS).isEmpty()
+    lenient = STARTING_WEIGHTS | {"name": {"differs": -9.0}}
+    assert remaining_pairs(profiles, licences, lenient, MIN_LOG_ODDS).collect() == [(3, 2)]
+
+
 def test_merges_agree_with_verdicts_that_were_not_learned_from(spark, large_sample_dir):
     names = ("providers", "provider_stage", "provider_listings", "provider_licences", "provider_reviews")
     *tables, reviews = read_tables(spark, large_sample_dir, *names)
@@ -75,6 +110,15 @@ def test_merges_agree_with_verdicts_that_were_not_learned_from(spark, large_samp
     assert precision >= 0.93 and recall >= 0.93
 
 
+def test_learned_weights_do_not_merge_named_branches_for_the_words_they_share(spark, large_sample_dir):
+    (providers,) = read_tables(spark, large_sample_dir, "providers")
+    chain = providers.where(F.col("practice_name").contains("Hulwylsh Rx"))
+    chain = chain.select(F.col("id").alias("source_id"), F.trim("practice_name").alias("own_name"))
+    members = provider_master_merge(spark, large_sample_dir).where("source_table = 'providers'")
+    named = members.join(chain, "source_id").select("master_key", "own_name").distinct().collect()
+    assert len(named) == len(dict(named)) > 30
+
+
 def test_planted_variants_merge_and_colleagues_do_not(spark, tables_of):
     random = Random(3)
     providers, truth = [], defaultdict(set)
