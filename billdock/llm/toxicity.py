@@ -25,9 +25,6 @@ from billdock.llm.texts import ALPHANUMERIC, LOW_BYTES, Texts
 from billdock.sources.scratch import materialize, scratch_scope
 
 MAX_EXAMPLES = 50_000
-# The model has this many cues at most, chosen among the features that most toxic examples have.
-MAX_CUES = 1024
-MAX_CANDIDATES = 100_000
 STEM_BYTES = range(4, 9)
 REPEATS = (1, 2, 4)
 # A cue's log-likelihood ratio against chance, and the least share of toxic documents among those that have it.
@@ -123,30 +120,32 @@ def _cues_present(cells: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.nda
     return pairs.astype(np.int32), np.searchsorted(pairs >> 32, np.arange(len(cells) + 1))
 
 
-def _document_frequencies(texts: DataFrame, related_to: np.ndarray | None = None) -> DataFrame:
+def _document_frequencies(texts: DataFrame) -> DataFrame:
     def counted(block: pa.RecordBatch) -> Columns:
-        features, n_documents = np.unique(_features(block["text"], related_to)[0], return_counts=True)
+        features, n_documents = np.unique(_features(block["text"])[0], return_counts=True)
         return {"feature": features, "n": n_documents}
 
     return map_blocks(texts, counted, "feature long, n long").groupBy("feature").sum("n")
 
 
 def _telling_cues(examples: DataFrame, n_toxic: int, n_unlabelled: int, prior: float) -> np.ndarray:
-    """The features with the strongest evidence of being more common in toxic than in unlabelled documents."""
+    """Every feature that recurs in toxic documents, with evidence of being more common there than in unlabelled ones.
+
+    Their number has no bound: the sparsity penalty decides which of them get a weight.
+    """
 
     def log_likelihood(hits: Column, trials: int) -> Column:
         return sum(F.coalesce(n * F.log(n / trials), F.lit(0.0)) for n in (hits, trials - hits))
 
     in_toxic, in_unlabelled = F.col("in_toxic"), F.coalesce("in_unlabelled", F.lit(0))
     common = _document_frequencies(examples.where("toxic")).toDF("feature", "in_toxic").where(in_toxic > 1)
-    common = materialize(common.orderBy(in_toxic.desc(), "feature").limit(MAX_CANDIDATES))
-    elsewhere = _document_frequencies(examples.where("NOT toxic"), common.toArrow()["feature"].to_numpy())
+    elsewhere = _document_frequencies(examples.where("NOT toxic"))
     counts = common.join(elsewhere.toDF("feature", "in_unlabelled"), "feature", "left")
     apart = log_likelihood(in_toxic, n_toxic) + log_likelihood(in_unlabelled, n_unlabelled)
     evidence = apart - log_likelihood(in_toxic + in_unlabelled, n_toxic + n_unlabelled)
     is_precise = prior * in_toxic / n_toxic >= max(MIN_PRECISION, prior) * in_unlabelled / n_unlabelled
-    best = counts.where(is_precise & (evidence >= MIN_EVIDENCE)).orderBy(evidence.desc(), "feature").limit(MAX_CUES)
-    return np.array([row.feature for row in best.collect()], np.int64)
+    telling = counts.where(is_precise & (evidence >= MIN_EVIDENCE)).select("feature")
+    return np.sort(telling.toArrow()["feature"].to_numpy())
 
 
 def _minimise_risk(patterns: pa.Table, n_cues: int, prior: float) -> tuple[np.ndarray, float]:

@@ -1,6 +1,7 @@
 """The toxicity and quality classifiers. The rude words and sites here are made up for the tests."""
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -36,6 +37,19 @@ def test_toxic_text_among_the_unlabelled_is_not_taken_for_clean(spark):
     assert flagged.tolist() == ["grumph" in (text or "").lower() for _, text in rows]
 
 
+@pytest.mark.parametrize(("n_rude", "n_harmless"), [(1200, 1), (2, 30_000)], ids=["many rude", "many harmless"])
+def test_every_telling_word_counts_however_many_other_words_there_are(spark, n_rude, n_harmless):
+    # The words are random letters, made up for the test. Every text has all the harmless ones.
+    rng = random.Random(9)
+    words = ["".join(rng.choices(ascii_lowercase, k=9)) for _ in range(n_rude + n_harmless)]
+    rude, harmless = words[:n_rude], " ".join(words[n_rude:])
+    toxic = [f"{harmless} {word}" for word in rude] * 4
+    docs = numbered(spark, toxic + [harmless] * 9 * len(toxic))
+    model = train_toxicity(docs, spark.range(len(toxic)).toDF("doc_id"), prior=0.1)
+    *scores, clean = by_id(score_toxicity(numbered(spark, [*rude, harmless]), model), "score")
+    assert sum(score >= 0.7 for score in scores) == n_rude and clean < 0.7
+
+
 def test_the_examples_are_bounded_and_the_same_under_any_partitioning(spark):
     chosen = [bounded_examples(numbered(spark, ["text"] * 900, n), spark.range(900).toDF("doc_id"), 20) for n in (1, 4)]
     assert len(by_id(chosen[0], "doc_id")) == 20 and by_id(chosen[0], "doc_id") == by_id(chosen[1], "doc_id")
