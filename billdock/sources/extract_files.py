@@ -24,6 +24,7 @@ _PARTS_SUFFIX = ".parts"
 # Spark passes over names like these. Of those, only markers and checksums are known to hold no records.
 _HIDDEN = re.compile(r"/[._]|\._COPYING_$")
 _NO_RECORDS = re.compile(r"/(_SUCCESS|\.[^/]*\.crc)$")
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 Stored = TypeVar("Stored")
 
@@ -66,12 +67,16 @@ def read_extract_files(
         return store(number_splits(records, "record_id", splits, first=first_id).select(*columns_of("extract_records")))
 
 
-def write_deliveries(records: DataFrame, path: str) -> None:
-    """Write `extract_records` to a new folder, as one delivery per file name in record order."""
+def write_deliveries(records: DataFrame, path: str, *, compressed: bool = False) -> None:
+    """Write `extract_records` to a new folder, as one delivery per file name in record order.
+
+    Records are mostly padding, so `compressed` parts, in gzip, take a fraction of the space. They read back the
+    same, each part in one task.
+    """
     delivery = F.concat(F.url_encode("file_name"), F.lit(_PARTS_SUFFIX))
     ordered = records.withColumn(_DELIVERY, delivery).orderBy(_DELIVERY, "record_id")
     lines = ordered.select(_DELIVERY, single_line("record_text").alias("value"))
-    lines.write.partitionBy(_DELIVERY).text(path, lineSep=LINE_ENDING)
+    lines.write.options(**(_FAST_GZIP if compressed else {})).partitionBy(_DELIVERY).text(path, lineSep=LINE_ENDING)
 
 
 def write_record_texts(records: DataFrame, path: str) -> None:

@@ -1,12 +1,14 @@
 """Extract files and layouts."""
 
+import gzip
+
 import pytest
 
 from billdock.extract import layout, queries
 from billdock.sources.extract_files import UnreadableFilesError, read_extract_files, write_deliveries
 from billdock.sources.layout_csv import read_layout_csv, write_layout_csv
 from billdock.sources.tables import read_table
-from tests.builders import delivery, frame, table, values
+from tests.builders import delivery, frame, record, table, values
 from tests.comparison import specified_rows
 
 
@@ -40,6 +42,18 @@ def test_deliveries_written_in_parts_read_back_in_order(spark, spark_settings, a
     assert [row[1:] for row in read] == [(name, (text or "").translate(spaces)) for name, _, text in written]
 
 
+def test_compressed_deliveries_hold_the_same_lines_in_far_less_space(spark, spark_settings, tmp_path):
+    spark_settings({"spark.sql.adaptive.enabled": False, "spark.sql.files.maxPartitionBytes": 1000})
+    texts = [record(bill_number=f"Bñ{number}") for number in range(400)]
+    write_deliveries(table(spark, "extract_records", delivery(*texts)), str(tmp_path / "out"), compressed=True)
+    parts = [file.read_bytes() for file in sorted((tmp_path / "out").glob("*/part-*"))]
+    content = "".join(f"{text}\r\n" for text in texts).encode()
+    assert len(parts) > 1 and b"".join(map(gzip.decompress, parts)) == content
+    assert sum(map(len, parts)) < len(content) / 10
+    read = read_extract_files(spark, str(tmp_path / "out"))
+    assert values(read, "record_id", "record_text") == list(enumerate(texts, 1))
+
+
 def test_plain_nested_and_parted_files_are_all_read(spark, tmp_path):
     folder = tmp_path / "week 1"
     write_deliveries(table(spark, "extract_records", delivery("in parts", file_name="b+ %.txt")), str(folder))
