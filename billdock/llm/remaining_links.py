@@ -2,8 +2,11 @@
 
 A shingle that only one group has cannot count towards a link with another. That rules out documents which are
 in a bucket only for their boilerplate, in linear work. What remains are families of variants at the edge of the
-threshold. Each family is cut into tiles of bounded size, whose overlaps are one matrix product, and a tile
-returns no more links than it has groups. A family's largest group is not compared with itself.
+threshold. Each family is cut into tiles of bounded size, whose overlaps are one matrix, and a tile returns no
+more links than it has groups. A family's largest group is not compared with itself.
+
+A member of a large family goes to many tiles, so it travels only as its changes: the shingles in which it differs
+from the family's core. Two sets differ in just those shingles in which their changes differ, whatever the core.
 """
 
 from collections.abc import Iterator
@@ -16,18 +19,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billdock.llm.arrays import lists
+from billdock.llm.arrays import bounds_of, lists, to_binary
 from billdock.llm.shingles import ShingleSets, are_similar
 from billdock.llm.tasks import Columns, map_groups, map_partitions
 from billdock.operators.components import links_by_key, with_component
-from billdock.operators.joins import lookup, only_in
+from billdock.operators.joins import lookup, only_in, sized_side
 from billdock.sources.scratch import materialize
 
 # A tile's side holds about this many shingles. A document counts some more, which bounds the matrix too.
 SIDE_WEIGHT = 600_000
 DOCUMENT_WEIGHT = 400
+# About this many members vote on a family's core. It decides how short the changes are, never a link.
+CORE_VOTERS = 64
 
 _LINKS = "node long, other long"
+_TILE = ["family", "left", "right"]
 
 
 def remaining_links(buckets: DataFrame, sets: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
@@ -44,12 +50,13 @@ def remaining_links(buckets: DataFrame, sets: DataFrame, groups: DataFrame, thre
         return no_links
     neighbours = links_by_key(only_in(buckets, hopeful.select("group")), "group", ["bucket"])
     members = materialize(with_component(hopeful, "group", neighbours, "family"))
-    placed = _placed(materialize(_within_reach(members, threshold)))
-    copies = placed.join(doubtful.select("node", "shingles").hint("merge"), "node").select(
-        "family", "side", "group", "shingles", F.explode(F.sequence(F.lit(0), F.col("n_facing") - 1)).alias("facing")
-    )
+    changes = materialize(_as_changes(materialize(_within_reach(members, threshold)), doubtful))
+    facing = F.explode(F.sequence(F.lit(0), F.col("n_facing") - 1)).alias("facing")
+    copies = _placed(changes).select("family", "side", "group", "size", "changes", facing)
     tiles = copies.withColumns({"left": F.least("side", "facing"), "right": F.greatest("side", "facing")})
-    return map_groups(tiles, ["family", "left", "right"], partial(_tile_links, threshold), _LINKS)
+    # A tile is much work for its bytes, so Spark must not merge these tasks by their size.
+    n_tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return map_groups(tiles.repartition(n_tasks, *_TILE), _TILE, partial(_tile_links, threshold), _LINKS)
 
 
 def _able_to_link(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -64,7 +71,9 @@ def _able_to_link(sets: DataFrame, threshold: Fraction) -> DataFrame:
     held = map_partitions(sets, listed, "node long, group long, shingles array<long>")
     held = held.select("node", "group", F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("is_shared")).where("is_shared")
-    counts = lookup(held.drop("group"), shared, "shingle", "left_semi").groupBy("node").count().toDF("node", "n_shared")
+    # The planner takes a set for one shingle, and would broadcast many millions of them.
+    counts = lookup(held.drop("group"), shared.hint("merge"), "shingle", "left_semi")
+    counts = counts.groupBy("node").count().toDF("node", "n_shared")
     sizes = sets.groupBy("node", "group").agg(F.min("size").alias("size"))
     n_shared = F.col("n_shared")
     return sizes.join(counts, "node").where(are_similar(n_shared, F.col("size"), n_shared, threshold))
@@ -77,9 +86,37 @@ def _within_reach(members: DataFrame, threshold: Fraction) -> DataFrame:
     return lookup(members, smallest, "family").where(reaches).select("family", "group", "node", "size")
 
 
+def _as_changes(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """`(family, group, node, size, n_changes, changes)` for each set of the members. A small family has no core."""
+
+    def core(voters: pa.Table) -> Columns:
+        shingles = ShingleSets.of_cells(voters["shingles"]).majority()
+        return {"family": voters["family"][:1], "core": to_binary(shingles, bounds_of(np.array([len(shingles)])))}
+
+    def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            own = ShingleSets.of_cells(batch["shingles"])
+            changes = own.paired_differences(ShingleSets.of_cells(batch["core"]))
+            yield {
+                **{name: batch[name] for name in ("family", "group", "node")},
+                "size": own.sizes,
+                "n_changes": changes.sizes,
+                "changes": to_binary(changes.elements, changes.bounds),
+            }
+
+    whole = materialize(members.drop("size").join(sets.select("node", "shingles").hint("merge"), "node"))
+    large = members.groupBy("family").count().where(F.col("count") > CORE_VOTERS)
+    voters = lookup(members, large, "family", "inner").where(F.pmod(F.xxhash64("node"), "count") < CORE_VOTERS)
+    cores = materialize(map_groups(only_in(whole, voters.select("node")), ["family"], core, "family long, core binary"))
+    core_bytes = cores.agg(F.sum(F.octet_length("core"))).first()[0] or 0
+    beside = lookup(whole, sized_side(cores, core_bytes), "family").withColumn("core", F.coalesce("core", F.lit(b"")))
+    schema = "family long, group long, node long, size long, n_changes long, changes binary"
+    return map_partitions(beside, changed, schema)
+
+
 def _placed(members: DataFrame) -> DataFrame:
     """Deal each family over sides, its largest group last. A member's side must face the first `n_facing` ones."""
-    weights = members.groupBy("family", "group").agg(F.sum(F.col("size") + DOCUMENT_WEIGHT).alias("weight"))
+    weights = members.groupBy("family", "group").agg(F.sum(F.col("n_changes") + DOCUMENT_WEIGHT).alias("weight"))
     families = weights.groupBy("family").agg(
         F.max(F.struct("weight", "group"))["group"].alias("largest"),
         F.ceil(F.max("weight") / SIDE_WEIGHT).alias("n_largest"),
@@ -89,7 +126,8 @@ def _placed(members: DataFrame) -> DataFrame:
     return lookup(members, families.where(n_rest > 0), "family", "inner").select(
         "family",
         "group",
-        "node",
+        "size",
+        "changes",
         F.when(in_largest, n_rest + F.pmod(draw, "n_largest")).otherwise(F.pmod(draw, n_rest)).alias("side"),
         F.when(in_largest, n_rest).otherwise(n_rest + F.col("n_largest")).alias("n_facing"),
     )
@@ -98,8 +136,11 @@ def _placed(members: DataFrame) -> DataFrame:
 def _tile_links(threshold: Fraction, tile: pa.Table) -> Columns:
     """A spanning forest of the groups that the similar sets of two sides connect."""
     left, right = (tile.filter(pc.equal(tile["side"], tile[end])) for end in ("left", "right"))
-    rows, columns = ShingleSets.of_cells(left["shingles"]), ShingleSets.of_cells(right["shingles"])
-    similar = are_similar(rows.overlap_matrix(columns), rows.sizes[:, None], columns.sizes, threshold)
+    rows, columns = ShingleSets.of_cells(left["changes"]), ShingleSets.of_cells(right["changes"])
+    row_sizes, column_sizes = left["size"].to_numpy(), right["size"].to_numpy()
+    overlaps = rows.overlap_matrix(columns)
+    overlaps += np.add.outer(row_sizes - rows.sizes, column_sizes - columns.sizes) >> 1
+    similar = are_similar(overlaps, row_sizes[:, None], column_sizes, threshold)
     groups, numbers = np.unique(np.append(left["group"].to_numpy(), right["group"].to_numpy()), return_inverse=True)
     roots = np.arange(len(groups))
     for row in np.flatnonzero(similar.any(axis=1)):

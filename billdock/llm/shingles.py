@@ -6,10 +6,13 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from billdock.llm.arrays import GOLDEN, bounds_of, distinct, from_binary, mix, owners, ranges
+from billdock.llm.arrays import GOLDEN, begins_run, bounds_of, distinct, from_binary, mix, owners, ranges
 from billdock.llm.texts import NOT_SPACE, Texts
 
 MATRIX_COLUMNS = 2048
+# Counting one pair by itself costs about as much as this many cells of a matrix product.
+CELLS_PER_PAIR = 256
+PAIRS_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -41,26 +44,67 @@ class ShingleSets:
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def each(self) -> list[np.ndarray]:
+        return np.split(self.elements, self.bounds[1:-1])
+
+    def majority(self) -> np.ndarray:
+        """The shingles that more than half of the sets have."""
+        shingles, counts = np.unique(self.elements, return_counts=True)
+        return shingles[2 * counts > len(self.sizes)]
+
     def paired_overlaps(self, other: "ShingleSets") -> np.ndarray:
         """How many shingles each set shares with the other's set of the same number."""
-        pairs = zip(np.split(self.elements, self.bounds[1:-1]), np.split(other.elements, other.bounds[1:-1]))
+        pairs = zip(self.each(), other.each())
         return np.array([len(np.intersect1d(first, second, assume_unique=True)) for first, second in pairs])
 
+    def paired_differences(self, other: "ShingleSets") -> "ShingleSets":
+        """The shingles that either a set or the other's set of the same number has, but not both."""
+        sets = [np.setxor1d(first, second, assume_unique=True) for first, second in zip(self.each(), other.each())]
+        return ShingleSets(np.concatenate(sets), bounds_of(np.array([len(own) for own in sets])))
+
     def overlap_matrix(self, other: "ShingleSets") -> np.ndarray:
-        """How many shingles each set shares with each of the other's: a product of incidence matrices."""
+        """How many shingles each set shares with each of the other's.
+
+        Frequent shingles are counted by a product of incidence matrices. The many rare ones would each add an
+        almost empty column to it, so they are counted pair by pair.
+        """
         common = np.intersect1d(distinct(self.elements), distinct(other.elements), assume_unique=True)
-        overlaps = np.zeros((len(self.sizes), len(other.sizes)), np.int64)
-        for first in range(0, len(common), MATRIX_COLUMNS):
-            columns = common[first : first + MATRIX_COLUMNS]
-            overlaps += (self._incidence(columns) @ other._incidence(columns).T).astype(np.int32)
+        own, others = _Holders.of(self, common), _Holders.of(other, common)
+        overlaps = np.zeros((own.n_sets, others.n_sets), np.int64)
+        n_pairs = own.counts * others.counts
+        is_frequent = n_pairs * CELLS_PER_PAIR > overlaps.size
+        frequent, rare = np.flatnonzero(is_frequent), np.flatnonzero(~is_frequent)
+        for first in range(0, len(frequent), MATRIX_COLUMNS):
+            chosen = frequent[first : first + MATRIX_COLUMNS]
+            overlaps += (own.incidence(chosen) @ others.incidence(chosen).T).astype(np.int32)
+        for chosen in np.split(rare, np.flatnonzero(begins_run(np.cumsum(n_pairs[rare]) // PAIRS_AT_ONCE))[1:]):
+            facing = np.repeat(chosen, own.counts[chosen])
+            rows = np.repeat(own.sets_with(chosen), others.counts[facing])
+            np.add.at(overlaps.ravel(), rows * others.n_sets + others.sets_with(facing), 1)
         return overlaps
 
-    def _incidence(self, columns: np.ndarray) -> np.ndarray:
-        near = np.flatnonzero((self.elements >= columns[0]) & (self.elements <= columns[-1]))
-        column = np.searchsorted(columns, self.elements[near])
-        present = columns[column] == self.elements[near]
-        matrix = np.zeros((len(self.sizes), len(columns)), np.float32)
-        matrix[owners(self.bounds)[near[present]], column[present]] = 1
+
+@dataclass(frozen=True)
+class _Holders:
+    """The sets that have shingle `i` of a list are `sets[starts[i]:starts[i] + counts[i]]`."""
+
+    sets: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+    n_sets: int
+
+    @classmethod
+    def of(cls, sets: ShingleSets, shingles: np.ndarray) -> "_Holders":
+        order = np.argsort(sets.elements)
+        starts, ends = (np.searchsorted(sets.elements[order], shingles, side) for side in ("left", "right"))
+        return cls(owners(sets.bounds)[order], starts, ends - starts, len(sets.sizes))
+
+    def sets_with(self, chosen: np.ndarray) -> np.ndarray:
+        return self.sets[ranges(self.starts[chosen], self.counts[chosen])]
+
+    def incidence(self, chosen: np.ndarray) -> np.ndarray:
+        matrix = np.zeros((self.n_sets, len(chosen)), np.float32)
+        matrix[self.sets_with(chosen), owners(bounds_of(self.counts[chosen]))] = 1
         return matrix
 
 

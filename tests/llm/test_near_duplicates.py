@@ -5,7 +5,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from billdock.llm import remaining_links, set_sketch
+from billdock.llm import remaining_links, set_sketch, shingles
 from billdock.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicates
 from tests.llm.documents import ODD_TEXTS, by_id, frame, numbered, random_words, words_of
 
@@ -53,6 +53,40 @@ def test_components_match_brute_force(spark, monkeypatch, similarity, side_weigh
     assert by_id(found, "n_shingles", "component_id", "kept") == brute_force(texts, similarity)
 
 
+def test_a_large_family_reaches_its_tiles_without_the_shingles_that_all_have(spark, monkeypatch):
+    rng, similarity = random.Random(8), Similarity(3, Fraction(85, 100))
+    base, texts, sent = random_words(rng, 300), [], []
+    for _ in range(300):
+        edits = dict(zip(rng.sample(range(300), rng.randrange(4, 8)), random_words(rng, 8)))
+        texts.append(" ".join(edits.get(at, word) for at, word in enumerate(base)))
+    map_groups = remaining_links.map_groups
+
+    def watched(rows, keys, work, schema):
+        if "left" in keys:
+            sent.extend(len(cell) for row in rows.collect() for cell in row if isinstance(cell, bytes | bytearray))
+        return map_groups(rows, keys, work, schema)
+
+    monkeypatch.setattr(remaining_links, "map_groups", watched)
+    monkeypatch.setattr(remaining_links, "SIDE_WEIGHT", 30_000)
+    found = near_duplicates(numbered(spark, texts), similarity)
+    assert by_id(found, "n_shingles", "component_id", "kept") == brute_force(texts, similarity)
+    assert len(sent) > len(texts) and np.mean(sent) < 8 * len(base) / 5
+
+
+@pytest.mark.parametrize(("n_rows", "n_columns"), [(90, 70), (1, 1), (0, 5)])
+def test_overlaps_count_rare_and_frequent_shingles_alike(monkeypatch, n_rows, n_columns):
+    monkeypatch.setattr(shingles, "MATRIX_COLUMNS", 7)
+    monkeypatch.setattr(shingles, "PAIRS_AT_ONCE", 50)
+    rng = np.random.default_rng(2)
+    sets = [np.unique(rng.zipf(1.3, rng.integers(60))).astype(np.uint64) for _ in range(n_rows + n_columns)]
+    rows, columns = (
+        shingles.ShingleSets(np.concatenate([sets[0][:0], *side]), np.cumsum([0, *map(len, side)]))
+        for side in (sets[:n_rows], sets[n_rows:])
+    )
+    expected = [[len(set(first) & set(second)) for second in sets[n_rows:]] for first in sets[:n_rows]]
+    assert rows.overlap_matrix(columns).tolist() == expected
+
+
 def test_the_threshold_is_inclusive_and_odd_ids_are_kept(spark):
     words = random_words(random.Random(4), 104)
     whole, at_threshold, below = " ".join(words), " ".join(words[:84]), " ".join(words[21:])
