@@ -7,18 +7,20 @@ names that are alike or have a piece in common. `end_pairs` cheaply connects mos
 
 from collections.abc import Sequence
 from itertools import combinations
-from math import factorial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billdock.matching.linkage import Weights
 from billdock.matching.practices import MAX_NAME_TYPOS, name_typos, turned
-from billdock.operators.edit_distance import within_edits
+from billdock.operators.columns import with_computed_once
+from billdock.operators.edit_distance import letter_counts, may_be_within, within_edits
 from billdock.operators.joins import lookup, union_all
 from billdock.sources.scratch import materialize
 
 PIECE_LENGTH = 4
+# Comparing a name with this many others costs about as much as its keys in an edit-distance join.
+DIRECT_NAMES = 256
 # The values that profiles can share, by the name of their comparison.
 _VALUES = {"street": "street_key", "zip": "zip_key", "tax_id": "tax_key", "licence": "licence"}
 _ANY_VALUE = [(name,) for name in _VALUES]
@@ -72,21 +74,25 @@ def _unsettled(members: DataFrame) -> DataFrame:
 def _alike_names(names: DataFrame) -> DataFrame:
     """Every `(block, name_key, other_name)` of two names of a block that may be spellings of one.
 
-    A block's names are compared directly while they make fewer pairs than an edit-distance join would make keys.
-    Both ways find the same pairs.
+    A block's names are compared directly while they are few, and else by an edit-distance join. Both ways find the
+    same pairs.
     """
-    n_keys = F.pow(F.length("name_key") + MAX_NAME_TYPOS, MAX_NAME_TYPOS) / factorial(MAX_NAME_TYPOS)
-    crowding = names.groupBy("block").agg((F.count("*") > F.avg(n_keys)).alias("is_crowded"))
-    names = materialize(lookup(names, crowding, "block", "inner"))
-    few, many = (names.where(kind).select("block", "name_key") for kind in ("NOT is_crowded", "is_crowded"))
+    crowding = names.groupBy("block").agg((F.count("*") > DIRECT_NAMES).alias("is_crowded"))
+    names = materialize(lookup(names, crowding, "block", "inner").withColumn("letters", letter_counts("name_key")))
+    few = names.where("NOT is_crowded").select("block", "name_key", "letters", F.length("name_key").alias("length"))
+    many = names.where("is_crowded").select("block", "name_key")
     name, other_name = F.col("name_key"), F.col("other_name")
-    pairs = few.join(few.toDF("block", "other_name"), "block").where(name < other_name)
+    length_gap = F.col("length") - F.col("other_length")
+    plausible = may_be_within(F.col("letters"), F.col("other_letters"), length_gap, MAX_NAME_TYPOS)
+    pairs = few.join(few.toDF("block", "other_name", "other_letters", "other_length"), "block")
+    pairs = pairs.where(plausible & (name < other_name)).select("block", "name_key", "other_name")
     if not many.isEmpty():
         readings = many.withColumn("target", F.explode(F.array(name, turned(name))))
         near = within_edits(many.toDF("block", "probe"), readings, MAX_NAME_TYPOS, ["block"])
         near = near.join(readings, ["block", "target"]).where(name != F.col("probe"))
         pairs = pairs.union(near.select("block", F.least(name, "probe"), F.greatest(name, "probe")).distinct())
-    return materialize(pairs.where(name_typos(name, other_name).isNotNull()))
+    measured = with_computed_once(pairs, "typos", name_typos(name, other_name))
+    return materialize(measured.where(F.col("typos").isNotNull()).drop("typos"))
 
 
 def _outweighing_names(weights: Weights, min_log_odds: float) -> list[tuple[str, ...]]:

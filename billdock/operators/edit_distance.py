@@ -4,11 +4,16 @@ Two texts within k edits become equal after at most k deletions from each, so an
 shortened texts finds every match (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007).
 A shared prefix, as in claim numbers or the branches of a chain, brings no extra candidates.
 
-A text of n characters has about n^k / k! shortened forms, so this suits names and numbers, not prose. Targets
-too long to match any probe cost nothing.
+A text of n characters has about n^k / k! shortened forms, which is too many beyond two edits. There, a probe is cut
+into k + 1 pieces instead, one of which must stand unchanged in the target, near its own place (Li et al.,
+"Pass-Join", 2011). That takes a few keys whatever the length. Texts that share a piece without being close are
+told apart inside the join, mostly by their `letter_counts`, and are never shuffled as pairs.
+
+Targets too long to match any probe cost nothing.
 """
 
 from collections.abc import Sequence
+from itertools import product
 from math import factorial
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +24,7 @@ from billdock.operators.joins import only_in, sized_side
 from billdock.sources.scratch import materialize
 
 _ROW_OVERHEAD_BYTES = 64
+_MAX_DELETIONS = 2
 
 
 def within_edits(probes: DataFrame, targets: DataFrame, max_edits: int, group: Sequence[str] = ()) -> DataFrame:
@@ -32,18 +38,74 @@ def within_edits(probes: DataFrame, targets: DataFrame, max_edits: int, group: S
 
 
 def candidate_pairs(probes: DataFrame, targets: DataFrame, max_edits: int, group: Sequence[str] = ()) -> DataFrame:
-    """The distinct pairs that share a shortened form. They are at most twice `max_edits` apart."""
+    """The distinct pairs that may be within `max_edits`. They are at most twice that far apart."""
     probes = materialize(probes.select(*group, "probe").dropna().distinct())
-    length = F.length("probe")
-    n_variants = F.pow(length + max_edits, max_edits) / factorial(max_edits)
+    length, by_pieces = F.length("probe"), max_edits > _MAX_DELETIONS
+    n_keys = F.lit(max_edits + 1) if by_pieces else F.pow(length + max_edits, max_edits) / factorial(max_edits)
     row_bytes = F.octet_length(F.concat_ws("", *group, "probe")) + _ROW_OVERHEAD_BYTES
-    longest, size = (figure or 0 for figure in probes.agg(F.max(length), F.sum(n_variants * row_bytes)).first())
+    longest, size = (figure or 0 for figure in probes.agg(F.max(length), F.sum(n_keys * row_bytes)).first())
 
     targets = targets.select(*group, "target").where(F.length("target") <= longest + max_edits)
     targets = (only_in(targets, probes.select(*group)) if group else targets).distinct()
 
-    probe_keys, target_keys = _shortened(probes, "probe", max_edits), _shortened(targets, "target", max_edits)
-    return target_keys.join(sized_side(probe_keys, size), [*group, "_key"]).select(*group, "probe", "target").distinct()
+    if by_pieces:
+        # Each target meets many probes, so even few bytes of targets are work for all cores.
+        targets = targets.repartition(targets.sparkSession.sparkContext.defaultParallelism)
+        probe_keys, target_keys = _pieces(probes, max_edits), _places_of_pieces(targets, max_edits)
+    else:
+        probe_keys, target_keys = _shortened(probes, "probe", max_edits), _shortened(targets, "target", max_edits)
+    pairs = target_keys.join(sized_side(probe_keys, size), [*group, "_key"])
+    if by_pieces:
+        plausible = may_be_within(F.col("_probe_letters"), F.col("_target_letters"), F.col("_growth"), max_edits)
+        pairs = pairs.where(plausible & (F.levenshtein("probe", "target", max_edits) >= 0))
+    return pairs.select(*group, "probe", "target").distinct()
+
+
+def letter_counts(text: Column | str) -> Column:
+    """How often each of 32 kinds of character occurs, in two bits of Gray code, so that one more flips one bit."""
+
+    def counted(counts: Column, character: Column) -> Column:
+        low = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.ascii(character), 32) * 2)
+        high = F.shiftleft(low, 1)
+        is_odd = F.bit_count(counts.bitwiseAND(low.bitwiseOR(high))) == 1
+        return counts.bitwiseXOR(F.when(character == "", 0).when(is_odd, high).otherwise(low))
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), counted)
+
+
+def may_be_within(counts: Column, other_counts: Column, length_gap: Column, max_edits: int) -> Column:
+    """False if two `letter_counts` prove their texts further apart, in whatever order the characters stand."""
+    return F.bit_count(counts.bitwiseXOR(other_counts)) + F.abs(length_gap) <= 2 * max_edits
+
+
+def _pieces(probes: DataFrame, max_edits: int) -> DataFrame:
+    """One row for each of a probe's `max_edits + 1` pieces, with its `_key`."""
+    counted = with_computed_once(probes, "_probe_letters", letter_counts("probe"))
+    pieces = counted.withColumn("_piece", F.explode(F.lit(list(range(max_edits + 1)))))
+    return pieces.select(*counted.columns, _piece_key("probe", F.length("probe"), F.lit(0), max_edits))
+
+
+def _places_of_pieces(targets: DataFrame, max_edits: int) -> DataFrame:
+    """One row for each place where a piece of a probe that is `_growth` shorter may stand, with its `_key`.
+
+    Some unchanged piece has no more edits than pieces on either side of it, which bounds how far it has moved.
+    """
+    reach = range(-max_edits, max_edits + 1)
+    places = [
+        F.struct(F.lit(growth).alias("_growth"), F.lit(piece).alias("_piece"), F.lit(shift).alias("_shift"))
+        for growth, piece, shift in product(reach, range(max_edits + 1), reach)
+        if abs(shift) <= piece and abs(growth - shift) <= max_edits - piece
+    ]
+    counted = with_computed_once(targets, "_target_letters", letter_counts("target"))
+    length = F.length("target") - F.col("_growth")
+    placed = counted.select("*", F.inline(F.array(*places))).where(length >= 0)
+    return placed.select(*counted.columns, "_growth", _piece_key("target", length, F.col("_shift"), max_edits))
+
+
+def _piece_key(text: str, length: Column, shift: Column, max_edits: int) -> Column:
+    """A hash of what stands `shift` characters from where a text of this `length` has its `_piece`."""
+    start, end = (F.floor(length * (F.col("_piece") + step) / (max_edits + 1)).cast("int") for step in (0, 1))
+    return F.xxhash64(length, "_piece", F.substr(F.col(text), start + shift + 1, end - start)).alias("_key")
 
 
 def _shortened(rows: DataFrame, text: str, deletions: int) -> DataFrame:

@@ -158,6 +158,29 @@ def test_edit_distance_join_is_exact_for_long_texts(spark, max_edits):
     assert sorted(found.collect()) == sorted(pair for pair in measured if pair[2] <= max_edits)
 
 
+@pytest.mark.parametrize("max_edits", [3, 4])
+def test_many_edits_are_found_with_a_few_keys_per_text(spark, monkeypatch, max_edits):
+    random, n_keys = Random(9), []
+
+    def mistyped(text: str) -> str:
+        for _ in range(random.randint(0, max_edits + 1)):
+            at = random.randint(0, len(text))
+            text = text[:at] + random.choice(["", "_", "ß" + text[at : at + 1]]) + text[at + 1 :]
+        return text
+
+    def counted(keys, size):
+        n_keys.append(keys.count())
+        return keys
+
+    monkeypatch.setattr("billdock.operators.edit_distance.sized_side", counted)
+    probes = ["".join(random.choices("ab ?é🙂", k=length)) for length in range(25)]
+    targets = sorted({mistyped(probe) for probe in probes for _ in range(15)})
+    found = within_edits(frame(spark, probe=probes), frame(spark, target=targets), max_edits)
+    measured = [(*pair, levenshtein(*pair)) for pair in product(probes, targets)]
+    assert sorted(found.collect()) == sorted(pair for pair in measured if pair[2] <= max_edits)
+    assert n_keys == [(max_edits + 1) * len(probes)]
+
+
 def test_long_names_with_one_beginning_are_not_all_compared(spark):
     random = Random(7)
     beginning = "REGIONAL ORTHOPAEDIC AND SPORTS MEDICINE ASSOCIATES OF THE VALLEY AT "
