@@ -12,6 +12,7 @@ from billdock.extract.records import ACCEPTED, BLANK, REJECTED, has_status
 from billdock.operators.concurrency import together
 from billdock.plans.claims import match_headers
 from billdock.schemas import columns_of
+from billdock.session import unsorted_writes
 from billdock.settings import ImportSettings
 from billdock.sources.extract_files import read_extract_files
 from billdock.sources.scratch import materialize
@@ -77,14 +78,25 @@ def parse_extract(raw: DataFrame, columns: Sequence[str] = STAGED_COLUMNS, impli
     return ParsedExtract(materialize(parsed_records(raw, columns, implied_decimals)))
 
 
+def write_parsed(parsed: DataFrame, folder: str, batch_id: int | None = None) -> str:
+    """Write `parsed_records` to a new folder, split by status, and return that folder."""
+    with unsorted_writes(parsed.sparkSession):
+        _tagged(parsed, batch_id).write.partitionBy("status").parquet(folder)
+    return folder
+
+
 def store_parsed(
-    txn: Transaction, parsed: DataFrame, table: str, columns: Sequence[str], batch_id: int | None = None
+    txn: Transaction,
+    parsed: DataFrame,
+    table: str,
+    columns: Sequence[str],
+    batch_id: int | None = None,
+    written_to: str | None = None,
 ) -> ParsedExtract:
-    """Write `parsed_records` once, split by status. The accepted ones' files serve as some `columns` of `table`."""
+    """Write `parsed_records` once, unless `write_parsed` has. The accepted ones serve as some `columns` of `table`."""
+    folder = written_to or write_parsed(parsed, txn.new_folder(table), batch_id)
     if batch_id is not None:
-        parsed, columns = parsed.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), (BATCH_COLUMN, *columns)
-    folder = txn.new_folder(table)
-    parsed.write.partitionBy("status").parquet(folder)
+        parsed, columns = _tagged(parsed, batch_id), (BATCH_COLUMN, *columns)
     extract = ParsedExtract(txn.spark.read.schema(parsed.schema).parquet(folder))
     txn.adopt(table, extract.accepted.select(*columns), f"{folder}/status={ACCEPTED}", batch_id)
     return extract
@@ -147,3 +159,7 @@ def archive_staging(txn: Transaction, batch_id: int) -> None:
         for staging, history in HISTORY_TABLES.items()
     ]
     together(txn.spark, *copies)
+
+
+def _tagged(parsed: DataFrame, batch_id: int | None) -> DataFrame:
+    return parsed if batch_id is None else parsed.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))

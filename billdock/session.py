@@ -1,9 +1,12 @@
 """A Spark session with the settings these jobs run best under."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 # Results do not depend on these, except that ANSI mode turns a money overflow into an error.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,7 +24,7 @@ RECOMMENDED_SETTINGS = {
     # Padded records compress about 30 to 1, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     # Parsed records are split by status as they are written, which then needs no sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    _OPEN_WRITERS: "4",
     # An import compiles more distinct stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression is slow for records this wide.
@@ -33,3 +36,16 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """Get or start a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("billdock").config(map={**RECOMMENDED_SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a write into a few subfolders keep a file open in each instead of sorting, unless the session has a say."""
+    if spark.conf.get(_OPEN_WRITERS, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_WRITERS, RECOMMENDED_SETTINGS[_OPEN_WRITERS])
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_WRITERS)
