@@ -3,6 +3,7 @@
 import dataclasses
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,16 @@ from billdock.plans import bills
 from billdock.plans.batches import content_fact, register_batch
 from billdock.plans.claims import match_headers, missing_claimants
 from billdock.plans.providers import publish_providers
-from billdock.plans.staging import STAGED_COLUMNS, ControlTotalError, parsed_records, stage_and_archive, store_parsed
+from billdock.plans.staging import (
+    STAGED_COLUMNS,
+    ControlTotalError,
+    parsed_records,
+    stage_and_archive,
+    store_parsed,
+    write_parsed,
+)
 from billdock.schemas import BILL_CHILDREN
+from billdock.session import unsorted_writes
 from billdock.settings import ImportSettings
 from billdock.sources.extract_files import read_extract_files
 from billdock.sources.scratch import materialize, scratch_scope
@@ -26,6 +35,7 @@ from billdock.sources.warehouse import NoSuchTableError, Snapshot, Transaction,
 
 # What can become of a bill number, in the order in which it is decided.
 OUTCOMES = ("conflict", "no_claim", "already_loaded", "loaded")
+QUARTERS_PARSED_TOGETHER = 8
 
 Progress = Callable[[str], None]
 
@@ -69,32 +79,43 @@ def run_import(
     extract: DataFrame | str,
     settings: ImportSettings = ImportSettings(),
     progress: Progress = lambda step: None,
+    parsed_to: str | None = None,
 ) -> ImportResult:
     """Import raw records, or the extract files at a path, as one batch.
 
     Readers see all of the batch or none of it. After a failure, simply run it again. Running it again after a
     success changes nothing, and another extract under the same batch id is refused until that batch is purged.
+    `parsed_to` is what `parse_ahead` returned for the same records and settings.
     """
     with scratch_scope(warehouse.spark), warehouse.transaction() as txn:
         raw = extract if isinstance(extract, DataFrame) else read_extract_files(warehouse.spark, str(extract))
-        return import_batch(txn, raw, settings, progress)
+        return import_batch(txn, raw, settings, progress, parsed_to)
+
+
+def parse_ahead(tables: Snapshot, raw: DataFrame, settings: ImportSettings) -> str | None:
+    """Parse records for a later `run_import`, into a folder that no reader sees. A loaded batch needs none."""
+    if tables.recall(content_fact(settings.batch_id)) is not None:
+        return None
+    return write_parsed(_parsed(raw, settings), tables.new_folder("detail_history"), settings.batch_id)
 
 
 def import_batch(
-    txn: Transaction, raw: DataFrame, settings: ImportSettings, progress: Progress = lambda step: None
+    txn: Transaction,
+    raw: DataFrame,
+    settings: ImportSettings,
+    progress: Progress = lambda step: None,
+    parsed_to: str | None = None,
 ) -> ImportResult:
     """The steps of `run_import`. `progress` hears of "parsing", "bills", "lines" and "checks" as each ends."""
     spark, batch_id = txn.spark, settings.batch_id
     txn.create_if_absent("bills", *BILL_CHILDREN)
-    raw = raw.withColumn("text_hash", F.xxhash64("record_text"))
-    if _was_loaded(txn, batch_id, lambda: _content(non_blank(raw), settings)):
+    if _was_loaded(txn, batch_id, lambda: _content(non_blank(_hashed(raw)), settings)):
         quarantine, outcomes = (txn.batch(name, batch_id) for name in ("quarantine_history", "import_outcomes"))
         return ImportResult(batch_id, raw.count(), quarantine, txn.table("providers").limit(0), outcomes, repeated=True)
 
-    parsed = parsed_records(raw, (*STAGED_COLUMNS, "text_hash"), settings.implied_decimals)
     extract, first_bill_id, _ = together(
         spark,
-        lambda: store_parsed(txn, parsed, "detail_history", DETAIL_COLUMNS, batch_id),
+        lambda: store_parsed(txn, _parsed(raw, settings), "detail_history", DETAIL_COLUMNS, batch_id, parsed_to),
         lambda: bills.next_unused_bill_id(txn),
         lambda: register_batch(txn, settings),
     )
@@ -157,16 +178,25 @@ def release_held_bills(txn: Transaction, held_batch_id: int, settings: ImportSet
 def import_by_quarter(
     warehouse: Warehouse, raw: DataFrame, settings: ImportSettings = ImportSettings()
 ) -> dict[date, ImportResult]:
-    """Import each calendar quarter of arrivals as its own batch, oldest first, with falling batch ids."""
+    """Import each calendar quarter of arrivals as its own batch, oldest first, with falling batch ids.
+
+    A quarter lies in a few of the files, so parsing it alone would leave most cores idle. Parsing depends on no
+    stored table, and is done for several quarters side by side before their runs.
+    """
     quarters = raw.groupBy(F.trunc(F.to_date("arrived_at"), "quarter").alias("start")).agg(
         F.min("arrived_at").cast("string").alias("first"), F.max("arrived_at").cast("string").alias("last")
     )
-    results = {}
+    runs, results = [], {}
     for run, (start, first, last) in enumerate(sorted(quarters.collect())):
         # A plain range lets Parquet skip the other quarters' row groups.
         arrived = F.col("arrived_at").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
-        batch = dataclasses.replace(settings, batch_id=settings.batch_id - run)
-        results[start] = run_import(warehouse, raw.where(arrived), batch)
+        runs.append((start, raw.where(arrived), dataclasses.replace(settings, batch_id=settings.batch_id - run)))
+    for done in range(0, len(runs), QUARTERS_PARSED_TOGETHER):
+        due, tables = runs[done : done + QUARTERS_PARSED_TOGETHER], warehouse.snapshot()
+        with unsorted_writes(raw.sparkSession):
+            folders = together(warehouse.spark, *(partial(parse_ahead, tables, rows, batch) for _, rows, batch in due))
+        for (start, rows, batch), folder in zip(due, folders):
+            results[start] = run_import(warehouse, rows, batch, parsed_to=folder)
     return results
 
 
@@ -181,6 +211,14 @@ def check_totals(outcomes: DataFrame, details: DataFrame) -> None:
         raise ControlTotalError(f"The totals of a loaded bill disagree: {wrong.asDict()}")
 
 
+def _hashed(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("text_hash", F.xxhash64("record_text"))
+
+
+def _parsed(raw: DataFrame, settings: ImportSettings) -> DataFrame:
+    return parsed_records(_hashed(raw), (*STAGED_COLUMNS, "text_hash"), settings.implied_decimals)
+
+
 def _was_loaded(tables: Snapshot, batch_id: int, content: Callable[[], str]) -> bool:
     """Whether the batch holds this very content already. Fails if its archive is that of something else."""
     earlier = tables.recall(content_fact(batch_id))
