@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from billdock.operators.numbering import number_rows
+from billdock.session import unsorted_writes
 from billdock.sources import filesystem
 from billdock.sources.warehouse import Snapshot, Warehouse
 from billdock.streaming import landing
@@ -51,7 +52,8 @@ def _land_in_turn(records: DataFrame, folder: str) -> Iterator[None]:
     """Write all increments in one pass, then release them one by one, pausing after each."""
     spark = records.sparkSession
     incoming = landing.incoming_path(folder)
-    records.write.partitionBy("increment").parquet(incoming)
+    with unsorted_writes(spark):
+        records.write.partitionBy("increment").parquet(incoming)
     names = sorted(filesystem.list_names(spark, incoming), key=lambda name: int(name.partition("=")[2]))
     if not names:
         # An empty delivery still lets the job create its tables.

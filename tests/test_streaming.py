@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from billdock.sources import filesystem
@@ -187,3 +188,19 @@ def test_a_bill_waits_until_its_whole_delivery_has_been_read(spark, warehouse, t
     assert warehouse.snapshot().last_increment("bills") == 1
     assert values(warehouse.table("bills"), "total_charges") == [200]
     assert warehouse.table("waiting_records").isEmpty()
+
+
+def test_a_backfill_lands_its_records_without_sorting_their_text(spark, spark_settings, warehouse_of, monkeypatch):
+    setting, open_writers, parquet = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    spark_settings({setting: 0})
+    spark.conf.unset(setting)
+
+    def watched(writer, path):
+        if "/landing/" in path:
+            open_writers.append(int(spark.conf.get(setting)))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    tables = backfill(warehouse_of(extract_records=delivery(record(), record())), ingest.ingest_details)
+    assert open_writers == [4] and spark.conf.get(setting, None) is None
+    assert values(tables.table("streamed_details"), "record_id") == [1, 2]
